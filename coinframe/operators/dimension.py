@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
 from coinframe.operators.features import DEFAULT_UPDATED_AT
+from coinframe.operators.staging import PRICE_VERSION_ORDER
 
 
 def dim_asset_by_label(staged_prices: DataFrame, updated_at: TimeLike = DEFAULT_UPDATED_AT) -> DataFrame:
@@ -66,3 +67,32 @@ def asset_label_conflicts(dim_by_label: DataFrame) -> DataFrame:
         .filter(F.col("label_count") > 1)
         .select("asset_id", "label_count", "symbols")
     )
+
+
+def replay_daily_merges(valid_prices: DataFrame) -> DataFrame:
+    """The dimension after upserting each UTC ingest day's batch in order, in closed form.
+
+    Each day's batch is deduplicated per (asset_id, date) and reduced to one
+    source row per asset (labels of its greatest date, least and greatest
+    date). The upsert keeps the first day's first date and takes everything
+    else from the last day the asset appeared, so two grouped aggregates give
+    the final dimension without looping over days on the driver.
+    """
+    day = F.to_date("_ingested_at").alias("_day")
+    versions = valid_prices.select(day, *valid_prices.columns)
+    per_day = versions.groupBy("asset_id", "_day").agg(
+        F.min("date").alias("_lo"),
+        F.max(F.struct("date", *PRICE_VERSION_ORDER)).alias("_top"),
+    )
+    per_asset = per_day.groupBy("asset_id").agg(
+        F.min(F.struct("_day", "_lo")).alias("_first"),
+        F.max(F.struct("_day", F.col("_top.date").alias("hi"), F.col("_top.symbol").alias("symbol"),
+                       F.col("_top.name").alias("name"))).alias("_last"),
+    )
+    return per_asset.select(
+        "asset_id",
+        F.col("_last.symbol").alias("symbol"),
+        F.col("_last.name").alias("name"),
+        F.col("_first._lo").alias("first_seen_date"),
+        F.col("_last.hi").alias("last_seen_date"),
+    )

@@ -7,7 +7,7 @@ selects prune the Parquet scan and filters push down to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,17 +15,18 @@ from coinframe import schemas
 from coinframe.session import configure
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Select ``schema``'s columns in order, cast to their declared types.
 
     Column names are matched case-insensitively; a declared column missing
-    from ``df`` becomes a typed NULL.
+    from ``df`` takes its entry in ``defaults``, else a typed NULL.
     """
     by_lower = {c.lower(): c for c in df.columns}
+    defaults = defaults or {}
     cols = []
     for field in schema.fields:
         src = by_lower.get(field.name.lower())
-        col = F.col(f"`{src}`") if src is not None else F.lit(None)
+        col = F.col(f"`{src}`") if src is not None else defaults.get(field.name, F.lit(None))
         cols.append(col.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
