@@ -136,3 +136,433 @@ BUILD_DIM_ASSET = "WITH " + STAGED_PRICES_CTE + """
 SELECT asset_id, symbol, name, min(date) AS first_seen_date, max(date) AS last_seen_date,
        TIMESTAMP '2026-07-01 07:30:00' AS _updated_at
 FROM stg_prices GROUP BY asset_id, symbol, name"""
+
+# ---------------------------------------------------------------------------
+# Staging variants
+# ---------------------------------------------------------------------------
+
+STAGE_PRICES_DEDUP_FIRST = "WITH " + NORMALIZED_PRICES_CTE + """
+SELECT asset_id, symbol, name, date, open, high, low, close, volume, market_cap, _batch_id
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY asset_id, date
+    ORDER BY _ingested_at DESC NULLS LAST, _seq DESC NULLS LAST, close DESC NULLS LAST,
+             symbol DESC NULLS LAST, name DESC NULLS LAST, open DESC NULLS LAST,
+             high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+             market_cap DESC NULLS LAST, _source DESC NULLS LAST, _batch_id DESC NULLS LAST) AS rn
+  FROM norm_prices WHERE asset_id IS NOT NULL AND date IS NOT NULL
+) WHERE rn = 1 AND close IS NOT NULL AND close > 0"""
+
+REJECTED_PRICE_ROWS = """
+SELECT asset_id, date, close, _ingested_at, _batch_id, _seq,
+       CASE WHEN trim(lower(asset_id), ' ') IS NULL THEN 'null_asset_id'
+            WHEN date IS NULL THEN 'null_date'
+            WHEN close IS NULL OR isnan(close) THEN 'null_close'
+            ELSE 'non_positive_close' END AS reason
+FROM raw_prices
+WHERE asset_id IS NULL OR date IS NULL OR close IS NULL OR isnan(close) OR close <= 0"""
+
+STAGE_ROW_COUNTS = "WITH " + NORMALIZED_PRICES_CTE + """
+SELECT count(*) AS raw_count,
+       count(*) FILTER (WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0) AS valid_count,
+       (SELECT count(*) FROM (SELECT DISTINCT asset_id, date FROM norm_prices
+                              WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0)) AS staged_count
+FROM norm_prices"""
+
+JOIN_SENTIMENT = "WITH " + STAGED_PRICES_CTE + "," + STAGED_SENTIMENT_CTE + """
+SELECT p.asset_id, p.date, p.close, s.fear_greed_value AS fear_greed
+FROM stg_prices p LEFT JOIN stg_sentiment s ON p.date = s.date"""
+
+JOIN_ASSET_DIM = "WITH " + FACT_CTE + """
+SELECT f.asset_id, f.date, f.close, f.return_1d, d.symbol, d.name
+FROM fact_market_daily f JOIN asset_dim_current d ON f.asset_id = d.asset_id"""
+
+ASSET_LABEL_CONFLICTS = "WITH " + STAGED_PRICES_CTE + """,
+dim AS (SELECT asset_id, symbol, name FROM stg_prices GROUP BY asset_id, symbol, name)
+SELECT asset_id, count(*) AS label_count,
+       list_sort(list_distinct(list(symbol) FILTER (WHERE symbol IS NOT NULL))) AS symbols
+FROM dim GROUP BY asset_id HAVING count(*) > 1"""
+
+# ---------------------------------------------------------------------------
+# Quality checks (as_of 2026-07-01 12:00:00, as_of_date 2026-06-30)
+# ---------------------------------------------------------------------------
+
+RECENT_INGESTS = """
+SELECT * FROM raw_prices WHERE _ingested_at >= TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 24 HOUR"""
+
+DAILY_INGEST_COUNTS = """
+SELECT CAST(_ingested_at AS DATE) AS ingest_date, count(*) AS row_count
+FROM raw_prices WHERE _ingested_at >= TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 8 DAY
+GROUP BY 1"""
+
+CHECK_RECENT_PRICE_NULLS = """
+SELECT count(*) AS null_count, count(*) = 0 AS passed FROM raw_prices
+WHERE _ingested_at >= TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 24 HOUR
+  AND (asset_id IS NULL OR date IS NULL OR close IS NULL)"""
+
+CHECK_RECENT_SENTIMENT_NULLS = """
+SELECT count(*) AS null_count, count(*) = 0 AS passed FROM raw_sentiment
+WHERE _ingested_at >= TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 2 HOUR
+  AND (date IS NULL OR value IS NULL)"""
+
+CHECK_DUPLICATE_KEYS = """
+SELECT asset_id, date, count(*) AS cnt FROM raw_prices
+WHERE asset_id IS NOT NULL AND date IS NOT NULL
+GROUP BY asset_id, date HAVING count(*) > 1"""
+
+CHECK_FRESHNESS = """
+SELECT max(_ingested_at) AS latest_ingest,
+       CASE WHEN max(_ingested_at) < TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 48 HOUR
+            THEN 'STALE' ELSE 'FRESH' END AS freshness_status,
+       max(_ingested_at) IS NULL AS no_data
+FROM raw_prices"""
+
+CHECK_VOLUME_ANOMALY = "WITH counts AS (" + DAILY_INGEST_COUNTS + """
+), summary AS (
+  SELECT max(CASE WHEN ingest_date = DATE '2026-07-01' THEN row_count END) AS today_count,
+         avg(row_count) AS avg_count
+  FROM counts
+)
+SELECT today_count, avg_count,
+       CASE WHEN today_count < 0.5 * avg_count THEN 'LOW_VOLUME'
+            WHEN today_count > 1.5 * avg_count THEN 'HIGH_VOLUME'
+            ELSE 'NORMAL' END AS volume_status,
+       today_count IS NULL AS no_data
+FROM summary"""
+
+MISSING_SENTIMENT_DATES = """
+SELECT CAST(DATE '2026-06-30' - CAST(i AS INTEGER) AS DATE) AS expected_date
+FROM range(7) t(i)
+WHERE CAST(DATE '2026-06-30' - CAST(i AS INTEGER) AS DATE) NOT IN
+      (SELECT date FROM raw_sentiment WHERE date IS NOT NULL)"""
+
+CHECK_SENTIMENT_COVERAGE = (
+    "SELECT count(*) AS missing_days, count(*) <= 3 AS passed FROM (" + MISSING_SENTIMENT_DATES + ")"
+)
+
+CHECK_SENTIMENT_RANGE = """
+SELECT date, value AS fear_greed_value FROM raw_sentiment WHERE value < 0 OR value > 100"""
+
+CHECK_NON_NEGATIVE = "WITH " + FACT_CTE + """
+SELECT asset_id, date, open, high, low, close, volume, market_cap FROM fact_market_daily
+WHERE open < 0 OR high < 0 OR low < 0 OR close <= 0 OR volume < 0 OR market_cap < 0"""
+
+CHECK_NO_FUTURE_DATES = "WITH " + FACT_CTE + """
+SELECT 'fact_market_daily' AS source_model, asset_id, date FROM fact_market_daily
+WHERE date > DATE '2026-06-30'
+UNION ALL
+SELECT 'stg_market_sentiment', NULL, date FROM stg_sentiment WHERE date > DATE '2026-06-30'"""
+
+_MODELS_CTE = FACT_CTE + """,
+stg_market_prices AS (SELECT * FROM stg_prices WHERE close > 0),
+stg_market_sentiment AS (SELECT date, fear_greed_value, classification, _batch_id FROM stg_sentiment),
+dim_asset AS (SELECT asset_id, symbol, name, min(date) AS first_seen_date, max(date) AS last_seen_date
+              FROM stg_prices GROUP BY asset_id, symbol, name)"""
+
+
+def _not_null_rows(model: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{model}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures "
+        f"FROM {model}"
+        for c in columns
+    )
+
+
+_NOT_NULL_UNION = "\nUNION ALL\n".join([
+    _not_null_rows("stg_prices", ["asset_id", "date"]),
+    _not_null_rows("stg_sentiment", ["date", "fear_greed_value"]),
+    _not_null_rows("stg_market_prices", ["asset_id", "date", "close"]),
+    _not_null_rows("stg_market_sentiment", ["date", "fear_greed_value"]),
+    _not_null_rows("dim_asset", ["asset_id", "symbol", "first_seen_date", "last_seen_date"]),
+    _not_null_rows("fact_market_daily", ["asset_id", "date", "close"]),
+])
+
+CHECK_NOT_NULL = "WITH " + _MODELS_CTE + "\nSELECT *, failures = 0 AS passed FROM (" + _NOT_NULL_UNION + ")"
+
+
+def _unique_row(model: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, "
+        f"(SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} HAVING count(*) > 1)) AS failures"
+    )
+
+
+_UNIQUE_UNION = "\nUNION ALL\n".join([
+    _unique_row("stg_sentiment", "date"),
+    _unique_row("stg_market_sentiment", "date"),
+    _unique_row("dim_asset", "asset_id"),
+])
+
+CHECK_UNIQUE = "WITH " + _MODELS_CTE + "\nSELECT *, failures = 0 AS passed FROM (" + _UNIQUE_UNION + ")"
+
+CHECK_ACCEPTED_VALUES = "WITH " + MART_CTE + """,
+stg_market_sentiment AS (SELECT date, fear_greed_value, classification, _batch_id FROM stg_sentiment)
+SELECT 'stg_market_sentiment' AS model, 'classification' AS column_name, classification AS value,
+       count(*) AS failures
+FROM stg_market_sentiment
+WHERE classification IS NOT NULL
+  AND classification NOT IN ('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')
+GROUP BY classification
+UNION ALL
+SELECT 'mart_volatility', 'volatility_regime', volatility_regime, count(*)
+FROM mart_volatility
+WHERE volatility_regime IS NOT NULL AND volatility_regime NOT IN ('LOW', 'NORMAL', 'HIGH', 'EXTREME')
+GROUP BY volatility_regime"""
+
+CHECK_RELATIONSHIPS = "WITH " + _MODELS_CTE + """
+SELECT asset_id, count(*) AS failures FROM fact_market_daily f
+WHERE asset_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_asset d WHERE d.asset_id = f.asset_id)
+GROUP BY asset_id"""
+
+DAILY_QUALITY_CHECKS = "WITH " + STAGED_PRICES_CTE + """,
+checks AS (
+  SELECT 'raw_price_nulls' AS "check",
+         (SELECT count(*) FROM raw_prices
+          WHERE _ingested_at >= TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 24 HOUR
+            AND (asset_id IS NULL OR date IS NULL OR close IS NULL)) AS failures,
+         0 AS tolerance
+  UNION ALL
+  SELECT 'staged_duplicates',
+         (SELECT count(*) FROM (SELECT asset_id, date FROM stg_prices
+                                GROUP BY asset_id, date HAVING count(*) > 1)),
+         0
+  UNION ALL
+  SELECT 'freshness',
+         (SELECT CASE WHEN max(_ingested_at) < TIMESTAMP '2026-07-01 12:00:00' - INTERVAL 48 HOUR
+                      THEN 1 ELSE 0 END FROM raw_prices),
+         0
+  UNION ALL
+  SELECT 'sentiment_coverage',
+         (SELECT count(*) FROM range(7) t(i)
+          WHERE CAST(DATE '2026-07-01' - CAST(i AS INTEGER) AS DATE) NOT IN
+                (SELECT date FROM raw_sentiment WHERE date IS NOT NULL)),
+         3
+)
+SELECT "check", failures, tolerance, failures <= tolerance AS passed FROM checks"""
+
+# ---------------------------------------------------------------------------
+# Dashboard and analyses
+# ---------------------------------------------------------------------------
+
+_SELECTED_CTE = MART_CTE + """,
+first_symbols AS (SELECT DISTINCT symbol FROM mart_volatility WHERE symbol IS NOT NULL
+                  ORDER BY symbol LIMIT 3),
+selected AS (SELECT * FROM mart_volatility WHERE symbol IN (SELECT symbol FROM first_symbols))"""
+
+_SNAPSHOT_CTE = _SELECTED_CTE + """,
+snapshot AS (
+  SELECT symbol,
+         arg_max(asset_id, struct_pack(d := date, a := asset_id)) AS asset_id,
+         arg_max(name, struct_pack(d := date, a := asset_id)) FILTER (WHERE name IS NOT NULL) AS name,
+         max(date) AS date,
+         arg_max(close, struct_pack(d := date, a := asset_id)) FILTER (WHERE close IS NOT NULL) AS close,
+         arg_max(return_1d, struct_pack(d := date, a := asset_id)) FILTER (WHERE return_1d IS NOT NULL) AS return_1d,
+         arg_max(fear_greed, struct_pack(d := date, a := asset_id)) FILTER (WHERE fear_greed IS NOT NULL) AS fear_greed,
+         arg_max(volatility_7d, struct_pack(d := date, a := asset_id)) FILTER (WHERE volatility_7d IS NOT NULL) AS volatility_7d,
+         arg_max(volatility_30d, struct_pack(d := date, a := asset_id)) FILTER (WHERE volatility_30d IS NOT NULL) AS volatility_30d,
+         arg_max(max_drawdown_30d, struct_pack(d := date, a := asset_id)) FILTER (WHERE max_drawdown_30d IS NOT NULL) AS max_drawdown_30d,
+         arg_max(volatility_regime, struct_pack(d := date, a := asset_id)) FILTER (WHERE volatility_regime IS NOT NULL) AS volatility_regime
+  FROM selected GROUP BY symbol
+)"""
+
+FILTER_DOMAIN = "WITH " + MART_CTE + """
+SELECT list_sort(list_distinct(list(symbol) FILTER (WHERE symbol IS NOT NULL))) AS symbols,
+       min(date) AS min_date, max(date) AS max_date
+FROM mart_volatility"""
+
+FILTER_MART = "WITH " + _SELECTED_CTE + "\nSELECT * FROM selected"
+LATEST_SNAPSHOT = "WITH " + _SNAPSHOT_CTE + "\nSELECT * FROM snapshot"
+MARKET_KPIS = "WITH " + _SNAPSHOT_CTE + """
+SELECT min(symbol) AS first_symbol, arg_min(return_1d, symbol) AS first_return,
+       avg(volatility_30d) AS avg_volatility_30d, avg(CAST(fear_greed AS DOUBLE)) AS avg_fear_greed,
+       count(*) FILTER (WHERE volatility_regime = 'EXTREME') AS extreme_assets
+FROM snapshot HAVING count(*) > 0"""
+DRAWDOWN_COMPARISON = "WITH " + _SNAPSHOT_CTE + "\nSELECT symbol, max_drawdown_30d FROM snapshot"
+PRICE_VOLATILITY_SERIES = "WITH " + _SELECTED_CTE + "\nSELECT symbol, date, close, volatility_30d FROM selected"
+REGIME_TIMELINE = "WITH " + _SELECTED_CTE + "\nSELECT date, symbol, volatility_regime FROM selected"
+SENTIMENT_VS_RETURN = "WITH " + _SELECTED_CTE + "\nSELECT symbol, fear_greed, return_1d FROM selected"
+DETAIL_TABLE = "WITH " + _SELECTED_CTE + """
+SELECT date, symbol, close, return_1d, volatility_7d, volatility_30d, max_drawdown_30d,
+       volatility_regime, fear_greed
+FROM selected ORDER BY date DESC, symbol ASC"""
+MART_NEWEST_FIRST = "WITH " + MART_CTE + "\nSELECT * FROM mart_volatility ORDER BY date DESC, asset_id ASC"
+LATEST_CLASSIFIED = "WITH " + MART_CTE + """
+SELECT asset_id, symbol, date, close, return_1d, volatility_30d, volatility_regime
+FROM mart_volatility WHERE volatility_regime IS NOT NULL
+ORDER BY date DESC, asset_id ASC LIMIT 5"""
+LATEST_FEATURES = "WITH " + FEATURES_CTE + """
+SELECT asset_id, date, close, return_1d, volatility_30d, volatility_regime
+FROM features ORDER BY date DESC, asset_id ASC LIMIT 10"""
+REGIME_DISTRIBUTION = "WITH " + FEATURES_CTE + """
+SELECT volatility_regime, count(*) AS count FROM features GROUP BY volatility_regime
+ORDER BY count DESC, volatility_regime ASC NULLS LAST"""
+ROWS_PER_SYMBOL = "WITH " + STAGED_PRICES_CTE + """
+SELECT symbol, count(*) AS count FROM stg_prices GROUP BY symbol ORDER BY symbol ASC NULLS FIRST"""
+
+SENTIMENT_RETURN_CORRELATION = "WITH " + MART_CTE + """,
+pairs AS (
+  SELECT asset_id, symbol,
+         CASE WHEN fear_greed IS NOT NULL AND return_1d IS NOT NULL THEN CAST(fear_greed AS DOUBLE) END AS x,
+         CASE WHEN fear_greed IS NOT NULL AND return_1d IS NOT NULL THEN return_1d END AS y
+  FROM mart_volatility
+)
+SELECT asset_id, max(symbol) AS symbol, count(x) AS n_pairs,
+       CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY asset_id"""
+
+REGIME_BY_SENTIMENT = "WITH " + MART_CTE + """
+SELECT m.volatility_regime, s.classification, count(*) AS rows,
+       avg(CAST(m.fear_greed AS DOUBLE)) AS avg_fear_greed
+FROM mart_volatility m LEFT JOIN stg_sentiment s ON m.date = s.date
+GROUP BY m.volatility_regime, s.classification"""
+
+REGIME_TRANSITIONS = "WITH " + MART_CTE + """,
+moves AS (
+  SELECT asset_id, lag(volatility_regime) OVER (PARTITION BY asset_id ORDER BY date) AS from_regime,
+         volatility_regime AS to_regime
+  FROM mart_volatility WHERE volatility_regime IS NOT NULL
+)
+SELECT asset_id, from_regime, to_regime, count(*) AS transitions FROM moves
+WHERE from_regime IS NOT NULL AND from_regime <> to_regime
+GROUP BY asset_id, from_regime, to_regime"""
+
+PRICE_DATE_GAPS = "WITH " + STAGED_PRICES_CTE + """,
+pairs AS (SELECT asset_id, date, lag(date) OVER (PARTITION BY asset_id ORDER BY date) AS prev FROM stg_prices)
+SELECT asset_id, CAST(prev + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, date) - 1 AS INTEGER) AS missing_days
+FROM pairs WHERE date_diff('day', prev, date) > 1"""
+
+PRICE_REVISIONS = "WITH " + NORMALIZED_PRICES_CTE + """,
+valid AS (SELECT * FROM norm_prices WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY asset_id, date ORDER BY _ingested_at, _seq, close) AS first_rn,
+         row_number() OVER (
+           PARTITION BY asset_id, date
+           ORDER BY _ingested_at DESC NULLS LAST, _seq DESC NULLS LAST, close DESC NULLS LAST,
+                    symbol DESC NULLS LAST, name DESC NULLS LAST, open DESC NULLS LAST,
+                    high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+                    market_cap DESC NULLS LAST, _source DESC NULLS LAST, _batch_id DESC NULLS LAST) AS last_rn
+  FROM valid
+)
+SELECT asset_id, date, count(*) AS versions, count(DISTINCT close) AS distinct_closes,
+       max(close) FILTER (WHERE first_rn = 1) AS first_close,
+       max(close) FILTER (WHERE last_rn = 1) AS final_close,
+       max(close) FILTER (WHERE last_rn = 1) / max(close) FILTER (WHERE first_rn = 1) - 1 AS change
+FROM ranked GROUP BY asset_id, date HAVING count(DISTINCT close) >= 2"""
+
+LATE_PRICE_ROWS = """
+SELECT asset_id, date, close, _ingested_at, _source, _batch_id,
+       CAST(date_diff('day', date, CAST(_ingested_at AS DATE)) AS INTEGER) AS lag_days
+FROM raw_prices
+WHERE date IS NOT NULL AND date_diff('day', date, CAST(_ingested_at AS DATE)) > 3"""
+
+TRACKED_ASSET_FRESHNESS = "WITH " + STAGED_PRICES_CTE + """,
+ids AS (SELECT DISTINCT trim(lower(asset_id), ' ') AS asset_id FROM tracked_assets WHERE asset_id IS NOT NULL),
+last AS (SELECT asset_id, max(date) AS last_date FROM stg_prices GROUP BY asset_id)
+SELECT i.asset_id, l.last_date,
+       CASE WHEN l.last_date IS NULL THEN 'MISSING'
+            WHEN date_diff('day', l.last_date, DATE '2026-06-30') > 2 THEN 'STALE'
+            ELSE 'CURRENT' END AS status
+FROM ids i LEFT JOIN last l ON i.asset_id = l.asset_id"""
+
+REPLAY_DIM_MERGES = "WITH " + NORMALIZED_PRICES_CTE + """,
+valid AS (SELECT *, CAST(_ingested_at AS DATE) AS day FROM norm_prices
+          WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0),
+daily AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY day, asset_id, date
+      ORDER BY _ingested_at DESC NULLS LAST, _seq DESC NULLS LAST, close DESC NULLS LAST,
+               symbol DESC NULLS LAST, name DESC NULLS LAST, open DESC NULLS LAST,
+               high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+               market_cap DESC NULLS LAST, _source DESC NULLS LAST, _batch_id DESC NULLS LAST) AS rn
+    FROM valid) WHERE rn = 1
+),
+per_day AS (
+  SELECT day, asset_id, min(date) AS lo, max(date) AS hi,
+         arg_max(struct_pack(s := symbol, n := name), date) AS labels
+  FROM daily GROUP BY day, asset_id
+)
+SELECT asset_id,
+       arg_max(labels, day).s AS symbol, arg_max(labels, day).n AS name,
+       arg_min(lo, day) AS first_seen_date, arg_max(hi, day) AS last_seen_date
+FROM per_day GROUP BY asset_id"""
+
+MERGE_DIM_ASSET = "WITH " + STAGED_PRICES_CTE + "," + DIM_LATEST_CTE + """
+SELECT coalesce(s.asset_id, t.asset_id) AS asset_id,
+       CASE WHEN s.asset_id IS NOT NULL THEN s.symbol ELSE t.symbol END AS symbol,
+       CASE WHEN s.asset_id IS NOT NULL THEN s.name ELSE t.name END AS name,
+       CASE WHEN t.asset_id IS NOT NULL THEN t.first_seen_date ELSE s.first_seen_date END AS first_seen_date,
+       CASE WHEN s.asset_id IS NOT NULL THEN s.last_seen_date ELSE t.last_seen_date END AS last_seen_date,
+       CASE WHEN s.asset_id IS NOT NULL THEN TIMESTAMP '2026-07-01 07:30:00' ELSE t._updated_at END AS _updated_at
+FROM asset_dim_current t FULL OUTER JOIN dim_latest s ON t.asset_id = s.asset_id"""
+
+LAYER_ROW_COUNTS = "WITH " + MART_CTE + """
+SELECT 'raw_prices' AS table_name, (SELECT count(*) FROM raw_prices) AS row_count
+UNION ALL SELECT 'raw_sentiment', (SELECT count(*) FROM raw_sentiment)
+UNION ALL SELECT 'stg_prices', (SELECT count(*) FROM stg_prices)
+UNION ALL SELECT 'stg_sentiment', (SELECT count(*) FROM stg_sentiment)
+UNION ALL SELECT 'dim_asset', (SELECT count(*) FROM (SELECT DISTINCT asset_id, symbol, name FROM stg_prices))
+UNION ALL SELECT 'fact_market_daily', (SELECT count(*) FROM fact_market_daily)
+UNION ALL SELECT 'mart_volatility', (SELECT count(*) FROM mart_volatility)"""
+
+LAYER_ROW_COUNTS_WITH_STATUS = (
+    "SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status FROM ("
+    + LAYER_ROW_COUNTS + ")"
+)
+
+# ---------------------------------------------------------------------------
+# Payload decoding and load scope
+# ---------------------------------------------------------------------------
+
+DECODE_PRICE_PAYLOAD = """
+WITH parsed AS (
+  SELECT asset_id, fetched_at, batch_id,
+         json_transform(body, '{"prices": [["DOUBLE"]]}').prices AS prices,
+         json_transform(body, '{"total_volumes": [["DOUBLE"]]}').total_volumes AS vols,
+         json_transform(body, '{"market_caps": [["DOUBLE"]]}').market_caps AS caps
+  FROM price_payloads WHERE body IS NOT NULL AND json_valid(body)
+),
+points AS (
+  SELECT *, unnest(range(0, coalesce(len(prices), 0))) AS i FROM parsed
+)
+SELECT asset_id,
+       CAST(to_timestamp(CAST(prices[i + 1][1] AS BIGINT) / 1000.0) AS DATE) AS date,
+       prices[i + 1][2] AS open, prices[i + 1][2] AS high, prices[i + 1][2] AS low, prices[i + 1][2] AS close,
+       vols[i + 1][2] AS volume, caps[i + 1][2] AS market_cap,
+       fetched_at, batch_id, CAST(i AS BIGINT) AS seq
+FROM points"""
+
+DECODE_SENTIMENT_PAYLOAD = """
+WITH parsed AS (
+  SELECT fetched_at, batch_id,
+         json_transform(body, '{"data": [{"value": "VARCHAR", "value_classification": "VARCHAR", "timestamp": "VARCHAR"}]}').data AS data
+  FROM sentiment_payloads WHERE body IS NOT NULL AND json_valid(body)
+),
+items AS (SELECT *, unnest(range(0, coalesce(len(data), 0))) AS i FROM parsed)
+SELECT CAST(to_timestamp(TRY_CAST(data[i + 1]."timestamp" AS BIGINT)) AS DATE) AS date,
+       TRY_CAST(data[i + 1].value AS INTEGER) AS value,
+       data[i + 1].value_classification AS classification,
+       fetched_at, batch_id, CAST(i AS BIGINT) AS seq
+FROM items"""
+
+JOIN_ASSET_METADATA = """
+WITH usable AS (
+  SELECT asset_id, fetched_at, batch_id, body,
+         json_extract_string(body, '$.symbol') AS symbol, json_extract_string(body, '$.name') AS name
+  FROM asset_payloads WHERE body IS NOT NULL AND json_valid(body)
+),
+newest AS (
+  SELECT asset_id, arg_max(struct_pack(s := symbol, n := name), struct_pack(f := fetched_at, b := batch_id, d := body)) AS m
+  FROM usable GROUP BY asset_id
+)
+SELECT a.asset_id, coalesce(upper(n.m.s), upper(a.asset_id)) AS symbol, coalesce(n.m.n, a.asset_id) AS name
+FROM (SELECT DISTINCT asset_id FROM price_payloads) a LEFT JOIN newest n ON a.asset_id = n.asset_id"""
+
+INGEST_SCOPE = """
+SELECT r.* FROM raw_prices r
+WHERE r.asset_id IS NOT NULL AND r.date BETWEEN DATE '2026-06-29' AND DATE '2026-06-30'
+  AND trim(lower(r.asset_id), ' ') IN (SELECT trim(lower(asset_id), ' ') FROM tracked_assets
+                                       WHERE asset_id IS NOT NULL)"""

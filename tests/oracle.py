@@ -41,7 +41,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x) if not isinstance(x, float) else f"{x:.6e}") for x in row)
+    return tuple((x is None, "" if x is None else str(x) if not isinstance(x, float) else f"{x:.12e}") for x in row)
 
 
 def close(a, b, rel=1e-9, abs_=1e-12) -> bool:
@@ -59,7 +59,10 @@ def assert_same(actual: list[tuple], expected: list[tuple], ordered: bool = Fals
     assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
     if not ordered:
         width = sort_on or (len(actual[0]) if actual else 0)
-        keyf = lambda r: _key(r[:width])
+
+        def keyf(row):
+            return _key(row[:width])
+
         actual = sorted(actual, key=keyf)
         expected = sorted(expected, key=keyf)
     for i, (a, e) in enumerate(zip(actual, expected)):
