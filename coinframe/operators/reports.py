@@ -33,23 +33,26 @@ def filter_domain(mart: DataFrame) -> DataFrame:
     )
 
 
-def first_symbols(mart: DataFrame, n: int = DEFAULT_SYMBOL_COUNT) -> DataFrame:
-    """The first ``n`` distinct non-NULL symbols in byte order, as a tiny DataFrame."""
+def first_symbols(labels: DataFrame, n: int = DEFAULT_SYMBOL_COUNT) -> DataFrame:
+    """The first ``n`` distinct non-NULL symbols of ``labels`` in byte order (a top-k)."""
     return (
-        mart.select("symbol").filter(F.col("symbol").isNotNull()).distinct()
+        labels.select("symbol").filter(F.col("symbol").isNotNull()).distinct()
         .orderBy("symbol").limit(n)
     )
 
 
 def filter_mart(mart: DataFrame, symbols: Sequence[str] | None = None,
-                start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+                start: DateLike | None = None, end: DateLike | None = None,
+                choices: DataFrame | None = None) -> DataFrame:
     """Mart rows of the chosen symbols (exact match) dated within ``[start, end]``.
 
-    Without ``symbols`` the first three symbols are taken; without dates the
-    whole history (every mart day lies within its own first and last day).
+    Without ``symbols`` the first three symbols are taken from ``choices``
+    (any frame with the mart's symbols, such as the per-asset dimension,
+    which is far smaller than the mart); without dates the whole history
+    (every mart day lies within its own first and last day).
     """
     if symbols is None:
-        chosen = F.broadcast(first_symbols(mart))  # at most three rows
+        chosen = F.broadcast(first_symbols(mart if choices is None else choices))  # at most n rows
         out = mart.join(chosen, "symbol", "left_semi")
     else:
         out = mart.filter(F.col("symbol").isin(list(symbols)))

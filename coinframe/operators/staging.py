@@ -69,8 +69,14 @@ def price_is_valid() -> Column:
 
 
 def valid_prices(raw: DataFrame) -> DataFrame:
-    """Normalised raw price rows that pass validation, repeats kept."""
-    return normalize_prices(raw).filter(price_is_valid())
+    """Normalised raw price rows that pass validation, repeats kept.
+
+    The NULL and sign tests are first applied to the raw columns as well
+    (trimming cannot make an id NULL, and NaN is rejected after
+    normalising), so the Parquet scan can skip row groups by statistics.
+    """
+    prefilter = F.col("asset_id").isNotNull() & F.col("date").isNotNull() & (F.col("close") > 0)
+    return normalize_prices(raw.filter(prefilter)).filter(price_is_valid())
 
 
 def dedup_prices(prices: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coinframe.functions.timefmt import DateLike, TimeLike, parse_ts
 from coinframe.operators import dimension, features, quality, staging
 from coinframe.schemas import SENTIMENT_LABELS, VOLATILITY_REGIMES
+from coinframe.session import materialize
 from coinframe.sources import tables
 
 AS_OF = quality.DEFAULT_AS_OF
@@ -24,13 +25,17 @@ AS_OF_DATE = quality.DEFAULT_AS_OF_DATE
 
 
 class Models:
-    """The staged and curated models of one data folder, built lazily and shared."""
+    """The staged and curated models of one data folder, shared by several tests.
+
+    The staged tables are computed once into the shared checkpoint folder;
+    every model and test of the job reads them from there.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw_prices = tables.raw_prices(spark, data_dir)
         self.raw_sentiment = tables.raw_sentiment(spark, data_dir)
-        self.stg_prices = staging.stage_prices(self.raw_prices)
-        self.stg_sentiment = staging.stage_sentiment(self.raw_sentiment)
+        self.stg_prices = materialize(staging.stage_prices(self.raw_prices))
+        self.stg_sentiment = materialize(staging.stage_sentiment(self.raw_sentiment))
         self.stg_market_prices = staging.price_contract(self.stg_prices)
         self.stg_market_sentiment = staging.sentiment_contract(self.stg_sentiment)
         self.dim_asset = dimension.dim_asset_by_label(self.stg_prices)
@@ -200,7 +205,8 @@ def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = A
     Every check is evaluated independently; use :func:`run_daily_quality_checks`
     to fail the run when any of them does not pass.
     """
-    models = Models(spark, data_dir)
+    raw_prices = tables.raw_prices(spark, data_dir)
+    raw_sentiment = tables.raw_sentiment(spark, data_dir)
     day = parse_ts(as_of).date()
 
     def row(name: str, df: DataFrame, failures, tolerance: int) -> DataFrame:
@@ -211,10 +217,10 @@ def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = A
             F.lit(tolerance).cast("bigint").alias("tolerance"),
         )
 
-    nulls = quality.recent_price_nulls(models.raw_prices, as_of, 24)
-    dupes = quality.duplicate_keys(models.stg_prices).agg(F.count(F.lit(1)).alias("n"))
-    fresh = quality.freshness(models.raw_prices, as_of, 48)
-    coverage = quality.sentiment_coverage(models.raw_sentiment, day, 7, 3)
+    nulls = quality.recent_price_nulls(raw_prices, as_of, 24)
+    dupes = quality.duplicate_keys(staging.stage_prices(raw_prices)).agg(F.count(F.lit(1)).alias("n"))
+    fresh = quality.freshness(raw_prices, as_of, 48)
+    coverage = quality.sentiment_coverage(raw_sentiment, day, 7, 3)
     report = _union([
         row("raw_price_nulls", nulls, "null_count", 0),
         row("staged_duplicates", dupes, "n", 0),

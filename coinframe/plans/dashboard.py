@@ -20,7 +20,11 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_mart(_mart(spark, data_dir))
+    """The default selection. The mart shows each asset's latest labels, so its
+    symbols are the per-asset dimension's: the choice is made on that small
+    aggregate instead of a second pass over the mart."""
+    choices = layers.dim_asset_latest_labels(spark, data_dir)
+    return reports.filter_mart(_mart(spark, data_dir), choices=choices)
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,8 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_mart(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
                 start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Mart rows of chosen symbols in an inclusive date range (default: first three symbols)."""
-    return reports.filter_mart(_mart(spark, data_dir), symbols, start, end)
+    choices = layers.dim_asset_latest_labels(spark, data_dir)
+    return reports.filter_mart(_mart(spark, data_dir), symbols, start, end, choices=choices)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/coinframe/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where several branches of one job read the same intermediate table
+    (for example the staged models behind the data-quality report): the raw
+    log is scanned once instead of once per branch, and the lineage is cut so
+    a lost executor does not force the whole chain to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
