@@ -74,15 +74,22 @@ def publish(spark: SparkSession, path: str, view_name: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a CSV export with a header; NULL is an empty field.
 
-    Doubles are written with their shortest exact decimal form, so a reader
-    gets the same values back. ``single_file`` coalesces to one task and
-    should only be used for small exports.
+    Doubles are written with their shortest exact decimal form and leading
+    or trailing blanks of strings are kept, so a reader gets the same values
+    back. ``single_file`` coalesces to one task and should only be used for
+    small exports.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -90,7 +97,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Empty fields read as NULL.
     """
-    reader = spark.read.option("header", True).option("nullValue", "")
+    reader = (
+        spark.read.option("header", True).option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
