@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinframe.functions.cleaning import normalize_key
+from coinframe.functions.cleaning import normalize_key, title_parts
 from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, epoch_ms_to_date, parse_date, ts_ntz
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.sources import payloads as decode
@@ -31,12 +31,27 @@ def unique_landings(payloads: DataFrame, key: list[str]) -> DataFrame:
     return payloads.withColumn("_landing", digest).dropDuplicates(["_landing"]).drop("_landing")
 
 
-def asset_labels(asset_payloads: DataFrame, price_payloads: DataFrame) -> DataFrame:
+def label_fallback(asset_id, style: str = "daily") -> tuple:
+    """(symbol, name) used when metadata lacks them.
+
+    ``daily``: the upper-cased id and the id itself. ``loader`` (the manual
+    loader's convention): the first five characters upper-cased and the id
+    title-cased part by part (``matic-network`` -> ``Matic-Network``).
+    """
+    asset_id = F.col(asset_id) if isinstance(asset_id, str) else asset_id
+    if style == "daily":
+        return F.upper(asset_id), asset_id
+    if style == "loader":
+        return F.upper(F.substring(asset_id, 1, 5)), title_parts(asset_id)
+    raise ValueError(f"unknown fallback style {style!r}")
+
+
+def asset_labels(asset_payloads: DataFrame, price_payloads: DataFrame, fallback: str = "daily") -> DataFrame:
     """Symbol and name per landed price asset from its newest usable metadata payload.
 
     The newest valid-JSON payload wins (ties: greatest batch id, then body).
-    A missing symbol falls back to the upper-cased asset id, a missing name
-    to the asset id itself; ids are matched exactly, as landed.
+    A missing symbol or name takes :func:`label_fallback`; ids are matched
+    exactly, as landed.
     """
     parsed = decode.parse_asset_metadata(asset_payloads)
     newest = parsed.groupBy("asset_id").agg(
@@ -45,10 +60,11 @@ def asset_labels(asset_payloads: DataFrame, price_payloads: DataFrame) -> DataFr
     ).select("asset_id", F.col("_m.symbol").alias("symbol"), F.col("_m.name").alias("name"))
     assets = price_payloads.select("asset_id").distinct()
     joined = assets.join(newest, "asset_id", "left")
+    symbol, name = label_fallback("asset_id", fallback)
     return joined.select(
         "asset_id",
-        F.coalesce(F.upper("symbol"), F.upper("asset_id")).alias("symbol"),
-        F.coalesce(F.col("name"), F.col("asset_id")).alias("name"),
+        F.coalesce(F.upper("symbol"), symbol).alias("symbol"),
+        F.coalesce(F.col("name"), name).alias("name"),
     )
 
 

@@ -153,6 +153,11 @@ def negative_measures(fact: DataFrame) -> DataFrame:
     return fact.filter(bad).select("asset_id", "date", *PRICE_MEASURES)
 
 
+def swapped_high_low(prices: DataFrame) -> DataFrame:
+    """Rows whose high is below their low, as delivered by a source that swapped them."""
+    return prices.filter(F.col("high") < F.col("low")).select("asset_id", "date", "high", "low")
+
+
 def future_dates(fact: DataFrame, sentiment_view: DataFrame,
                  as_of_date: DateLike = DEFAULT_AS_OF_DATE) -> DataFrame:
     """Fact and staged sentiment rows dated after ``as_of_date``, tagged with their model."""

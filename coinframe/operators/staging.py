@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinframe.functions.cleaning import nan_to_null, normalize_key, strip_spaces
@@ -92,6 +92,24 @@ def stage_prices(raw: DataFrame, processed_at: TimeLike = DEFAULT_PROCESSED_AT)
     )
 
 
+def stage_prices_observed(raw: DataFrame, processed_at: TimeLike = DEFAULT_PROCESSED_AT
+                          ) -> tuple[DataFrame, Observation, Observation]:
+    """:func:`stage_prices` that also reports its row counts when it is written.
+
+    The counts (raw and valid rows on the way in, staged rows on the way
+    out) are collected as metrics of the same job that writes the table, so
+    reporting them costs no extra pass over the raw log.
+    """
+    seen, kept = Observation("price_staging_input"), Observation("price_staging_output")
+    norm = normalize_prices(raw).observe(
+        seen, F.count(F.lit(1)).alias("raw_count"), F.count_if(price_is_valid()).alias("valid_count")
+    )
+    staged = dedup_prices(norm.filter(price_is_valid())).select(
+        *PRICE_BUSINESS, ts_ntz(processed_at).alias("_processed_at"), "_batch_id"
+    ).observe(kept, F.count(F.lit(1)).alias("staged_count"))
+    return staged, seen, kept
+
+
 def stage_prices_dedup_first(raw: DataFrame) -> DataFrame:
     """Alternative order: keep the newest version first, then drop it if invalid.
 

@@ -185,6 +185,11 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.negative_measures(Models(spark, data_dir).fact)
 
 
+def check_high_low_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged price rows whose high is below their low, which the intraday range would turn negative."""
+    return quality.swapped_high_low(staging.stage_prices(tables.raw_prices(spark, data_dir)))
+
+
 def check_no_future_dates(spark: SparkSession, data_dir: str,
                           as_of_date: DateLike = AS_OF_DATE) -> DataFrame:
     """Fact and staged sentiment rows dated after ``as_of_date``."""

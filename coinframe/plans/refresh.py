@@ -206,3 +206,39 @@ def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         for f in df.schema.fields
     ])
 
+
+
+def publish_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the staged and curated layers as catalog tables and views; one row per table.
+
+    Creates the layer namespaces and typed tables if absent, replaces the
+    staged and curated rows while keeping their declared schemas, publishes
+    the staged contract views, and rebuilds the mart and feature tables. The
+    staging counts are reported from the write itself. Returns each layer
+    table or view with its row count.
+    """
+    from coinframe.sources import catalog
+
+    root = warehouse_dir or work_dir(spark, "warehouse")
+    catalog.create_layers(spark, root)
+    staged, seen, kept = staging.stage_prices_observed(tables.raw_prices(spark, data_dir))
+    stg_p = catalog.truncate_reload(spark, staged, "staged.stg_prices")
+    counts = {**seen.get, **kept.get}
+    stg_s = catalog.truncate_reload(
+        spark, staging.stage_sentiment(tables.raw_sentiment(spark, data_dir)), "staged.stg_sentiment")
+    for name, sql in catalog.VIEWS.items():
+        catalog.publish_view(spark, name, sql)
+    catalog.truncate_reload(spark, dimension.dim_asset_by_label(stg_p), "curated.dim_asset")
+    catalog.truncate_reload(spark, features.fact_market_daily(stg_p, stg_s), "curated.fact_market_daily")
+    catalog.publish_table(features.mart_volatility(stg_p, stg_s), "curated.mart_volatility")
+    catalog.publish_table(features.market_features(stg_p, stg_s), "curated.market_features")
+    names = [
+        "staged.stg_prices", "staged.stg_sentiment", "staged.stg_market_prices",
+        "staged.stg_market_sentiment", "curated.dim_asset", "curated.fact_market_daily",
+        "curated.mart_volatility", "curated.market_features",
+    ]
+    listed = row_counts({name: spark.table(name) for name in names})
+    staging_counts = spark.createDataFrame(
+        [(f"staging.{k}", int(v)) for k, v in sorted(counts.items())], "table_name string, row_count bigint"
+    ).withColumn("status", F.when(F.col("row_count") > 0, "OK").otherwise("EMPTY"))
+    return listed.unionByName(staging_counts)

@@ -566,3 +566,6 @@ SELECT r.* FROM raw_prices r
 WHERE r.asset_id IS NOT NULL AND r.date BETWEEN DATE '2026-06-29' AND DATE '2026-06-30'
   AND trim(lower(r.asset_id), ' ') IN (SELECT trim(lower(asset_id), ' ') FROM tracked_assets
                                        WHERE asset_id IS NOT NULL)"""
+
+CHECK_HIGH_LOW_ORDER = "WITH " + STAGED_PRICES_CTE + """
+SELECT asset_id, date, high, low FROM stg_prices WHERE high < low"""

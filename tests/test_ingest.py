@@ -142,3 +142,12 @@ def test_daily_load_gate_fails_on_recent_null_keys(spark, small_dir, scratch):
     with pytest.raises(RuntimeError, match="null gate failed"):
         ingest_jobs.ingest_prices_daily(spark, small_dir, as_of="2026-06-22 07:00:00",
                                         raw_dir=os.path.join(scratch, "raw"))
+
+
+def test_loader_fallback_style(spark):
+    meta = spark.createDataFrame([], ASSET_PAYLOADS)
+    prices = landed(spark, [("matic-network", body(1))])
+    row = ingest.asset_labels(meta, prices, fallback="loader").collect()[0]
+    assert (row.symbol, row.name) == ("MATIC", "Matic-Network")
+    with pytest.raises(ValueError):
+        ingest.asset_labels(meta, prices, fallback="other")

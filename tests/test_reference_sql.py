@@ -46,6 +46,7 @@ CASES = {
     "check_sentiment_range": (checks.check_sentiment_range, ref.CHECK_SENTIMENT_RANGE, 2, False),
     "check_non_negative": (checks.check_non_negative, ref.CHECK_NON_NEGATIVE, 2, False),
     "check_no_future_dates": (checks.check_no_future_dates, ref.CHECK_NO_FUTURE_DATES, 3, False),
+    "check_high_low_order": (checks.check_high_low_order, ref.CHECK_HIGH_LOW_ORDER, 2, False),
     "daily_quality_checks": (checks.daily_quality_checks, ref.DAILY_QUALITY_CHECKS, 1, False),
     "filter_domain": (dashboard.filter_domain, ref.FILTER_DOMAIN, 3, False),
     "filter_mart": (dashboard.filter_mart, ref.FILTER_MART, 4, False),

@@ -126,3 +126,22 @@ def test_scan_csv_infers_types(spark, small_dir, scratch):
     assert types["date"] == "date" and types["close"] == "double" and types["_seq"] == "bigint"
     assert types["_ingested_at"] == "timestamp"
     assert back.count() == tables.raw_prices(spark, small_dir).count()
+
+
+def test_publish_layers_creates_typed_tables_views_and_reports_counts(spark, small_dir, scratch):
+    out = {r.table_name: r.row_count for r in refresh.publish_layers(spark, small_dir, scratch).collect()}
+    staged = layers.stage_prices(spark, small_dir).count()
+    assert out["staged.stg_prices"] == out["staged.stg_market_prices"] == out["staging.staged_count"] == staged
+    assert out["staging.raw_count"] == tables.raw_prices(spark, small_dir).count()
+    assert spark.table("curated.fact_market_daily").schema.simpleString() == FACT_MARKET_DAILY.simpleString()
+    shown = {r.tableName for r in spark.sql("SHOW TABLES IN raw").collect()}
+    assert shown == {"raw_prices", "raw_sentiment"}
+
+
+def test_truncate_reload_fills_defaults(spark, scratch):
+    from coinframe.sources import catalog
+
+    catalog.create_layers(spark, scratch)
+    partial = spark.createDataFrame([("btc", dt.date(2024, 1, 1), 1.0)], "asset_id string, date date, close double")
+    out = catalog.truncate_reload(spark, partial, "staged.stg_prices").collect()
+    assert len(out) == 1 and out[0]._processed_at is not None and out[0].symbol is None
