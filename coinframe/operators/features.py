@@ -134,7 +134,3 @@ def mart_volatility(staged_prices: DataFrame, staged_sentiment: DataFrame) -> Da
     df = market_frame(prices, staged_sentiment, rolling=True, labels=True)
     return df.select(*MART_COLUMNS)
 
-
-def mart_from_features(features: DataFrame, dim_labels: DataFrame) -> DataFrame:
-    """The mart from a stored feature (or fact) table and a one-row-per-asset dimension."""
-    return features.join(dim_labels.select("asset_id", "symbol", "name"), "asset_id").select(*MART_COLUMNS)

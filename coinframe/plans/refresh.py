@@ -20,7 +20,7 @@ from coinframe.plans import layers
 from coinframe.schemas import (
     FACT_MARKET_DAILY, MARKET_FEATURES, RAW_PRICES, RAW_SENTIMENT, STG_PRICES,
 )
-from coinframe.session import work_dir
+from coinframe.session import materialize, work_dir
 from coinframe.sources import sinks, tables
 from coinframe.sources.tables import conform
 
@@ -102,12 +102,6 @@ def replay_dim_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.replay_daily_merges(staging.valid_prices(tables.raw_prices(spark, data_dir)))
 
 
-LAYER_TABLES = [
-    "raw_prices", "raw_sentiment", "stg_prices", "stg_sentiment",
-    "dim_asset", "fact_market_daily", "mart_volatility",
-]
-
-
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """One row per table: row_count and OK / EMPTY."""
     counted = [
@@ -120,13 +114,8 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("row_count") > 0, "OK").otherwise("EMPTY"))
 
 
-def _layers(raw_p: DataFrame, raw_s: DataFrame) -> dict[str, DataFrame]:
-    stg_p, stg_s = staging.stage_prices(raw_p), staging.stage_sentiment(raw_s)
+def _curated(stg_p: DataFrame, stg_s: DataFrame) -> dict[str, DataFrame]:
     return {
-        "raw_prices": raw_p,
-        "raw_sentiment": raw_s,
-        "stg_prices": stg_p,
-        "stg_sentiment": stg_s,
         "dim_asset": dimension.dim_asset_by_label(stg_p),
         "fact_market_daily": features.fact_market_daily(stg_p, stg_s),
         "mart_volatility": features.mart_volatility(stg_p, stg_s),
@@ -134,8 +123,16 @@ def _layers(raw_p: DataFrame, raw_s: DataFrame) -> dict[str, DataFrame]:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoke check: rows in each of the seven layer tables, labelled OK or EMPTY."""
-    return row_counts(_layers(tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)))
+    """Smoke check: rows in each of the seven layer tables, labelled OK or EMPTY.
+
+    The staged tables are computed once into the shared checkpoint folder;
+    the three curated tables are derived from them.
+    """
+    raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
+    stg_p = materialize(staging.stage_prices(raw_p))
+    stg_s = materialize(staging.stage_sentiment(raw_s))
+    frames = {"raw_prices": raw_p, "raw_sentiment": raw_s, "stg_prices": stg_p, "stg_sentiment": stg_s}
+    return row_counts({**frames, **_curated(stg_p, stg_s)})
 
 
 def full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -158,11 +155,10 @@ def full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
         sinks.read_raw(spark, f"{lake}/raw/appended_prices", RAW_PRICES))
     raw_s = tables.raw_sentiment(spark, data_dir).unionByName(
         sinks.read_raw(spark, f"{lake}/raw/appended_sentiment", RAW_SENTIMENT))
-    written = {}
-    for name, df in _layers(raw_p, raw_s).items():
-        if name.startswith("raw_"):
-            written[name] = df
-            continue
+    stg_p = _save(spark, staging.stage_prices(raw_p), f"{lake}/stg_prices", ["asset_id", "date"])
+    stg_s = _save(spark, staging.stage_sentiment(raw_s), f"{lake}/stg_sentiment", ["date"])
+    written = {"raw_prices": raw_p, "raw_sentiment": raw_s, "stg_prices": stg_p, "stg_sentiment": stg_s}
+    for name, df in _curated(stg_p, stg_s).items():
         cluster = [c for c in ("asset_id", "date") if c in df.columns]
         written[name] = _save(spark, df, f"{lake}/{name}", cluster)
     return row_counts(written)

@@ -20,7 +20,6 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 PRICE_MEASURES = ["open", "high", "low", "close", "volume", "market_cap"]
 PRICE_BUSINESS = ["asset_id", "symbol", "name", "date", *PRICE_MEASURES]
-LINEAGE = ["_ingested_at", "_source", "_batch_id", "_seq"]
 
 RAW_PRICES = _schema(
     ("asset_id", S), ("symbol", S), ("name", S), ("date", DT),

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from coinframe.functions.timefmt import epoch_ms_to_date, epoch_s_to_date
 from coinframe.schemas import ASSET_BODY, PRICE_BODY, SENTIMENT_BODY
 
-PRICE_POINT_COLUMNS = [
-    "asset_id", "date", "open", "high", "low", "close", "volume", "market_cap",
-    "fetched_at", "batch_id", "seq",
-]
-
 
 def is_json(body) -> Column:
     """True when ``body`` is a complete JSON document."""

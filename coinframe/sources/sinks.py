@@ -64,13 +64,6 @@ def write_snapshot(df: DataFrame, table_root: str) -> str:
     return path
 
 
-def publish(spark: SparkSession, path: str, view_name: str) -> DataFrame:
-    """Point a session view at a written table and return the table as read back."""
-    df = spark.read.parquet(path)
-    df.createOrReplaceTempView(view_name)
-    return df
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a CSV export with a header; NULL is an empty field.
 
@@ -107,6 +100,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
-
-def new_table_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
