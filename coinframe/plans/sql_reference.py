@@ -569,3 +569,75 @@ WHERE r.asset_id IS NOT NULL AND r.date BETWEEN DATE '2026-06-29' AND DATE '2026
 
 CHECK_HIGH_LOW_ORDER = "WITH " + STAGED_PRICES_CTE + """
 SELECT asset_id, date, high, low FROM stg_prices WHERE high < low"""
+
+# ---------------------------------------------------------------------------
+# Loads: decoded payloads shaped as raw rows
+# ---------------------------------------------------------------------------
+
+_UNIQUE_PRICE_LANDINGS = "SELECT DISTINCT asset_id, body, fetched_at, batch_id FROM price_payloads"
+
+_PRICE_POINTS_CTE = """
+parsed AS (
+  SELECT asset_id, fetched_at, batch_id,
+         json_transform(body, '{"prices": [["DOUBLE"]]}').prices AS prices,
+         json_transform(body, '{"total_volumes": [["DOUBLE"]]}').total_volumes AS vols,
+         json_transform(body, '{"market_caps": [["DOUBLE"]]}').market_caps AS caps
+  FROM (""" + _UNIQUE_PRICE_LANDINGS + """) WHERE body IS NOT NULL AND json_valid(body)
+),
+points AS (
+  SELECT asset_id, fetched_at, batch_id, i,
+         CAST(to_timestamp(CAST(prices[i + 1][1] AS BIGINT) / 1000.0) AS DATE) AS date,
+         prices[i + 1][2] AS close, vols[i + 1][2] AS volume, caps[i + 1][2] AS market_cap,
+         len(list_distinct(list_transform(prices, lambda p: CAST(to_timestamp(CAST(p[1] AS BIGINT) / 1000.0) AS DATE)))) AS days
+  FROM (SELECT *, unnest(range(0, coalesce(len(prices), 0))) AS i FROM parsed)
+),
+labels AS (""" + JOIN_ASSET_METADATA + """
+)"""
+
+INGEST_PRICES_DAILY = "WITH " + _PRICE_POINTS_CTE + """
+SELECT * FROM raw_prices
+UNION ALL
+SELECT p.asset_id, l.symbol, l.name, p.date, p.close, p.close, p.close, p.close, p.volume, p.market_cap,
+       p.fetched_at, 'coingecko', p.batch_id, CAST(p.i AS BIGINT)
+FROM points p LEFT JOIN labels l ON p.asset_id = l.asset_id"""
+
+BACKFILL_PRICES = "WITH " + _PRICE_POINTS_CTE + """,
+tracked AS (
+  SELECT trim(lower(asset_id), ' ') AS asset_id,
+         min(CAST(tracked_from - CAST(coalesce(backfill_days, 365) AS INTEGER) AS DATE)) AS since
+  FROM tracked_assets WHERE asset_id IS NOT NULL GROUP BY 1
+)
+SELECT p.asset_id, l.symbol, l.name, p.date, p.close, p.close, p.close, p.close, p.volume, p.market_cap,
+       TIMESTAMP '2026-07-01 05:00:00' AS _ingested_at, 'coingecko_backfill' AS _source,
+       'manual_20260701_050000' AS _batch_id, CAST(p.i AS BIGINT) AS _seq
+FROM points p JOIN tracked t ON p.asset_id = t.asset_id
+LEFT JOIN labels l ON p.asset_id = l.asset_id
+WHERE p.days > 30 AND p.date >= t.since"""
+
+_SENTIMENT_ITEMS_CTE = """
+parsed AS (
+  SELECT fetched_at, batch_id,
+         json_transform(body, '{"data": [{"value": "VARCHAR", "value_classification": "VARCHAR", "timestamp": "VARCHAR"}]}').data AS data
+  FROM (SELECT DISTINCT body, fetched_at, batch_id FROM sentiment_payloads)
+  WHERE body IS NOT NULL AND json_valid(body)
+),
+items AS (SELECT *, unnest(range(0, coalesce(len(data), 0))) AS i FROM parsed)"""
+
+INGEST_SENTIMENT_DAILY = "WITH " + _SENTIMENT_ITEMS_CTE + """
+SELECT * FROM raw_sentiment
+UNION ALL
+SELECT CAST(to_timestamp(TRY_CAST(data[i + 1]."timestamp" AS BIGINT)) AS DATE),
+       TRY_CAST(data[i + 1].value AS INTEGER), data[i + 1].value_classification,
+       fetched_at, 'alternative_fng', batch_id, CAST(i AS BIGINT)
+FROM items"""
+
+STREAM_PRICE_INGEST = "WITH " + _PRICE_POINTS_CTE + """
+SELECT p.asset_id, l.symbol, l.name, p.date, p.close, p.close, p.close, p.close, p.volume, p.market_cap,
+       p.fetched_at AS _ingested_at, 'coingecko' AS _source, p.batch_id AS _batch_id, CAST(p.i AS BIGINT) AS _seq
+FROM points p LEFT JOIN labels l ON p.asset_id = l.asset_id"""
+
+STREAM_SENTIMENT_INGEST = "WITH " + _SENTIMENT_ITEMS_CTE + """
+SELECT CAST(to_timestamp(TRY_CAST(data[i + 1]."timestamp" AS BIGINT)) AS DATE) AS date,
+       TRY_CAST(data[i + 1].value AS INTEGER) AS value, data[i + 1].value_classification AS classification,
+       fetched_at AS _ingested_at, 'alternative_fng' AS _source, batch_id AS _batch_id, CAST(i AS BIGINT) AS _seq
+FROM items"""

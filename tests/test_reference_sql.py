@@ -7,6 +7,8 @@ NULLs, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import oracle
@@ -76,6 +78,9 @@ CASES = {
     "merge_dim_asset": (refresh.merge_dim_asset, ref.MERGE_DIM_ASSET, 1, False),
     "layer_row_counts": (refresh.layer_row_counts, ref.LAYER_ROW_COUNTS_WITH_STATUS, 1, False),
     "restate_late_data": (refresh.restate_late_data, ref.BUILD_MART_VOLATILITY, 4, False),
+    "ingest_prices_daily": (ingest.ingest_prices_daily, ref.INGEST_PRICES_DAILY, 14, False),
+    "ingest_sentiment_daily": (ingest.ingest_sentiment_daily, ref.INGEST_SENTIMENT_DAILY, 7, False),
+    "backfill_prices": (ingest.backfill_prices, ref.BACKFILL_PRICES, 14, False),
 }
 
 
@@ -96,13 +101,15 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, name):
     _compare(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["build_mart_volatility", "stage_prices", "data_quality"])
+@pytest.mark.parametrize("name", ["build_mart_volatility", "stage_prices", "check_not_null"])
 def test_matches_reference_on_medium_tables(spark, medium_dir, name):
-    if name == "data_quality":
-        name = "check_not_null"
     _compare(spark, medium_dir, name)
 
 
+def test_backfill_matches_reference_where_backfills_exist(spark, data_root):
+    _compare(spark, os.path.join(data_root, "sf0.1"), "backfill_prices")
+
+
 def test_detail_table_order(spark, small_dir):
     rows = oracle.spark_rows(dashboard.detail_table(spark, small_dir))
     keys = [(r[0], r[1]) for r in rows]
