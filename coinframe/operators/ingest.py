@@ -10,6 +10,8 @@ from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, epoch_ms_t
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.sources import payloads as decode
 
+# Source labels stamped into raw._source, as the raw tables record them: daily price
+# loads, manual price backfills, and the daily sentiment index.
 PRICE_SOURCE = "coingecko"
 BACKFILL_SOURCE = "coingecko_backfill"
 SENTIMENT_SOURCE = "alternative_fng"

@@ -147,13 +147,13 @@ def stage_sentiment(raw: DataFrame, processed_at: TimeLike = DEFAULT_PROCESSED_A
     )
 
 
-def price_contract(staged: DataFrame) -> DataFrame:
-    """The staged price contract view: eleven business columns of rows with a positive close."""
+def market_price_view(staged: DataFrame) -> DataFrame:
+    """The published staged price view: eleven business columns of rows with a positive close."""
     return staged.filter(F.col("close") > 0).select(*PRICE_BUSINESS, "_batch_id")
 
 
-def sentiment_contract(staged: DataFrame) -> DataFrame:
-    """The staged sentiment contract view: every staged day without its processing stamp."""
+def market_sentiment_view(staged: DataFrame) -> DataFrame:
+    """The published staged sentiment view: every staged day without its processing stamp."""
     return staged.select("date", "fear_greed_value", "classification", "_batch_id")
 
 

@@ -36,8 +36,8 @@ class Models:
         self.raw_sentiment = tables.raw_sentiment(spark, data_dir)
         self.stg_prices = materialize(staging.stage_prices(self.raw_prices))
         self.stg_sentiment = materialize(staging.stage_sentiment(self.raw_sentiment))
-        self.stg_market_prices = staging.price_contract(self.stg_prices)
-        self.stg_market_sentiment = staging.sentiment_contract(self.stg_sentiment)
+        self.stg_market_prices = staging.market_price_view(self.stg_prices)
+        self.stg_market_sentiment = staging.market_sentiment_view(self.stg_sentiment)
         self.dim_asset = dimension.dim_asset_by_label(self.stg_prices)
         self.fact = features.fact_market_daily(self.stg_prices, self.stg_sentiment)
 

@@ -1,7 +1,7 @@
 """Staged and curated layers built from the raw tables of one data folder.
 
 These are the model jobs: staging, the dimension, the daily fact, the
-feature table and the volatility mart, plus the contract views over them.
+feature table and the volatility mart, plus the published views over them.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ def stage_sentiment(spark: SparkSession, data_dir: str,
 
 
 def stg_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged price contract view: business columns of rows with a positive close."""
-    return staging.price_contract(staged_prices(spark, data_dir))
+    """Published staged price view: business columns of rows with a positive close."""
+    return staging.market_price_view(staged_prices(spark, data_dir))
 
 
 def stg_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged sentiment contract view: date, value, label and batch of each day."""
-    return staging.sentiment_contract(staged_sentiment(spark, data_dir))
+    """Published staged sentiment view: date, value, label and batch of each day."""
+    return staging.market_sentiment_view(staged_sentiment(spark, data_dir))
 
 
 def stage_prices_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:

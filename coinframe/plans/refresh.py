@@ -209,7 +209,7 @@ def publish_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     Creates the layer namespaces and typed tables if absent, replaces the
     staged and curated rows while keeping their declared schemas, publishes
-    the staged contract views, and rebuilds the mart and feature tables. The
+    the published staged views, and rebuilds the mart and feature tables. The
     staging counts are reported from the write itself. Returns each layer
     table or view with its row count.
     """

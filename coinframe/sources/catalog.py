@@ -29,7 +29,7 @@ DEFAULTS = {
     "_updated_at": "localtimestamp()",
 }
 
-# The staged contract views, as SQL over the staged tables.
+# The published staged views, as SQL over the staged tables.
 VIEWS = {
     "staged.stg_market_prices": (
         "SELECT asset_id, symbol, name, date, open, high, low, close, volume, market_cap, _batch_id "
