@@ -145,3 +145,30 @@ def test_truncate_reload_fills_defaults(spark, scratch):
     partial = spark.createDataFrame([("btc", dt.date(2024, 1, 1), 1.0)], "asset_id string, date date, close double")
     out = catalog.truncate_reload(spark, partial, "staged.stg_prices").collect()
     assert len(out) == 1 and out[0]._processed_at is not None and out[0].symbol is None
+
+
+def test_merge_fact_daily_job_against_brute_force(spark, small_dir, scratch):
+    split = "2026-06-01 00:00:00"
+    raw_p, raw_s = tables.raw_prices(spark, small_dir), tables.raw_sentiment(spark, small_dir)
+    before = F.col("_ingested_at") < F.lit(split).cast("timestamp_ntz")
+    from coinframe.operators import features as feats
+
+    target = {(r.asset_id, r.date): tuple(r) for r in feats.fact_market_daily(
+        staging.stage_prices(raw_p.filter(before)), staging.stage_sentiment(raw_s.filter(before))).collect()}
+    source = {(r.asset_id, r.date): tuple(r) for r in feats.fact_market_daily(
+        staging.stage_prices(raw_p), staging.stage_sentiment(raw_s)).collect()
+        if r.date >= dt.date(2026, 5, 2)}
+    expected = {**target, **source}
+    got = refresh.merge_fact_daily(spark, small_dir, split, out_dir=os.path.join(scratch, "fact"))
+    oracle.assert_same(oracle.spark_rows(got), oracle.rows_of(expected.values()), sort_on=2)
+
+
+def test_dashboard_refresh_writes_every_view(spark, small_dir, scratch):
+    from coinframe.plans import dashboard
+
+    report = {r.view: r.row_count for r in dashboard.dashboard_report(spark, small_dir, scratch).collect()}
+    assert report["detail_table"] == dashboard.detail_table(spark, small_dir).count()
+    assert report["market_kpis"] == 1 and report["filter_domain"] == 1
+    assert report["drawdown_comparison"] == dashboard.latest_snapshot(spark, small_dir).count()
+    assert set(report) == {"filter_domain", "market_kpis", "price_volatility_series", "regime_timeline",
+                           "sentiment_vs_return", "drawdown_comparison", "detail_table"}
