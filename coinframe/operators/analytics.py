@@ -156,3 +156,61 @@ def tracked_asset_freshness(tracked: DataFrame, staged_prices: DataFrame,
         .otherwise("CURRENT").alias("status"),
     )
 
+
+
+def asset_return_summary(mart: DataFrame) -> DataFrame:
+    """Per asset: span, total and average daily return, its spread, best and worst day,
+    and the deepest fall from a running peak over the whole history.
+
+    The running peak is a window on the mart's own ``asset_id`` partitioning
+    and the summary groups by the same key, so neither adds a shuffle.
+    """
+    w = Window.partitionBy("asset_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_peak = mart.withColumn("_fall", F.col("close") / F.max("close").over(w) - 1)
+    has_ret = F.col("return_1d").isNotNull()
+    best = F.min(F.when(has_ret, F.struct((-F.col("return_1d")).alias("r"), F.col("date").alias("d"))))
+    worst = F.min(F.when(has_ret, F.struct(F.col("return_1d").alias("r"), F.col("date").alias("d"))))
+    first = F.min(F.struct("date", "close"))
+    last = F.max(F.struct("date", "close"))
+    agg = with_peak.groupBy("asset_id").agg(
+        F.max("symbol").alias("symbol"),
+        first.alias("_first"), last.alias("_last"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.avg("return_1d").alias("mean_return"),
+        F.stddev_samp("return_1d").alias("return_stddev"),
+        best.alias("_best"), worst.alias("_worst"),
+        F.min("_fall").alias("max_drawdown"),
+    )
+    return agg.select(
+        "asset_id", "symbol",
+        F.col("_first.date").alias("first_date"),
+        F.col("_last.date").alias("last_date"),
+        "trading_days",
+        (F.col("_last.close") / F.col("_first.close") - 1).alias("total_return"),
+        "mean_return", "return_stddev",
+        F.col("_best.d").alias("best_day"), (-F.col("_best.r")).alias("best_return"),
+        F.col("_worst.d").alias("worst_day"), F.col("_worst.r").alias("worst_return"),
+        "max_drawdown",
+    )
+
+
+def regime_spells(mart: DataFrame) -> DataFrame:
+    """Per asset, maximal runs of consecutive classified days in one volatility regime.
+
+    Rows without a regime are skipped, as in the transition counts. The run
+    id is the difference of two row numbers (gaps and islands); both windows
+    and the final grouping share the ``asset_id`` partitioning, so the whole
+    query needs one shuffle of the mart.
+    """
+    classified = mart.filter(F.col("volatility_regime").isNotNull())
+    by_asset = Window.partitionBy("asset_id").orderBy("date")
+    by_regime = Window.partitionBy("asset_id", "volatility_regime").orderBy("date")
+    islands = classified.select(
+        "asset_id", "volatility_regime", "date",
+        (F.row_number().over(by_asset) - F.row_number().over(by_regime)).alias("_run"),
+    )
+    return islands.groupBy("asset_id", "volatility_regime", "_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+    ).drop("_run")

@@ -185,3 +185,13 @@ def dashboard_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
             )
         )
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def asset_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset: span, total and mean return, spread, best and worst day, deepest fall from a peak."""
+    return analytics.asset_return_summary(_mart(spark, data_dir))
+
+
+def regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset, runs of consecutive classified days in one regime, with their first and last day."""
+    return analytics.regime_spells(_mart(spark, data_dir))

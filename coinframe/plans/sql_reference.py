@@ -641,3 +641,34 @@ SELECT CAST(to_timestamp(TRY_CAST(data[i + 1]."timestamp" AS BIGINT)) AS DATE) A
        TRY_CAST(data[i + 1].value AS INTEGER) AS value, data[i + 1].value_classification AS classification,
        fetched_at AS _ingested_at, 'alternative_fng' AS _source, batch_id AS _batch_id, CAST(i AS BIGINT) AS _seq
 FROM items"""
+
+# ---------------------------------------------------------------------------
+# Per-asset return summary and regime spells
+# ---------------------------------------------------------------------------
+
+ASSET_RETURN_SUMMARY = "WITH " + MART_CTE + """,
+falls AS (
+  SELECT *, close / max(close) OVER (PARTITION BY asset_id ORDER BY date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS fall
+  FROM mart_volatility
+)
+SELECT asset_id, max(symbol) AS symbol, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS trading_days,
+       arg_max(close, date) / arg_min(close, date) - 1 AS total_return,
+       avg(return_1d) AS mean_return, stddev_samp(return_1d) AS return_stddev,
+       arg_min(date, struct_pack(r := -return_1d, d := date)) FILTER (WHERE return_1d IS NOT NULL) AS best_day,
+       max(return_1d) AS best_return,
+       arg_min(date, struct_pack(r := return_1d, d := date)) FILTER (WHERE return_1d IS NOT NULL) AS worst_day,
+       min(return_1d) AS worst_return,
+       min(fall) AS max_drawdown
+FROM falls GROUP BY asset_id"""
+
+REGIME_SPELLS = "WITH " + MART_CTE + """,
+islands AS (
+  SELECT asset_id, volatility_regime, date,
+         row_number() OVER (PARTITION BY asset_id ORDER BY date)
+         - row_number() OVER (PARTITION BY asset_id, volatility_regime ORDER BY date) AS run
+  FROM mart_volatility WHERE volatility_regime IS NOT NULL
+)
+SELECT asset_id, volatility_regime, min(date) AS start_date, max(date) AS end_date, count(*) AS days
+FROM islands GROUP BY asset_id, volatility_regime, run"""
