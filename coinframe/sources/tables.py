@@ -49,3 +49,27 @@ def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_sentiment")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a table of an external database with Spark's JDBC source.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` parallel range queries instead of one connection
+    pulling the whole table; known tables are conformed to their schema.
+    """
+    configure(spark)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism)
+        )
+    df = reader.load()
+    schema = schemas.TABLES.get(table.split(".")[-1].lower())
+    return conform(df, schema) if schema is not None else df
