@@ -13,6 +13,7 @@ same state, because picking the greatest version is idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,36 +67,53 @@ def staged_sentiment(state_sentiment: DataFrame,
     )
 
 
-def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame) -> CuratedState:
-    """Curated state rebuilt from whole raw tables."""
-    prices = price_versions(raw_prices)
-    sentiment = sentiment_versions(raw_sentiment)
+Saver = Callable[[str, DataFrame], DataFrame]
+
+
+def _keep(_name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame, save: Saver = _keep) -> CuratedState:
+    """Curated state rebuilt from whole raw tables.
+
+    ``save(name, df)`` may write a state table and return the written copy;
+    the curated tables are then derived from the written versions instead of
+    recomputing them from the raw log.
+    """
+    prices = save("prices", price_versions(raw_prices))
+    sentiment = save("sentiment", sentiment_versions(raw_sentiment))
     stg_p, stg_s = staged_prices(prices), staged_sentiment(sentiment)
     return CuratedState(
         prices=prices,
         sentiment=sentiment,
-        fact=features.fact_market_daily(stg_p, stg_s),
-        mart=features.mart_volatility(stg_p, stg_s),
+        fact=save("fact", features.fact_market_daily(stg_p, stg_s)),
+        mart=save("mart", features.mart_volatility(stg_p, stg_s)),
     )
 
 
-def _merge_versions(state: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(new state, merged rows of the touched keys): the greater version wins per key."""
+def _merge_versions(state: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The new state: for keys the batch touches, the greater of the stored and the new version."""
     touched = batch.select(*keys)
     merged = staging.latest_per_key(
         state.join(touched, keys, "left_semi").unionByName(batch), keys, order
     ).select(*state.columns)
-    return state.join(touched, keys, "left_anti").unionByName(merged), merged
+    return state.join(touched, keys, "left_anti").unionByName(merged)
 
 
 def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_batch: DataFrame,
-                updated_at: TimeLike = features.DEFAULT_UPDATED_AT) -> CuratedState:
-    """The state after a raw batch, equal to a full rebuild over all raw rows so far."""
+                updated_at: TimeLike = features.DEFAULT_UPDATED_AT, save: Saver = _keep) -> CuratedState:
+    """The state after a raw batch, equal to a full rebuild over all raw rows so far.
+
+    ``save`` works as in :func:`full_state`: the merged versions are written
+    first and the touched assets are recomputed from the written copy.
+    """
     new_p = price_versions(raw_prices_batch)
     new_s = sentiment_versions(raw_sentiment_batch)
-    prices, _ = _merge_versions(state.prices, new_p, PRICE_KEYS, staging.PRICE_VERSION_ORDER)
-    sentiment, changed_days = _merge_versions(state.sentiment, new_s, ["date"],
-                                              staging.SENTIMENT_VERSION_ORDER)
+    prices = save("prices", _merge_versions(state.prices, new_p, PRICE_KEYS, staging.PRICE_VERSION_ORDER))
+    sentiment = save("sentiment", _merge_versions(state.sentiment, new_s, ["date"],
+                                                  staging.SENTIMENT_VERSION_ORDER))
+    changed_days = sentiment.join(new_s.select("date"), "date", "left_semi")
     stg_s = staged_sentiment(sentiment)
 
     touched_assets = new_p.select("asset_id").distinct()
@@ -116,6 +134,6 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
     return CuratedState(
         prices=prices,
         sentiment=sentiment,
-        fact=patched(state.fact).unionByName(fact_new.select(*state.fact.columns)),
-        mart=patched(state.mart).unionByName(mart_new.select(*state.mart.columns)),
+        fact=save("fact", patched(state.fact).unionByName(fact_new.select(*state.fact.columns))),
+        mart=save("mart", patched(state.mart).unionByName(mart_new.select(*state.mart.columns))),
     )

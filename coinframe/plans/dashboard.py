@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import DateLike
-from coinframe.operators import analytics, reports, staging
+from coinframe.operators import analytics, dimension, features, reports, staging
 from coinframe.plans import layers
 from coinframe.session import work_dir
 from coinframe.sources import sinks, tables
@@ -19,12 +19,22 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_mart_volatility(spark, data_dir)
 
 
+def _mart_and_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The mart and the per-asset dimension, both over one staged price frame.
+
+    The mart shows each asset's latest labels, so its symbols are the
+    dimension's: the default choice of symbols is made on that small
+    aggregate instead of a second pass over the mart, and the shared staging
+    shuffle is computed once and reused by both branches.
+    """
+    staged = layers.staged_prices(spark, data_dir)
+    mart = features.mart_volatility(staged, layers.staged_sentiment(spark, data_dir))
+    return mart, dimension.dim_asset_latest_labels(staged)
+
+
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default selection. The mart shows each asset's latest labels, so its
-    symbols are the per-asset dimension's: the choice is made on that small
-    aggregate instead of a second pass over the mart."""
-    choices = layers.dim_asset_latest_labels(spark, data_dir)
-    return reports.filter_mart(_mart(spark, data_dir), choices=choices)
+    mart, choices = _mart_and_choices(spark, data_dir)
+    return reports.filter_mart(mart, choices=choices)
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +45,8 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_mart(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
                 start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Mart rows of chosen symbols in an inclusive date range (default: first three symbols)."""
-    choices = layers.dim_asset_latest_labels(spark, data_dir)
-    return reports.filter_mart(_mart(spark, data_dir), symbols, start, end, choices=choices)
+    mart, choices = _mart_and_choices(spark, data_dir)
+    return reports.filter_mart(mart, symbols, start, end, choices=choices)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,26 +182,14 @@ def dashboard_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder it was written to.
     """
     out_dir = out_dir or work_dir(spark, "dashboard")
-    mart_path = f"{out_dir}/mart_volatility"
-    sinks.overwrite_table(_mart(spark, data_dir), mart_path, sort_within=["asset_id", "date"])
+    mart_path = sinks.write_version(_mart(spark, data_dir), f"{out_dir}/mart_volatility", ["asset_id", "date"])
     mart = spark.read.parquet(mart_path)
     counts = []
     for name, view in dashboard_views(mart).items():
-        path = f"{out_dir}/{name}"
-        sinks.overwrite_table(view, path)
+        path = sinks.write_version(view, f"{out_dir}/{name}")
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("view"), "row_count", F.lit(path).alias("path")
             )
         )
     return reduce(lambda a, b: a.unionByName(b), counts)
-
-
-def asset_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset: span, total and mean return, spread, best and worst day, deepest fall from a peak."""
-    return analytics.asset_return_summary(_mart(spark, data_dir))
-
-
-def regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset, runs of consecutive classified days in one regime, with their first and last day."""
-    return analytics.regime_spells(_mart(spark, data_dir))

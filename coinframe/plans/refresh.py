@@ -36,10 +36,10 @@ def _from(df: DataFrame, split: TimeLike) -> DataFrame:
     return df.filter(F.col("_ingested_at") >= ts_ntz(split))
 
 
-def _save(spark: SparkSession, df: DataFrame, path: str, cluster: list[str] | None = None) -> DataFrame:
-    """Write ``df`` (files sorted by ``cluster``), then continue from the written copy."""
-    sinks.overwrite_table(df, path, sort_within=cluster)
-    return spark.read.parquet(path)
+def _save(spark: SparkSession, df: DataFrame, table_dir: str, cluster: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``table_dir`` (files sorted by ``cluster``), then
+    continue from the written copy."""
+    return spark.read.parquet(sinks.write_version(df, table_dir, sort_within=cluster))
 
 
 def merge_dim_asset(spark: SparkSession, data_dir: str,
@@ -50,7 +50,7 @@ def merge_dim_asset(spark: SparkSession, data_dir: str,
     target = tables.read_table(spark, data_dir, "asset_dim_current")
     source = layers.dim_asset_latest_labels(spark, data_dir)
     merged = merge.merge_dim_asset(target, source, updated_at)
-    return spark.read.parquet(sinks.write_snapshot(merged, out_dir))
+    return _save(spark, merged, out_dir, ["asset_id"])
 
 
 def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAULT_SPLIT,
@@ -68,16 +68,16 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
         staging.stage_prices(raw_p), staging.stage_sentiment(raw_s), updated_at
     ).filter(F.col("date") >= date_lit(since))
     merged = merge.merge_fact_daily(target, source, updated_at)
-    return spark.read.parquet(sinks.write_snapshot(merged, f"{out_dir}/merged"))
+    return _save(spark, merged, f"{out_dir}/merged", ["asset_id", "date"])
 
 
-def save_state(spark: SparkSession, state: incremental.CuratedState, folder: str) -> incremental.CuratedState:
-    """Write every state table under ``folder`` and continue from the written copies."""
-    saved = {
-        name: _save(spark, df, f"{folder}/{name}", ["asset_id", "date"] if "asset_id" in df.columns else ["date"])
-        for name, df in state.tables().items()
-    }
-    return incremental.CuratedState(**saved)
+def state_saver(spark: SparkSession, folder: str) -> incremental.Saver:
+    """A saver writing each state table under ``folder``, clustered by its key, and reading it back."""
+    def save(name: str, df: DataFrame) -> DataFrame:
+        cluster = ["asset_id", "date"] if "asset_id" in df.columns else ["date"]
+        return _save(spark, df, f"{folder}/{name}", cluster)
+
+    return save
 
 
 def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFAULT_SPLIT,
@@ -90,11 +90,11 @@ def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFA
     """
     state_dir = state_dir or work_dir(spark, "restate")
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
-    base = save_state(spark, incremental.full_state(_before(raw_p, split), _before(raw_s, split)),
-                      f"{state_dir}/base")
-    applied = incremental.apply_batch(base, _from(raw_p, split), _from(raw_s, split))
-    state = save_state(spark, applied, f"{state_dir}/applied")
-    return state.mart.select(*features.MART_COLUMNS)
+    base = incremental.full_state(_before(raw_p, split), _before(raw_s, split),
+                                  save=state_saver(spark, f"{state_dir}/base"))
+    applied = incremental.apply_batch(base, _from(raw_p, split), _from(raw_s, split),
+                                      save=state_saver(spark, f"{state_dir}/applied"))
+    return applied.mart.select(*features.MART_COLUMNS)
 
 
 def replay_dim_merges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +168,8 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write staged prices and the feature table as CSV with a header; returns the feature export."""
     out_dir = out_dir or work_dir(spark, "exports")
     sinks.write_csv(layers.stage_prices(spark, data_dir), f"{out_dir}/staged_prices")
-    sinks.write_csv(layers.compute_market_features(spark, data_dir), f"{out_dir}/market_features")
-    return sinks.read_csv(spark, f"{out_dir}/market_features", MARKET_FEATURES)
+    written = sinks.write_csv(layers.compute_market_features(spark, data_dir), f"{out_dir}/market_features")
+    return sinks.read_csv(spark, written, MARKET_FEATURES)
 
 
 def reload_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -181,8 +181,9 @@ def reload_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "reload")
     export_csv(spark, data_dir, f"{out_dir}/exports")
     defaults = {"_processed_at": F.localtimestamp(), "_updated_at": F.localtimestamp()}
-    staged = sinks.read_csv(spark, f"{out_dir}/exports/staged_prices", STG_PRICES)
-    feats = sinks.read_csv(spark, f"{out_dir}/exports/market_features", MARKET_FEATURES)
+    staged = sinks.read_csv(spark, sinks.latest_version(spark, f"{out_dir}/exports/staged_prices"), STG_PRICES)
+    feats = sinks.read_csv(spark, sinks.latest_version(spark, f"{out_dir}/exports/market_features"),
+                           MARKET_FEATURES)
     _save(spark, conform(staged, STG_PRICES, defaults), f"{out_dir}/stg_prices", ["asset_id", "date"])
     return _save(spark, conform(feats, FACT_MARKET_DAILY, defaults), f"{out_dir}/fact_market_daily",
                  ["asset_id", "date"])
@@ -195,8 +196,7 @@ def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     not depend on the magnitude of the values in one export.
     """
     out_dir = out_dir or work_dir(spark, "raw_csv")
-    sinks.write_csv(tables.raw_prices(spark, data_dir), out_dir)
-    df = sinks.read_csv(spark, out_dir)
+    df = sinks.read_csv(spark, sinks.write_csv(tables.raw_prices(spark, data_dir), out_dir))
     return df.select(*[
         F.col(f.name).cast("bigint").alias(f.name) if f.dataType.simpleString() == "int" else F.col(f.name)
         for f in df.schema.fields
@@ -226,8 +226,8 @@ def publish_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         catalog.publish_view(spark, name, sql)
     catalog.truncate_reload(spark, dimension.dim_asset_by_label(stg_p), "curated.dim_asset")
     catalog.truncate_reload(spark, features.fact_market_daily(stg_p, stg_s), "curated.fact_market_daily")
-    catalog.publish_table(features.mart_volatility(stg_p, stg_s), "curated.mart_volatility")
-    catalog.publish_table(features.market_features(stg_p, stg_s), "curated.market_features")
+    catalog.publish_table(features.mart_volatility(stg_p, stg_s), "curated.mart_volatility", root)
+    catalog.publish_table(features.market_features(stg_p, stg_s), "curated.market_features", root)
     names = [
         "staged.stg_prices", "staged.stg_sentiment", "staged.stg_market_prices",
         "staged.stg_market_sentiment", "curated.dim_asset", "curated.fact_market_daily",

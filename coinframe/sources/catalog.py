@@ -5,6 +5,10 @@
 table's rows while keeping its declared schema (columns the input lacks take
 their defaults), and ``publish_view`` / ``publish_table`` expose a model as
 a view over SQL text or as a fully rebuilt table.
+
+Replacing rows never deletes files: the table is pointed at a new, empty
+version folder and filled there, so readers move from the old rows to the
+new ones in one catalog update and the old files stay for retention.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from coinframe import schemas
+from coinframe.sources.sinks import VERSION_PREFIX, new_version_dir, write_version
 
 LAYERS: dict[str, dict[str, T.StructType]] = {
     "raw": {"raw_prices": schemas.RAW_PRICES, "raw_sentiment": schemas.RAW_SENTIMENT},
@@ -67,15 +72,21 @@ def list_layers(spark: SparkSession) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), shown)
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
 def truncate_reload(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Replace ``table``'s rows with ``df``; declared columns ``df`` lacks take their defaults."""
-    declared = [f.name for f in spark.table(table).schema.fields]
-    present = [c for c in declared if c in df.columns]
-    view = f"_reload_{table.replace('.', '_')}"
-    df.select(*present).createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in present)
-    spark.sql(f"INSERT OVERWRITE {table} ({cols}) SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
+    """Replace ``table``'s rows with ``df``; declared columns ``df`` lacks take their defaults.
+
+    The table is moved to a new empty version folder beside its current
+    files and the rows are inserted there.
+    """
+    base = _location(spark, table).split(f"/{VERSION_PREFIX}")[0]
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_version_dir(base)}'")
+    spark.catalog.refreshTable(table)
+    append(spark, df, table)
     return spark.table(table)
 
 
@@ -96,7 +107,16 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(name)
 
 
-def publish_table(df: DataFrame, name: str) -> DataFrame:
-    """Publish a DataFrame as a fully rebuilt table in its layer."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def publish_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Publish a DataFrame as a fully rebuilt table in its layer.
+
+    The rows go to a new version folder under ``root``; the catalog entry is
+    then (re)created over that folder. Dropping the previous entry of such
+    an external table leaves its files in place.
+    """
+    spark = df.sparkSession
+    layer, table = name.split(".")
+    path = write_version(df, f"{root.rstrip('/')}/{layer}/{table}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name)

@@ -1,37 +1,57 @@
-"""Writing layer tables: idempotent raw appends, overwrites, snapshots, CSV.
-
+"""Writing layer tables without ever deleting: raw appends, versioned tables, CSV.
+
+Nothing here removes or overwrites existing files. A table that is rebuilt
+is a folder of immutable versions (``version=<UTC time>-<id>``); each write
+adds a new version and readers take the newest complete one, so a failed
+write never leaves a half-replaced table and earlier versions stay until an
+operator's retention job removes them. Raw appends are idempotent per
+(ingest day, batch): partitions already stored are skipped, not rewritten.
 All writers are Spark's parallel writers; nothing is funnelled through the
 driver or coalesced into one task unless a single file is asked for.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinframe.sources import fs
 from coinframe.sources.tables import conform
 
 INGEST_DATE = "_ingest_date"
+VERSION_PREFIX = "version="
+SUCCESS = "_SUCCESS"
+
+
+def _with_partitions(schema: T.StructType) -> T.StructType:
+    """A raw schema as stored by :func:`append_raw`: data columns, then the partition columns."""
+    fields = [f for f in schema.fields if f.name not in (INGEST_DATE, "_batch_id")]
+    return T.StructType(
+        fields + [T.StructField(INGEST_DATE, T.DateType()), T.StructField("_batch_id", T.StringType())]
+    )
 
 
 def append_raw(df: DataFrame, table_dir: str) -> None:
-    """Append a raw batch, partitioned by ingest day and batch id.
+    """Append a raw batch, partitioned by ingest day and batch id, at most once per partition.
 
-    Dynamic partition overwrite replaces only the (day, batch) partitions the
-    batch writes, so rerunning the same batch does not duplicate it, while
-    other batches stay untouched. The ingest-day partition lets recency
-    checks prune old files. An empty batch writes nothing.
+    (day, batch) partitions that the table already holds are skipped, so
+    rerunning a load appends nothing twice and touches no stored file. The
+    ingest-day partition lets recency checks prune old files. An empty batch
+    writes nothing.
     """
-    (
-        df.withColumn(INGEST_DATE, F.to_date("_ingested_at"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(INGEST_DATE, "_batch_id")
-        .parquet(table_dir)
-    )
+    spark = df.sparkSession
+    keyed = df.withColumn(INGEST_DATE, F.to_date("_ingested_at"))
+    if fs.exists(spark, table_dir):
+        stored = (
+            spark.read.schema(_with_partitions(df.schema)).parquet(table_dir)
+            .select(INGEST_DATE, "_batch_id").distinct()
+        )
+        keyed = keyed.join(stored, [INGEST_DATE, "_batch_id"], "left_anti")
+    keyed.write.mode("append").partitionBy(INGEST_DATE, "_batch_id").parquet(table_dir)
 
 
 def read_raw(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -39,43 +59,71 @@ def read_raw(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataF
     return conform(spark.read.schema(_with_partitions(schema)).parquet(table_dir), schema)
 
 
-def _with_partitions(schema: T.StructType) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != "_batch_id"]
-    return T.StructType(
-        fields + [T.StructField(INGEST_DATE, T.DateType()), T.StructField("_batch_id", T.StringType())]
-    )
+def new_version_dir(table_dir: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
 
+def write_version(df: DataFrame, table_dir: str, sort_within: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; returns the version's folder.
 
-def overwrite_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
-    """Replace a table's files with ``df``; optionally sort each file (e.g. by asset and date)."""
+    ``sort_within`` sorts each file (e.g. by asset and date) so readers can
+    skip row groups by their statistics.
+    """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(path)
+    path = new_version_dir(table_dir)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
 
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version of a versioned table, or None."""
+    names = [n for n in fs.list_dirs(spark, table_dir) if n.startswith(VERSION_PREFIX)]
+    for name in sorted(names, reverse=True):
+        path = f"{table_dir.rstrip('/')}/{name}"
+        if fs.exists(spark, f"{path}/{SUCCESS}"):
+            return path
+    return None
 
-def write_snapshot(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new immutable snapshot folder under ``table_root`` and return its path.
 
-    Readers keep using the previous snapshot until they are pointed at the
-    new one, so a failed write never leaves a half-replaced table.
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    path = latest_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    return spark.read.parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a complete write is already there; True if written.
+
+    Used for outputs keyed by something that gets replayed (a micro-batch
+    id): a replay finds its output complete and leaves it as it is.
     """
-    path = f"{table_root.rstrip('/')}/snapshot={uuid.uuid4().hex}"
+    spark = df.sparkSession
+    if fs.exists(spark, f"{path.rstrip('/')}/{SUCCESS}"):
+        return False
+    if fs.exists(spark, path):
+        raise RuntimeError(f"{path} holds an incomplete earlier write; move it aside before rerunning")
     df.write.mode("errorifexists").parquet(path)
-    return path
+    return True
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a CSV export with a header; NULL is an empty field.
+def write_csv(df: DataFrame, export_dir: str, single_file: bool = False) -> str:
+    """Write a new version of a CSV export with a header; NULL is an empty field.
 
     Doubles are written with their shortest exact decimal form and leading
     or trailing blanks of strings are kept, so a reader gets the same values
-    back. ``single_file`` coalesces to one task and should only be used for
-    small exports.
+    back. The newest version replaces earlier exports for readers
+    (:func:`latest_version`). ``single_file`` coalesces to one task and
+    should only be used for small exports. Returns the version's folder.
     """
     if single_file:
         df = df.coalesce(1)
+    path = new_version_dir(export_dir)
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
@@ -83,6 +131,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -99,4 +148,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
-

@@ -1,9 +1,9 @@
 """Shared pieces of the streaming jobs: file sources, epoch-keyed sinks, run helpers.
 
-Sinks write each micro-batch to its own ``_epoch=<id>`` folder with
-overwrite, so a batch replayed after a failure rewrites exactly its own
-output: together with the checkpointed source offsets this gives
-exactly-once results without a transactional table format.
+Sinks write each micro-batch to its own ``_epoch=<id>`` folder, once: a
+batch replayed after a failure finds its output complete and writes nothing
+again. Together with the checkpointed source offsets this gives exactly-once
+results without a transactional table format, and without deleting files.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from coinframe.sources.sinks import write_once
+
 EPOCH = "_epoch"
 
 
@@ -32,8 +34,9 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> str:
+    """Write one micro-batch's rows to its epoch folder unless a replay finds them there."""
     path = f"{table_dir.rstrip('/')}/{EPOCH}={epoch_id}"
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, path)
     return path
 
 

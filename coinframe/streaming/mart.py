@@ -17,6 +17,7 @@ from coinframe.operators import incremental
 from coinframe.operators.features import MART_COLUMNS
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.session import work_dir
+from coinframe.plans.refresh import state_saver
 from coinframe.sources import fs, sinks
 from coinframe.streaming.common import file_stream, run_available, table_location
 
@@ -40,7 +41,7 @@ def _last_committed(spark: SparkSession, root: str, before: int) -> str | None:
     done = [
         name for name in fs.list_dirs(spark, root)
         if name.startswith("epoch=") and int(name.split("=", 1)[1]) < before
-        and fs.exists(spark, f"{root}/{name}/{DONE_MARKER}")
+        and fs.exists(spark, f"{root}/{name}/{DONE_MARKER}/{sinks.SUCCESS}")
     ]
     return f"{root}/{done[-1]}" if done else None
 
@@ -51,7 +52,7 @@ def load_state(spark: SparkSession, folder: str | None) -> incremental.CuratedSt
         return incremental.full_state(
             spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT)
         )
-    return incremental.CuratedState(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+    return incremental.CuratedState(**{t: sinks.read_latest(spark, f"{folder}/{t}") for t in STATE_TABLES})
 
 
 def stream_mart_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -70,13 +71,9 @@ def stream_mart_volatility(spark: SparkSession, data_dir: str, out_dir: str | No
         batch = batch.persist()
         batch_p = batch.filter(F.col("kind") == "p").select("p.*")
         batch_s = batch.filter(F.col("kind") == "s").select("s.*")
-        applied = incremental.apply_batch(previous, batch_p, batch_s)
         folder = _state_dir(root, epoch_id)
-        for name, df in applied.tables().items():
-            sinks.overwrite_table(df, f"{folder}/{name}")
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(
-            f"{folder}/{DONE_MARKER}"
-        )
+        incremental.apply_batch(previous, batch_p, batch_s, save=state_saver(spark, folder))
+        sinks.write_once(spark.createDataFrame([(epoch_id,)], "epoch long"), f"{folder}/{DONE_MARKER}")
         batch.unpersist()
 
     run_available(_tagged(prices, sentiment), handle, f"{out}/_checkpoint")

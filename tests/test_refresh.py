@@ -13,7 +13,7 @@ import oracle
 from coinframe.operators import dimension, incremental, merge, staging
 from coinframe.plans import layers, refresh
 from coinframe.schemas import DIM_ASSET, FACT_MARKET_DAILY
-from coinframe.sources import tables
+from coinframe.sources import sinks, tables
 
 UPDATED = dt.datetime(2026, 7, 1, 7, 30)
 OLD = dt.datetime(2026, 5, 31, 7, 42)
@@ -68,10 +68,10 @@ def test_restatement_equals_full_rebuild_and_rerun_changes_nothing(spark, reques
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
     split = "2026-06-01 00:00:00"
     before = F.col("_ingested_at") < F.lit(split).cast("timestamp_ntz")
-    base = refresh.save_state(spark, incremental.full_state(raw_p.filter(before), raw_s.filter(before)),
-                              os.path.join(scratch, "base"))
-    once = refresh.save_state(spark, incremental.apply_batch(base, raw_p.filter(~before), raw_s.filter(~before)),
-                              os.path.join(scratch, "once"))
+    base = incremental.full_state(raw_p.filter(before), raw_s.filter(before),
+                                  save=refresh.state_saver(spark, os.path.join(scratch, "base")))
+    once = incremental.apply_batch(base, raw_p.filter(~before), raw_s.filter(~before),
+                                   save=refresh.state_saver(spark, os.path.join(scratch, "once")))
     full = layers.build_mart_volatility(spark, data_dir)
     oracle.assert_same(oracle.spark_rows(once.mart.select(*full.columns)), oracle.spark_rows(full), sort_on=4)
     twice = incremental.apply_batch(once, raw_p.filter(~before), raw_s.filter(~before))
@@ -99,9 +99,9 @@ def test_replayed_daily_merges_match_a_day_by_day_loop(spark, small_dir):
 def test_full_refresh_rerun_is_idempotent(spark, small_dir, scratch):
     lake = os.path.join(scratch, "lake")
     first = {r.table_name: r.row_count for r in refresh.full_refresh(spark, small_dir, lake).collect()}
-    mart_a = oracle.spark_rows(spark.read.parquet(os.path.join(lake, "mart_volatility")))
+    mart_a = oracle.spark_rows(sinks.read_latest(spark, os.path.join(lake, "mart_volatility")))
     second = {r.table_name: r.row_count for r in refresh.full_refresh(spark, small_dir, lake).collect()}
-    mart_b = oracle.spark_rows(spark.read.parquet(os.path.join(lake, "mart_volatility")))
+    mart_b = oracle.spark_rows(sinks.read_latest(spark, os.path.join(lake, "mart_volatility")))
     assert first == second and all(v > 0 for v in first.values())
     oracle.assert_same(mart_a, mart_b, sort_on=4)
 
