@@ -26,11 +26,12 @@ SENTIMENT_LANDING_KEY = ["body", "fetched_at", "batch_id"]
 def unique_landings(payloads: DataFrame, key: list[str]) -> DataFrame:
     """Drop exactly repeated landings so each contributes its points once.
 
-    Deduplicating on a SHA-256 of the landing keeps the shuffle key small
-    even for long bodies; the aggregate combines map-side.
+    A grouped aggregate on the landing's columns, combined map-side, so a
+    landing retried many times is reduced before the shuffle. (The streaming
+    load keys its deduplication state by a digest instead, to keep bodies out
+    of the state store.)
     """
-    digest = F.sha2(F.to_json(F.struct(*key)), 256)
-    return payloads.withColumn("_landing", digest).dropDuplicates(["_landing"]).drop("_landing")
+    return payloads.dropDuplicates(key)
 
 
 def label_fallback(asset_id, style: str = "daily") -> tuple:

@@ -9,10 +9,12 @@ plus the appended rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.functions.timefmt import DateLike, TimeLike, manual_batch_id
+from coinframe.functions.timefmt import DateLike, TimeLike, manual_batch_id, parse_ts
 from coinframe.operators import ingest, quality
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.session import work_dir
@@ -51,8 +53,13 @@ def ingest_scope(spark: SparkSession, data_dir: str, as_of_date: DateLike = "202
     )
 
 
-def _raise_on_recent_nulls(appended: DataFrame, as_of: TimeLike, columns_check) -> None:
-    count = columns_check(appended, as_of, GATE_HOURS).first()["null_count"]
+def _gate_start(as_of: TimeLike) -> dt.date:
+    """First ingest day the null gate looks at (its window starts GATE_HOURS before as_of)."""
+    return (parse_ts(as_of) - dt.timedelta(hours=GATE_HOURS)).date()
+
+
+def _raise_on_recent_nulls(recent: DataFrame, as_of: TimeLike, columns_check) -> None:
+    count = columns_check(recent, as_of, GATE_HOURS).first()["null_count"]
     if count > 0:
         raise RuntimeError(f"null gate failed: {count} appended rows with missing keys since as_of - {GATE_HOURS}h")
 
@@ -70,9 +77,9 @@ def ingest_prices_daily(spark: SparkSession, data_dir: str, as_of: TimeLike = AS
         tables.read_table(spark, data_dir, "asset_payloads"),
     )
     sinks.append_raw(batch, raw_dir)
-    appended = sinks.read_raw(spark, raw_dir, RAW_PRICES)
-    _raise_on_recent_nulls(appended, as_of, quality.recent_price_nulls)
-    return tables.raw_prices(spark, data_dir).unionByName(appended)
+    recent = sinks.read_raw(spark, raw_dir, RAW_PRICES, ingested_since=_gate_start(as_of))
+    _raise_on_recent_nulls(recent, as_of, quality.recent_price_nulls)
+    return tables.raw_prices(spark, data_dir).unionByName(sinks.read_raw(spark, raw_dir, RAW_PRICES))
 
 
 def ingest_sentiment_daily(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF,
@@ -81,9 +88,9 @@ def ingest_sentiment_daily(spark: SparkSession, data_dir: str, as_of: TimeLike =
     raw_dir = raw_dir or work_dir(spark, "raw_sentiment")
     batch = ingest.daily_sentiment_batch(tables.read_table(spark, data_dir, "sentiment_payloads"))
     sinks.append_raw(batch, raw_dir)
-    appended = sinks.read_raw(spark, raw_dir, RAW_SENTIMENT)
-    _raise_on_recent_nulls(appended, as_of, quality.recent_sentiment_nulls)
-    return tables.raw_sentiment(spark, data_dir).unionByName(appended)
+    recent = sinks.read_raw(spark, raw_dir, RAW_SENTIMENT, ingested_since=_gate_start(as_of))
+    _raise_on_recent_nulls(recent, as_of, quality.recent_sentiment_nulls)
+    return tables.raw_sentiment(spark, data_dir).unionByName(sinks.read_raw(spark, raw_dir, RAW_SENTIMENT))
 
 
 def backfill_prices(spark: SparkSession, data_dir: str, run_at: TimeLike = BACKFILL_RUN_AT,

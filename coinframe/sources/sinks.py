@@ -54,9 +54,17 @@ def append_raw(df: DataFrame, table_dir: str) -> None:
     keyed.write.mode("append").partitionBy(INGEST_DATE, "_batch_id").parquet(table_dir)
 
 
-def read_raw(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Read a raw table written by :func:`append_raw` in its declared column order."""
-    return conform(spark.read.schema(_with_partitions(schema)).parquet(table_dir), schema)
+def read_raw(spark: SparkSession, table_dir: str, schema: T.StructType,
+             ingested_since: dt.date | None = None) -> DataFrame:
+    """Read a raw table written by :func:`append_raw` in its declared column order.
+
+    ``ingested_since`` keeps only ingest-day partitions from that day on, so
+    recency checks list and read only the newest partitions.
+    """
+    df = spark.read.schema(_with_partitions(schema)).parquet(table_dir)
+    if ingested_since is not None:
+        df = df.filter(F.col(INGEST_DATE) >= F.lit(ingested_since))
+    return conform(df, schema)
 
 
 def new_version_dir(table_dir: str) -> str:
