@@ -69,3 +69,16 @@ def test_mart_stream_equals_full_rebuild(spark, small_dir, scratch):
     expected = layers.build_mart_volatility(spark, small_dir)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
     assert len([d for d in os.listdir(os.path.join(out, "state")) if d.startswith("epoch=")]) >= 3
+
+
+def test_staged_stream_resumes_after_restart(spark, small_dir, scratch):
+    landing, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    source = os.path.join(small_dir, "raw_prices.parquet")
+    land_in_parts(source, landing, 5, "_ingested_at", stop=2)
+    stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1)
+    land_in_parts(source, landing, 5, "_ingested_at", start=2)
+    got = stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1)
+    epochs = [d for d in os.listdir(os.path.join(out, "changes")) if d.startswith("_epoch=")]
+    assert len(epochs) == 5
+    expected = layers.stg_market_prices(spark, small_dir)
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
