@@ -52,3 +52,18 @@ def test_narrow_query_reads_only_its_columns(spark, small_dir):
 def test_dedup_combines_before_the_shuffle(spark, small_dir):
     text = plan_text(layers.stage_prices(spark, small_dir))
     assert "partial_max" in text
+
+
+WINDOW_JOBS = [
+    layers.build_mart_volatility, layers.compute_market_features, layers.build_fact_market_daily,
+    dashboard.regime_transitions, dashboard.price_date_gaps, dashboard.regime_spells,
+    dashboard.asset_return_summary,
+]
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS, ids=lambda j: j.__name__)
+def test_every_window_is_partitioned(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir))
+    assert re.search(r"\bWindow \[", text)
+    # an unpartitioned window would pull every row into one task through a SinglePartition exchange
+    assert "SinglePartition" not in text
