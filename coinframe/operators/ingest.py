@@ -16,6 +16,9 @@ PRICE_SOURCE = "coingecko"
 BACKFILL_SOURCE = "coingecko_backfill"
 SENTIMENT_SOURCE = "alternative_fng"
 DEFAULT_BACKFILL_DAYS = 365
+# Lookback of a daily load, in days: prices bring the last two days, sentiment the last thirty.
+PRICE_LOOKBACK_DAYS = 2
+SENTIMENT_LOOKBACK_DAYS = 30
 # A price payload covering more than this many distinct days is a backfill.
 BACKFILL_MIN_DAYS = 30
 
@@ -125,15 +128,25 @@ def tracked_ids(tracked: DataFrame) -> DataFrame:
     )
 
 
+def in_lookback(as_of_date: DateLike, days: int):
+    """``date`` within the ``days`` ending on ``as_of_date`` (both ends included)."""
+    end = parse_date(as_of_date)
+    return F.col("date").between(F.date_sub(date_lit(end), days - 1), date_lit(end))
+
+
+def sentiment_scope(raw_sentiment: DataFrame, as_of_date: DateLike,
+                    days: int = SENTIMENT_LOOKBACK_DAYS) -> DataFrame:
+    """Raw sentiment rows dated within the daily load's lookback, repeats kept."""
+    return raw_sentiment.filter(in_lookback(as_of_date, days))
+
+
 def ingest_scope(raw_prices: DataFrame, tracked: DataFrame, as_of_date: DateLike,
-                 days: int = 2) -> DataFrame:
+                 days: int = PRICE_LOOKBACK_DAYS) -> DataFrame:
     """Raw rows of tracked assets dated within the ``days`` up to ``as_of_date``, repeats kept."""
-    end = parse_date(as_of_date)
     ids = tracked_ids(tracked).select(F.col("asset_id").alias("_key"))
-    scoped = raw_prices.filter(
-        F.col("date").between(F.date_sub(date_lit(end), days - 1), date_lit(end))
-        & F.col("asset_id").isNotNull()
-    ).withColumn("_key", normalize_key("asset_id"))
+    scoped = raw_prices.filter(in_lookback(as_of_date, days) & F.col("asset_id").isNotNull()).withColumn(
+        "_key", normalize_key("asset_id")
+    )
     return scoped.join(ids, "_key", "left_semi").drop("_key")
 
 

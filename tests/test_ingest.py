@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from coinframe.functions.timefmt import manual_batch_id
 from coinframe.operators import ingest
 from coinframe.plans import ingest as ingest_jobs
-from coinframe.schemas import ASSET_PAYLOADS, PRICE_PAYLOADS, RAW_PRICES, SENTIMENT_PAYLOADS, TRACKED_ASSETS
+from coinframe.schemas import (
+    ASSET_PAYLOADS, PRICE_PAYLOADS, RAW_PRICES, RAW_SENTIMENT, SENTIMENT_PAYLOADS, TRACKED_ASSETS,
+)
 from coinframe.sources import payloads, sinks
 
 FETCHED = dt.datetime(2024, 3, 2, 6, 0)
@@ -151,3 +153,10 @@ def test_loader_fallback_style(spark):
     assert (row.symbol, row.name) == ("MATIC", "Matic-Network")
     with pytest.raises(ValueError):
         ingest.asset_labels(meta, prices, fallback="other")
+
+
+def test_sentiment_scope_keeps_the_thirty_day_lookback(spark):
+    days = [dt.date(2024, 3, 10) - dt.timedelta(days=i) for i in (0, 29, 30)] + [None]
+    df = spark.createDataFrame([(d, 50, "Neutral", FETCHED, "t", "b", 0) for d in days] * 2, RAW_SENTIMENT)
+    rows = ingest.sentiment_scope(df, "2024-03-10").collect()
+    assert sorted(r.date for r in rows) == sorted([days[0], days[1]] * 2)
