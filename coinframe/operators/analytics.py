@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.cleaning import normalize_key
 from coinframe.functions.timefmt import DateLike, date_lit, parse_date
+from coinframe.operators.joins import broadcast_if_bounded
 from coinframe.operators.staging import PRICE_VERSION_ORDER
 
 # Relative accuracy of the per-day percentile sketches: rank error at most
@@ -41,10 +42,10 @@ def sentiment_return_correlation(mart: DataFrame) -> DataFrame:
 def regime_by_sentiment(mart: DataFrame, staged_sentiment: DataFrame) -> DataFrame:
     """Cross count of volatility regime and the same day's sentiment label.
 
-    The sentiment side has one row per day, bounded by the calendar, so it is
-    broadcast and the mart is never shuffled for the join.
+    The sentiment side has one row per day, bounded by the calendar, so after
+    a size check it is broadcast and the mart is not shuffled for the join.
     """
-    labels = F.broadcast(staged_sentiment.select("date", "classification"))
+    labels = broadcast_if_bounded(staged_sentiment.select("date", "classification"))
     return (
         mart.join(labels, "date", "left")
         .groupBy("volatility_regime", "classification")

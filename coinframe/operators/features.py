@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coinframe.functions import market
 from coinframe.functions.timefmt import TimeLike, ts_ntz
+from coinframe.operators.joins import broadcast_if_bounded
 from coinframe.schemas import PRICE_MEASURES
 
 DEFAULT_UPDATED_AT = "2026-07-01 07:30:00"
@@ -37,13 +38,14 @@ def asset_window() -> Window:
 
 
 def same_day_sentiment(staged_sentiment: DataFrame) -> DataFrame:
-    """(date, fear_greed) from the staged sentiment table, ready to broadcast.
+    """(date, fear_greed) from the staged sentiment table, broadcast when its size allows.
 
     The staged table has one row per calendar day (its key), so this side is
-    bounded by the calendar (about 366 rows a year), not by the data volume:
-    broadcasting it is safe at any scale and keeps the price side unshuffled.
+    bounded by the calendar (about 366 rows a year), not by the data volume;
+    broadcasting it keeps the (much larger) price side from being shuffled by
+    date. The bound is checked before the hint is given.
     """
-    return F.broadcast(
+    return broadcast_if_bounded(
         staged_sentiment.select("date", F.col("fear_greed_value").cast("int").alias("fear_greed"))
     )
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
 from coinframe.operators import features, staging
+from coinframe.operators.joins import broadcast_if_bounded
 from coinframe.schemas import PRICE_BUSINESS
 
 PRICE_KEYS = ["asset_id", "date"]
@@ -121,7 +122,7 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
     fact_new = features.fact_market_daily(history, stg_s, updated_at)
     mart_new = features.mart_volatility(history, stg_s)
 
-    patch = F.broadcast(  # one row per corrected day: bounded by the calendar
+    patch = broadcast_if_bounded(  # one row per corrected day: bounded by the calendar
         changed_days.select("date", F.col("value").cast("int").alias("_fg"), F.lit(True).alias("_hit"))
     )
 

@@ -1,0 +1,23 @@
+"""Join helpers: broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Date-keyed sides (one row per calendar day) are expected to stay far below
+# this many rows: 100,000 days is more than 270 years of daily values.
+DAY_KEYED_MAX_ROWS = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DAY_KEYED_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check is a count that stops after ``max_rows + 1`` rows. Beyond the
+    bound the hint is left out and the planner (with AQE's runtime sizes)
+    picks a shuffle join, so an unexpectedly large side never lands whole on
+    every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
