@@ -21,7 +21,7 @@ from coinframe.schemas import (
     FACT_MARKET_DAILY, MARKET_FEATURES, RAW_PRICES, RAW_SENTIMENT, STG_PRICES,
 )
 from coinframe.session import materialize, work_dir
-from coinframe.sources import sinks, tables
+from coinframe.sources import fs, sinks, tables
 from coinframe.sources.tables import conform
 
 DEFAULT_SPLIT = "2026-06-01 00:00:00"
@@ -71,15 +71,72 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
     return _save(spark, merged, f"{out_dir}/merged", ["asset_id", "date"])
 
 
+STATE_TABLES = ("prices", "sentiment", "fact", "mart")
+COMMITTED = "_COMMITTED"
+
+
 def state_saver(spark: SparkSession, folder: str) -> incremental.Saver:
-    """A saver writing each state table under ``folder``, clustered by its key, and reading it back."""
+    """A saver writing each state table once under ``folder``, clustered by its key, and reading it back."""
     def save(name: str, df: DataFrame) -> DataFrame:
         cluster = ["asset_id", "date"] if "asset_id" in df.columns else ["date"]
-        return _save(spark, df, f"{folder}/{name}", cluster)
+        path = f"{folder}/{name}"
+        sinks.write_once(df.sortWithinPartitions(*cluster), path)
+        return spark.read.parquet(path)
 
     return save
 
 
+def _commit(spark: SparkSession, folder: str) -> None:
+    sinks.write_once(spark.createDataFrame([(folder,)], "state string"), f"{folder}/{COMMITTED}")
+
+
+def latest_state_folder(spark: SparkSession, state_dir: str) -> str | None:
+    """The newest state version whose tables were all written (its commit marker exists)."""
+    names = [n for n in fs.list_dirs(spark, state_dir) if n.startswith(sinks.VERSION_PREFIX)]
+    for name in sorted(names, reverse=True):
+        folder = f"{state_dir.rstrip('/')}/{name}"
+        if fs.exists(spark, f"{folder}/{COMMITTED}/{sinks.SUCCESS}"):
+            return folder
+    return None
+
+
+def load_state(spark: SparkSession, state_dir: str) -> incremental.CuratedState:
+    """The newest committed curated state under ``state_dir``, or the empty state."""
+    folder = latest_state_folder(spark, state_dir)
+    if folder is None:
+        return incremental.full_state(
+            spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT)
+        )
+    return incremental.CuratedState(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+
+
+def save_full_state(spark: SparkSession, state_dir: str, raw_prices: DataFrame,
+                    raw_sentiment: DataFrame) -> incremental.CuratedState:
+    """Rebuild the curated state from whole raw tables as a new committed version."""
+    folder = sinks.new_version_dir(state_dir)
+    state = incremental.full_state(raw_prices, raw_sentiment, save=state_saver(spark, folder))
+    _commit(spark, folder)
+    return state
+
+
+def apply_raw_batch(spark: SparkSession, state_dir: str, raw_prices_batch: DataFrame,
+                    raw_sentiment_batch: DataFrame) -> incremental.CuratedState:
+    """Apply newly arrived raw rows to the newest committed state under ``state_dir``.
+
+    The production form of a restatement: only the touched assets are
+    recomputed and all four state tables are written into a new version
+    folder that is committed last, so a failure half-way leaves the previous
+    state in force. Applying the same batch again yields the same rows, so a
+    replayed run is harmless.
+    """
+    previous = load_state(spark, state_dir)
+    folder = sinks.new_version_dir(state_dir)
+    state = incremental.apply_batch(previous, raw_prices_batch, raw_sentiment_batch,
+                                    save=state_saver(spark, folder))
+    _commit(spark, folder)
+    return state
+
+
 def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFAULT_SPLIT,
                       state_dir: str | None = None) -> DataFrame:
     """Apply the raw rows arriving from ``split`` on to the state built before it; returns the mart.
@@ -90,10 +147,8 @@ def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFA
     """
     state_dir = state_dir or work_dir(spark, "restate")
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
-    base = incremental.full_state(_before(raw_p, split), _before(raw_s, split),
-                                  save=state_saver(spark, f"{state_dir}/base"))
-    applied = incremental.apply_batch(base, _from(raw_p, split), _from(raw_s, split),
-                                      save=state_saver(spark, f"{state_dir}/applied"))
+    save_full_state(spark, state_dir, _before(raw_p, split), _before(raw_s, split))
+    applied = apply_raw_batch(spark, state_dir, _from(raw_p, split), _from(raw_s, split))
     return applied.mart.select(*features.MART_COLUMNS)
 
 

@@ -1,11 +1,12 @@
 """Streaming mart: keep the volatility mart current as raw prices and sentiment arrive.
 
 Both raw logs are read as one stream (a tagged union). Each micro-batch is
-applied to the curated state of the previous batch with the incremental
+applied to the newest committed curated state with the incremental
 refresh: only assets the batch touches are recomputed over their history,
-and corrected sentiment days are patched into every asset. The new state is
-written to an epoch folder, so a replayed batch starts again from the same
-previous state and rewrites the same folder. No watermark drops late rows.
+and corrected sentiment days are patched into every asset. Each batch
+writes a new state version that is committed last. Applying a batch is
+idempotent, so a micro-batch replayed after a failure produces the same
+state again. No watermark drops late rows.
 """
 
 from __future__ import annotations
@@ -13,17 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.operators import incremental
 from coinframe.operators.features import MART_COLUMNS
+from coinframe.plans.refresh import apply_raw_batch, load_state
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.session import work_dir
-from coinframe.plans.refresh import state_saver
-from coinframe.sources import fs, sinks
 from coinframe.streaming.common import file_stream, run_available, table_location
 
-STATE_TABLES = ["prices", "sentiment", "fact", "mart"]
-DONE_MARKER = "_COMMITTED"
-
 
 def _tagged(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     none_p = F.lit(None).cast(RAW_PRICES)
@@ -33,28 +29,6 @@ def _tagged(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     return p.unionByName(s)
 
 
-def _state_dir(root: str, epoch_id: int) -> str:
-    return f"{root}/epoch={epoch_id:012d}"
-
-
-def _last_committed(spark: SparkSession, root: str, before: int) -> str | None:
-    done = [
-        name for name in fs.list_dirs(spark, root)
-        if name.startswith("epoch=") and int(name.split("=", 1)[1]) < before
-        and fs.exists(spark, f"{root}/{name}/{DONE_MARKER}/{sinks.SUCCESS}")
-    ]
-    return f"{root}/{done[-1]}" if done else None
-
-
-def load_state(spark: SparkSession, folder: str | None) -> incremental.CuratedState:
-    """The stored state in ``folder``, or the empty state when there is none yet."""
-    if folder is None:
-        return incremental.full_state(
-            spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT)
-        )
-    return incremental.CuratedState(**{t: sinks.read_latest(spark, f"{folder}/{t}") for t in STATE_TABLES})
-
-
 def stream_mart_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            price_source: str | None = None, sentiment_source: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,18 +38,14 @@ def stream_mart_volatility(spark: SparkSession, data_dir: str, out_dir: str | No
                          max_files_per_trigger)
     sentiment = file_stream(spark, sentiment_source or table_location(data_dir, "raw_sentiment"),
                             RAW_SENTIMENT, max_files_per_trigger)
-    root = f"{out}/state"
+    state_dir = f"{out}/state"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        previous = load_state(spark, _last_committed(spark, root, epoch_id))
         batch = batch.persist()
         batch_p = batch.filter(F.col("kind") == "p").select("p.*")
         batch_s = batch.filter(F.col("kind") == "s").select("s.*")
-        folder = _state_dir(root, epoch_id)
-        incremental.apply_batch(previous, batch_p, batch_s, save=state_saver(spark, folder))
-        sinks.write_once(spark.createDataFrame([(epoch_id,)], "epoch long"), f"{folder}/{DONE_MARKER}")
+        apply_raw_batch(spark, state_dir, batch_p, batch_s)
         batch.unpersist()
 
     run_available(_tagged(prices, sentiment), handle, f"{out}/_checkpoint")
-    final = _last_committed(spark, root, 1 << 62)
-    return load_state(spark, final).mart.select(*MART_COLUMNS)
+    return load_state(spark, state_dir).mart.select(*MART_COLUMNS)

@@ -68,10 +68,9 @@ def test_restatement_equals_full_rebuild_and_rerun_changes_nothing(spark, reques
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
     split = "2026-06-01 00:00:00"
     before = F.col("_ingested_at") < F.lit(split).cast("timestamp_ntz")
-    base = incremental.full_state(raw_p.filter(before), raw_s.filter(before),
-                                  save=refresh.state_saver(spark, os.path.join(scratch, "base")))
-    once = incremental.apply_batch(base, raw_p.filter(~before), raw_s.filter(~before),
-                                   save=refresh.state_saver(spark, os.path.join(scratch, "once")))
+    state_dir = os.path.join(scratch, "state")
+    refresh.save_full_state(spark, state_dir, raw_p.filter(before), raw_s.filter(before))
+    once = refresh.apply_raw_batch(spark, state_dir, raw_p.filter(~before), raw_s.filter(~before))
     full = layers.build_mart_volatility(spark, data_dir)
     oracle.assert_same(oracle.spark_rows(once.mart.select(*full.columns)), oracle.spark_rows(full), sort_on=4)
     twice = incremental.apply_batch(once, raw_p.filter(~before), raw_s.filter(~before))
