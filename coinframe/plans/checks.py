@@ -3,13 +3,14 @@
 The declared data tests (not-null, unique, accepted values, relationships)
 and the four SQL tests are evaluated as DataFrames; :func:`data_test_report`
 gathers all of them into one report, and :func:`daily_quality_checks` is the
-scheduled run with its tolerances. Models shared by several tests are built
-once per job, so Spark reuses their shuffles inside the single plan.
+scheduled run with its tolerances. The staged tables behind several tests
+are computed once per job into the shared checkpoint folder, and every
+model and test reads them from there.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,12 @@ class Models:
         self.stg_market_prices = staging.market_price_view(self.stg_prices)
         self.stg_market_sentiment = staging.market_sentiment_view(self.stg_sentiment)
         self.dim_asset = dimension.dim_asset_by_label(self.stg_prices)
-        self.fact = features.fact_market_daily(self.stg_prices, self.stg_sentiment)
 
-    @property
+    @cached_property
+    def fact(self) -> DataFrame:
+        return features.fact_market_daily(self.stg_prices, self.stg_sentiment)
+
+    @cached_property
     def mart(self) -> DataFrame:
         return features.mart_volatility(self.stg_prices, self.stg_sentiment)
 
@@ -117,16 +121,19 @@ UNIQUE_TESTS = [
 ]
 
 
+MODEL_ATTRIBUTES = {
+    "stg_prices": "stg_prices",
+    "stg_sentiment": "stg_sentiment",
+    "stg_market_prices": "stg_market_prices",
+    "stg_market_sentiment": "stg_market_sentiment",
+    "dim_asset": "dim_asset",
+    "fact_market_daily": "fact",
+    "mart_volatility": "mart",
+}
+
+
 def _model(models: Models, name: str) -> DataFrame:
-    return {
-        "stg_prices": models.stg_prices,
-        "stg_sentiment": models.stg_sentiment,
-        "stg_market_prices": models.stg_market_prices,
-        "stg_market_sentiment": models.stg_market_sentiment,
-        "dim_asset": models.dim_asset,
-        "fact_market_daily": models.fact,
-        "mart_volatility": models.mart,
-    }[name]
+    return getattr(models, MODEL_ATTRIBUTES[name])
 
 
 def _not_null(models: Models) -> DataFrame:
