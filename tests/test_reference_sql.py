@@ -118,3 +118,26 @@ def test_detail_table_order(spark, small_dir):
     assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1]))
     expected = oracle.duck(small_dir, ref.DETAIL_TABLE)
     oracle.assert_same(rows, expected)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_data_test_report_agrees_with_each_test(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    report = {(r.test_type, r.model, r.column_name): (r.failures, r.passed)
+              for r in checks.data_test_report(spark, data_dir).collect()}
+    assert len(report) == 26
+    for model, column, failures, passed in oracle.duck(data_dir, ref.CHECK_NOT_NULL):
+        assert report[("not_null", model, column)] == (failures, passed)
+    for model, column, failures, passed in oracle.duck(data_dir, ref.CHECK_UNIQUE):
+        assert report[("unique", model, column)] == (failures, passed)
+    rejected = oracle.duck(data_dir, ref.CHECK_ACCEPTED_VALUES)
+    for model, column in [("stg_market_sentiment", "classification"), ("mart_volatility", "volatility_regime")]:
+        total = sum(r[3] for r in rejected if r[0] == model and r[1] == column)
+        assert report[("accepted_values", model, column)] == (total, total == 0)
+    orphans = sum(r[1] for r in oracle.duck(data_dir, ref.CHECK_RELATIONSHIPS))
+    assert report[("relationships", "fact_market_daily", "asset_id")][0] == orphans
+    assert report[("sql", "fact_market_daily", "non_negative")][0] == len(oracle.duck(data_dir, ref.CHECK_NON_NEGATIVE))
+    assert report[("sql", "fact_market_daily", "no_future_dates")][0] == len(
+        oracle.duck(data_dir, ref.CHECK_NO_FUTURE_DATES))
+    assert report[("sql", "fact_market_daily", "unique_key")][0] == 0
+    assert report[("sql", "stg_market_sentiment", "fear_greed_range")][0] == 0
