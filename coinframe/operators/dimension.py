@@ -96,3 +96,40 @@ def replay_daily_merges(valid_prices: DataFrame) -> DataFrame:
         F.col("_first._lo").alias("first_seen_date"),
         F.col("_last.hi").alias("last_seen_date"),
     )
+
+
+def dimension_drift(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Assets where the stored dimension and the staged data disagree, with the reasons.
+
+    Reasons: ``not_loaded`` (stored, no staged rows), ``not_stored`` (staged,
+    missing from the dimension), ``label_changed`` (symbol or name differ,
+    NULL-safe), ``first_seen_earlier`` (the stored first day precedes the
+    first staged day), ``last_seen_behind`` (staged data runs past the stored
+    last day). A full outer join on the asset id; both sides hold one row
+    per asset.
+    """
+    s = stored.select(
+        "asset_id", F.col("symbol").alias("stored_symbol"), F.col("name").alias("stored_name"),
+        F.col("first_seen_date").alias("stored_first_seen"), F.col("last_seen_date").alias("stored_last_seen"),
+        F.lit(True).alias("_stored"),
+    )
+    t = latest.select(
+        "asset_id", F.col("symbol").alias("latest_symbol"), F.col("name").alias("latest_name"),
+        F.col("first_seen_date").alias("staged_first_seen"), F.col("last_seen_date").alias("staged_last_seen"),
+        F.lit(True).alias("_staged"),
+    )
+    both = s.join(t, "asset_id", "full_outer")
+    in_s, in_t = F.col("_stored").isNotNull(), F.col("_staged").isNotNull()
+    reasons = F.array_compact(F.array(
+        F.when(in_s & ~in_t, F.lit("not_loaded")),
+        F.when(~in_s & in_t, F.lit("not_stored")),
+        F.when(in_s & in_t & ~(F.col("stored_symbol").eqNullSafe(F.col("latest_symbol"))
+                               & F.col("stored_name").eqNullSafe(F.col("latest_name"))), F.lit("label_changed")),
+        F.when(in_s & in_t & (F.col("stored_first_seen") < F.col("staged_first_seen")), F.lit("first_seen_earlier")),
+        F.when(in_s & in_t & (F.col("staged_last_seen") > F.col("stored_last_seen")), F.lit("last_seen_behind")),
+    ))
+    return both.select(
+        "asset_id", "stored_symbol", "latest_symbol", "stored_name", "latest_name",
+        "stored_first_seen", "staged_first_seen", "stored_last_seen", "staged_last_seen",
+        reasons.alias("reasons"),
+    ).filter(F.size("reasons") > 0)

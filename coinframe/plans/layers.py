@@ -105,3 +105,9 @@ def join_asset_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets whose staged rows carry more than one symbol and name combination."""
     return dimension.asset_label_conflicts(build_dim_asset(spark, data_dir))
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets where the stored dimension disagrees with the staged data, with the reasons."""
+    stored = tables.read_table(spark, data_dir, "asset_dim_current")
+    return dimension.dimension_drift(stored, dimension.dim_asset_latest_labels(staged_prices(spark, data_dir)))

@@ -672,3 +672,27 @@ islands AS (
 )
 SELECT asset_id, volatility_regime, min(date) AS start_date, max(date) AS end_date, count(*) AS days
 FROM islands GROUP BY asset_id, volatility_regime, run"""
+
+DIMENSION_DRIFT = "WITH " + STAGED_PRICES_CTE + "," + DIM_LATEST_CTE + """,
+joined AS (
+  SELECT coalesce(s.asset_id, t.asset_id) AS asset_id,
+         s.symbol AS stored_symbol, t.symbol AS latest_symbol, s.name AS stored_name, t.name AS latest_name,
+         s.first_seen_date AS stored_first_seen, t.first_seen_date AS staged_first_seen,
+         s.last_seen_date AS stored_last_seen, t.last_seen_date AS staged_last_seen,
+         s.asset_id IS NOT NULL AS in_s, t.asset_id IS NOT NULL AS in_t
+  FROM asset_dim_current s FULL OUTER JOIN dim_latest t ON s.asset_id = t.asset_id
+),
+flagged AS (
+  SELECT *, list_filter([
+      CASE WHEN in_s AND NOT in_t THEN 'not_loaded' END,
+      CASE WHEN in_t AND NOT in_s THEN 'not_stored' END,
+      CASE WHEN in_s AND in_t AND (stored_symbol IS DISTINCT FROM latest_symbol
+                                   OR stored_name IS DISTINCT FROM latest_name) THEN 'label_changed' END,
+      CASE WHEN in_s AND in_t AND stored_first_seen < staged_first_seen THEN 'first_seen_earlier' END,
+      CASE WHEN in_s AND in_t AND staged_last_seen > stored_last_seen THEN 'last_seen_behind' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM joined
+)
+SELECT asset_id, stored_symbol, latest_symbol, stored_name, latest_name, stored_first_seen,
+       staged_first_seen, stored_last_seen, staged_last_seen, reasons
+FROM flagged WHERE len(reasons) > 0"""

@@ -32,6 +32,7 @@ CASES = {
     "join_sentiment": (layers.join_sentiment, ref.JOIN_SENTIMENT, 2, False),
     "join_asset_dim": (layers.join_asset_dim, ref.JOIN_ASSET_DIM, 2, False),
     "asset_label_conflicts": (layers.asset_label_conflicts, ref.ASSET_LABEL_CONFLICTS, 1, False),
+    "dimension_drift": (layers.dimension_drift, ref.DIMENSION_DRIFT, 1, False),
     "recent_ingests": (checks.recent_ingests, ref.RECENT_INGESTS, 14, False),
     "daily_ingest_counts": (checks.daily_ingest_counts, ref.DAILY_INGEST_COUNTS, 1, False),
     "check_recent_price_nulls": (checks.check_recent_price_nulls, ref.CHECK_RECENT_PRICE_NULLS, 2, False),
