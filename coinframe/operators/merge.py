@@ -1,17 +1,17 @@
 """Upserts of curated tables, written as joins and unions over whole snapshots.
 
 Parquet tables have no ``MERGE``; an upsert produces the complete merged
-table, which the caller writes as a new snapshot. Duplicate source keys are
-rejected inside the plan: a key count over a window partitioned on the merge
-key shares the shuffle the join needs anyway, and ``raise_error`` fails the
-job when it meets a repeated key.
+table, which the caller writes as a new version. Duplicate source keys are
+rejected before merging by a grouped count (combined map-side, so even a key
+repeated millions of times is counted without gathering its rows in one
+task); the job fails naming one offending key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
@@ -21,13 +21,15 @@ DIM_COLUMNS = ["asset_id", "symbol", "name", "first_seen_date", "last_seen_date"
 
 
 def reject_duplicate_keys(source: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """``source`` unchanged, but computing it fails if any key occurs twice."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    message = F.concat(F.lit(f"duplicate source key in {what}: "), F.to_json(F.struct(*keys)))
-    checked = source.withColumn("_key_rows", n)
-    return checked.withColumn(
-        "_key_rows", F.when(F.col("_key_rows") > 1, F.raise_error(message)).otherwise(F.col("_key_rows"))
-    ).filter(F.col("_key_rows") >= 1).drop("_key_rows")
+    """``source`` unchanged after checking that no key occurs twice; raises otherwise."""
+    repeated = (
+        source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > 1).limit(1).collect()
+    )
+    if repeated:
+        key = {k: repeated[0][k] for k in keys}
+        raise ValueError(f"duplicate source key in {what}: {key} occurs {repeated[0]['_rows']} times")
+    return source
 
 
 def merge_dim_asset(target: DataFrame, source: DataFrame,

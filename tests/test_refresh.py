@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import oracle
@@ -45,7 +44,7 @@ def test_merge_rejects_duplicate_source_keys(spark):
     source = spark.createDataFrame([("a", "A", "x", None, None), ("a", "B", "y", None, None)],
                                    "asset_id string, symbol string, name string, first_seen_date date, "
                                    "last_seen_date date")
-    with pytest.raises(PySparkException, match="duplicate source key"):
+    with pytest.raises(ValueError, match="duplicate source key"):
         merge.merge_dim_asset(target, source).collect()
 
 
