@@ -17,6 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coinframe.sources.sinks import write_once
 
 EPOCH = "_epoch"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Keeps streaming state (one row per staged key, or one digest per landing)
+# in RocksDB on local disk with checkpointed snapshots, not on the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, location: str, schema: T.StructType,
@@ -42,7 +47,12 @@ def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> str:
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    """Process everything available now through ``handler`` (one call per micro-batch), then stop."""
+    """Process everything available now through ``handler`` (one call per micro-batch), then stop.
+
+    Unless the session chose a state store, stateful steps keep their state
+    in RocksDB, so state the size of a staged table does not have to fit in
+    executor memory.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -51,6 +61,13 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    spark = stream.sparkSession
+    previous = spark.conf.get(STATE_STORE_KEY, HEAP_STATE_STORE)
+    if previous == HEAP_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, previous)
     query.awaitTermination()
     return query
