@@ -1,4 +1,7 @@
-"""Market formulas and deduplication through the real Spark expressions."""
+"""Market formulas and deduplication through the real Spark expressions.
+
+Prices, assets and timestamps in hand-built rows are made up for the test.
+"""
 
 from __future__ import annotations
 

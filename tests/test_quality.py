@@ -1,4 +1,7 @@
-"""Each data-quality check both passing and failing on small hand-made tables."""
+"""Each data-quality check both passing and failing on small hand-made tables.
+
+Prices, assets and timestamps in hand-built rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Upserts, incremental restatement, replayed merges, the full refresh and CSV round trips."""
+"""Upserts, incremental restatement, replayed merges, the full refresh and CSV round trips.
+
+Prices, assets and timestamps in hand-built rows are made up for the test.
+"""
 
 from __future__ import annotations
 

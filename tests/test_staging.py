@@ -1,4 +1,7 @@
-"""Staging rules on small hand-made rows, including the awkward ones."""
+"""Staging rules on small hand-made rows, including the awkward ones.
+
+Prices, assets and timestamps in hand-built rows are made up for the test.
+"""
 
 from __future__ import annotations
 
