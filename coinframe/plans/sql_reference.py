@@ -696,3 +696,46 @@ flagged AS (
 SELECT asset_id, stored_symbol, latest_symbol, stored_name, latest_name, stored_first_seen,
        staged_first_seen, stored_last_seen, staged_last_seen, reasons
 FROM flagged WHERE len(reasons) > 0"""
+
+# The combined data-test report: every declared test and the four SQL tests.
+DATA_TEST_REPORT = "WITH " + MART_CTE + """,
+stg_market_prices AS (SELECT * FROM stg_prices WHERE close > 0),
+stg_market_sentiment AS (SELECT date, fear_greed_value, classification, _batch_id FROM stg_sentiment),
+dim_asset AS (SELECT asset_id, symbol, name, min(date) AS first_seen_date, max(date) AS last_seen_date
+              FROM stg_prices GROUP BY asset_id, symbol, name),
+not_null AS (""" + _NOT_NULL_UNION + """),
+uniq AS (""" + _UNIQUE_UNION + """),
+report AS (
+  SELECT 'not_null' AS test_type, model, column_name, failures FROM not_null
+  UNION ALL
+  SELECT 'unique', model, column_name, failures FROM uniq
+  UNION ALL
+  SELECT 'accepted_values', 'stg_market_sentiment', 'classification',
+         (SELECT count(*) FROM stg_market_sentiment WHERE classification IS NOT NULL
+            AND classification NOT IN ('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed'))
+  UNION ALL
+  SELECT 'accepted_values', 'mart_volatility', 'volatility_regime',
+         (SELECT count(*) FROM mart_volatility WHERE volatility_regime IS NOT NULL
+            AND volatility_regime NOT IN ('LOW', 'NORMAL', 'HIGH', 'EXTREME'))
+  UNION ALL
+  SELECT 'relationships', 'fact_market_daily', 'asset_id',
+         (SELECT count(*) FROM fact_market_daily f WHERE f.asset_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM dim_asset d WHERE d.asset_id = f.asset_id))
+  UNION ALL
+  SELECT 'sql', 'fact_market_daily', 'unique_key',
+         (SELECT count(*) FROM (SELECT asset_id, date FROM fact_market_daily
+                                WHERE asset_id IS NOT NULL AND date IS NOT NULL
+                                GROUP BY asset_id, date HAVING count(*) > 1))
+  UNION ALL
+  SELECT 'sql', 'stg_market_sentiment', 'fear_greed_range',
+         (SELECT count(*) FROM stg_sentiment WHERE fear_greed_value < 0 OR fear_greed_value > 100)
+  UNION ALL
+  SELECT 'sql', 'fact_market_daily', 'non_negative',
+         (SELECT count(*) FROM fact_market_daily
+          WHERE open < 0 OR high < 0 OR low < 0 OR close <= 0 OR volume < 0 OR market_cap < 0)
+  UNION ALL
+  SELECT 'sql', 'fact_market_daily', 'no_future_dates',
+         (SELECT count(*) FROM fact_market_daily WHERE date > DATE '2026-06-30')
+         + (SELECT count(*) FROM stg_sentiment WHERE date > DATE '2026-06-30')
+)
+SELECT test_type, model, column_name, failures, failures = 0 AS passed FROM report"""

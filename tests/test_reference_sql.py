@@ -51,6 +51,7 @@ CASES = {
     "check_no_future_dates": (checks.check_no_future_dates, ref.CHECK_NO_FUTURE_DATES, 3, False),
     "check_high_low_order": (checks.check_high_low_order, ref.CHECK_HIGH_LOW_ORDER, 2, False),
     "daily_quality_checks": (checks.daily_quality_checks, ref.DAILY_QUALITY_CHECKS, 1, False),
+    "data_test_report": (checks.data_test_report, ref.DATA_TEST_REPORT, 3, False),
     "filter_domain": (dashboard.filter_domain, ref.FILTER_DOMAIN, 3, False),
     "filter_mart": (dashboard.filter_mart, ref.FILTER_MART, 4, False),
     "latest_snapshot": (dashboard.latest_snapshot, ref.LATEST_SNAPSHOT, 1, False),
