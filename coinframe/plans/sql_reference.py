@@ -739,3 +739,6 @@ report AS (
          + (SELECT count(*) FROM stg_sentiment WHERE date > DATE '2026-06-30')
 )
 SELECT test_type, model, column_name, failures, failures = 0 AS passed FROM report"""
+
+# A CSV export of the raw price log read back: the same rows and values.
+SCAN_CSV = "SELECT * FROM raw_prices"

@@ -23,6 +23,8 @@ from coinframe.sources import fs
 from coinframe.sources.tables import conform
 
 INGEST_DATE = "_ingest_date"
+# CSV timestamps keep all six fractional digits (Spark's default keeps three).
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 VERSION_PREFIX = "version="
 SUCCESS = "_SUCCESS"
 
@@ -121,9 +123,9 @@ def write_once(df: DataFrame, path: str) -> bool:
 def write_csv(df: DataFrame, export_dir: str, single_file: bool = False) -> str:
     """Write a new version of a CSV export with a header; NULL is an empty field.
 
-    Doubles are written with their shortest exact decimal form and leading
-    or trailing blanks of strings are kept, so a reader gets the same values
-    back. The newest version replaces earlier exports for readers
+    Doubles are written with their shortest exact decimal form, timestamps
+    to the microsecond, and leading or trailing blanks of strings are kept,
+    so a reader gets the same values back. The newest version replaces earlier exports for readers
     (:func:`latest_version`). ``single_file`` coalesces to one task and
     should only be used for small exports. Returns the version's folder.
     """
@@ -137,6 +139,8 @@ def write_csv(df: DataFrame, export_dir: str, single_file: bool = False) -> str:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
     return path
@@ -150,6 +154,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = (
         spark.read.option("header", True).option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
