@@ -742,3 +742,39 @@ SELECT test_type, model, column_name, failures, failures = 0 AS passed FROM repo
 
 # A CSV export of the raw price log read back: the same rows and values.
 SCAN_CSV = "SELECT * FROM raw_prices"
+
+# The end-to-end refresh: the decoded payloads appended to the raw tables
+# (CTEs named like the tables stand in for the appended versions), then the
+# row counts of the seven layer tables built from them.
+FULL_REFRESH = "WITH " + _PRICE_POINTS_CTE + """,
+sentiment_parsed AS (
+  SELECT fetched_at, batch_id,
+         json_transform(body, '{"data": [{"value": "VARCHAR", "value_classification": "VARCHAR", "timestamp": "VARCHAR"}]}').data AS data
+  FROM (SELECT DISTINCT body, fetched_at, batch_id FROM sentiment_payloads)
+  WHERE body IS NOT NULL AND json_valid(body)
+),
+sentiment_items AS (SELECT *, unnest(range(0, coalesce(len(data), 0))) AS i FROM sentiment_parsed),
+raw_prices AS (
+  SELECT * FROM main.raw_prices
+  UNION ALL
+  SELECT p.asset_id, l.symbol, l.name, p.date, p.close, p.close, p.close, p.close, p.volume, p.market_cap,
+         p.fetched_at, 'coingecko', p.batch_id, CAST(p.i AS BIGINT)
+  FROM points p LEFT JOIN labels l ON p.asset_id = l.asset_id
+),
+raw_sentiment AS (
+  SELECT * FROM main.raw_sentiment
+  UNION ALL
+  SELECT CAST(to_timestamp(TRY_CAST(data[i + 1]."timestamp" AS BIGINT)) AS DATE),
+         TRY_CAST(data[i + 1].value AS INTEGER), data[i + 1].value_classification,
+         fetched_at, 'alternative_fng', batch_id, CAST(i AS BIGINT)
+  FROM sentiment_items
+),""" + MART_CTE + """
+SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status FROM (
+  SELECT 'raw_prices' AS table_name, (SELECT count(*) FROM raw_prices) AS row_count
+  UNION ALL SELECT 'raw_sentiment', (SELECT count(*) FROM raw_sentiment)
+  UNION ALL SELECT 'stg_prices', (SELECT count(*) FROM stg_prices)
+  UNION ALL SELECT 'stg_sentiment', (SELECT count(*) FROM stg_sentiment)
+  UNION ALL SELECT 'dim_asset', (SELECT count(*) FROM (SELECT DISTINCT asset_id, symbol, name FROM stg_prices))
+  UNION ALL SELECT 'fact_market_daily', (SELECT count(*) FROM fact_market_daily)
+  UNION ALL SELECT 'mart_volatility', (SELECT count(*) FROM mart_volatility)
+)"""

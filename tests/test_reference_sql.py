@@ -82,6 +82,7 @@ CASES = {
     "merge_dim_asset": (refresh.merge_dim_asset, ref.MERGE_DIM_ASSET, 1, False),
     "layer_row_counts": (refresh.layer_row_counts, ref.LAYER_ROW_COUNTS_WITH_STATUS, 1, False),
     "scan_csv": (refresh.scan_csv, ref.SCAN_CSV, 14, False),
+    "full_refresh": (refresh.full_refresh, ref.FULL_REFRESH, 1, False),
     "restate_late_data": (refresh.restate_late_data, ref.BUILD_MART_VOLATILITY, 4, False),
     "ingest_prices_daily": (ingest.ingest_prices_daily, ref.INGEST_PRICES_DAILY, 14, False),
     "ingest_sentiment_daily": (ingest.ingest_sentiment_daily, ref.INGEST_SENTIMENT_DAILY, 7, False),
