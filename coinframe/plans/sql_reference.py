@@ -778,3 +778,17 @@ SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END
   UNION ALL SELECT 'fact_market_daily', (SELECT count(*) FROM fact_market_daily)
   UNION ALL SELECT 'mart_volatility', (SELECT count(*) FROM mart_volatility)
 )"""
+
+# Fact upsert: the fact as of 2026-06-01 (raw rows ingested before it), with
+# every key of the recomputed fact from 2026-05-02 on replaced or added.
+_SPLIT_FILTER = "WHERE _ingested_at < TIMESTAMP '2026-06-01 00:00:00'"
+MERGE_FACT_DAILY = (
+    "WITH target AS (WITH raw_prices AS (SELECT * FROM main.raw_prices " + _SPLIT_FILTER + "), "
+    "raw_sentiment AS (SELECT * FROM main.raw_sentiment " + _SPLIT_FILTER + "), "
+    + FACT_CTE + "\nSELECT * FROM fact_market_daily),\n"
+    "source AS (WITH " + FACT_CTE + "\nSELECT * FROM fact_market_daily WHERE date >= DATE '2026-05-02')\n"
+    """SELECT * FROM source
+UNION ALL
+SELECT t.* FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.asset_id = t.asset_id AND s.date = t.date)"""
+)
