@@ -792,3 +792,21 @@ UNION ALL
 SELECT t.* FROM target t
 WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.asset_id = t.asset_id AND s.date = t.date)"""
 )
+
+# Catalog publication: rows of each staged and curated table or view, then
+# the staging counts observed while writing.
+PUBLISH_LAYERS = "WITH " + MART_CTE + """
+SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status FROM (
+  SELECT 'staged.stg_prices' AS table_name, (SELECT count(*) FROM stg_prices) AS row_count
+  UNION ALL SELECT 'staged.stg_sentiment', (SELECT count(*) FROM stg_sentiment)
+  UNION ALL SELECT 'staged.stg_market_prices', (SELECT count(*) FROM stg_prices WHERE close > 0)
+  UNION ALL SELECT 'staged.stg_market_sentiment', (SELECT count(*) FROM stg_sentiment)
+  UNION ALL SELECT 'curated.dim_asset', (SELECT count(*) FROM (SELECT DISTINCT asset_id, symbol, name FROM stg_prices))
+  UNION ALL SELECT 'curated.fact_market_daily', (SELECT count(*) FROM fact_market_daily)
+  UNION ALL SELECT 'curated.mart_volatility', (SELECT count(*) FROM mart_volatility)
+  UNION ALL SELECT 'curated.market_features', (SELECT count(*) FROM features)
+  UNION ALL SELECT 'staging.raw_count', (SELECT count(*) FROM raw_prices)
+  UNION ALL SELECT 'staging.staged_count', (SELECT count(*) FROM stg_prices)
+  UNION ALL SELECT 'staging.valid_count', (SELECT count(*) FROM norm_prices
+                                           WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0)
+)"""

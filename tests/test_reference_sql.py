@@ -84,6 +84,7 @@ CASES = {
     "scan_csv": (refresh.scan_csv, ref.SCAN_CSV, 14, False),
     "full_refresh": (refresh.full_refresh, ref.FULL_REFRESH, 1, False),
     "merge_fact_daily": (refresh.merge_fact_daily, ref.MERGE_FACT_DAILY, 2, False),
+    "publish_layers": (refresh.publish_layers, ref.PUBLISH_LAYERS, 1, False),
     "restate_late_data": (refresh.restate_late_data, ref.BUILD_MART_VOLATILITY, 4, False),
     "ingest_prices_daily": (ingest.ingest_prices_daily, ref.INGEST_PRICES_DAILY, 14, False),
     "ingest_sentiment_daily": (ingest.ingest_sentiment_daily, ref.INGEST_SENTIMENT_DAILY, 7, False),
