@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
 from coinframe.operators import features, staging
-from coinframe.operators.joins import broadcast_if_bounded
+from coinframe.operators.joins import ASSET_KEYED_MAX_ROWS, broadcast_if_bounded
 from coinframe.schemas import PRICE_BUSINESS
 
 PRICE_KEYS = ["asset_id", "date"]
@@ -117,7 +117,7 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
     changed_days = sentiment.join(new_s.select("date"), "date", "left_semi")
     stg_s = staged_sentiment(sentiment)
 
-    touched_assets = new_p.select("asset_id").distinct()
+    touched_assets = broadcast_if_bounded(new_p.select("asset_id").distinct(), ASSET_KEYED_MAX_ROWS)
     history = staged_prices(prices.join(touched_assets, "asset_id", "left_semi"))
     fact_new = features.fact_market_daily(history, stg_s, updated_at)
     mart_new = features.mart_volatility(history, stg_s)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Date-keyed sides (one row per calendar day) are expected to stay far below
 # this many rows: 100,000 days is more than 270 years of daily values.
 DAY_KEYED_MAX_ROWS = 100_000
+# Asset-keyed sides (one row per asset: labels, tracked ids) stay far below
+# this; joined to raw-sized data they are broadcast so a hot asset's raw rows
+# are never shuffled into one task.
+ASSET_KEYED_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DAY_KEYED_MAX_ROWS) -> DataFrame:
