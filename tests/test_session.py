@@ -24,3 +24,11 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert sorted(tuple(r) for r in kept.collect()) == sorted(tuple(r) for r in df.collect())
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "Filter" not in plan
+
+
+def test_command_line_runner_resolves_jobs_and_parameters():
+    from coinframe.plans import layers
+    from coinframe.run import parse_value, resolve
+
+    assert resolve("plans.layers.build_mart_volatility") is layers.build_mart_volatility
+    assert (parse_value("24"), parse_value("0.5"), parse_value("2026-06-30")) == (24, 0.5, "2026-06-30")
