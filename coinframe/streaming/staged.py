@@ -4,8 +4,10 @@ The newest version per key is a streaming aggregate (``max`` over the
 version-ordering struct) whose state holds one row per staged key, the size
 of the staged table itself. No watermark is set: a correction can arrive
 weeks late and must still win. In update mode each micro-batch emits only
-the keys whose winner changed; they are written to an epoch-keyed change
-log, and the staged table is the newest change per key.
+the keys whose winner changed; they are written once to an epoch-keyed
+change log. Every ``compact_every`` micro-batches the newest row per key is
+written as a snapshot, so reading the staged table costs the last snapshot
+plus the changes after it, not the whole history of changes.
 """
 
 from __future__ import annotations
@@ -16,22 +18,52 @@ from pyspark.sql import functions as F
 from coinframe.operators import staging
 from coinframe.schemas import PRICE_BUSINESS, RAW_PRICES
 from coinframe.session import work_dir
+from coinframe.sources import fs, sinks
 from coinframe.streaming.common import EPOCH, file_stream, run_available, table_location, write_epoch
 
 KEYS = ["asset_id", "date"]
 STAGED_COLUMNS = [*PRICE_BUSINESS, "_batch_id"]
+DEFAULT_COMPACT_EVERY = 24
 
 
-def staged_from_changes(changes: DataFrame) -> DataFrame:
-    """The staged table from its change log: per key, the row of the newest epoch."""
-    newest = changes.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*STAGED_COLUMNS), F.col(EPOCH)).alias("_row")
-    )
+def newest_per_key(changes: DataFrame) -> DataFrame:
+    """Per key, the row of the newest epoch (rows carry an ``_epoch`` column)."""
+    newest = changes.groupBy(*KEYS).agg(F.max_by(F.struct(*STAGED_COLUMNS), F.col(EPOCH)).alias("_row"))
     return newest.select("_row.*")
 
 
+def _last_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    epochs = [
+        int(name.split("=", 1)[1]) for name in fs.list_dirs(spark, f"{out}/snapshots")
+        if name.startswith(f"{EPOCH}=")
+    ]
+    for epoch in sorted(epochs, reverse=True):
+        path = f"{out}/snapshots/{EPOCH}={epoch}"
+        if fs.exists(spark, f"{path}/{sinks.SUCCESS}"):
+            return epoch, path
+    return None
+
+
+def staged_table(spark: SparkSession, out: str, up_to: int | None = None) -> DataFrame:
+    """The staged table kept by :func:`stream_staged_prices` under ``out``.
+
+    The newest snapshot (if any) plus the changes of later epochs, newest
+    row per key; ``up_to`` limits the changes to epochs up to that one.
+    """
+    changes = spark.read.parquet(f"{out}/changes")
+    if up_to is not None:
+        changes = changes.filter(F.col(EPOCH) <= up_to)
+    snapshot = _last_snapshot(spark, out)
+    if snapshot is not None:
+        epoch, path = snapshot
+        base = spark.read.parquet(path).select(*STAGED_COLUMNS, F.lit(epoch).alias(EPOCH))
+        changes = changes.filter(F.col(EPOCH) > epoch).select(*STAGED_COLUMNS, EPOCH).unionByName(base)
+    return newest_per_key(changes)
+
+
 def stream_staged_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         source: str | None = None, max_files_per_trigger: int | None = None,
+                         compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Stream the raw price log into the staged price table; returns the table after the last batch."""
     out = out_dir or work_dir(spark, "stream_staged")
     location = source or table_location(data_dir, "raw_prices")
@@ -41,6 +73,8 @@ def stream_staged_prices(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, f"{out}/changes", epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            sinks.write_once(staged_table(spark, out, up_to=epoch_id), f"{out}/snapshots/{EPOCH}={epoch_id}")
 
     run_available(changed, handle, f"{out}/_checkpoint", output_mode="update")
-    return staged_from_changes(spark.read.parquet(f"{out}/changes"))
+    return staged_table(spark, out)

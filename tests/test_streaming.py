@@ -75,10 +75,13 @@ def test_staged_stream_resumes_after_restart(spark, small_dir, scratch):
     landing, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
     source = os.path.join(small_dir, "raw_prices.parquet")
     land_in_parts(source, landing, 5, "_ingested_at", stop=2)
-    stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1)
+    stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1,
+                                       compact_every=2)
     land_in_parts(source, landing, 5, "_ingested_at", start=2)
-    got = stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1)
+    got = stream_staged.stream_staged_prices(spark, small_dir, out, source=landing, max_files_per_trigger=1,
+                                             compact_every=2)
     epochs = [d for d in os.listdir(os.path.join(out, "changes")) if d.startswith("_epoch=")]
     assert len(epochs) == 5
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["_epoch=1", "_epoch=3"]
     expected = layers.stg_market_prices(spark, small_dir)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
