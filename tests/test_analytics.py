@@ -28,10 +28,13 @@ def test_percentiles_are_actual_values_within_rank_tolerance(spark, request, fol
         n = len(values)
         row = got[day]
         assert row.n_assets == n
+        tolerance = max(1.0, 0.01 * n)
         for q, v in [(0.5, row.p50), (0.9, row.p90)]:
             assert v in values
-            rank = sum(1 for x in values if x <= v)
-            assert abs(rank - q * n) <= max(1.0, 0.01 * n) + 1
+            lowest = values.index(v) + 1          # 1-based ranks v occupies
+            highest = n - values[::-1].index(v)
+            target = math.ceil(q * n)
+            assert lowest - tolerance <= target <= highest + tolerance, (day, q, v, lowest, highest, target)
 
 
 def test_percentiles_do_not_depend_on_partitioning(spark, small_dir):
