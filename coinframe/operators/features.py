@@ -130,6 +130,14 @@ def market_features(staged_prices: DataFrame, staged_sentiment: DataFrame) -> Da
     return df.select(*FACT_COLUMNS, *RISK_COLUMNS)
 
 
+def curated_wide(staged_prices: DataFrame, staged_sentiment: DataFrame,
+                 updated_at: TimeLike = DEFAULT_UPDATED_AT) -> DataFrame:
+    """Fact columns, rolling risk and latest labels in one table; fact and mart are projections of it."""
+    prices = staged_prices.filter(F.col("close") > 0)
+    df = market_frame(prices, staged_sentiment, rolling=True, labels=True)
+    return df.select(*FACT_COLUMNS, *RISK_COLUMNS, "symbol", "name", ts_ntz(updated_at).alias("_updated_at"))
+
+
 def mart_volatility(staged_prices: DataFrame, staged_sentiment: DataFrame) -> DataFrame:
     """The volatility mart: per asset and day, latest labels, return, sentiment and risk."""
     prices = staged_prices.filter(F.col("close") > 0)

@@ -31,15 +31,26 @@ SENTIMENT_STATE_COLUMNS = ["date", "value", "classification", "_ingested_at", "_
 
 @dataclass
 class CuratedState:
-    """Winning raw versions per key plus the curated tables derived from them."""
+    """Winning raw versions per key plus the curated rows derived from them.
+
+    The curated rows are kept once, wide (fact columns, rolling risk, latest
+    labels and the update stamp); the fact and the mart are projections.
+    """
 
     prices: DataFrame      # one normalised raw row per (asset_id, date), PRICE_STATE_COLUMNS
     sentiment: DataFrame   # one raw row per date, SENTIMENT_STATE_COLUMNS
-    fact: DataFrame        # fact_market_daily
-    mart: DataFrame        # mart_volatility
+    curated: DataFrame     # features.curated_wide
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.curated.select(*features.FACT_COLUMNS, "_updated_at")
+
+    @property
+    def mart(self) -> DataFrame:
+        return self.curated.select(*features.MART_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"prices": self.prices, "sentiment": self.sentiment, "fact": self.fact, "mart": self.mart}
+        return {"prices": self.prices, "sentiment": self.sentiment, "curated": self.curated}
 
 
 def price_versions(raw_prices: DataFrame) -> DataFrame:
@@ -75,7 +86,8 @@ def _keep(_name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame, save: Saver = _keep) -> CuratedState:
+def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame, save: Saver = _keep,
+               updated_at: TimeLike = features.DEFAULT_UPDATED_AT) -> CuratedState:
     """Curated state rebuilt from whole raw tables.
 
     ``save(name, df)`` may write a state table and return the written copy;
@@ -88,8 +100,7 @@ def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame, save: Saver = _k
     return CuratedState(
         prices=prices,
         sentiment=sentiment,
-        fact=save("fact", features.fact_market_daily(stg_p, stg_s)),
-        mart=save("mart", features.mart_volatility(stg_p, stg_s)),
+        curated=save("curated", features.curated_wide(stg_p, stg_s, updated_at)),
     )
 
 
@@ -119,8 +130,7 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
 
     touched_assets = broadcast_if_bounded(new_p.select("asset_id").distinct(), ASSET_KEYED_MAX_ROWS)
     history = staged_prices(prices.join(touched_assets, "asset_id", "left_semi"))
-    fact_new = features.fact_market_daily(history, stg_s, updated_at)
-    mart_new = features.mart_volatility(history, stg_s)
+    curated_new = features.curated_wide(history, stg_s, updated_at)
 
     patch = broadcast_if_bounded(  # one row per corrected day: bounded by the calendar
         changed_days.select("date", F.col("value").cast("int").alias("_fg"), F.lit(True).alias("_hit"))
@@ -132,9 +142,9 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
             "fear_greed", F.when(F.col("_hit"), F.col("_fg")).otherwise(F.col("fear_greed"))
         ).select(*table.columns)
 
+    columns = state.curated.columns
     return CuratedState(
         prices=prices,
         sentiment=sentiment,
-        fact=save("fact", patched(state.fact).unionByName(fact_new.select(*state.fact.columns))),
-        mart=save("mart", patched(state.mart).unionByName(mart_new.select(*state.mart.columns))),
+        curated=save("curated", patched(state.curated).unionByName(curated_new.select(*columns))),
     )

@@ -71,7 +71,7 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
     return _save(spark, merged, f"{out_dir}/merged", ["asset_id", "date"])
 
 
-STATE_TABLES = ("prices", "sentiment", "fact", "mart")
+STATE_TABLES = ("prices", "sentiment", "curated")
 COMMITTED = "_COMMITTED"
 
 
