@@ -169,11 +169,19 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("row_count") > 0, "OK").otherwise("EMPTY"))
 
 
-def _curated(stg_p: DataFrame, stg_s: DataFrame) -> dict[str, DataFrame]:
+def _curated(stg_p: DataFrame, stg_s: DataFrame, wide: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Dimension, fact and mart; with ``wide`` (a written curated_wide table) the
+    fact and mart are projections of it instead of separate window passes."""
+    if wide is None:
+        return {
+            "dim_asset": dimension.dim_asset_by_label(stg_p),
+            "fact_market_daily": features.fact_market_daily(stg_p, stg_s),
+            "mart_volatility": features.mart_volatility(stg_p, stg_s),
+        }
     return {
         "dim_asset": dimension.dim_asset_by_label(stg_p),
-        "fact_market_daily": features.fact_market_daily(stg_p, stg_s),
-        "mart_volatility": features.mart_volatility(stg_p, stg_s),
+        "fact_market_daily": wide.select(*features.FACT_COLUMNS, "_updated_at"),
+        "mart_volatility": wide.select(*features.MART_COLUMNS),
     }
 
 
@@ -212,8 +220,9 @@ def full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
         sinks.read_raw(spark, f"{lake}/raw/appended_sentiment", RAW_SENTIMENT))
     stg_p = _save(spark, staging.stage_prices(raw_p), f"{lake}/stg_prices", ["asset_id", "date"])
     stg_s = _save(spark, staging.stage_sentiment(raw_s), f"{lake}/stg_sentiment", ["date"])
+    wide = _save(spark, features.curated_wide(stg_p, stg_s), f"{lake}/curated_wide", ["asset_id", "date"])
     written = {"raw_prices": raw_p, "raw_sentiment": raw_s, "stg_prices": stg_p, "stg_sentiment": stg_s}
-    for name, df in _curated(stg_p, stg_s).items():
+    for name, df in _curated(stg_p, stg_s, wide).items():
         cluster = [c for c in ("asset_id", "date") if c in df.columns]
         written[name] = _save(spark, df, f"{lake}/{name}", cluster)
     return row_counts(written)
@@ -279,10 +288,12 @@ def publish_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         spark, staging.stage_sentiment(tables.raw_sentiment(spark, data_dir)), "staged.stg_sentiment")
     for name, sql in catalog.VIEWS.items():
         catalog.publish_view(spark, name, sql)
+    wide = materialize(features.curated_wide(stg_p, stg_s))
     catalog.truncate_reload(spark, dimension.dim_asset_by_label(stg_p), "curated.dim_asset")
-    catalog.truncate_reload(spark, features.fact_market_daily(stg_p, stg_s), "curated.fact_market_daily")
-    catalog.publish_table(features.mart_volatility(stg_p, stg_s), "curated.mart_volatility", root)
-    catalog.publish_table(features.market_features(stg_p, stg_s), "curated.market_features", root)
+    catalog.truncate_reload(spark, wide.select(*features.FACT_COLUMNS, "_updated_at"), "curated.fact_market_daily")
+    catalog.publish_table(wide.select(*features.MART_COLUMNS), "curated.mart_volatility", root)
+    catalog.publish_table(wide.select(*features.FACT_COLUMNS, *features.RISK_COLUMNS), "curated.market_features",
+                          root)
     names = [
         "staged.stg_prices", "staged.stg_sentiment", "staged.stg_market_prices",
         "staged.stg_market_sentiment", "curated.dim_asset", "curated.fact_market_daily",
