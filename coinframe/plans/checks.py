@@ -42,12 +42,17 @@ class Models:
         self.dim_asset = dimension.dim_asset_by_label(self.stg_prices)
 
     @cached_property
+    def curated(self) -> DataFrame:
+        """Fact and mart columns in one frame: both models share its shuffle and windows."""
+        return features.curated_wide(self.stg_prices, self.stg_sentiment)
+
+    @property
     def fact(self) -> DataFrame:
-        return features.fact_market_daily(self.stg_prices, self.stg_sentiment)
+        return self.curated.select(*features.FACT_COLUMNS, "_updated_at")
 
-    @cached_property
+    @property
     def mart(self) -> DataFrame:
-        return features.mart_volatility(self.stg_prices, self.stg_sentiment)
+        return self.curated.select(*features.MART_COLUMNS)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
