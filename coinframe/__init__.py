@@ -10,7 +10,7 @@ Structured Streaming ingestion sit on top.
 Layout:
 
 - ``functions``  column expressions (returns, regimes, cleaning, time stamps)
-- ``sources``    table readers, payload decoders, CSV and snapshot sinks
+- ``sources``    table readers, payload decoders, versioned table and CSV sinks, catalog
 - ``operators``  DataFrame -> DataFrame building blocks
 - ``plans``      runnable jobs taking ``(spark, data_dir)``
 - ``streaming``  Structured Streaming versions of ingestion and refresh

@@ -1,4 +1,4 @@
-"""Upserts of curated tables, written as joins and unions over whole snapshots.
+"""Upserts of curated tables, written as joins and unions over whole tables.
 
 Parquet tables have no ``MERGE``; an upsert produces the complete merged
 table, which the caller writes as a new version. Duplicate source keys are

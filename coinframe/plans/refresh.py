@@ -1,9 +1,10 @@
 """Writing jobs: upserts, incremental restatement, the end-to-end refresh and CSV exchange.
 
-Every job writes under a folder it is given, or a new folder under the
-cluster's shared checkpoint folder, and returns what it reads back. Writing
-and reading back also cuts the lineage between steps, so a lost executor
-only recomputes the step it was running.
+Every job writes new versions under a folder it is given, or under a new
+folder in the cluster's shared checkpoint folder, and returns what it reads
+back; nothing written earlier is removed. Writing and reading back also cuts
+the lineage between steps, so a lost executor only recomputes the step it
+was running.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Session settings and shared storage locations.
 
 Every job calls :func:`configure` so that dates and timestamps are read as
-UTC days whatever session it is handed. Jobs that write (exports, snapshots,
+UTC days whatever session it is handed. Jobs that write (exports, versions,
 streams) place their output under the cluster's shared checkpoint folder,
 read from the session; a folder of our own is only chosen when the session
 runs in local mode and names none.
