@@ -19,7 +19,7 @@ from coinframe.functions.timefmt import DateLike, TimeLike, parse_ts
 from coinframe.operators import dimension, features, quality, staging
 from coinframe.schemas import SENTIMENT_LABELS, VOLATILITY_REGIMES
 from coinframe.session import materialize
-from coinframe.sources import tables
+from coinframe.sources import sinks, tables
 
 AS_OF = quality.DEFAULT_AS_OF
 AS_OF_DATE = quality.DEFAULT_AS_OF_DATE
@@ -216,14 +216,21 @@ def quality_gate(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF, ho
     return quality.gate("check_recent_price_nulls", check, "null_count", tolerance)
 
 
-def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF) -> DataFrame:
+def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF,
+                         staged_prices_dir: str | None = None) -> DataFrame:
     """The daily check run: one row per check with failures, tolerance and passed.
 
     Every check is evaluated independently; use :func:`run_daily_quality_checks`
-    to fail the run when any of them does not pass.
+    to fail the run when any of them does not pass. ``staged_prices_dir``
+    points the duplicate check at a stored (versioned) staged table; without
+    it the staged table is derived from the raw log.
     """
     raw_prices = tables.raw_prices(spark, data_dir)
     raw_sentiment = tables.raw_sentiment(spark, data_dir)
+    staged = (
+        sinks.read_latest(spark, staged_prices_dir) if staged_prices_dir
+        else staging.stage_prices(raw_prices)
+    )
     day = parse_ts(as_of).date()
 
     def row(name: str, df: DataFrame, failures, tolerance: int) -> DataFrame:
@@ -235,7 +242,7 @@ def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = A
         )
 
     nulls = quality.recent_price_nulls(raw_prices, as_of, 24)
-    dupes = quality.duplicate_keys(staging.stage_prices(raw_prices)).agg(F.count(F.lit(1)).alias("n"))
+    dupes = quality.duplicate_keys(staged).agg(F.count(F.lit(1)).alias("n"))
     fresh = quality.freshness(raw_prices, as_of, 48)
     coverage = quality.sentiment_coverage(raw_sentiment, day, 7, 3)
     report = _union([
@@ -247,9 +254,11 @@ def daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = A
     return report.withColumn("passed", F.col("failures") <= F.col("tolerance"))
 
 
-def run_daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF) -> DataFrame:
+def run_daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike = AS_OF,
+                             staged_prices_dir: str | None = None) -> DataFrame:
     """:func:`daily_quality_checks`, failing the run if any check does not pass."""
-    return quality.enforce(daily_quality_checks(spark, data_dir, as_of), "daily quality checks")
+    report = daily_quality_checks(spark, data_dir, as_of, staged_prices_dir)
+    return quality.enforce(report, "daily quality checks")
 
 
 def data_test_report(spark: SparkSession, data_dir: str, as_of_date: DateLike = AS_OF_DATE) -> DataFrame:

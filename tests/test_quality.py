@@ -145,3 +145,17 @@ def test_enforce_raises_on_failed_checks(spark):
     with pytest.raises(RuntimeError, match="'check': 'b'"):
         quality.enforce(report)
     assert quality.enforce(report.filter(F.col("passed"))).count() == 1
+
+
+def test_daily_checks_can_read_a_stored_staged_table(spark, small_dir, scratch):
+    from coinframe.plans import checks, layers
+    from coinframe.sources import sinks
+
+    table = f"{scratch}/stg_prices"
+    staged = layers.stage_prices(spark, small_dir)
+    sinks.write_version(staged.unionByName(staged.limit(1)), table)
+    report = {r.check: r.failures for r in checks.daily_quality_checks(
+        spark, small_dir, staged_prices_dir=table).collect()}
+    assert report["staged_duplicates"] == 1
+    derived = {r.check: r.failures for r in checks.daily_quality_checks(spark, small_dir).collect()}
+    assert derived["staged_duplicates"] == 0
