@@ -153,7 +153,7 @@ def test_daily_checks_can_read_a_stored_staged_table(spark, small_dir, scratch):
 
     table = f"{scratch}/stg_prices"
     staged = layers.stage_prices(spark, small_dir)
-    sinks.write_version(staged.unionByName(staged.limit(1)), table)
+    sinks.write_version(staged.unionByName(staged.limit(1)), table)  # one row repeated on purpose
     report = {r.check: r.failures for r in checks.daily_quality_checks(
         spark, small_dir, staged_prices_dir=table).collect()}
     assert report["staged_duplicates"] == 1
