@@ -159,3 +159,20 @@ def test_daily_checks_can_read_a_stored_staged_table(spark, small_dir, scratch):
     assert report["staged_duplicates"] == 1
     derived = {r.check: r.failures for r in checks.daily_quality_checks(spark, small_dir).collect()}
     assert derived["staged_duplicates"] == 0
+
+
+def test_sentiment_range_check(spark):
+    rows = [(dt.date(2024, 3, d), v, "x", NOW, "t", "b", 0) for d, v in [(1, -1), (2, 0), (3, 100), (4, 101), (5, None)]]
+    raw = spark.createDataFrame(rows, RAW_SENTIMENT)
+    assert sorted(r.fear_greed_value for r in quality.sentiment_out_of_range(raw).collect()) == [-1, 101]
+    clean = raw.filter("value BETWEEN 0 AND 100")
+    assert quality.sentiment_out_of_range(clean).count() == 0
+
+
+def test_unique_and_accepted_values_pass_on_clean_input(spark):
+    fact = spark.createDataFrame([fact_row(), fact_row(asset="eth"), fact_row(asset=None)], FACT_MARKET_DAILY)
+    row = quality.unique_failures("fact", fact, "asset_id").collect()[0]
+    assert (row.failures, row.passed) == (0, True)
+    labels = spark.createDataFrame([("Fear",), (None,)], "classification string")
+    assert quality.rejected_values("m", labels, "classification", ["Fear"]).count() == 0
+    assert quality.negative_measures(fact).count() == 0
