@@ -161,3 +161,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                num_partitions: int | None = None) -> None:
+    """Append ``df`` to a table of an external database with Spark's JDBC writer.
+
+    Each partition writes over its own connection in batches;
+    ``num_partitions`` caps the number of concurrent connections so the
+    database is not flooded by a large cluster.
+    """
+    if num_partitions:
+        df = df.coalesce(num_partitions)
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
