@@ -46,7 +46,7 @@ def _save(spark: SparkSession, df: DataFrame, table_dir: str, cluster: list[str]
 def merge_dim_asset(spark: SparkSession, data_dir: str,
                     updated_at: TimeLike = features.DEFAULT_UPDATED_AT,
                     out_dir: str | None = None) -> DataFrame:
-    """Upsert the freshly computed per-asset dimension into the stored one; returns the new snapshot."""
+    """Upsert the freshly computed per-asset dimension into the stored one; returns the new version."""
     out_dir = out_dir or work_dir(spark, "dim_asset")
     target = tables.read_table(spark, data_dir, "asset_dim_current")
     source = layers.dim_asset_latest_labels(spark, data_dir)
