@@ -37,22 +37,37 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     )
 
 
-def append_raw(df: DataFrame, table_dir: str) -> None:
-    """Append a raw batch, partitioned by ingest day and batch id, at most once per partition.
+# What identifies a raw row: a point of one landing (asset, fetch time, batch,
+# position); tables without an asset column (sentiment) use the rest.
+RAW_IDENTITY = [INGEST_DATE, "_batch_id", "_ingested_at", "asset_id", "date", "_seq"]
+
 
-    (day, batch) partitions that the table already holds are skipped, so
-    rerunning a load appends nothing twice and touches no stored file. The
-    ingest-day partition lets recency checks prune old files. An empty batch
-    writes nothing.
+def append_raw(df: DataFrame, table_dir: str) -> None:
+    """Append a raw batch, partitioned by ingest day and batch id, each row at most once.
+
+    Rows whose identity (:data:`RAW_IDENTITY`, NULL-safe) the table already
+    holds are skipped, so rerunning a load appends nothing twice while late
+    landings of an already stored batch are still added; no stored file is
+    touched. Only the ingest-day partitions the batch covers are read for
+    the check. The ingest-day partition lets recency checks prune old files.
+    An empty batch writes nothing.
     """
     spark = df.sparkSession
     keyed = df.withColumn(INGEST_DATE, F.to_date("_ingested_at"))
+    identity = [c for c in RAW_IDENTITY if c in keyed.columns]
     if fs.exists(spark, table_dir):
+        days = [r[0] for r in keyed.select(INGEST_DATE).distinct().collect()]  # a load spans a few days
         stored = (
             spark.read.schema(_with_partitions(df.schema)).parquet(table_dir)
-            .select(INGEST_DATE, "_batch_id").distinct()
+            .filter(F.col(INGEST_DATE).isin(days))
+            .select(*[F.col(c).alias(f"_s{c}") for c in identity])
+            .distinct()
         )
-        keyed = keyed.join(stored, [INGEST_DATE, "_batch_id"], "left_anti")
+        same = None
+        for c in identity:
+            cond = F.col(c).eqNullSafe(F.col(f"_s{c}"))
+            same = cond if same is None else (same & cond)
+        keyed = keyed.join(stored, same, "left_anti")
     keyed.write.mode("append").partitionBy(INGEST_DATE, "_batch_id").parquet(table_dir)
 
 

@@ -160,3 +160,18 @@ def test_sentiment_scope_keeps_the_thirty_day_lookback(spark):
     df = spark.createDataFrame([(d, 50, "Neutral", FETCHED, "t", "b", 0) for d in days] * 2, RAW_SENTIMENT)
     rows = ingest.sentiment_scope(df, "2024-03-10").collect()
     assert sorted(r.date for r in rows) == sorted([days[0], days[1]] * 2)
+
+
+def test_raw_append_adds_late_landings_of_a_stored_batch(spark, scratch):
+    table = os.path.join(scratch, "raw_prices")
+    first = spark.createDataFrame([
+        ("btc", "BTC", "B", dt.date(2024, 3, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, FETCHED, "t", "b1", 0),
+        (None, "X", "X", dt.date(2024, 3, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, FETCHED, "t", "b1", 1),
+    ], RAW_PRICES)
+    late = spark.createDataFrame([
+        ("eth", "ETH", "E", dt.date(2024, 3, 1), 2.0, 2.0, 2.0, 2.0, 1.0, 1.0, FETCHED, "t", "b1", 0),
+    ], RAW_PRICES)
+    sinks.append_raw(first, table)
+    sinks.append_raw(first.unionByName(late), table)
+    back = sorted((r.asset_id or "", r._seq) for r in sinks.read_raw(spark, table, RAW_PRICES).collect())
+    assert back == [("", 1), ("btc", 0), ("eth", 0)]
