@@ -5,7 +5,7 @@ is a folder of immutable versions (``version=<UTC time>-<id>``); each write
 adds a new version and readers take the newest complete one, so a failed
 write never leaves a half-replaced table and earlier versions stay until an
 operator's retention job removes them. Raw appends are idempotent per
-(ingest day, batch): partitions already stored are skipped, not rewritten.
+row: rows already stored are skipped, and stored files are never rewritten.
 All writers are Spark's parallel writers; nothing is funnelled through the
 driver or coalesced into one task unless a single file is asked for.
 """
