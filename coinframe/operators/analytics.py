@@ -23,7 +23,10 @@ def sentiment_return_correlation(mart: DataFrame) -> DataFrame:
     """Per asset, Pearson correlation of same-day sentiment and daily return.
 
     Only rows where both are present count; NULL when fewer than two pairs or
-    either side has no variance.
+    either side has no variance. The coefficient is the sample covariance
+    over the product of the sample deviations, divided only when both
+    deviations are positive (Spark's own ``corr`` raises on a zero variance
+    under ANSI arithmetic).
     """
     both = F.col("fear_greed").isNotNull() & F.col("return_1d").isNotNull()
     x = F.when(both, F.col("fear_greed").cast("double"))
@@ -31,12 +34,13 @@ def sentiment_return_correlation(mart: DataFrame) -> DataFrame:
     stats = mart.groupBy("asset_id").agg(
         F.max("symbol").alias("symbol"),
         F.count_if(both).cast("bigint").alias("n_pairs"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
-        F.corr(x, y).alias("_r"),
+        F.covar_samp(x, y).alias("_cov"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
     )
-    ok = (F.col("n_pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("asset_id", "symbol", "n_pairs", F.when(ok, F.col("_r")).alias("correlation"))
+    ok = (F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    correlation = F.when(ok, F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+    return stats.select("asset_id", "symbol", "n_pairs", correlation.alias("correlation"))
 
 
 def regime_by_sentiment(mart: DataFrame, staged_sentiment: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -90,3 +91,16 @@ def test_correlation_matches_textbook_formula(spark, small_dir):
 def test_normalize_key_used_for_distinct_assets(spark):
     df = spark.createDataFrame([(" BTC",), ("btc ",), ("btc\t",)], "a string")
     assert sorted(r[0] for r in df.select(normalize_key("a")).collect()) == ["btc", "btc", "btc\t"]
+
+
+def test_correlation_of_a_constant_side_is_null_not_an_error(spark):
+    from coinframe.schemas import MART_VOLATILITY
+
+    # made-up mart rows: one asset with constant sentiment, one with two usable pairs
+    rows = [("a", "A", "A", dt.date(2024, 1, d), 1.0, r, 50, None, None, 0.0, None) for d, r in [(1, 0.1), (2, 0.2)]]
+    rows += [("b", "B", "B", dt.date(2024, 1, d), 1.0, r, fg, None, None, 0.0, None)
+             for d, r, fg in [(1, 0.1, 10), (2, 0.3, 30), (3, None, 40)]]
+    got = {r.asset_id: (r.n_pairs, r.correlation)
+           for r in analytics.sentiment_return_correlation(spark.createDataFrame(rows, MART_VOLATILITY)).collect()}
+    assert got["a"] == (2, None)
+    assert got["b"][0] == 2 and got["b"][1] == pytest.approx(1.0)
