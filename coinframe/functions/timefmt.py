@@ -42,14 +42,27 @@ def parse_date(value: DateLike) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the range a timestamp can hold.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def epoch_ms_to_date(c) -> Column:
-    """UTC day of an epoch in milliseconds (a double, as JSON numbers decode)."""
-    return F.to_date(F.timestamp_millis(as_col(c).try_cast("bigint")))
+    """UTC day of an epoch in milliseconds (a double, as JSON numbers decode).
+
+    NULL when unreadable or outside the representable range, so a corrupt
+    number never fails the job.
+    """
+    ms = as_col(c).try_cast("bigint")
+    in_range = ms.between(MIN_EPOCH_SECONDS * 1000, MAX_EPOCH_SECONDS * 1000)
+    return F.to_date(F.when(in_range, F.timestamp_millis(ms)))
 
 
 def epoch_s_to_date(c) -> Column:
-    """UTC day of an epoch in seconds given as a string; NULL when unreadable."""
-    return F.to_date(F.timestamp_seconds(as_col(c).try_cast("bigint")))
+    """UTC day of an epoch in seconds given as a string; NULL when unreadable or out of range."""
+    seconds = as_col(c).try_cast("bigint")
+    in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    return F.to_date(F.when(in_range, F.timestamp_seconds(seconds)))
 
 
 def hours_before(as_of: TimeLike, hours: float) -> Column:

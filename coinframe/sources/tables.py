@@ -19,7 +19,9 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | N
     """Select ``schema``'s columns in order, cast to their declared types.
 
     Column names are matched case-insensitively; a declared column missing
-    from ``df`` takes its entry in ``defaults``, else a typed NULL.
+    from ``df`` takes its entry in ``defaults``, else a typed NULL. Casts are
+    ``try_cast``: a value that does not fit its declared type becomes NULL
+    (and is then rejected by validation) instead of failing the job.
     """
     by_lower = {c.lower(): c for c in df.columns}
     defaults = defaults or {}
@@ -27,7 +29,7 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | N
     for field in schema.fields:
         src = by_lower.get(field.name.lower())
         col = F.col(f"`{src}`") if src is not None else defaults.get(field.name, F.lit(None))
-        cols.append(col.cast(field.dataType).alias(field.name))
+        cols.append(col.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

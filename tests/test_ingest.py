@@ -175,3 +175,14 @@ def test_raw_append_adds_late_landings_of_a_stored_batch(spark, scratch):
     sinks.append_raw(first.unionByName(late), table)
     back = sorted((r.asset_id or "", r._seq) for r in sinks.read_raw(spark, table, RAW_PRICES).collect())
     assert back == [("", 1), ("btc", 0), ("eth", 0)]
+
+
+def test_out_of_range_epochs_give_null_dates(spark):
+    # made-up corrupt timestamps: far outside any real date
+    df = spark.createDataFrame([(9.0e18,), (1.0e30,), (float("nan"),), (1709251200000.0,)], "ms double")
+    from coinframe.functions.timefmt import epoch_ms_to_date, epoch_s_to_date
+
+    got = [r[0] for r in df.select(epoch_ms_to_date("ms")).collect()]
+    assert got == [None, None, None, dt.date(2024, 3, 1)]
+    s = spark.createDataFrame([("99999999999999",), ("x",), ("1709251200",)], "s string")
+    assert [r[0] for r in s.select(epoch_s_to_date("s")).collect()] == [None, None, dt.date(2024, 3, 1)]
