@@ -88,7 +88,7 @@ def volatility_percentiles(mart: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
             F.count(F.lit(1)).alias("n_assets"),
             F.percentile_approx(vol, [0.5, 0.9], accuracy).alias("_p"),
         )
-        .select("date", "n_assets", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
+        .select("date", "n_assets", F.get("_p", 0).alias("p50"), F.get("_p", 1).alias("p90"))
     )
 
 
