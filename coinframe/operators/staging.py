@@ -147,6 +147,17 @@ def stage_sentiment(raw: DataFrame, processed_at: TimeLike = DEFAULT_PROCESSED_A
     )
 
 
+def stage_sentiment_observed(raw: DataFrame, processed_at: TimeLike = DEFAULT_PROCESSED_AT
+                             ) -> tuple[DataFrame, Observation, Observation]:
+    """:func:`stage_sentiment` that also reports raw and staged row counts when it is written."""
+    seen, kept = Observation("sentiment_staging_input"), Observation("sentiment_staging_output")
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("sentiment_raw_count"))
+    staged = stage_sentiment(observed, processed_at).observe(
+        kept, F.count(F.lit(1)).alias("sentiment_staged_count")
+    )
+    return staged, seen, kept
+
+
 def market_price_view(staged: DataFrame) -> DataFrame:
     """The published staged price view: eleven business columns of rows with a positive close."""
     return staged.filter(F.col("close") > 0).select(*PRICE_BUSINESS, "_batch_id")

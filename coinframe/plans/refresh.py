@@ -284,9 +284,9 @@ def publish_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     catalog.create_layers(spark, root)
     staged, seen, kept = staging.stage_prices_observed(tables.raw_prices(spark, data_dir))
     stg_p = catalog.truncate_reload(spark, staged, "staged.stg_prices")
-    counts = {**seen.get, **kept.get}
-    stg_s = catalog.truncate_reload(
-        spark, staging.stage_sentiment(tables.raw_sentiment(spark, data_dir)), "staged.stg_sentiment")
+    staged_s, seen_s, kept_s = staging.stage_sentiment_observed(tables.raw_sentiment(spark, data_dir))
+    stg_s = catalog.truncate_reload(spark, staged_s, "staged.stg_sentiment")
+    counts = {**seen.get, **kept.get, **seen_s.get, **kept_s.get}
     for name, sql in catalog.VIEWS.items():
         catalog.publish_view(spark, name, sql)
     wide = materialize(features.curated_wide(stg_p, stg_s))

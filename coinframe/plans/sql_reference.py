@@ -809,4 +809,6 @@ SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END
   UNION ALL SELECT 'staging.staged_count', (SELECT count(*) FROM stg_prices)
   UNION ALL SELECT 'staging.valid_count', (SELECT count(*) FROM norm_prices
                                            WHERE asset_id IS NOT NULL AND date IS NOT NULL AND close > 0)
+  UNION ALL SELECT 'staging.sentiment_raw_count', (SELECT count(*) FROM raw_sentiment)
+  UNION ALL SELECT 'staging.sentiment_staged_count', (SELECT count(*) FROM stg_sentiment)
 )"""
