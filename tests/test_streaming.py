@@ -85,3 +85,20 @@ def test_staged_stream_resumes_after_restart(spark, small_dir, scratch):
     assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["_epoch=1", "_epoch=3"]
     expected = layers.stg_market_prices(spark, small_dir)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
+
+
+def test_mart_stream_resumes_after_restart(spark, odd_dir, scratch):
+    prices, sentiment = os.path.join(scratch, "p"), os.path.join(scratch, "s")
+    out = os.path.join(scratch, "out")
+    price_file = os.path.join(odd_dir, "raw_prices.parquet")
+    sentiment_file = os.path.join(odd_dir, "raw_sentiment.parquet")
+    land_in_parts(price_file, prices, 4, "_ingested_at", stop=2)
+    land_in_parts(sentiment_file, sentiment, 2, "_ingested_at", stop=1)
+    stream_mart.stream_mart_volatility(spark, odd_dir, out, price_source=prices, sentiment_source=sentiment,
+                                       max_files_per_trigger=1)
+    land_in_parts(price_file, prices, 4, "_ingested_at", start=2)
+    land_in_parts(sentiment_file, sentiment, 2, "_ingested_at", start=1)
+    got = stream_mart.stream_mart_volatility(spark, odd_dir, out, price_source=prices,
+                                             sentiment_source=sentiment, max_files_per_trigger=1)
+    expected = layers.build_mart_volatility(spark, odd_dir)
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
