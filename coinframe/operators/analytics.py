@@ -219,3 +219,65 @@ def regime_spells(mart: DataFrame) -> DataFrame:
         F.max("date").alias("end_date"),
         F.count(F.lit(1)).alias("days"),
     ).drop("_run")
+
+
+def stale_price_runs(staged_prices: DataFrame) -> DataFrame:
+    """Per asset, runs of two or more consecutive staged days with exactly the same close.
+
+    A frozen feed repeats the last price; such runs flatten returns and
+    volatility. Consecutive means consecutive staged rows of the asset by
+    date (gaps are spanned, as the rolling frames span them).
+    """
+    w = Window.partitionBy("asset_id").orderBy("date")
+    prev = F.lag("close").over(w)
+    starts = staged_prices.select(
+        "asset_id", "date", "close",
+        F.when(prev.isNull() | (prev != F.col("close")), 1).otherwise(0).alias("_start"),
+    )
+    runs = starts.withColumn(
+        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return (
+        runs.groupBy("asset_id", "_run")
+        .agg(F.first("close").alias("close"), F.min("date").alias("first_day"),
+             F.max("date").alias("last_day"), F.count(F.lit(1)).alias("days"))
+        .filter(F.col("days") >= 2)
+        .select("asset_id", "close", "first_day", "last_day", "days")
+    )
+
+
+def market_beta(fact: DataFrame, frame_rows: int = 30) -> DataFrame:
+    """Per asset and day, 30-row beta and correlation of log returns against the market.
+
+    The market return of a day is the mean log return of all assets that
+    have one that day (equal weights). It has one row per day, so it is
+    joined back after a bounded size check as a broadcast; the rolling
+    covariance and variances then run on the fact's ``asset_id`` windows.
+    Beta and correlation are NULL with fewer than two pairs in the frame or
+    a zero variance.
+    """
+    market = fact.filter(F.col("log_return_1d").isNotNull()).groupBy("date").agg(
+        F.avg("log_return_1d").alias("market_return")
+    )
+    joined = fact.select("asset_id", "date", "log_return_1d").join(
+        broadcast_if_bounded(market), "date", "left"
+    )
+    both = F.col("log_return_1d").isNotNull() & F.col("market_return").isNotNull()
+    x = F.when(both, F.col("market_return"))
+    y = F.when(both, F.col("log_return_1d"))
+    frame = Window.partitionBy("asset_id").orderBy("date").rowsBetween(-(frame_rows - 1), Window.currentRow)
+    rolled = joined.select(
+        "asset_id", "date", "log_return_1d", "market_return",
+        F.count(x).over(frame).alias("pairs"),
+        F.covar_samp(x, y).over(frame).alias("_cov"),
+        F.var_samp(x).over(frame).alias("_vx"),
+        F.var_samp(y).over(frame).alias("_vy"),
+    )
+    ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0)
+    corr_ok = ok & (F.col("_vy") > 0)
+    return rolled.select(
+        "asset_id", "date", "log_return_1d", "market_return",
+        F.col("pairs").cast("bigint").alias("pairs"),
+        F.when(ok, F.col("_cov") / F.col("_vx")).alias("beta_30d"),
+        F.when(corr_ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation_30d"),
+    )

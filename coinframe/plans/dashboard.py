@@ -203,3 +203,13 @@ def asset_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, runs of consecutive classified days in one regime, with their first and last day."""
     return analytics.regime_spells(_mart(spark, data_dir))
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset, runs of consecutive staged days with an unchanged close (a frozen feed)."""
+    return analytics.stale_price_runs(layers.stage_prices(spark, data_dir))
+
+
+def market_beta_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset and day, 30-row beta and correlation against the equal-weighted market return."""
+    return analytics.market_beta(layers.build_fact_market_daily(spark, data_dir))

@@ -812,3 +812,38 @@ SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END
   UNION ALL SELECT 'staging.sentiment_raw_count', (SELECT count(*) FROM raw_sentiment)
   UNION ALL SELECT 'staging.sentiment_staged_count', (SELECT count(*) FROM stg_sentiment)
 )"""
+
+STALE_PRICE_RUNS = "WITH " + STAGED_PRICES_CTE + """,
+flagged AS (
+  SELECT asset_id, date, close,
+         CASE WHEN lag(close) OVER w IS NULL OR lag(close) OVER w <> close THEN 1 ELSE 0 END AS start
+  FROM stg_prices WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+),
+runs AS (
+  SELECT *, sum(start) OVER (PARTITION BY asset_id ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM flagged
+)
+SELECT asset_id, min(close) AS close, min(date) AS first_day, max(date) AS last_day, count(*) AS days
+FROM runs GROUP BY asset_id, run HAVING count(*) >= 2"""
+
+MARKET_BETA_30D = "WITH " + FACT_CTE + """,
+market AS (
+  SELECT date, avg(log_return_1d) AS market_return FROM fact_market_daily
+  WHERE log_return_1d IS NOT NULL GROUP BY date
+),
+joined AS (
+  SELECT f.asset_id, f.date, f.log_return_1d, m.market_return,
+         CASE WHEN f.log_return_1d IS NOT NULL AND m.market_return IS NOT NULL THEN m.market_return END AS x,
+         CASE WHEN f.log_return_1d IS NOT NULL AND m.market_return IS NOT NULL THEN f.log_return_1d END AS y
+  FROM fact_market_daily f LEFT JOIN market m ON f.date = m.date
+),
+rolled AS (
+  SELECT *, count(x) OVER w AS pairs, covar_samp(x, y) OVER w AS cov,
+         var_samp(x) OVER w AS vx, var_samp(y) OVER w AS vy
+  FROM joined WINDOW w AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+)
+SELECT asset_id, date, log_return_1d, market_return, pairs,
+       CASE WHEN pairs >= 2 AND vx > 0 THEN cov / vx END AS beta_30d,
+       CASE WHEN pairs >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx * vy) END AS correlation_30d
+FROM rolled"""

@@ -104,3 +104,31 @@ def test_correlation_of_a_constant_side_is_null_not_an_error(spark):
            for r in analytics.sentiment_return_correlation(spark.createDataFrame(rows, MART_VOLATILITY)).collect()}
     assert got["a"] == (2, None)
     assert got["b"][0] == 2 and got["b"][1] == pytest.approx(1.0)
+
+
+def test_stale_price_runs_on_a_frozen_feed(spark):
+    from coinframe.schemas import STG_PRICES
+
+    # made-up staged rows: the close freezes for three days, then for two after a change
+    closes = [10.0, 11.0, 11.0, 11.0, 12.0, 13.0, 13.0]
+    rows = [("a", "A", "A", dt.date(2024, 1, 1 + i), c, c, c, c, 1.0, 1.0, None, "b") for i, c in enumerate(closes)]
+    rows.append(("b", "B", "B", dt.date(2024, 1, 1), 5.0, 5.0, 5.0, 5.0, 1.0, 1.0, None, "b"))
+    got = sorted(tuple(r) for r in analytics.stale_price_runs(spark.createDataFrame(rows, STG_PRICES)).collect())
+    assert got == [("a", 11.0, dt.date(2024, 1, 2), dt.date(2024, 1, 4), 3),
+                   ("a", 13.0, dt.date(2024, 1, 6), dt.date(2024, 1, 7), 2)]
+
+
+def test_market_beta_of_the_market_itself_is_one(spark):
+    from coinframe.schemas import FACT_MARKET_DAILY
+
+    # made-up fact rows: two assets whose log returns mirror each other around a common part
+    rets = [0.01, -0.02, 0.03, 0.0, 0.015]
+    rows = []
+    for i, r in enumerate(rets):
+        day = dt.date(2024, 1, 1 + i)
+        rows.append(("a", day, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, r, r, 0.0, None, None))
+        rows.append(("b", day, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, r, r, 0.0, None, None))
+    got = {(r.asset_id, r.date): r for r in analytics.market_beta(spark.createDataFrame(rows, FACT_MARKET_DAILY)).collect()}
+    last = got[("a", dt.date(2024, 1, 5))]
+    assert last.pairs == 5 and last.beta_30d == pytest.approx(1.0) and last.correlation_30d == pytest.approx(1.0)
+    assert got[("a", dt.date(2024, 1, 1))].beta_30d is None

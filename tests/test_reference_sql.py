@@ -74,6 +74,8 @@ CASES = {
     "tracked_asset_freshness": (dashboard.tracked_asset_freshness, ref.TRACKED_ASSET_FRESHNESS, 1, False),
     "asset_return_summary": (dashboard.asset_return_summary, ref.ASSET_RETURN_SUMMARY, 1, False),
     "regime_spells": (dashboard.regime_spells, ref.REGIME_SPELLS, 3, False),
+    "stale_price_runs": (dashboard.stale_price_runs, ref.STALE_PRICE_RUNS, 3, False),
+    "market_beta_30d": (dashboard.market_beta_30d, ref.MARKET_BETA_30D, 2, False),
     "decode_price_payload": (ingest.decode_price_payload, ref.DECODE_PRICE_PAYLOAD, 11, False),
     "decode_sentiment_payload": (ingest.decode_sentiment_payload, ref.DECODE_SENTIMENT_PAYLOAD, 6, False),
     "join_asset_metadata": (ingest.join_asset_metadata, ref.JOIN_ASSET_METADATA, 1, False),
