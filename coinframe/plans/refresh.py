@@ -190,13 +190,15 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoke check: rows in each of the seven layer tables, labelled OK or EMPTY.
 
     The staged tables are computed once into the shared checkpoint folder;
-    the three curated tables are derived from them.
+    the three curated tables are derived from them, fact and mart from one
+    wide frame.
     """
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
     stg_p = materialize(staging.stage_prices(raw_p))
     stg_s = materialize(staging.stage_sentiment(raw_s))
     frames = {"raw_prices": raw_p, "raw_sentiment": raw_s, "stg_prices": stg_p, "stg_sentiment": stg_s}
-    return row_counts({**frames, **_curated(stg_p, stg_s)})
+    wide = features.curated_wide(stg_p, stg_s)
+    return row_counts({**frames, **_curated(stg_p, stg_s, wide)})
 
 
 def full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
