@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def as_col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

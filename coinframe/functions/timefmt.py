@@ -21,6 +21,7 @@ def ts_ntz(value: TimeLike) -> Column:
 
 
 def date_lit(value: DateLike) -> Column:
+    """A DATE literal from ``YYYY-MM-DD``, a date or a datetime."""
     if isinstance(value, dt.datetime):
         value = value.date()
     if isinstance(value, dt.date):
@@ -29,12 +30,14 @@ def date_lit(value: DateLike) -> Column:
 
 
 def parse_ts(value: TimeLike) -> dt.datetime:
+    """A naive datetime from ``YYYY-MM-DD HH:MM:SS`` or a datetime."""
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(value)
 
 
 def parse_date(value: DateLike) -> dt.date:
+    """A date from ``YYYY-MM-DD``, a date or a datetime."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -34,6 +34,7 @@ MART_COLUMNS = [
 
 
 def asset_window() -> Window:
+    """One asset's staged rows in date order: the window all features share."""
     return Window.partitionBy("asset_id").orderBy("date")
 
 

@@ -68,11 +68,13 @@ def sentiment_versions(raw_sentiment: DataFrame) -> DataFrame:
 
 
 def staged_prices(state_prices: DataFrame, processed_at: TimeLike = staging.DEFAULT_PROCESSED_AT) -> DataFrame:
+    """The staged price table from the stored winning versions."""
     return state_prices.select(*PRICE_BUSINESS, ts_ntz(processed_at).alias("_processed_at"), "_batch_id")
 
 
 def staged_sentiment(state_sentiment: DataFrame,
                      processed_at: TimeLike = staging.DEFAULT_PROCESSED_AT) -> DataFrame:
+    """The staged sentiment table from the stored winning versions."""
     return state_sentiment.select(
         "date", F.col("value").alias("fear_greed_value"), "classification",
         ts_ntz(processed_at).alias("_processed_at"), "_batch_id",

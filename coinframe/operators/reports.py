@@ -94,18 +94,22 @@ def market_kpis(snapshot: DataFrame) -> DataFrame:
 
 
 def drawdown_comparison(snapshot: DataFrame) -> DataFrame:
+    """Latest 30-row drawdown per symbol of a snapshot."""
     return snapshot.select("symbol", "max_drawdown_30d")
 
 
 def price_volatility_series(selected: DataFrame) -> DataFrame:
+    """Close and 30-row volatility per symbol and day (trend chart data)."""
     return selected.select("symbol", "date", "close", "volatility_30d")
 
 
 def regime_timeline(selected: DataFrame) -> DataFrame:
+    """Daily regime per symbol (timeline chart data)."""
     return selected.select("date", "symbol", "volatility_regime")
 
 
 def sentiment_vs_return(selected: DataFrame) -> DataFrame:
+    """Same-day sentiment and return pairs per symbol (scatter data)."""
     return selected.select("symbol", "fear_greed", "return_1d")
 
 

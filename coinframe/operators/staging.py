@@ -122,6 +122,7 @@ def stage_prices_dedup_first(raw: DataFrame) -> DataFrame:
 
 
 def normalize_sentiment(raw: DataFrame) -> DataFrame:
+    """Label stripped of spaces (case kept), value also exposed as fear_greed_value."""
     return raw.select(
         "date",
         F.col("value").alias("fear_greed_value"),
@@ -131,6 +132,7 @@ def normalize_sentiment(raw: DataFrame) -> DataFrame:
 
 
 def sentiment_is_valid() -> Column:
+    """Staging rule: a date and a value between 0 and 100, both ends included."""
     return F.col("date").isNotNull() & F.col("value").between(0, 100)
 
 

@@ -15,11 +15,13 @@ from coinframe.sources import tables
 
 def staged_prices(spark: SparkSession, data_dir: str,
                   processed_at: TimeLike = staging.DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Staged prices of the raw log in ``data_dir``."""
     return staging.stage_prices(tables.raw_prices(spark, data_dir), processed_at)
 
 
 def staged_sentiment(spark: SparkSession, data_dir: str,
                      processed_at: TimeLike = staging.DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Staged sentiment of the raw log in ``data_dir``."""
     return staging.stage_sentiment(tables.raw_sentiment(spark, data_dir), processed_at)
 
 

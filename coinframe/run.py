@@ -29,12 +29,14 @@ def parse_value(text: str):
 
 
 def resolve(job: str):
+    """The job function named ``module.function`` under ``coinframe``."""
     module_name, _, function_name = job.rpartition(".")
     module = importlib.import_module(f"coinframe.{module_name}")
     return getattr(module, function_name)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, write and/or show its result."""
     parser = argparse.ArgumentParser(description="Run a coinframe job over a folder of tables.")
     parser.add_argument("job", help="module.function under coinframe, e.g. plans.layers.build_mart_volatility")
     parser.add_argument("data_dir", help="folder holding <table>.parquet for each input table")

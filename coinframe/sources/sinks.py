@@ -85,6 +85,7 @@ def read_raw(spark: SparkSession, table_dir: str, schema: T.StructType,
 
 
 def new_version_dir(table_dir: str) -> str:
+    """A new version folder name under ``table_dir``, ordered by UTC creation time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 

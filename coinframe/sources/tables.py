@@ -34,6 +34,7 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | N
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -46,10 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price log of ``data_dir``."""
     return read_table(spark, data_dir, "raw_prices")
 
 
 def raw_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sentiment log of ``data_dir``."""
     return read_table(spark, data_dir, "raw_sentiment")
 
 
