@@ -50,7 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"coinframe {args.job}", master=args.master)
     result = resolve(args.job)(spark, args.data_dir, **params)
     if args.output:
-        print(sinks.write_version(result, args.output))
+        path = sinks.write_version(result, args.output)
+        print(path)
+        result = spark.read.parquet(path)  # show what was written instead of computing it again
     if args.show:
         result.show(args.show, truncate=False)
 
