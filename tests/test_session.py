@@ -32,3 +32,13 @@ def test_command_line_runner_resolves_jobs_and_parameters():
 
     assert resolve("plans.layers.build_mart_volatility") is layers.build_mart_volatility
     assert (parse_value("24"), parse_value("0.5"), parse_value("2026-06-30")) == (24, 0.5, "2026-06-30")
+
+
+def test_command_line_runner_writes_a_version(spark, small_dir, scratch, capsys):
+    from coinframe.run import main
+    from coinframe.sources import sinks
+
+    main(["plans.checks.check_freshness", small_dir, "--param", "hours=48", "--output", f"{scratch}/fresh"])
+    written = capsys.readouterr().out.strip()
+    assert written == sinks.latest_version(spark, f"{scratch}/fresh")
+    assert spark.read.parquet(written).count() == 1
