@@ -111,7 +111,8 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, name):
     _compare(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["build_mart_volatility", "stage_prices", "check_not_null"])
+@pytest.mark.parametrize("name", ["build_mart_volatility", "stage_prices", "check_not_null", "data_test_report",
+                                  "price_revisions", "market_beta_30d", "latest_snapshot"])
 def test_matches_reference_on_medium_tables(spark, medium_dir, name):
     _compare(spark, medium_dir, name)
 
