@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coinframe.llm import windows
 from coinframe.llm.text_arrays import groups_of, pieces, range_hashes, texts_of, window_hashes, words_of
-from coinframe.llm.windows import PACKED, Entries
+from coinframe.llm.windows import Entries
 
 WINDOW_WORDS = 13
 _LAST_ID = 2**63 - 1
@@ -33,12 +33,20 @@ def _windows(batch: pa.RecordBatch, size: int) -> Entries:
                    (at - words.offsets[doc]).astype(np.uint32))
 
 
-def _found(entries: Entries) -> Iterator[pa.RecordBatch]:
-    """The places of each document, as one packed value a document."""
-    if not len(entries):
-        return
-    order = np.lexsort((entries.places, entries.tags, entries.owners))
-    e = entries.take(order)
+def _first_owner_asks(entries: Entries) -> tuple[Entries, Entries]:
+    """Of each window only the first document's places must be asked about; the others are repeats."""
+    order, rank, *_ = windows.rank_of_owner(entries)
+    return entries.take(np.sort(order[rank == 0])), entries.take(order[rank > 0])
+
+
+def _repeats(entries: Entries) -> Entries:
+    order, rank, *_ = windows.rank_of_owner(entries)
+    return entries.take(order[rank > 0])
+
+
+def _by_document(entries: Entries) -> Iterator[pa.RecordBatch]:
+    """The covered places of each document, as one packed value a document."""
+    e = entries.take(np.lexsort((entries.places, entries.tags, entries.owners)))
     new = np.ones(len(e), dtype=bool)
     new[1:] = (e.owners[1:] != e.owners[:-1]) | (e.tags[1:] != e.tags[:-1])
     cuts = np.append(np.flatnonzero(new), len(e))
@@ -48,36 +56,10 @@ def _found(entries: Entries) -> Iterator[pa.RecordBatch]:
 
 def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     """(owner, tag, places): starts of windows that also start in a document with a smaller ``owner``."""
-    parts = windows.partitions(docs)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in windows.gather(_windows(piece, size) for piece in pieces(batches, "text")):
-            sent, known = windows.settle_locally(entries, 1)
-            yield from windows.pack(sent, parts)
-            for found in _found(known):  # settled here: travels with n = 0, as it is
-                for row in found.to_pylist():
-                    yield pa.RecordBatch.from_pylist([{
-                        "part": int(row["tag"]) % parts, "n": 0, "hashes": b"", "places": row["places"],
-                        "owners": row["owner"].to_bytes(8, "little", signed=True), "tags": row["tag"].to_bytes(8, "little"),
-                    }], schema=windows.PACKED_ARROW)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            settled = np.equal(batch.column("n").to_numpy(), 0)
-            for row in batch.filter(pa.array(settled)).to_pylist():
-                yield pa.RecordBatch.from_pylist([{
-                    "owner": int.from_bytes(row["owners"], "little", signed=True), "tag": int.from_bytes(row["tags"], "little"),
-                    "places": row["places"]}], schema=FOUND)
-            held += windows.unpack([batch.filter(pa.array(~settled))])
-        if held:
-            entries = Entries.join(held)
-            held.clear()
-            order, rank, *_ = windows.rank_of_owner(entries)
-            yield from _found(entries.take(order[rank > 0]))
-
-    packed = docs.select("owner", "tag", "text").mapInArrow(send, PACKED)
-    return windows.deal(packed).mapInArrow(compare, "owner long, tag long, places binary")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        return (_windows(piece, size) for piece in pieces(batches, "text"))
+
+    return windows.exchange(docs.select("owner", "tag", "text"), read, _first_owner_asks, _repeats, _by_document, "owner long, tag long, places binary")
 
 
 def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -88,7 +70,7 @@ def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         change = np.zeros(len(words.start) + size + 1, dtype=np.int64)
         for doc, found in enumerate(batch.column("places").to_pylist()):
             if found:
-                at = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in found])) + words.offsets[doc]
+                at = np.unique(np.frombuffer(found, np.uint32)) + words.offsets[doc]
                 change[at] += 1
                 change[at + size] -= 1
         kept = np.cumsum(change)[:len(words.start)] == 0
@@ -117,8 +99,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, id_colum
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"),
                        F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("owner"), F.crc32(text).alias("tag"))
-    found = repeated_places(docs, size).groupBy("owner", "tag").agg(F.collect_list("places").alias("places"))
-    joined = docs.join(found, ["owner", "tag"], "left").select("doc_id", "text", "places")
+    joined = docs.join(repeated_places(docs, size), ["owner", "tag"], "left").select("doc_id", "text", "places")
     return joined.mapInArrow(lambda batches: _kept(batches, size), "doc_id long, n_words long, n_removed long, text string")
 
 

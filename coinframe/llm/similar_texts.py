@@ -23,7 +23,7 @@ from coinframe.llm import windows
 from coinframe.llm.components import connected_components
 from coinframe.llm.signature_tree import SetTree, find, join_trees
 from coinframe.llm.text_arrays import LOWER, Texts, groups_of, mix, pieces, range_hashes, texts_of, window_hashes, words_of
-from coinframe.llm.windows import PACKED, PACKED_ARROW, Entries
+from coinframe.llm.windows import Entries
 from coinframe.session import work_dir
 
 SHINGLE_WORDS = 5
@@ -60,83 +60,62 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def _row(values: tuple, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
-
-
-def _heard(sets: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each set with the n-grams it shares and how frequent they are."""
-    if not len(sets):
-        return
-    order = np.argsort(sets, kind="stable")
-    sets, hashes, ranks = sets[order], hashes[order], ranks[order].astype(np.uint8)
-    cuts = np.append(np.flatnonzero(np.append(True, sets[1:] != sets[:-1])), len(sets))
-    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-    none = pa.nulls(len(spans), pa.int64())
-    yield pa.RecordBatch.from_arrays([
-        pa.array(sets[cuts[:-1]]), none, none, pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
-        pa.array([ranks[a:b].tobytes() for a, b in spans], pa.binary())], schema=HEARD_ARROW)
-
-
-def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """Rows of two kinds: (set_id, owner, n) for each document, (set_id, tokens, ranks) for n-grams that several sets hold."""
-    parts = windows.partitions(docs)
-
-    def read(batches: Iterator[pa.RecordBatch], sizes: list) -> Iterator[Entries]:
-        for piece in pieces(batches, "text"):
-            hashes, offsets = shingle_sets(texts_of(piece.column("text")), size)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-            n = np.diff(offsets)
-            set_id = mix(sums[offsets[1:]] - sums[offsets[:-1]] + n.astype(np.uint64)).view(np.int64)
-            sizes.append((set_id, piece.column("owner").to_numpy(), n))
-            yield Entries(hashes, np.repeat(set_id, n), np.zeros(len(hashes), np.uint32), np.zeros(len(hashes), np.uint32))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes: list = []
-        for entries in windows.gather(read(batches, sizes)):
-            set_id, owner, n = (np.concatenate(x) for x in zip(*sizes, strict=True))
-            sizes.clear()
-            yield _row((int(set_id[0] % parts), -1, set_id.tobytes(), owner.tobytes(), b"", n.astype(np.int64).tobytes()), PACKED_ARROW)
-            order, rank, count, first = windows.rank_of_owner(entries)
-            entries.places[order] = count > OWNERS_SENT
-            yield from windows.pack(entries.take(np.sort(order[first & (rank < OWNERS_SENT)])), parts)
-            known = order[first & (rank >= OWNERS_SENT)]
-            if len(known):
-                for salt in range(0, len(known), 200_000):
-                    e = entries.take(known[salt:salt + 200_000])
-                    yield _row((int(e.owners[0] % parts), -2, e.hashes.tobytes(), e.owners.tobytes(), b"", b""), PACKED_ARROW)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            kind = batch.column("n").to_numpy()
-            for row in batch.filter(pa.array(kind < 0)).to_pylist():
-                hashes, owners = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["owners"], np.int64)
-                if row["n"] == -1:
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(hashes.view(np.int64)), pa.array(owners), pa.array(np.frombuffer(row["places"], np.int64)),
-                        pa.nulls(len(owners), pa.binary()), pa.nulls(len(owners), pa.binary())], schema=HEARD_ARROW)
-                else:
-                    yield from _heard(owners, _kept_bits(hashes), np.full(len(owners), FREQUENT))
-            held += windows.unpack([batch.filter(pa.array(kind > 0))])
-        if held:
-            entries = Entries.join(held)
-            held.clear()
-            order, _, count, first = windows.rank_of_owner(entries)
-            hashes = entries.hashes[order]
-            start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-            frequent = np.repeat(np.maximum.reduceat(entries.places[order], start), np.diff(np.append(start, len(hashes)))) > 0
-            ranks = np.where(frequent, FREQUENT, np.minimum(np.log2(count) * 8, FREQUENT - 1))
-            keep = first & ((count > 1) | frequent)
-            yield from _heard(entries.owners[order][keep], hashes[keep], ranks[keep])
-
-    packed = docs.select("owner", "text").mapInArrow(send, PACKED)
-    return windows.deal(packed).mapInArrow(compare, HEARD)
-
-
-def _kept_bits(hashes: np.ndarray) -> np.ndarray:
-    """Hashes as they look after travelling (see ``windows.HASH_BYTES``)."""
-    return hashes & np.uint64(2 ** (8 * windows.HASH_BYTES) - 1)
+# Answers about a set are of two kinds, told apart by their place.
+TOKEN, DOCUMENT = 0, 1
+
+
+def _read(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Entries]:
+    """Each set's n-grams, and one entry for the document itself: its id as hash, its set's size as tag."""
+    for piece in pieces(batches, "text"):
+        hashes, offsets = shingle_sets(texts_of(piece.column("text")), size)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
+        n = np.diff(offsets)
+        set_id = mix(sums[offsets[1:]] - sums[offsets[:-1]] + n.astype(np.uint64)).view(np.int64)
+        tokens = Entries(hashes, np.repeat(set_id, n), np.zeros(len(hashes), np.uint32), np.full(len(hashes), TOKEN, np.uint32))
+        yield Entries.join([tokens, Entries(piece.column("owner").to_numpy().view(np.uint64), set_id, n.astype(np.uint32), np.full(len(n), DOCUMENT, np.uint32))])
+
+
+def _settle(entries: Entries) -> tuple[Entries, Entries]:
+    """Send each n-gram for a bounded number of sets; one with more of them ranks as frequent for all."""
+    documents = entries.take(entries.places == DOCUMENT)
+    entries = entries.take(entries.places == TOKEN)
+    order, rank, count, first = windows.rank_of_owner(entries)
+    entries.tags[order] = np.where(count > OWNERS_SENT, FREQUENT, 0)
+    known = entries.take(order[first & (rank >= OWNERS_SENT)])
+    known.hashes &= np.uint64(2 ** (8 * windows.HASH_BYTES) - 1)  # as they look after travelling
+    return entries.take(np.sort(order[first & (rank < OWNERS_SENT)])), Entries.join([documents, known])
+
+
+def _shared(entries: Entries) -> Entries:
+    """Those n-grams that several sets hold, tagged by how frequent they are."""
+    order, _, count, first = windows.rank_of_owner(entries)
+    entries = entries.take(order)
+    start = np.flatnonzero(np.append(True, entries.hashes[1:] != entries.hashes[:-1]))
+    frequent = np.repeat(np.maximum.reduceat(entries.tags, start), np.diff(np.append(start, len(entries)))) == FREQUENT
+    entries.tags = np.where(frequent, FREQUENT, np.minimum(np.log2(count) * 8, FREQUENT - 1)).astype(np.uint32)
+    return entries.take(first & ((count > 1) | frequent))
+
+
+def _near_sets(entries: Entries, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for every document, and one for each set that shares enough n-grams to be near another."""
+    documents = entries.take(entries.places == DOCUMENT)
+    tokens = entries.take(entries.places == TOKEN)
+    n = documents.tags.astype(np.int64)
+    none = pa.nulls(len(n), pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(documents.owners), pa.array(documents.hashes.view(np.int64)), pa.array(n), none, none], schema=HEARD_ARROW)
+    sets, at = np.unique(documents.owners, return_index=True)
+    n = n[at]
+    order, _, _, first = windows.rank_of_owner(Entries(tokens.owners.view(np.uint64), tokens.hashes.view(np.int64), tokens.tags, tokens.places))
+    tokens = tokens.take(order[first])
+    tokens = tokens.take(np.argsort(tokens.owners, kind="stable"))
+    start, end = np.searchsorted(tokens.owners, sets), np.searchsorted(tokens.owners, sets, side="right")
+    near = np.flatnonzero((end > start) & (100 * (end - start) >= percent * n))
+    if len(near):
+        spans = list(zip(start[near].tolist(), end[near].tolist(), strict=True))
+        ranks = tokens.tags.astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(sets[near]), pa.nulls(len(near), pa.int64()), pa.array(n[near]), pa.array([tokens.hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([ranks[a:b].tobytes() for a, b in spans], pa.binary())], schema=HEARD_ARROW)
 
 
 def _needed(n: int, percent: int) -> int:
@@ -149,8 +128,7 @@ def _rare_tokens(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     for batch in batches:
         ids, found = [], []
         for row in batch.to_pylist():
-            tokens, at = np.unique(np.frombuffer(b"".join(row["tokens"]), np.uint64), return_index=True)
-            ranks = np.frombuffer(b"".join(row["ranks"]), np.uint8)[at]
+            tokens, ranks = np.frombuffer(row["tokens"], np.uint64), np.frombuffer(row["ranks"], np.uint8)
             rare = len(tokens) - _needed(row["n"], percent) + 1  # n-grams of this set alone come first and match nothing
             if rare > 0:
                 found.append(tokens[np.lexsort((tokens, ranks))[:rare]])
@@ -163,7 +141,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     """Spanning links of one block, or between two blocks."""
     blocks = table.column("block").to_numpy()
     sides = [table.filter(pa.array(blocks == b)) for b in np.unique(blocks)]
-    trees = [SetTree(s.column("n").to_numpy(), [np.unique(np.frombuffer(b"".join(x), np.uint64)) for x in s.column("tokens").to_pylist()]) for s in sides]
+    trees = [SetTree(s.column("n").to_numpy(), [np.frombuffer(x, np.uint64) for x in s.column("tokens").to_pylist()]) for s in sides]
     ids = np.concatenate([s.column("set_id").to_numpy() for s in sides])
     parent = list(range(len(ids)))
     if table.column("i")[0].as_py() == table.column("j")[0].as_py():
@@ -175,21 +153,13 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[at], "b": ids[roots[at]]})
 
 
-def similar_sets(heard: DataFrame, percent: int) -> DataFrame:
-    """(node, component) for sets that link to others."""
-    sizes = heard.where("owner is not null").groupBy("set_id").agg(F.max("n").alias("n"))
-    told = heard.where("tokens is not null").select("set_id", "tokens", "ranks")
-    near = (told.groupBy("set_id").agg(F.sum(F.length("ranks")).alias("shared")).join(sizes, "set_id")
-            .where(F.col("shared") * 100 >= F.col("n") * percent).select("set_id", "n"))
-    path = work_dir(heard.sparkSession, "similar-sets")
-    (told.join(near, "set_id").groupBy("set_id").agg(F.first("n").alias("n"), F.collect_list("tokens").alias("tokens"), F.collect_list("ranks").alias("ranks"))
-     .write.parquet(path))
-    sets = heard.sparkSession.read.parquet(path)
+def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) for those of ``sets`` (set_id, n, tokens, ranks) that link to others."""
     rare = sets.mapInArrow(lambda batches: _rare_tokens(batches, percent), "set_id long, token long")
     first = rare.groupBy("token").agg(F.min("set_id").alias("b"), F.count("*").alias("sets")).where("sets > 1")
     groups = connected_components(rare.join(first, "token").select(F.col("set_id").alias("a"), "b"))
 
-    weights = sets.select("set_id", (F.aggregate("ranks", F.lit(0), lambda s, x: s + F.length(x))).alias("weight")).join(groups, F.col("set_id") == F.col("node"))
+    weights = sets.select("set_id", F.length("ranks").alias("weight")).join(groups, F.col("set_id") == F.col("node"))
     blocks = weights.groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_TOKENS).cast("int").alias("blocks"))
     pairs = (sets.join(groups, F.col("set_id") == F.col("node")).join(blocks, "component")
              .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
@@ -210,11 +180,12 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("owner"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    path = work_dir(spark, "shared-shingles")
-    shared_shingles(docs, size).write.parquet(path)
+    path = work_dir(spark, "shingle-sets")
+    (windows.exchange(docs, lambda batches: _read(batches, size), _settle, _shared, lambda entries: _near_sets(entries, percent), HEARD)
+     .write.parquet(path))
     heard = spark.read.parquet(path)
     rows = heard.where("owner is not null").select("set_id", "owner", "n")
-    named = rows.join(similar_sets(heard, percent), F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
+    named = rows.join(similar_sets(heard.where("tokens is not null"), percent), F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
     least = named.where("n > 0").groupBy("group").agg(F.min("owner").alias("least"))
     known = lambda c: F.nullif(c, F.lit(_LAST_ID))
     return named.join(least, "group", "left").select(

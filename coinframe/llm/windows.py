@@ -3,23 +3,25 @@
 Every window of neighbouring words is hashed where its text is read. The
 hashes are dealt to tasks by value and compared there, so equal windows always
 meet, and only the answers travel back. A task first settles what it can by
-itself: of a window that many of its own documents share it sends on one or two
-occurrences, so a passage found in a third of all documents costs each
+itself: of a window that many of its own documents share it sends on one or a
+few occurrences, so a passage found in a third of all documents costs each
 receiving task a few entries per sending task.
 
-Entries travel as packed columns (one binary value per sending task and
-receiving task), about ten bytes a window.
+Entries travel as packed columns, one row per sending and receiving task, at
+about ten bytes a window. Answers are dealt by document in the same form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinframe.llm.text_arrays import mix
+
 HASH_BYTES = 7  # together with the receiving task's number this keeps about 60 bits
 
 PACKED = "part int, n int, hashes binary, owners binary, tags binary, places binary"
@@ -55,21 +57,30 @@ def _unplanes(raw: bytes, n: int, dtype) -> np.ndarray:
     return out.reshape(-1).view(dtype)
 
 
-def pack(entries: Entries, parts: int) -> Iterator[pa.RecordBatch]:
-    """One row for each receiving task, chosen by the hash's highest bits."""
-    part = ((entries.hashes >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+def pack_windows(entries: Entries, parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal entries by their hash, so that equal windows meet."""
+    return _pack(entries, (entries.hashes >> np.uint64(40)) % np.uint64(parts), parts, HASH_BYTES, 1)
+
+
+def pack_answers(entries: Entries, parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal entries by their owner; a negative ``n`` marks them as answers."""
+    return _pack(entries, mix(entries.owners.view(np.uint64)) % np.uint64(parts), parts, 8, -1)
+
+
+def _pack(entries: Entries, part: np.ndarray, parts: int, hash_bytes: int, sign: int) -> Iterator[pa.RecordBatch]:
+    part = part.astype(np.int32)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     for p in np.flatnonzero(np.diff(cuts)):
         e = entries.take(order[cuts[p]:cuts[p + 1]])
-        row = (int(p), len(e), _planes(e.hashes, HASH_BYTES), _planes(e.owners, 8), _planes(e.tags, 4), _planes(e.places, 4))
+        row = (int(p), sign * len(e), _planes(e.hashes, hash_bytes), _planes(e.owners, 8), _planes(e.tags, 4), _planes(e.places, 4))
         yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, PACKED_ARROW, strict=True)], schema=PACKED_ARROW)
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
     for batch in batches:
         for row in batch.to_pylist():
-            n = row["n"]
+            n = abs(row["n"])
             yield Entries(_unplanes(row["hashes"], n, np.uint64), _unplanes(row["owners"], n, np.int64),
                           _unplanes(row["tags"], n, np.uint32), _unplanes(row["places"], n, np.uint32))
 
@@ -90,22 +101,41 @@ def rank_of_owner(entries: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return order, rank, count, new_owner
 
 
-def deal(packed: DataFrame) -> DataFrame:
-    """Send each packed row to the task it names."""
-    parts = partitions(packed)
-    return packed.repartitionById(parts, F.col("part"))
-
-
-def partitions(df: DataFrame) -> int:
-    """Number of receiving tasks: the session's shuffle width, which is set to suit the data."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def settle_locally(entries: Entries, sent_owners: int) -> tuple[Entries, Entries]:
-    """Split into entries to send (those of the first ``sent_owners`` owners of each hash) and the rest."""
-    order, rank, *_ = rank_of_owner(entries)
-    keep = np.sort(order[rank < sent_owners])
-    return entries.take(keep), entries.take(order[rank >= sent_owners])
+def exchange(docs: DataFrame, read: Callable, settle: Callable, answer: Callable, merge: Callable, schema: str) -> DataFrame:
+    """Let the windows of ``docs`` meet and return what ``merge`` makes of each document's answers.
+
+    ``read(batches)`` yields the entries of some documents; ``settle(entries)``
+    splits them into those to send and answers known already; ``answer(entries)``
+    turns all entries of some hashes into answers; ``merge(entries)`` gets all
+    answers of some owners and yields Arrow batches of ``schema``.
+    """
+    # The session's shuffle width is set to suit the data, so a task's share stays bounded.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in gather(read(batches)):
+            sent, known = settle(entries)
+            yield from pack_windows(sent, parts)
+            yield from pack_answers(known, parts)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            known = batch.column("n").to_numpy() < 0
+            yield batch.filter(pa.array(known))
+            held += unpack([batch.filter(pa.array(~known))])
+        if held:
+            entries = Entries.join(held)
+            held.clear()
+            yield from pack_answers(answer(entries), parts)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(unpack(batches))
+        if held:
+            yield from merge(Entries.join(held))
+
+    met = docs.mapInArrow(send, PACKED).repartitionById(parts, F.col("part")).mapInArrow(compare, PACKED)
+    return met.repartitionById(parts, F.col("part")).mapInArrow(finish, schema)
 
 
 def gather(made: Iterator[Entries], limit: int = 1_000_000) -> Iterator[Entries]:
