@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.llm.mixing import WORD
+from coinframe.llm.columns import with_window_hashes, words
 from coinframe.session import work_dir
 
 WINDOW_WORDS = 13
@@ -33,14 +33,7 @@ def template(text: Column) -> Column:
 
 def _with_words(df: DataFrame) -> DataFrame:
     """Add ``words`` and the template's words, ``forms``."""
-    found = lambda c: F.regexp_extract_all(c, F.lit(WORD), F.lit(0))
-    return df.withColumns({"words": found(F.col("text")), "forms": found(template(F.col("text")))})
-
-
-def _window_hashes(size: int) -> Column:
-    """A hash for every window of ``size`` template words."""
-    starts = F.slice("forms", 1, F.greatest(F.size("forms") - size + 1, F.lit(0)))
-    return F.transform(starts, lambda _, i: F.xxhash64(F.slice("forms", i + 1, size)))
+    return df.withColumns({"words": words("text"), "forms": words(template(F.col("text")))})
 
 
 def _details(start: Column, size: Column) -> Column:
@@ -63,8 +56,12 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("words") - F.col("size"))
     rows = items.withColumn("start", F.explode(starts)).withColumn("part", F.slice("forms", F.col("start") + 1, F.col("size")))
     rows = rows.where(2 * F.size(F.filter("part", lambda w: F.substring(w, 1, 1) != "{")) >= F.col("size"))
-    return (rows.withColumn("details", _details(F.col("start"), F.col("size"))).withColumn("windows", (F.size("words") - F.col("size") + 1))
-            .select("item_id", "size", "start", F.xxhash64("part").alias("window"), _pattern("details").alias("pattern"), "details", "windows"))
+    rows = rows.withColumn("details", _details(F.col("start"), F.col("size"))).withColumn("windows", (F.size("words") - F.col("size") + 1))
+    window = F.lit(None).cast("long")
+    for n in range(1, size + 1):  # hash each length as the documents' windows are hashed
+        rows = with_window_hashes(rows.withColumn("_part", F.when(F.col("size") == n, F.col("part"))), "_part", f"_{n}", n)
+        window = F.when(F.col("size") == n, F.get(f"_{n}", F.lit(0))).otherwise(window)
+    return rows.select("item_id", "size", "start", window.alias("window"), _pattern("details").alias("pattern"), "details", "windows")
 
 
 def leaking_rows(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -85,9 +82,11 @@ def leaking_rows(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
     docs = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
     if not sizes:
         return docs.limit(0).select("doc_id", "tag", F.lit(0).alias("item_id"), F.lit(0).alias("matched"), F.lit(0.0).alias("share"), F.lit(True).alias("verbatim"))
-    formed = docs.select("doc_id", "tag", F.regexp_extract_all(template(F.col("text")), F.lit(WORD), F.lit(0)).alias("forms"))
+    formed = docs.select("doc_id", "tag", words(template(F.col("text"))).alias("forms"))
+    for n in sizes:
+        formed = with_window_hashes(formed, "forms", f"of_{n}", n)
     hashes = spark.read.parquet(f"{path}/hashes")
-    every = formed.select("doc_id", "tag", F.array(*(F.struct(F.lit(n).alias("size"), _window_hashes(n).alias("hashes")) for n in sizes)).alias("sized"))
+    every = formed.select("doc_id", "tag", F.array(*(F.struct(F.lit(n).alias("size"), F.col(f"of_{n}").alias("hashes")) for n in sizes)).alias("sized"))
     found = (every.select("doc_id", "tag", F.explode("sized").alias("s")).select("doc_id", "tag", "s.size", F.posexplode("s.hashes").alias("at", "window"))
              .join(hashes, "window", "left_semi").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", "size", "window")).alias("found")))
     # Only matched windows are looked at in full.

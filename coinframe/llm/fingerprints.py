@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinframe.llm.mixing import WORD
+from coinframe.llm.columns import with_window_hashes, words
 
 SHINGLE_WORDS = 5
 BIN_BITS = 7
@@ -28,10 +28,10 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     Each step is a column of its own, because the lambdas look into whole arrays.
     """
-    words, hashes, least = f"_{name}_words", f"_{name}_hashes", f"_{name}_least"
-    df = df.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    df = df.withColumn(hashes, F.sort_array(F.transform(starts, lambda _, i: F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS)))))
+    found, hashes, least = f"_{name}_words", f"_{name}_hashes", f"_{name}_least"
+    df = with_window_hashes(df.withColumn(found, words(text)), found, hashes, SHINGLE_WORDS)
+    few = F.when(F.size(found) > 0, F.array(F.xxhash64(found))).otherwise(F.array().cast("array<bigint>"))  # a short text is one n-gram
+    df = df.withColumn(hashes, F.sort_array(F.when(F.size(found) < SHINGLE_WORDS, few).otherwise(F.col(hashes))))
     first = lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(hashes, i - 1)))
     df = df.withColumn(least, F.filter(hashes, first))
     full = F.map_from_arrays(F.transform(least, _bin), F.transform(least, lambda x: x.bitwiseAND(VALUES - 1)))
@@ -42,7 +42,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         return F.coalesce(F.try_element_at(f"_{name}_full", i), F.array_min(drawn).bitwiseAND(VALUES - 1)).cast("short")
 
     bins = F.when(F.size(least) > 0, F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))).otherwise(F.array().cast("array<bigint>"))
-    return df.withColumn(name, F.transform(bins, value)).drop(words, hashes, least, f"_{name}_full")
+    return df.withColumn(name, F.transform(bins, value)).drop(found, hashes, least, f"_{name}_full")
 
 
 def packed(fingerprint: str) -> Column:

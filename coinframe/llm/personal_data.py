@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.llm.mixing import WORD
+from coinframe.llm.columns import words
 from coinframe.session import materialize, work_dir
 
 # Runs are matched possessively and only from their start (or where the last
@@ -67,11 +67,15 @@ def is_valid(kind: str, value: Column) -> Column:
     return {"email": F.lit(True), "ip": value.rlike(IP_PARTS), "phone": length.between(8, 15), "card": length.between(16, 19) & passes_luhn(_digits(value))}[kind]
 
 
+def _valid_span(kind: str):
+    return lambda s: is_valid(kind, s["value"])
+
+
 def with_base_spans(docs: DataFrame) -> DataFrame:
     """Add ``email``, ``ip``, ``card`` and ``phone``: the valid matches of each fixed pattern."""
     for kind, pattern in KINDS.items():
         found = F.when(F.col("text").contains(HINTS[kind]), find("text", pattern)).otherwise(F.array().cast(SPANS))
-        docs = docs.withColumn(kind, F.filter(found, lambda s, kind=kind: is_valid(kind, s["value"])))
+        docs = docs.withColumn(kind, F.filter(found, _valid_span(kind)))
     return docs
 
 
@@ -94,19 +98,22 @@ def learn_patterns(spans: DataFrame, docs: DataFrame) -> DataFrame:
     path = work_dir(docs.sparkSession, "context-patterns")
     support.where(F.col("values") >= LEAST_SEEDS).withColumn("pair", F.xxhash64("context")).write.parquet(path)
     patterns = docs.sparkSession.read.parquet(path)
-    words = docs.select(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
-    pairs = words.select(F.explode(F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.xxhash64(F.concat_ws(" ", w, F.get("words", i + 1))))).alias("pair"))
+    pairs = docs.select(words(F.lower("text")).alias("words")).select(F.explode(F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.xxhash64(F.concat_ws(" ", w, F.get("words", i + 1))))).alias("pair"))
     totals = pairs.join(patterns.select("pair"), "pair").groupBy("pair").agg(F.count("*").alias("total"))
     scored = materialize(patterns.join(totals, "pair").withColumn("score", F.least(F.lit(1.0), F.col("known") / F.col("total"))))
     unknown = materialize(spans.where("kind is null").groupBy("context", "value").agg(F.count("*").alias("n")).join(scored.select("context"), "context"))
     for _ in range(ROUNDS):
         worth = unknown.join(scored.select("context", "score"), "context").groupBy("value").agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("score"))))).alias("worth"))
         gained = unknown.join(worth, "value").groupBy("context").agg(F.sum(F.col("n") * F.col("worth")).alias("gained"))
-        scored = (scored.drop("gained").join(gained, "context", "left")
-                  .withColumn("score", F.least(F.lit(1.0), (F.col("known") + F.coalesce("gained", F.lit(0.0))) / F.col("total"))))
+        scored = materialize(scored.drop("gained").join(gained, "context", "left")
+                             .withColumn("score", F.least(F.lit(1.0), (F.col("known") + F.coalesce("gained", F.lit(0.0))) / F.col("total"))))
     return scored.where(F.col("score") >= GOOD_PATTERN).select("context", F.col("kind").alias("learned"))
 
 
+def _named(rank: int, kind: str):
+    return lambda s: F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), *(s[c].alias(c) for c in ("start", "end", "value", "context")))
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, tag, base, spans) for each row of ``docs``: arrays of (rank, kind, start, end).
 
@@ -117,7 +124,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.crc32("text"))
     found = with_base_spans(docs).withColumn("other", F.filter(find("text", TOKEN_WITH_DIGIT), lambda s: F.char_length(s["value"]) >= 5))
     ranked = {kind: i for i, kind in enumerate(KINDS)}
-    base = F.concat(*(F.transform(_contexts(k), lambda s, k=k: F.struct(F.lit(ranked[k]).alias("rank"), F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["context"].alias("context"))) for k in KINDS))
+    base = F.concat(*(F.transform(_contexts(kind), _named(ranked[kind], kind)) for kind in KINDS))
     path = work_dir(docs.sparkSession, "personal-spans")
     found.select("doc_id", "tag", base.alias("base"), _contexts("other").alias("other")).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
@@ -134,6 +141,10 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "tag", "base", F.sort_array(F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).alias("spans"))
 
 
+def _equals(value: str):
+    return lambda x: x == value
+
+
 def listed(spans: str) -> Column:
     """``kind:start:end`` of all spans, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -160,5 +171,5 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     identifiers that only the words before them give away.
     """
     rows = personal_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.filter(F.col("base.kind"), _equals(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return rows.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
