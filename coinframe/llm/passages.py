@@ -44,7 +44,7 @@ def _repeats(entries: Entries) -> Entries:
     return entries.take(order[rank > 0])
 
 
-def _by_document(entries: Entries) -> Iterator[pa.RecordBatch]:
+def places_by_document(entries: Entries) -> Iterator[pa.RecordBatch]:
     """The covered places of each document, as one packed value a document."""
     e = entries.take(np.lexsort((entries.places, entries.tags, entries.owners)))
     new = np.ones(len(e), dtype=bool)
@@ -59,7 +59,7 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         return (_windows(piece, size) for piece in pieces(batches, "text"))
 
-    return windows.exchange(docs.select("owner", "tag", "text"), read, _first_owner_asks, _repeats, _by_document, "owner long, tag long, places binary")
+    return windows.exchange(docs.select("owner", "tag", "text"), read, _first_owner_asks, _repeats, places_by_document, "owner long, tag long, places binary")
 
 
 def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
