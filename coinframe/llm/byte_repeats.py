@@ -26,7 +26,7 @@ SIZE = 200
 GRAM = 24
 _LAST_ID = 2**63 - 1
 _PLACE_BITS = np.uint64(28)  # a text may have 256 MB
-SEGMENTS = pa.schema([("part", pa.int32()), ("owner", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])
+SEGMENTS = pa.schema([("part", pa.int32()), ("owner", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("known", pa.int64()), ("text", pa.binary())])
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,9 +88,30 @@ def repeated_anchors(docs: DataFrame, size: int, gram: int) -> DataFrame:
     return windows.exchange(docs.select("owner", "tag", "text"), read, settle, answer, places_by_document, "owner long, tag long, places binary")
 
 
+def _runs(entries: Entries) -> Iterator[pa.RecordBatch]:
+    """The places of each document as runs: first and last place of each, packed in one value a document."""
+    e = entries.take(np.lexsort((entries.places, entries.tags, entries.owners)))
+    if not len(e):
+        return
+    new = np.append(True, (e.owners[1:] != e.owners[:-1]) | (e.tags[1:] != e.tags[:-1]))
+    begin = new | np.append(True, e.places[1:] > e.places[:-1] + 1)
+    first = np.flatnonzero(begin)
+    runs = np.stack([e.places[first], e.places[np.append(first[1:], len(e)) - 1]], axis=1)
+    docs = np.flatnonzero(new)
+    cuts = np.append(np.searchsorted(first, docs), len(first)).tolist()
+    places = [runs[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    yield pa.RecordBatch.from_arrays([pa.array(e.owners[docs]), pa.array(e.tags[docs].astype(np.int64)), pa.array(places, pa.binary())], names=["owner", "tag", "places"])
+
+
 def _covered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Starts of all strings of a task's segments that stand in them more than once."""
+    """Runs of starts of all strings of a task's segments that stand in them more than once."""
     table = pa.Table.from_batches(list(batches), schema=SEGMENTS)
+    known = table.column("known").to_numpy()
+    settled, table = table.filter(pa.array(known > 0)), table.filter(pa.array(known == 0))
+    if len(settled):
+        first = settled.column("start").to_numpy()
+        runs = np.stack([first, first + settled.column("known").to_numpy() - 1], axis=1).astype(np.uint32)
+        yield from pa.table({"owner": settled.column("owner"), "tag": settled.column("tag"), "places": pa.array([x.tobytes() for x in runs], pa.binary())}).to_batches()
     found, owners, tags, places = [], *(table.column(c).to_numpy() for c in ("owner", "tag", "start"))
     texts, at = table.column("text"), 0
     for chunk in texts.chunks:
@@ -108,11 +129,14 @@ def _covered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
     if found:
         entries = Entries.join(found)
         order, _, count = _occurrences(entries)
-        yield from places_by_document(entries.take(order[count > 1]))
+        yield from _runs(entries.take(order[count > 1]))
 
 
 def repeated_strings(docs: DataFrame, size: int, gram: int) -> DataFrame:
-    """(owner, tag, places): starts of strings of ``size`` bytes that also start elsewhere."""
+    """(owner, tag, places): runs of starts of strings of ``size`` bytes that also start elsewhere.
+
+    Of equal segments a task sends the text of two; the others are known to repeat.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +147,19 @@ def repeated_strings(docs: DataFrame, size: int, gram: int) -> DataFrame:
             asked = [np.frombuffer(p, np.uint32) + texts.offsets[i] for i, p in enumerate(piece.column("places").to_pylist())]
             keep = np.flatnonzero(np.isin(first, np.concatenate(asked)))
             raw = texts.data.tobytes()
+            equal = Entries(range_hashes(texts.data, first[keep], last[keep] + size), *[keep] * 3)
+            order, rank, _ = _occurrences(equal)
+            known = np.zeros(len(keep), dtype=np.int64)
+            known[order[rank > 1]] = (last - first + 1)[keep[order[rank > 1]]]
             doc = doc[keep]
+            part = np.where(known > 0, doc, (anchors[keep] % np.uint64(parts)).astype(np.int64)) % parts
+            ranges = zip(first[keep].tolist(), np.where(known > 0, first[keep], last[keep] + size).tolist(), strict=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array((anchors[keep] % np.uint64(parts)).astype(np.int32)), pa.array(piece.column("owner").to_numpy()[doc]), pa.array(piece.column("tag").to_numpy()[doc]),
-                pa.array(first[keep] - texts.offsets[doc]), pa.array([raw[a:b] for a, b in zip(first[keep].tolist(), (last[keep] + size).tolist(), strict=True)], pa.binary())], schema=SEGMENTS)
+                pa.array(part.astype(np.int32)), pa.array(piece.column("owner").to_numpy()[doc]), pa.array(piece.column("tag").to_numpy()[doc]),
+                pa.array(first[keep] - texts.offsets[doc]), pa.array(known), pa.array([raw[a:b] for a, b in ranges], pa.binary())], schema=SEGMENTS)
 
     asked = docs.select("owner", "tag", "text").join(repeated_anchors(docs, size, gram), ["owner", "tag"])
-    segments = asked.mapInArrow(cut, "part int, owner long, tag long, start long, text binary")
+    segments = asked.mapInArrow(cut, "part int, owner long, tag long, start long, known long, text binary")
     return segments.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: _covered(batches, size), "owner long, tag long, places binary")
 
 
@@ -140,11 +170,11 @@ def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         for i, found in enumerate(batch.column("places").to_pylist()):
             data = texts.data[texts.offsets[i]:texts.offsets[i + 1]]
             change = np.zeros(len(data) + 1, dtype=np.int32)
-            at = np.unique(np.frombuffer(b"".join(found or []), np.uint32))
-            change[at] += 1
-            change[at + size] -= 1
+            runs = np.frombuffer(b"".join(found or []), np.uint32).reshape(-1, 2).astype(np.int64)
+            np.add.at(change, runs[:, 0], 1)
+            np.add.at(change, runs[:, 1] + size, -1)
             gone = np.cumsum(change)[:-1] > 0
-            rows.append((len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes() if len(at) else data.tobytes()))
+            rows.append((len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes() if len(runs) else data.tobytes()))
         n, removed, spans, kept = zip(*rows, strict=True)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, removed, spans)), pa.array(kept, pa.binary())],
                                          names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
