@@ -8,6 +8,8 @@ that differ there differ here. DataFrame functions only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,16 +85,21 @@ def leaking_rows(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
     if not sizes:
         return docs.limit(0).select("doc_id", "tag", F.lit(0).alias("item_id"), F.lit(0).alias("matched"), F.lit(0.0).alias("share"), F.lit(True).alias("verbatim"))
     formed = docs.select("doc_id", "tag", words(template(F.col("text"))).alias("forms"))
-    for n in sizes:
-        formed = with_window_hashes(formed, "forms", f"of_{n}", n)
     hashes = spark.read.parquet(f"{path}/hashes")
-    every = formed.select("doc_id", "tag", F.array(*(F.struct(F.lit(n).alias("size"), F.col(f"of_{n}").alias("hashes")) for n in sizes)).alias("sized"))
-    found = (every.select("doc_id", "tag", F.explode("sized").alias("s")).select("doc_id", "tag", "s.size", F.posexplode("s.hashes").alias("at", "window"))
-             .join(hashes, "window", "left_semi").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", "size", "window")).alias("found")))
+
+    def windows_of(n: int) -> DataFrame:
+        hashed = with_window_hashes(formed, "forms", "hashes", n).select("doc_id", "tag", "hashes")
+        # Exploding an expression, not a column, keeps Spark from computing all hashes once more to look for empty arrays.
+        rows = F.transform("hashes", lambda h, i: F.struct("doc_id", "tag", F.lit(n).alias("size"), i.alias("at"), h.alias("window")))
+        return hashed.select(F.explode(rows).alias("row")).select("row.*").join(hashes, "window", "left_semi")
+
+    found = reduce(DataFrame.unionByName, map(windows_of, sizes)).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", "size", "window")).alias("found"))
     # Only matched windows are looked at in full.
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("tag") == F.col("found_tag"))
     matched = _with_words(docs.join(found.select(F.col("doc_id").alias("found_id"), F.col("tag").alias("found_tag"), "found"), same).select("doc_id", "tag", "text", "found"))
-    details = F.transform("found", lambda f: F.struct(f["window"].alias("window"), _details(f["at"], f["size"]).alias("own")))
+    # Using both columns twice keeps Spark from splitting the text anew for each window.
+    inside = F.filter("found", lambda f: (f["at"] < F.size("words")) & (f["at"] < F.size("forms")))
+    details = F.transform(inside, lambda f: F.struct(f["window"].alias("window"), _details(f["at"], f["size"]).alias("own")))
     matched = matched.select("doc_id", "tag", F.explode(details).alias("d")).select("doc_id", "tag", "d.*").withColumn("pattern", _pattern("own"))
     return (matched.join(items, ["window", "pattern"]).groupBy("doc_id", "tag", "item_id", "start", "windows").agg(F.max(F.col("own") == F.col("details")).alias("verbatim"))
             .groupBy("doc_id", "tag", "item_id").agg(F.count("*").alias("matched"), (F.count("*") / F.max("windows")).alias("share"), F.min("verbatim").alias("verbatim")))

@@ -41,7 +41,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         drawn = F.transform(least, lambda x: F.xxhash64(i, _bin(x)).bitwiseAND(-VALUES).bitwiseOR(x.bitwiseAND(VALUES - 1)))
         return F.coalesce(F.try_element_at(f"_{name}_full", i), F.array_min(drawn).bitwiseAND(VALUES - 1)).cast("short")
 
-    bins = F.when(F.size(least) > 0, F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    # Asking for the map's size too keeps Spark from building it anew for each bin.
+    bins = F.when(F.size(f"_{name}_full") > 0, F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))).otherwise(F.array().cast("array<bigint>"))
     return df.withColumn(name, F.transform(bins, value)).drop(found, hashes, least, f"_{name}_full")
 
 
