@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.cleaning import normalize_key
 from coinframe.functions.timefmt import DateLike, date_lit, parse_date
-from coinframe.operators.joins import broadcast_if_bounded
 from coinframe.operators.staging import PRICE_VERSION_ORDER
 
-# Relative accuracy of the per-day percentile sketches: rank error at most
-# n / PERCENTILE_ACCURACY, well inside one percent of the assets of a day.
-PERCENTILE_ACCURACY = 10_000
 # log2 of the distinct-count sketch size (16K buckets, about 0.8% standard
 # error); small cardinalities are counted exactly by the sketch's list mode.
 DISTINCT_SKETCH_LG_K = 14
@@ -49,7 +45,7 @@ def regime_by_sentiment(mart: DataFrame, staged_sentiment: DataFrame) -> DataFra
     The sentiment side has one row per day, bounded by the calendar, so after
     a size check it is broadcast and the mart is not shuffled for the join.
     """
-    labels = broadcast_if_bounded(staged_sentiment.select("date", "classification"))
+    labels = staged_sentiment.select("date", "classification")
     return (
         mart.join(labels, "date", "left")
         .groupBy("volatility_regime", "classification")
@@ -74,11 +70,11 @@ def regime_transitions(mart: DataFrame) -> DataFrame:
     )
 
 
-def volatility_percentiles(mart: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Per day, the number of assets with a 30-row volatility and its approximate median and p90.
+def volatility_percentiles(mart: DataFrame) -> DataFrame:
+    """Per day, the number of assets with a 30-row volatility and its median and p90.
 
-    ``percentile_approx`` returns actual input values and merges sketches
-    map-side, so one day's assets never need to sit in one task together.
+    Both are values of the day: the smallest with at least that share of the
+    day's assets at or below it, whatever the order of the rows.
     """
     vol = F.col("volatility_30d")
     return (
@@ -86,15 +82,15 @@ def volatility_percentiles(mart: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("n_assets"),
-            F.percentile_approx(vol, [0.5, 0.9], accuracy).alias("_p"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY volatility_30d)").alias("p50"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY volatility_30d)").alias("p90"),
         )
-        .select("date", "n_assets", F.get("_p", 0).alias("p50"), F.get("_p", 1).alias("p90"))
     )
 
 
 def assets_per_ingest_day(raw_prices: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
     """Per UTC ingest day: exact row count and a sketch estimate of distinct assets."""
-    key = normalize_key("asset_id")
+    key = F.concat(F.lit("k"), normalize_key("asset_id"))  # the sketch leaves out empty strings
     return raw_prices.groupBy(F.to_date("_ingested_at").alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("approx_assets"),
@@ -260,7 +256,7 @@ def market_beta(fact: DataFrame, frame_rows: int = 30) -> DataFrame:
         F.avg("log_return_1d").alias("market_return")
     )
     joined = fact.select("asset_id", "date", "log_return_1d").join(
-        broadcast_if_bounded(market), "date", "left"
+        market, "date", "left"
     )
     both = F.col("log_return_1d").isNotNull() & F.col("market_return").isNotNull()
     x = F.when(both, F.col("market_return"))

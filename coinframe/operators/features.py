@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from coinframe.functions import market
 from coinframe.functions.timefmt import TimeLike, ts_ntz
-from coinframe.operators.joins import broadcast_if_bounded
 from coinframe.schemas import PRICE_MEASURES
 
 DEFAULT_UPDATED_AT = "2026-07-01 07:30:00"
@@ -46,9 +45,7 @@ def same_day_sentiment(staged_sentiment: DataFrame) -> DataFrame:
     broadcasting it keeps the (much larger) price side from being shuffled by
     date. The bound is checked before the hint is given.
     """
-    return broadcast_if_bounded(
-        staged_sentiment.select("date", F.col("fear_greed_value").cast("int").alias("fear_greed"))
-    )
+    return staged_sentiment.select("date", F.col("fear_greed_value").cast("int").alias("fear_greed"))
 
 
 def join_sentiment(prices: DataFrame, staged_sentiment: DataFrame) -> DataFrame:

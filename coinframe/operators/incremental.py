@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
 from coinframe.operators import features, staging
-from coinframe.operators.joins import ASSET_KEYED_MAX_ROWS, broadcast_if_bounded
 from coinframe.schemas import PRICE_BUSINESS
 
 PRICE_KEYS = ["asset_id", "date"]
@@ -130,13 +129,11 @@ def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_
     changed_days = sentiment.join(new_s.select("date"), "date", "left_semi")
     stg_s = staged_sentiment(sentiment)
 
-    touched_assets = broadcast_if_bounded(new_p.select("asset_id").distinct(), ASSET_KEYED_MAX_ROWS)
+    touched_assets = new_p.select("asset_id").distinct()
     history = staged_prices(prices.join(touched_assets, "asset_id", "left_semi"))
     curated_new = features.curated_wide(history, stg_s, updated_at)
 
-    patch = broadcast_if_bounded(  # one row per corrected day: bounded by the calendar
-        changed_days.select("date", F.col("value").cast("int").alias("_fg"), F.lit(True).alias("_hit"))
-    )
+    patch = changed_days.select("date", F.col("value").cast("int").alias("_fg"), F.lit(True).alias("_hit"))
 
     def patched(table: DataFrame) -> DataFrame:
         kept = table.join(touched_assets, "asset_id", "left_anti").join(patch, "date", "left")

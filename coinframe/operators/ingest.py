@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.cleaning import normalize_key, title_parts
 from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, epoch_ms_to_date, parse_date, ts_ntz
-from coinframe.operators.joins import ASSET_KEYED_MAX_ROWS, broadcast_if_bounded
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.sources import payloads as decode
 
@@ -82,7 +81,7 @@ def price_rows(points: DataFrame, labels: DataFrame, source: str = PRICE_SOURCE,
     By default each point takes its landing's fetch time and batch id; a
     manual load passes one ``ingested_at`` and ``batch_id`` for the batch.
     """
-    labelled = points.join(broadcast_if_bounded(labels, ASSET_KEYED_MAX_ROWS), "asset_id", "left")
+    labelled = points.join(labels, "asset_id", "left")
     return labelled.select(
         "asset_id", "symbol", "name", "date", "open", "high", "low", "close", "volume", "market_cap",
         (ts_ntz(ingested_at) if ingested_at is not None else F.col("fetched_at")).alias("_ingested_at"),
@@ -144,7 +143,7 @@ def sentiment_scope(raw_sentiment: DataFrame, as_of_date: DateLike,
 def ingest_scope(raw_prices: DataFrame, tracked: DataFrame, as_of_date: DateLike,
                  days: int = PRICE_LOOKBACK_DAYS) -> DataFrame:
     """Raw rows of tracked assets dated within the ``days`` up to ``as_of_date``, repeats kept."""
-    ids = broadcast_if_bounded(tracked_ids(tracked).select(F.col("asset_id").alias("_key")), ASSET_KEYED_MAX_ROWS)
+    ids = tracked_ids(tracked).select(F.col("asset_id").alias("_key"))
     scoped = raw_prices.filter(in_lookback(as_of_date, days) & F.col("asset_id").isNotNull()).withColumn(
         "_key", normalize_key("asset_id")
     )
@@ -155,15 +154,15 @@ def backfill_batch(price_payloads: DataFrame, asset_payloads: DataFrame, tracked
                    run_at: TimeLike, batch_id: str) -> DataFrame:
     """Raw rows of a manual backfill: long-history payloads of tracked assets, from their start day."""
     landed = unique_landings(price_payloads, PRICE_LANDING_KEY)
-    days_covered = F.size(F.array_distinct(
+    days_covered = F.size(F.array_distinct(F.array_compact(
         F.transform(F.col("_j.prices"), lambda p: epoch_ms_to_date(F.get(p, 0)))
-    ))
+    )))
     long_history = (
         landed.withColumn("_j", F.from_json("body", "prices array<array<double>>"))
         .filter(days_covered > BACKFILL_MIN_DAYS)
         .drop("_j")
     )
-    starts = broadcast_if_bounded(tracked_ids(tracked), ASSET_KEYED_MAX_ROWS)
+    starts = tracked_ids(tracked)
     scoped = long_history.join(starts, "asset_id", "inner")
     points = decode.decode_price_payload(scoped.drop("backfill_from")).join(
         starts, "asset_id", "inner"

@@ -248,7 +248,7 @@ def enforce(report: DataFrame, what: str = "quality checks") -> DataFrame:
     aggregate; the exception is raised on the driver with the failed checks.
     """
     failed = report.filter(~F.col("passed"))
-    bad = failed.limit(50).collect()
+    bad = failed.collect()
     if bad:
         raise RuntimeError(f"{what} failed: {[row.asDict() for row in bad]}")
     return report

@@ -6,13 +6,14 @@ table's rows while keeping its declared schema (columns the input lacks take
 their defaults), and ``publish_view`` / ``publish_table`` expose a model as
 a view over SQL text or as a fully rebuilt table.
 
-Replacing rows never deletes files: the table is pointed at a new, empty
-version folder and filled there, so readers move from the old rows to the
-new ones in one catalog update and the old files stay for retention.
+Replacing rows never deletes files: a new version folder is filled first and
+the table is pointed at it afterwards, so readers move from the old rows to
+the new ones in one catalog update and the old files stay for retention.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,13 +81,20 @@ def _location(spark: SparkSession, table: str) -> str:
 def truncate_reload(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Replace ``table``'s rows with ``df``; declared columns ``df`` lacks take their defaults.
 
-    The table is moved to a new empty version folder beside its current
-    files and the rows are inserted there.
+    The rows are first written to a new version folder beside the current
+    files, through a second table of the same columns. Only then does the table
+    point there, so a load that fails leaves the old rows in place.
     """
     base = _location(spark, table).split(f"/{VERSION_PREFIX}")[0]
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_version_dir(base)}'")
+    path = new_version_dir(base)
+    loading = f"{table}_loading_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {loading} LIKE {table} USING parquet LOCATION '{path}'")
+    try:
+        append(spark, df, loading)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    finally:
+        spark.sql(f"DROP TABLE {loading}")  # its files stay
     spark.catalog.refreshTable(table)
-    append(spark, df, table)
     return spark.table(table)
 
 
@@ -110,13 +118,17 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
 def publish_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """Publish a DataFrame as a fully rebuilt table in its layer.
 
-    The rows go to a new version folder under ``root``; the catalog entry is
-    then (re)created over that folder. Dropping the previous entry of such
-    an external table leaves its files in place.
+    The rows go to a new version folder under ``root`` and the catalog entry
+    then points there. Only when the columns have changed is the entry created
+    anew; dropping the old one leaves its files in place.
     """
     spark = df.sparkSession
     layer, table = name.split(".")
     path = write_version(df, f"{root.rstrip('/')}/{layer}/{table}")
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return spark.table(name)

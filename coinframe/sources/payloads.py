@@ -12,21 +12,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinframe.functions.timefmt import epoch_ms_to_date, epoch_s_to_date
 from coinframe.schemas import ASSET_BODY, PRICE_BODY, SENTIMENT_BODY
 
 
-def is_json(body) -> Column:
+def parse_document(body: str, schema: T.DataType) -> Column:
+    """``body`` parsed as one whole JSON document; NULL when anything stands before or after it.
+
+    The parser alone stops after the first document. Inside brackets the whole
+    body must be a list of exactly one.
+    """
+    documents = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(documents) == 1, F.get(documents, 0))
+
+
+def is_json(body: str) -> Column:
     """True when ``body`` is a complete JSON document."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.get_json_object(body, "$").isNotNull()
+    return parse_document(body, T.StringType()).isNotNull()
 
 
 def decode_price_payload(payloads: DataFrame) -> DataFrame:
     """One row per ``prices`` element: UTC day, close (open/high/low copy it), volume, cap."""
     parsed = payloads.select(
-        "asset_id", "fetched_at", "batch_id", F.from_json("body", PRICE_BODY).alias("j")
+        "asset_id", "fetched_at", "batch_id", parse_document("body", PRICE_BODY).alias("j")
     )
     points = parsed.select(
         "asset_id", "fetched_at", "batch_id", "j.total_volumes", "j.market_caps",
@@ -46,7 +56,7 @@ def decode_price_payload(payloads: DataFrame) -> DataFrame:
 
 def decode_sentiment_payload(payloads: DataFrame) -> DataFrame:
     """One row per ``data`` element: UTC day of the epoch-seconds stamp, int value, label."""
-    parsed = payloads.select("fetched_at", "batch_id", F.from_json("body", SENTIMENT_BODY).alias("j"))
+    parsed = payloads.select("fetched_at", "batch_id", parse_document("body", SENTIMENT_BODY).alias("j"))
     items = parsed.select("fetched_at", "batch_id", F.posexplode("j.data").alias("seq", "item"))
     return items.select(
         epoch_s_to_date(F.col("item.timestamp")).alias("date"),
@@ -61,5 +71,5 @@ def parse_asset_metadata(payloads: DataFrame) -> DataFrame:
     """Usable metadata payloads (valid JSON) with their parsed symbol and name."""
     return payloads.filter(is_json("body")).select(
         "asset_id", "fetched_at", "batch_id", "body",
-        F.from_json("body", ASSET_BODY).alias("j"),
+        parse_document("body", ASSET_BODY).alias("j"),
     )

@@ -25,6 +25,8 @@ from coinframe.sources.tables import conform
 INGEST_DATE = "_ingest_date"
 # CSV timestamps keep all six fractional digits (Spark's default keeps three).
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Fields may hold line breaks, so a reader cannot split a file; this bounds a file's size.
+CSV_ROWS_PER_FILE = 1_000_000
 VERSION_PREFIX = "version="
 SUCCESS = "_SUCCESS"
 
@@ -37,24 +39,19 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     )
 
 
-# What identifies a raw row: a point of one landing (asset, fetch time, batch,
-# position); tables without an asset column (sentiment) use the rest.
-RAW_IDENTITY = [INGEST_DATE, "_batch_id", "_ingested_at", "asset_id", "date", "_seq"]
-
-
 def append_raw(df: DataFrame, table_dir: str) -> None:
     """Append a raw batch, partitioned by ingest day and batch id, each row at most once.
 
-    Rows whose identity (:data:`RAW_IDENTITY`, NULL-safe) the table already
-    holds are skipped, so rerunning a load appends nothing twice while late
-    landings of an already stored batch are still added; no stored file is
-    touched. Only the ingest-day partitions the batch covers are read for
+    Rows that the table already holds, equal in every column (NULL-safe), are
+    skipped, so rerunning a load appends nothing twice, while late landings of
+    a stored batch and other values from a repeated fetch are still added; no
+    stored file is touched. Only the ingest-day partitions the batch covers are read for
     the check. The ingest-day partition lets recency checks prune old files.
     An empty batch writes nothing.
     """
     spark = df.sparkSession
     keyed = df.withColumn(INGEST_DATE, F.to_date("_ingested_at"))
-    identity = [c for c in RAW_IDENTITY if c in keyed.columns]
+    identity = keyed.columns
     if fs.exists(spark, table_dir):
         days = [r[0] for r in keyed.select(INGEST_DATE).distinct().collect()]  # a load spans a few days
         stored = (
@@ -153,6 +150,7 @@ def write_csv(df: DataFrame, export_dir: str, single_file: bool = False) -> str:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
@@ -165,10 +163,11 @@ def write_csv(df: DataFrame, export_dir: str, single_file: bool = False) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with a header: declared types when given, otherwise inferred.
 
-    Empty fields read as NULL.
+    Empty fields read as NULL. Quoted fields may hold line breaks, so a file is
+    read by one task; exports have many files.
     """
     reader = (
-        spark.read.option("header", True).option("nullValue", "")
+        spark.read.option("header", True).option("nullValue", "").option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
     )

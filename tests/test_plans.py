@@ -69,18 +69,7 @@ def test_every_window_is_partitioned(spark, small_dir, job):
     assert "SinglePartition" not in text
 
 
-def test_broadcast_only_within_the_checked_bound(spark):
-    from coinframe.operators.joins import broadcast_if_bounded
-
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(100).withColumnRenamed("id", "k")
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    with_small = plan_text(facts.join(broadcast_if_bounded(small, max_rows=10), "k"))
-    with_big = plan_text(facts.join(broadcast_if_bounded(big, max_rows=10), "k"))
-    assert "BroadcastHashJoin" in with_small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_text(facts.join(broadcast_if_bounded(big, max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert with_big
+def test_sentiment_side_is_broadcast(spark, small_dir):
+    from coinframe.plans import layers
+
+    assert "BroadcastHashJoin" in plan_text(layers.build_fact_market_daily(spark, small_dir))
