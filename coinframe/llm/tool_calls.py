@@ -49,8 +49,11 @@ def problem(arguments: object, schema: dict) -> str | None:
     return None
 
 
+ROWS_AT_ONCE = 250  # as Python objects; texts can be long
+
+
 def _written(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
         out = []
         for row in batch.to_pylist():
             try:
