@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
 from coinframe.operators.features import DEFAULT_UPDATED_AT, FACT_COLUMNS
+from coinframe.session import materialize
 
 DIM_COLUMNS = ["asset_id", "symbol", "name", "first_seen_date", "last_seen_date"]
 
 
 def reject_duplicate_keys(source: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """``source`` unchanged after checking that no key occurs twice; raises otherwise."""
+    """The rows of ``source`` after checking that no key occurs twice; raises otherwise.
+
+    They are computed once, into the checkpoint folder, for the check and the merge.
+    """
+    source = materialize(source)
     repeated = (
         source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") > 1).limit(1).collect()

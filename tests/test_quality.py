@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coinframe.operators import quality
+from coinframe.plans import checks
 from coinframe.schemas import FACT_MARKET_DAILY, RAW_PRICES, RAW_SENTIMENT
 
 AS_OF = "2024-03-10 12:00:00"
@@ -176,3 +177,23 @@ def test_unique_and_accepted_values_pass_on_clean_input(spark):
     labels = spark.createDataFrame([("Fear",), (None,)], "classification string")
     assert quality.rejected_values("m", labels, "classification", ["Fear"]).count() == 0
     assert quality.negative_measures(fact).count() == 0
+
+
+def write_raw_tables(spark, folder, close):
+    """Ten days of sentiment and one fresh price row, as the daily checks read them."""
+    days = [dt.date(2024, 3, 10) - dt.timedelta(days=i) for i in range(10)]
+    spark.createDataFrame([raw_price(close=close)], RAW_PRICES).write.parquet(f"{folder}/raw_prices.parquet")
+    spark.createDataFrame([(d, 50, "Neutral", NOW, "t", "b", 0) for d in days], RAW_SENTIMENT).write.parquet(f"{folder}/raw_sentiment.parquet")
+
+
+def test_daily_check_run_returns_its_report_when_all_pass(spark, scratch):
+    write_raw_tables(spark, scratch, close=1.0)
+    report = checks.run_daily_quality_checks(spark, scratch, AS_OF)
+    assert {(r.check, r.failures, r.passed) for r in report.collect()} == {
+        ("raw_price_nulls", 0, True), ("staged_duplicates", 0, True), ("freshness", 0, True), ("sentiment_coverage", 0, True)}
+
+
+def test_daily_check_run_fails_and_names_the_check(spark, scratch):
+    write_raw_tables(spark, scratch, close=None)
+    with pytest.raises(Exception, match="raw_price_nulls"):
+        checks.run_daily_quality_checks(spark, scratch, AS_OF).collect()
