@@ -4,7 +4,8 @@ Landings are deduplicated by a SHA-256 of the landing with streaming
 ``dropDuplicates`` (state holds 32-byte digests, never bodies). No watermark
 is used, because a late landing must still be loaded. Each micro-batch is
 decoded, labelled and written to its own epoch folder, then the null gate
-runs over the rows just written.
+runs over the rows just written. A failed gate does not hold up the stream:
+all landings are loaded first, then the run fails.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from coinframe.schemas import PRICE_PAYLOADS, RAW_PRICES, RAW_SENTIMENT, SENTIME
 from coinframe.session import work_dir
 from coinframe.sources import payloads as decode
 from coinframe.sources import tables
-from coinframe.streaming.common import file_stream, run_available, table_location, write_epoch
+from coinframe.streaming.common import file_stream, read_epochs, run_available, table_location, write_epoch
 
 GATE_HOURS = 2
 
@@ -28,15 +29,20 @@ def _unique(stream: DataFrame, key: list[str]) -> DataFrame:
     return stream.withColumn("_landing", digest).dropDuplicates(["_landing"]).drop("_landing")
 
 
-def _gate(written: DataFrame, check, as_of: TimeLike, epoch_id: int) -> None:
-    count = check(written, as_of, GATE_HOURS).first()["null_count"]
-    if count > 0:
-        raise RuntimeError(f"null gate failed in micro-batch {epoch_id}: {count} rows with missing keys")
+def _recent_nulls(written: DataFrame, check, as_of: TimeLike) -> int:
+    return check(written, as_of, GATE_HOURS).first()["null_count"]
+
+
+def _gate(nulls: dict[int, int]) -> None:
+    """Fail if any micro-batch of the run (number -> rows with missing keys) had such rows."""
+    failed = {epoch: count for epoch, count in nulls.items() if count > 0}
+    if failed:
+        raise RuntimeError(f"null gate failed: rows with missing keys by micro-batch: {failed}")
 
 
 def read_output(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """Every row written by a streaming ingest so far, in the raw table's schema."""
-    return tables.conform(spark.read.parquet(table_dir), schema)
+    return tables.conform(read_epochs(spark, table_dir, schema), schema)
 
 
 def stream_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -52,14 +58,16 @@ def stream_price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     landed = _unique(file_stream(spark, location, PRICE_PAYLOADS, max_files_per_trigger),
                      ingest.PRICE_LANDING_KEY)
     asset_payloads = tables.read_table(spark, data_dir, "asset_payloads")
+    nulls: dict[int, int] = {}
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = ingest.price_rows(decode.decode_price_payload(batch),
                                  ingest.asset_labels(asset_payloads, batch))
         path = write_epoch(rows, f"{out}/raw_prices", epoch_id)
-        _gate(spark.read.parquet(path), quality.recent_price_nulls, as_of, epoch_id)
+        nulls[epoch_id] = _recent_nulls(spark.read.parquet(path), quality.recent_price_nulls, as_of)
 
     run_available(landed, handle, f"{out}/_checkpoints/prices")
+    _gate(nulls)
     return read_output(spark, f"{out}/raw_prices", RAW_PRICES)
 
 
@@ -71,11 +79,13 @@ def stream_sentiment_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     location = source or table_location(data_dir, "sentiment_payloads")
     landed = _unique(file_stream(spark, location, SENTIMENT_PAYLOADS, max_files_per_trigger),
                      ingest.SENTIMENT_LANDING_KEY)
+    nulls: dict[int, int] = {}
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = ingest.sentiment_rows(decode.decode_sentiment_payload(batch))
         path = write_epoch(rows, f"{out}/raw_sentiment", epoch_id)
-        _gate(spark.read.parquet(path), quality.recent_sentiment_nulls, as_of, epoch_id)
+        nulls[epoch_id] = _recent_nulls(spark.read.parquet(path), quality.recent_sentiment_nulls, as_of)
 
     run_available(landed, handle, f"{out}/_checkpoints/sentiment")
+    _gate(nulls)
     return read_output(spark, f"{out}/raw_sentiment", RAW_SENTIMENT)

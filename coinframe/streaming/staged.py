@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinframe.operators import staging
 from coinframe.schemas import PRICE_BUSINESS, RAW_PRICES
 from coinframe.session import work_dir
-from coinframe.sources import fs, sinks
-from coinframe.streaming.common import EPOCH, file_stream, run_available, table_location, write_epoch
+from coinframe.streaming.common import EPOCH, complete_epochs, file_stream, read_epochs, run_available, table_location, write_epoch
 
 KEYS = ["asset_id", "date"]
 STAGED_COLUMNS = [*PRICE_BUSINESS, "_batch_id"]
@@ -33,15 +33,7 @@ def newest_per_key(changes: DataFrame) -> DataFrame:
 
 
 def _last_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
-    epochs = [
-        int(name.split("=", 1)[1]) for name in fs.list_dirs(spark, f"{out}/snapshots")
-        if name.startswith(f"{EPOCH}=")
-    ]
-    for epoch in sorted(epochs, reverse=True):
-        path = f"{out}/snapshots/{EPOCH}={epoch}"
-        if fs.exists(spark, f"{path}/{sinks.SUCCESS}"):
-            return epoch, path
-    return None
+    return max(complete_epochs(spark, f"{out}/snapshots").items(), default=None)
 
 
 def staged_table(spark: SparkSession, out: str, up_to: int | None = None) -> DataFrame:
@@ -50,7 +42,7 @@ def staged_table(spark: SparkSession, out: str, up_to: int | None = None) -> Dat
     The newest snapshot (if any) plus the changes of later epochs, newest
     row per key; ``up_to`` limits the changes to epochs up to that one.
     """
-    changes = spark.read.parquet(f"{out}/changes")
+    changes = read_epochs(spark, f"{out}/changes", T.StructType([RAW_PRICES[c] for c in STAGED_COLUMNS]))
     if up_to is not None:
         changes = changes.filter(F.col(EPOCH) <= up_to)
     snapshot = _last_snapshot(spark, out)
@@ -74,7 +66,7 @@ def stream_staged_prices(spark: SparkSession, data_dir: str, out_dir: str | None
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, f"{out}/changes", epoch_id)
         if (epoch_id + 1) % compact_every == 0:
-            sinks.write_once(staged_table(spark, out, up_to=epoch_id), f"{out}/snapshots/{EPOCH}={epoch_id}")
+            write_epoch(staged_table(spark, out, up_to=epoch_id), f"{out}/snapshots", epoch_id)
 
     run_available(changed, handle, f"{out}/_checkpoint", output_mode="update")
     return staged_table(spark, out)

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 import oracle
 from coinframe.operators import ingest
@@ -102,3 +103,39 @@ def test_mart_stream_resumes_after_restart(spark, odd_dir, scratch):
                                              sentiment_source=sentiment, max_files_per_trigger=1)
     expected = layers.build_mart_volatility(spark, odd_dir)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
+
+
+def leave_broken_attempt(table: str, source: str, columns: list[str] | None = None):
+    """A first epoch whose write was cut off: a data file, but no sign of completion."""
+    folder = os.path.join(table, "_epoch=0", "_attempt=try-0")
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(source, columns=columns).slice(0, 5), os.path.join(folder, "part-00000.parquet"))
+
+
+def test_streams_write_anew_what_was_cut_off(spark, small_dir, scratch):
+    raw_prices, raw_sentiment = (os.path.join(small_dir, f"{t}.parquet") for t in ("raw_prices", "raw_sentiment"))
+    leave_broken_attempt(os.path.join(scratch, "p", "raw_prices"), raw_prices)
+    leave_broken_attempt(os.path.join(scratch, "s", "raw_sentiment"), raw_sentiment)
+    leave_broken_attempt(os.path.join(scratch, "staged", "changes"), raw_prices, stream_staged.STAGED_COLUMNS)
+    got = stream_ingest.stream_price_ingest(spark, small_dir, os.path.join(scratch, "p"))
+    expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
+                                        tables.read_table(spark, small_dir, "asset_payloads"))
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
+    got = stream_ingest.stream_sentiment_ingest(spark, small_dir, os.path.join(scratch, "s"))
+    expected = ingest.daily_sentiment_batch(tables.read_table(spark, small_dir, "sentiment_payloads"))
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
+    got = stream_staged.stream_staged_prices(spark, small_dir, os.path.join(scratch, "staged"))
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(layers.stg_market_prices(spark, small_dir)), sort_on=4)
+
+
+def test_failed_null_gate_does_not_hold_up_later_landings(spark, small_dir, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    source = os.path.join(small_dir, "price_payloads.parquet")
+    land_in_parts(source, landing, 3, "fetched_at", stop=2)
+    with pytest.raises(RuntimeError, match="null gate failed"):  # every row counts as recent from this day on
+        stream_ingest.stream_price_ingest(spark, small_dir, out, as_of="2000-01-01 00:00:00", source=landing, max_files_per_trigger=1)
+    land_in_parts(source, landing, 3, "fetched_at", start=2)
+    got = stream_ingest.stream_price_ingest(spark, small_dir, out, as_of="2100-01-01 00:00:00", source=landing, max_files_per_trigger=1)
+    expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
+                                        tables.read_table(spark, small_dir, "asset_payloads"))
+    oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
