@@ -33,15 +33,22 @@ def _windows(batch: pa.RecordBatch, size: int) -> Entries:
                    (at - words.offsets[doc]).astype(np.uint32))
 
 
+def _answers(entries: Entries, index: np.ndarray) -> Entries:
+    """Answers in reading order and without their hashes, which nobody needs any more: both make them small to send."""
+    answers = entries.take(np.sort(index))
+    answers.hashes[:] = 0
+    return answers
+
+
 def _first_owner_asks(entries: Entries) -> tuple[Entries, Entries]:
     """Of each window only the first document's places must be asked about; the others are repeats."""
     order, rank, *_ = windows.rank_of_owner(entries)
-    return entries.take(np.sort(order[rank == 0])), entries.take(order[rank > 0])
+    return entries.take(np.sort(order[rank == 0])), _answers(entries, order[rank > 0])
 
 
 def _repeats(entries: Entries) -> Entries:
     order, rank, *_ = windows.rank_of_owner(entries)
-    return entries.take(order[rank > 0])
+    return _answers(entries, order[rank > 0])
 
 
 def places_by_document(entries: Entries) -> Iterator[pa.RecordBatch]:
