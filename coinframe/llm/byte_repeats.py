@@ -5,7 +5,8 @@ else. To let equal strings meet without sending every position, each string is
 represented by its anchor: the smallest hash among the short grams in it. Equal
 strings have equal anchors, and neighbouring strings mostly share one, so there
 is about one anchor to a hundred bytes. Anchors that stand only once rule out
-all their strings; the text around the others is compared in full.
+all their strings; the text around the others goes to the anchor's task, which
+sorts its suffixes and compares neighbours.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.llm import windows
 from coinframe.llm.passages import places_by_document
+from coinframe.llm.suffix_order import repeated_starts
 from coinframe.llm.text_arrays import Texts, groups_of, pieces, range_hashes, texts_of
 from coinframe.llm.windows import Entries
 
 SIZE = 200
 GRAM = 24
+SORTED_BYTES = 1 << 19  # segments are sorted in slices of about this size
 _LAST_ID = 2**63 - 1
 _PLACE_BITS = np.uint64(28)  # a text may have 256 MB
-SEGMENTS = pa.schema([("part", pa.int32()), ("owner", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("known", pa.int64()), ("text", pa.binary())])
+SEGMENTS = pa.schema([("anchor", pa.int64()), ("owner", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("known", pa.int64()), ("text", pa.binary())])
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,48 +92,61 @@ def repeated_anchors(docs: DataFrame, size: int, gram: int) -> DataFrame:
     return windows.exchange(docs.select("owner", "tag", "text"), read, settle, answer, places_by_document, "owner long, tag long, places binary")
 
 
-def _runs(entries: Entries) -> Iterator[pa.RecordBatch]:
-    """The places of each document as runs: first and last place of each, packed in one value a document."""
-    e = entries.take(np.lexsort((entries.places, entries.tags, entries.owners)))
-    if not len(e):
-        return
-    new = np.append(True, (e.owners[1:] != e.owners[:-1]) | (e.tags[1:] != e.tags[:-1]))
-    begin = new | np.append(True, e.places[1:] > e.places[:-1] + 1)
-    first = np.flatnonzero(begin)
-    runs = np.stack([e.places[first], e.places[np.append(first[1:], len(e)) - 1]], axis=1)
-    docs = np.flatnonzero(new)
-    cuts = np.append(np.searchsorted(first, docs), len(first)).tolist()
-    places = [runs[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array(e.owners[docs]), pa.array(e.tags[docs].astype(np.int64)), pa.array(places, pa.binary())], names=["owner", "tag", "places"])
+def _by_document(owners: np.ndarray, tags: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    """Runs of string starts, packed in one value a document."""
+    order = np.lexsort((first, tags, owners))
+    owners, tags, runs = owners[order], tags[order], np.stack([first[order], last[order]], axis=1).astype(np.uint32)
+    cuts = np.append(np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (tags[1:] != tags[:-1]))), len(owners))
+    places = [runs[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(owners[cuts[:-1]]), pa.array(tags[cuts[:-1]]), pa.array(places, pa.binary())], names=["owner", "tag", "places"])
+
+
+def _repeated_runs(segments: pa.Array, anchors: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment, first and last start of each run of strings that stand more than once.
+
+    ``segments`` are distinct and come ``counts`` times each. Equal strings have
+    equal anchors, so suffixes are sorted for some anchors at a time.
+    """
+    order = np.argsort(anchors, kind="stable")
+    lengths = np.diff(texts_of(segments).offsets)[order]
+    ends = np.flatnonzero(np.append(anchors[order][1:] != anchors[order][:-1], True)) + 1
+    filled = np.cumsum(lengths)[ends - 1] // SORTED_BYTES
+    cuts = [0, *ends[np.append(filled[1:] != filled[:-1], True)].tolist()]
+    found = []
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        index = order[low:high]
+        texts = texts_of(segments.take(pa.array(index)))
+        place = np.arange(len(texts.data)) - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))
+        row = groups_of(texts.offsets)
+        asked = place <= np.diff(texts.offsets)[row] - size
+        again = (repeated_starts(texts.data, asked, size) | (counts[index] > 1)[row]) & asked
+        first = again & ~(np.append(False, again[:-1]) & (place > 0))
+        last = again & ~(np.append(again[1:], False) & np.append(place[1:] > 0, False))
+        found.append((index[row[first]], place[first], place[last]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _covered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Runs of starts of all strings of a task's segments that stand in them more than once."""
     table = pa.Table.from_batches(list(batches), schema=SEGMENTS)
-    known = table.column("known").to_numpy()
-    settled, table = table.filter(pa.array(known > 0)), table.filter(pa.array(known == 0))
+    settled, table = table.filter(pc.field("known") > 0), table.filter(pc.field("known") == 0)
     if len(settled):
-        first = settled.column("start").to_numpy()
-        runs = np.stack([first, first + settled.column("known").to_numpy() - 1], axis=1).astype(np.uint32)
-        yield from pa.table({"owner": settled.column("owner"), "tag": settled.column("tag"), "places": pa.array([x.tobytes() for x in runs], pa.binary())}).to_batches()
-    found, owners, tags, places = [], *(table.column(c).to_numpy() for c in ("owner", "tag", "start"))
-    texts, at = table.column("text"), 0
-    for chunk in texts.chunks:
-        for low in range(0, len(chunk), 5000):  # a few MB at a time
-            column = chunk.slice(low, 5000)
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-            data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-            offsets = offsets - offsets[0]
-            count = np.diff(offsets) - size + 1
-            row = np.repeat(np.arange(len(count)), count)
-            inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            start = offsets[row] + inner
-            found.append(Entries(range_hashes(data, start, start + size), owners[at + row], tags[at + row].astype(np.uint32), (places[at + row] + inner).astype(np.uint32)))
-            at += len(column)
-    if found:
-        entries = Entries.join(found)
-        order, _, count = _occurrences(entries)
-        yield from _runs(entries.take(order[count > 1]))
+        owners, tags, first, known = (settled.column(c).to_numpy() for c in ("owner", "tag", "start", "known"))
+        yield _by_document(owners, tags, first, first + known - 1)
+    if not len(table):
+        return
+    texts = table.column("text").combine_chunks().dictionary_encode()
+    owners, tags, start, anchors = (table.column(c).to_numpy() for c in ("owner", "tag", "start", "anchor"))
+    del table
+    segment = texts.indices.to_numpy()
+    _, at, counts = np.unique(segment, return_index=True, return_counts=True)
+    which, first, last = _repeated_runs(texts.dictionary, anchors[at], counts, size)
+    order = np.argsort(which, kind="stable")
+    begin, end = np.searchsorted(which[order], segment), np.searchsorted(which[order], segment, side="right")
+    row = np.repeat(np.arange(len(segment)), end - begin)
+    if len(row):
+        run = order[np.arange(len(row)) - np.repeat(np.cumsum(end - begin) - end, end - begin)]
+        yield _by_document(owners[row], tags[row], start[row] + first[run], start[row] + last[run])
 
 
 def repeated_strings(docs: DataFrame, size: int, gram: int) -> DataFrame:
@@ -152,15 +169,15 @@ def repeated_strings(docs: DataFrame, size: int, gram: int) -> DataFrame:
             known = np.zeros(len(keep), dtype=np.int64)
             known[order[rank > 1]] = (last - first + 1)[keep[order[rank > 1]]]
             doc = doc[keep]
-            part = np.where(known > 0, doc, (anchors[keep] % np.uint64(parts)).astype(np.int64)) % parts
+            anchor = np.where(known > 0, doc, anchors[keep].view(np.int64))
             ranges = zip(first[keep].tolist(), np.where(known > 0, first[keep], last[keep] + size).tolist(), strict=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array(part.astype(np.int32)), pa.array(piece.column("owner").to_numpy()[doc]), pa.array(piece.column("tag").to_numpy()[doc]),
+                pa.array(anchor), pa.array(piece.column("owner").to_numpy()[doc]), pa.array(piece.column("tag").to_numpy()[doc]),
                 pa.array(first[keep] - texts.offsets[doc]), pa.array(known), pa.array([raw[a:b] for a, b in ranges], pa.binary())], schema=SEGMENTS)
 
     asked = docs.select("owner", "tag", "text").join(repeated_anchors(docs, size, gram), ["owner", "tag"])
-    segments = asked.mapInArrow(cut, "part int, owner long, tag long, start long, known long, text binary")
-    return segments.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: _covered(batches, size), "owner long, tag long, places binary")
+    segments = asked.mapInArrow(cut, "anchor long, owner long, tag long, start long, known long, text binary")
+    return segments.repartitionById(parts, F.pmod("anchor", F.lit(parts)).cast("int")).mapInArrow(lambda batches: _covered(batches, size), "owner long, tag long, places binary")
 
 
 def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -189,9 +206,10 @@ def remove_repeated_bytes(docs: DataFrame, size: int = SIZE, gram: int = GRAM, i
     other. A null text is empty. Other columns are left aside.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("owner"), F.crc32(text).alias("tag"))
+    # Both joins read the same three columns, so that Spark shuffles the texts once.
+    docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("owner"), F.crc32(text).alias("tag"), text.alias("text"))
     found = repeated_strings(docs, size, gram).groupBy("owner", "tag").agg(F.collect_list("places").alias("places"))
-    joined = docs.join(found, ["owner", "tag"], "left").select("doc_id", "text", "places")
+    joined = docs.join(found, ["owner", "tag"], "left").select(F.nullif("owner", F.lit(_LAST_ID)).alias("doc_id"), "text", "places")
     return joined.mapInArrow(lambda batches: _kept(batches, size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -46,8 +46,8 @@ class Words(NamedTuple):
 
 
 def texts_of(column: pa.Array) -> Texts:
-    """Bytes and offsets of a string column; a null counts as an empty text."""
-    column = column.fill_null("").cast(pa.large_string())
+    """Bytes and offsets of a string or binary column; a null counts as an empty text."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
