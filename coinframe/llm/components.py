@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinframe.session import materialize
+from coinframe.session import work_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,23 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Neighbourhoods are only ever reduced to their minimum, never gathered.
     Each step is written to the shared checkpoint folder.
     """
-    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    path = work_dir(edges.sparkSession, "components")
+    edges, before = _written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"{path}/0")
+    for step in count(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        after = materialize(small.select("e.*").where("a <> b").distinct())
-        if same_rows(after, edges):
-            return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                after.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        edges = after
-
-
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables of distinct edges are equal, by count and sum of row hashes."""
-    def digest(df):
-        row = F.xxhash64("a", "b")
-        return df.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
-    return tuple(digest(left)) == tuple(digest(right))
+        edges, after = _written(small.select("e.*").where("a <> b"), f"{path}/{step}")
+        if after == before:
+            return edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()
+        before = after
+
+
+def _written(edges: DataFrame, path: str) -> tuple[DataFrame, tuple]:
+    """The distinct edges, written and read again, with their count and sum of row hashes: equal tables, equal sums."""
+    edges.distinct().write.parquet(path)
+    edges = edges.sparkSession.read.schema("a long, b long").parquet(path)
+    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
