@@ -149,8 +149,10 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     elif len(trees) == 2:
         join_trees(trees[0], trees[1], parent, len(trees[0].sizes), percent)
     roots = np.array([find(parent, i) for i in range(len(ids))], dtype=np.int64)
-    at = np.flatnonzero(roots != np.arange(len(ids)))
-    return pa.table({"a": ids[at], "b": ids[roots[at]]})
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    at = np.flatnonzero(least[roots] != ids)
+    return pa.table({"a": ids[at], "b": least[roots[at]]})
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
