@@ -120,13 +120,18 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel.fit([r.text for r in rows], [r.lang for r in rows])
 
 
+def has_letter(text: str) -> Column:
+    """Whether there is a text with a letter in it."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs`` with lang_pred and score (0 to 1), from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when there was nothing to learn from.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
+    letters = has_letter("text") if model.languages else F.lit(False)
     source = docs.select(*columns, F.col("text").alias("text"), letters.alias("letters"))
     if not model.languages:
         return source.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -27,8 +27,14 @@ def with_row_id(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language. ``lang`` keeps its value and is filled in where it is missing."""
-    told = language.predict_language(docs.withColumn("_text", F.col("text")), language.fit_language_model(docs), [*(c for c in docs.columns if c != "text"), "_text"])
+    """Documents whose text has a language. ``lang`` keeps its value and is filled in where it is missing.
+
+    If no document tells its language to learn from, all texts with a letter stay as they are.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
+    told = language.predict_language(docs.withColumn("_text", F.col("text")), model, [*(c for c in docs.columns if c != "text"), "_text"])
     kept = told.where(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("_text", "text")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -22,3 +22,10 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_dir):
     assert counts[0] >= counts[1] > counts[2] > counts[3] == counts[4] > counts[0] / 2
     assert docs.where(F.col("text").contains("@")).where(F.col("text").rlike(r"[a-z0-9]@[a-z0-9]+\.[a-z]")).count() == 0
     assert set(after.columns) == {"shard", "position", "copy", *docs.columns} and after.count() > 0
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    # The texts are made up for the test.
+    rows = [(1, "A clean text", None), (2, None, None), (3, "12 !?", None), (4, "Ein Satz", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.keep_languages(spark, docs, "").collect()) == [rows[0], rows[3]]
