@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders. Windows of the remaining
 template are joined by hash. A match counts when its details are consistent:
 values that are equal in the question are equal in the document, and values
-that differ there differ here. DataFrame functions only.
+that differ there differ here. Windows that are mostly placeholders must have
+the question's own values. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -20,15 +21,19 @@ WINDOW_WORDS = 13
 NUMBER, UNIT, NAME = "{number}", "{unit}", "{name}"
 UNITS = ("mm|cm|m|km|inch|inches|feet|foot|yards|miles|mg|g|kg|tons|pounds|ounces|ml|l|liters|litres|gallons|seconds|minutes|hours|days|weeks|months|years|"
          "percent|dollars|cents|euros|degrees|mph|kmh|watts|volts|hz|khz|mhz|ghz|kb|mb|gb|tb")
+# Common words that often open a sentence and are no names.
+NO_NAMES = ("After|All|An|And|Are|As|At|Before|But|By|Can|Could|Did|Do|Does|Each|Every|For|From|Given|Had|Has|Have|He|Her|His|How|If|In|Is|It|Its|Let|Many|My|No|Not|Of|On|One|Or|Our|"
+            "She|Should|So|Some|That|The|Their|Then|There|These|They|This|Those|To|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|Will|With|Would|You|Your")
 
 
 def template(text: Column) -> Column:
     """The lower-cased text with placeholders; it has as many words as before.
 
     A number is a word with a digit and no letter; a unit follows a number; a
-    name starts with a capital and goes on in small letters, inside a sentence.
+    name starts with a capital and goes on in small letters. What stands around
+    a word does not make it a name, so that a question's copy has its template.
     """
-    text = F.regexp_replace(text, r"(?<=[^\s.!?:]\s)\p{Lu}\p{Ll}\S*+", NAME)
+    text = F.regexp_replace(text, rf"(?<!\S)[^\s\p{{L}}\d]*+(?!(?:{NO_NAMES})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\S*+", NAME)
     text = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\d]*+\d[^\s\p{L}]*+(?!\S)", NUMBER)
     return F.lower(F.regexp_replace(text, rf"(?<=\{{number\}}\s)(?i:{UNITS})(?=[.,;:!?]*+(?:\s|$))", UNIT))
 
@@ -45,19 +50,32 @@ def _details(start: Column, size: Column) -> Column:
 
 
 def _pattern(details: str) -> Column:
-    """Which values are equal: the same for two lists exactly if their values map one to one."""
-    return F.array_join(F.transform(details, lambda value: F.array_position(details, value)), ",")
+    """Which values are equal: the same for two lists exactly if their values map one to one.
+
+    If more than half of the window's words are placeholders, the values themselves.
+    """
+    equal = F.transform(details, lambda value: F.array_position(details, value).cast("string"))
+    return F.array_join(F.when(2 * F.size(details) > F.col("size"), F.col(details)).otherwise(equal), ",")
+
+
+def _spellings(text: Column) -> Column:
+    """The text as it is, in small letters, with a small first letter, and with a capital at the start of each sentence."""
+    found = words(text)
+    first = F.concat_ws(" ", F.lower(F.get(found, F.lit(0))), F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))))
+    opened = F.transform(found, lambda w, i: F.when((i == 0) | F.get(found, i - 1).rlike("[.!?:]$"), F.initcap(w)).otherwise(w))
+    return F.array_distinct(F.array(text, F.lower(text), first, F.array_join(opened, " ")))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """(item_id, size, start, window, pattern, details, windows) of every question; one shorter than ``size`` is a single window.
 
-    Windows in which fewer than half of the words are literal say too little and are left out.
+    Copies may differ in capitals, so each of a question's spellings has its
+    windows. Rows of bare numbers are no part of a question and are left out.
     """
-    items = _with_words(benchmark.select("item_id", "text").where("text is not null")).withColumn("size", F.least(F.size("words"), F.lit(size))).where("size > 0")
+    items = _with_words(benchmark.where("text is not null").select("item_id", F.explode(_spellings(F.col("text"))).alias("text"))).withColumn("size", F.least(F.size("words"), F.lit(size))).where("size > 0")
     starts = F.sequence(F.lit(0), F.size("words") - F.col("size"))
     rows = items.withColumn("start", F.explode(starts)).withColumn("part", F.slice("forms", F.col("start") + 1, F.col("size")))
-    rows = rows.where(2 * F.size(F.filter("part", lambda w: F.substring(w, 1, 1) != "{")) >= F.col("size"))
+    rows = rows.where(F.exists("part", lambda w: w != NUMBER))
     rows = rows.withColumn("details", _details(F.col("start"), F.col("size"))).withColumn("windows", (F.size("words") - F.col("size") + 1))
     window = F.lit(None).cast("long")
     for n in range(1, size + 1):  # hash each length as the documents' windows are hashed
@@ -99,9 +117,9 @@ def leaking_rows(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
     matched = _with_words(docs.join(found.select(F.col("doc_id").alias("found_id"), F.col("tag").alias("found_tag"), "found"), same).select("doc_id", "tag", "text", "found"))
     # Using both columns twice keeps Spark from splitting the text anew for each window.
     inside = F.filter("found", lambda f: (f["at"] < F.size("words")) & (f["at"] < F.size("forms")))
-    details = F.transform(inside, lambda f: F.struct(f["window"].alias("window"), _details(f["at"], f["size"]).alias("own")))
+    details = F.transform(inside, lambda f: F.struct(f["window"].alias("window"), f["size"].alias("size"), _details(f["at"], f["size"]).alias("own")))
     matched = matched.select("doc_id", "tag", F.explode(details).alias("d")).select("doc_id", "tag", "d.*").withColumn("pattern", _pattern("own"))
-    return (matched.join(items, ["window", "pattern"]).groupBy("doc_id", "tag", "item_id", "start", "windows").agg(F.max(F.col("own") == F.col("details")).alias("verbatim"))
+    return (matched.drop("size").join(items, ["window", "pattern"]).groupBy("doc_id", "tag", "item_id", "start", "windows").agg(F.max(F.col("own") == F.col("details")).alias("verbatim"))
             .groupBy("doc_id", "tag", "item_id").agg(F.count("*").alias("matched"), (F.count("*") / F.max("windows")).alias("share"), F.min("verbatim").alias("verbatim")))
 
 

@@ -22,3 +22,14 @@ def test_finds_questions_with_other_details(spark):
     kept = sorted(r.doc_id for r in without_leaks(docs, items).select("doc_id").collect())
     assert [i for i in kept if i != 3] == [5, 6, 7, 8, 9]
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_names_do_not_depend_on_the_text_before_them(spark):
+    apples = "{0} has 3 apples. {1} has 5 pears. {0} gives {1} 2 apples. How many apples does {0} have?"
+    names = "Did Anna Maria Lopez meet Tom Miller?"
+    items = spark.createDataFrame([(1, OTHER), (2, apples.format("Tom", "Anna")), (3, names), (4, "Cats often purr at night")], "item_id long, text string")
+    rows = [(1, f"Exercise 5\n{OTHER} today"), (2, f"Exercise 5 {apples.format('Ben', 'Lea')}"), (3, f"so {names}"), (4, "Did Lea Sophie Klein meet Ben Fischer?"),
+            (5, "Then cats often purr at night"), (6, "Exercise 5\nCats often purr at night"), (7, f"NOW {OTHER.upper()}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.verbatim for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1): True, (2, 2): False, (3, 3): True, (5, 4): True, (6, 4): True, (7, 1): True}
