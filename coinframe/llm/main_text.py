@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements that are part of a line of text; all others begin and end a block.
@@ -31,6 +31,17 @@ OUTSIDE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination paywall popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset(["article", "main"])
 
+# Elements whose end tag may be left out, with the tags that begin after their end.
+CELLS, ROWS, TERMS = frozenset(["td", "th"]), frozenset("tr tbody thead tfoot".split()), frozenset(["dd", "dt"])
+ENDED_BY = {
+    "p": frozenset("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul "
+                   "li dd dt td th tr tbody thead tfoot".split()),
+    "li": frozenset(["li"]), "dd": TERMS, "dt": TERMS, "td": CELLS | ROWS, "th": CELLS | ROWS, "tr": ROWS, "tbody": ROWS - {"tr"}, "thead": ROWS - {"tr"}, "tfoot": ROWS - {"tr"},
+    "option": frozenset(["option", "optgroup"]), "optgroup": frozenset(["optgroup"]),
+}
+# Tags inside these belong to them and end nothing around them.
+HOLDERS = ("ul", "ol", "menu", "dl", "table", "select", "button", "object")
+
 WORD_SCORE = 1.0
 DEFAULT_TAG_SCORE = -2.0
 WORST_TAG_SCORE = -12.0
@@ -44,9 +55,34 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
     return any(word in OUTSIDE_WORDS for value in MARK.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
 
 
+class _Open:
+    """Elements open inside a left-out one whose end tag may be missing."""
+
+    def __init__(self, name: str):
+        self.name, self.names, self.counts = name, [], Counter()
+
+    def ends_before(self, name: str, closing: bool) -> bool:
+        """Take the next tag; whether the element has ended before it."""
+        if closing:
+            if self.counts[name]:
+                while True:
+                    last = self.names.pop()
+                    self.counts[last] -= 1
+                    if last == name:
+                        return False
+            return name not in INLINE and name not in VOID and name not in ("p", self.name)  # the end of an element around it
+        if name in ENDED_BY[self.name] and not any(self.counts[x] for x in HOLDERS):
+            return True
+        if name not in VOID:
+            self.names.append(name)
+            self.counts[name] += 1
+        return False
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, value, in an article, left out) for each tag (kind ``/`` when closing) and text of a page."""
     article, skipped, depth = 0, "", 0
+    inner: _Open | None = None
     for m in TOKEN.finditer(page):
         name = m[3]
         if name is None:
@@ -54,13 +90,21 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 yield "text", m[0], article > 0, depth > 0
             continue
         name, closing = name.lower(), bool(m[2])
+        if depth and inner:
+            nested = inner.counts[name] > 0
+            if inner.ends_before(name, closing) or closing and name == skipped and not nested:
+                depth = 0
+                if closing and name == skipped:
+                    yield "/", name, article > 0, False
+                    continue
         if name in ARTICLE and not closing:
             article, depth = article + 1, 0  # an element left open before the article ends here
         elif depth:
-            if name == skipped and name not in VOID:
+            if not inner and name == skipped and name not in VOID:
                 depth += -1 if closing else 1
         elif not closing and name not in VOID and _is_outside(name, m[4], article > 0):
             skipped, depth = name, 1
+            inner = _Open(name) if name in ENDED_BY else None
         yield "/" if closing else "tag", name, article > 0, depth > 0
         if name in ARTICLE and closing:
             article = max(0, article - 1)

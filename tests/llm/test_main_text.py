@@ -33,3 +33,16 @@ def test_rows(spark):
     assert got[6] == "x" * 100_000 or got[6] == ""
     assert got[7].split("\n\n") == WANT
     assert extract_main_text(pages.limit(0), {}).count() == 0
+
+
+def test_left_out_elements_without_end_tag():
+    pages = {
+        f'<article><p class="notice">Old news<p>{LONG}<p>{LONG}</article>': [LONG.strip()] * 2,
+        f'<article><p class="notice">Old <b>news</b></p><p>{LONG}</article>': [LONG.strip()],
+        f'<article><ul><li class="ad">Buy<ul><li>this<li>now</ul>today<li>one<li class="ad">Buy</ul><p>{LONG}</article>': ["one", LONG.strip()],
+        f'<article><table><tr><td class="ad">Buy<table><tr><td>this</table><td>one<tr class="ad"><td>now</table>{LONG}</article>': ["one", LONG.strip()],
+        f'<article><div><p class="ad">Buy</div>{LONG}</article>': [LONG.strip()],
+        f'<article><p>An icon <svg class="x"/>here<p>{LONG}<svg><path/></svg></article>': ["An icon here", LONG.strip()],
+    }
+    for page, want in pages.items():
+        assert main_text(page, {}).split("\n\n") == want, page
