@@ -60,7 +60,9 @@ def _written(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Ite
                 arguments = json.loads(row["arguments"] or "null")
             except ValueError:
                 arguments = None
-            if row["step"] is None:
+            if not row["has_call"]:
+                wrong = "no such call"
+            elif row["step"] is None:
                 wrong = "refers to itself"
             elif row["name"] not in schemas:
                 wrong = "unknown tool"
@@ -100,6 +102,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     Calls and results meet by conversation and call id. Of repeated calls or
     results the one of the earliest turn counts, so repeated conversations do
     not multiply. Sort a conversation's calls by (step, turn, call_id).
+    A result without a call is a row too, with its own turn and no step.
     ``problem`` tells how the arguments break the tool's schema (null: they do
     not). Rows without a conversation or call id, and texts that are not such
     JSON, hold no call.
@@ -110,8 +113,35 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
              .groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "name", "arguments")).alias("first")).select("conv_id", "call_id", "first.*"))
     results = (said.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("r"))
                .select("conv_id", F.col("r.tool_call_id").alias("call_id"), "turn", "r.content").where("call_id is not null")
-               .groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content"))["content"].alias("content"), F.lit(True).alias("has_result")))
-    linked = with_steps(materialize(calls)).join(results, ["conv_id", "call_id"], "left").withColumn("answered", F.coalesce("has_result", F.lit(False))).drop("has_result")
+               .groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("result")))
+    linked = with_steps(materialize(calls)).withColumn("has_call", F.lit(True)).join(results, ["conv_id", "call_id"], "full")
+    has_call = F.col("has_call").isNotNull()
+    linked = linked.withColumns({"has_call": has_call, "answered": has_call & F.col("result").isNotNull(), "turn": F.when(has_call, F.col("turn")).otherwise(F.col("result.turn")),
+                                 "content": F.col("result.content")}).drop("result")
     kind = messages.schema["conv_id"].dataType.simpleString()
     return linked.mapInArrow(lambda batches: _written(batches, schemas),
                              f"conv_id {kind}, step int, turn long, call_id string, name string, answered boolean, problem string, message string")
+
+
+def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        said = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("conv_id", "turn", "problem")), pa.array([canonical({"role": r, "content": t}) for r, t in said], pa.string())],
+                                         names=["conv_id", "turn", "problem", "message"])
+
+
+def link_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    """The rows of ``link_tool_calls`` and one for each other turn, as a plain message of ``role`` and ``content``.
+
+    Other turns are those without a readable call or result; equal ones count
+    once. ``problem`` tells when a result or one of a turn's calls has no id.
+    """
+    calls, result = F.from_json("text", CALLS)["tool_calls"], F.from_json("text", RESULT)["tool_call_id"]
+    nameless = F.coalesce(F.exists(calls, lambda c: c["id"].isNull()), F.lit(False))
+    linked = F.when(F.col("role") == "assistant", F.coalesce(F.size(calls) > 0, F.lit(False)) & ~nameless).when(F.col("role") == "tool", result.isNotNull()).otherwise(False)
+    problem = F.when((F.col("role") == "assistant") & nameless, "call without id").when((F.col("role") == "tool") & result.isNull(), "result without id")
+    others = (messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").where(F.col("conv_id").isNull() | ~linked).distinct()
+              .withColumn("problem", problem))
+    kind = messages.schema["conv_id"].dataType.simpleString()
+    plain = others.mapInArrow(_plain, f"conv_id {kind}, turn long, problem string, message string").withColumn("answered", F.lit(False))
+    return link_tool_calls(messages, schemas).unionByName(plain, allowMissingColumns=True)

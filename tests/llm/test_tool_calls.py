@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from coinframe.llm.tool_calls import canonical, link_tool_calls, problem
+from coinframe.llm.tool_calls import canonical, link_conversations, link_tool_calls, problem
 
 SCHEMAS = {"add": {"required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": "integer"}, "unit": {"enum": ["m", "s"]}}}}
 
@@ -39,3 +39,15 @@ def test_schema_rules():
     assert problem({"a": 1, "c": 1}, SCHEMAS["add"]) == "c: unknown"
     assert problem({}, SCHEMAS["add"]) == "a: missing"
     assert canonical({"b": 1, "a": [1.5, None]}) == '{"a":[1.5,null],"b":1}'
+
+
+def test_no_turn_is_lost(spark):
+    rows = [("c", 1, "system", "Be brief"), ("c", 2, "assistant", call(("x", "add", {"a": 1}))), ("c", 3, "tool", json.dumps({"tool_call_id": "x", "content": "1"})),
+            ("c", 4, "tool", json.dumps({"tool_call_id": "gone", "content": "2"})), ("d", 1, "user", "hello"), ("d", 2, "assistant", None), ("d", 3, "tool", "{broken"), (None, 4, "user", "é")]
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")
+    got = {(r.conv_id, r.turn): (r.call_id, r.answered, r.problem, r.message) for r in link_conversations(messages, SCHEMAS).collect()}
+    assert got == {
+        ("c", 1): (None, False, None, '{"content":"Be brief","role":"system"}'), ("c", 2): ("x", True, None, '{"arguments":{"a":1},"id":"x","name":"add","result":"1"}'),
+        ("c", 4): ("gone", False, "no such call", '{"arguments":null,"id":"gone","name":null,"result":"2"}'), ("d", 1): (None, False, None, '{"content":"hello","role":"user"}'),
+        ("d", 2): (None, False, None, '{"content":null,"role":"assistant"}'), ("d", 3): (None, False, "result without id", '{"content":"{broken","role":"tool"}'),
+        (None, 4): (None, False, None, '{"content":"é","role":"user"}')}
