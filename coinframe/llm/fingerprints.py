@@ -67,13 +67,19 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     another. A null id comes first; rows of one id are ordered by their text.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 100 * parts).alias("cuts"), F.min("doc_id").alias("least"),
+    found = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 100 * parts).alias("cuts"),
                      F.count_if(F.col("doc_id").isNull()).alias("nulls")).first()
-    # The first cut is the smallest id, so only null ids lie before it.
-    cuts = sorted({*(found.cuts or []), *([found.least] if found.least is not None else [])})
+
+    def cuts_until(cuts: list[int]) -> tuple[Column, Column]:
+        known = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+        return known, F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(known, lambda x: x <= F.col("doc_id"))))
+
+    # Percentiles are rounded and may be no id at all, so each range's smallest id becomes its cut.
+    # The first one is the smallest of all, so only null ids lie before it.
+    rough = docs.select("doc_id", cuts_until(sorted(set(found.cuts or [])))[1].alias("_part")).where("doc_id is not null")
+    cuts = sorted(r.least for r in rough.groupBy("_part").agg(F.min("doc_id").alias("least")).collect())
     lowest = 0 if found.nulls or not cuts else 1
-    known = F.array(*map(F.lit, cuts)).cast("array<bigint>")
-    part = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(known, lambda x: x <= F.col("doc_id"))))
+    known, part = cuts_until(cuts)
     opens = F.col("doc_id").isNull() if lowest == 0 else F.lit(False)
     before = F.when(F.col("_part") == lowest, len(cuts)).otherwise(F.col("_part") - 1)
     places = F.when(opens | F.array_contains(known, F.col("doc_id")), F.array(F.struct(F.col("_part").alias("part"), F.lit(0).alias("late")), F.struct(before.alias("part"), F.lit(1).alias("late"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from coinframe.llm.fingerprints import fingerprint_documents
+from coinframe.llm.fingerprints import fingerprint_documents, with_next
 
 
 def jaccard(a: str, b: str) -> float:
@@ -42,3 +42,10 @@ def test_small_tables(spark):
     assert make([]) == []
     assert [r.near_next for r in make([(3, "a b c")])] == [1.0]
     assert len(make([(None, "a"), (None, None), (1, "b")])) == 3
+
+
+def test_next_of_large_ids(spark):
+    ids = sorted(random.Random(5).sample(range(2**62, 2**63), 200) + [2**60 + i for i in range(50)])
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r.next_text for r in with_next(docs, ["text"]).collect()}
+    assert got == {i: str(after) for i, after in zip(ids, ids[1:] + ids[:1], strict=True)}
