@@ -10,13 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.llm import byte_network as network
 from coinframe.llm.text_arrays import pieces, texts_of
 
-# The network is fitted to this many documents of each quality, chosen by a hash of their id,
+# The network is fitted to about this many documents of each quality, chosen by a hash of their id,
 # and to this many chunks of each, spread over the whole text.
 SAMPLE_DOCUMENTS = 2500
 SAMPLE_CHUNKS = 8
@@ -38,16 +38,17 @@ def sampled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for begin, count in zip(np.searchsorted(text, np.arange(len(texts))), np.bincount(text, minlength=len(texts)), strict=True):
             at = begin + np.unique(np.linspace(0, count - 1, SAMPLE_CHUNKS).astype(np.int64))
             sent.append(network.chunk_bytes(texts.data, start[at], texts.offsets[text[at] + 1]).astype(np.int16).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("turn"), pa.array(sent, pa.binary())], names=["quality", "turn", "chunks"])
+        yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(sent, pa.binary())], names=["quality", "chunks"])
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> dict | float:
     """A network that tells quality 1 from 0; just a score for all texts if the labels hold one quality only, or none."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality").distinct()
-    turn = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("turn", turn).where(F.col("turn") <= SAMPLE_DOCUMENTS)
-    rows = chosen.join(docs.select("doc_id", "text"), "doc_id").select("quality", "turn", "text")
-    sample = sorted(rows.mapInArrow(sampled_chunks, "quality int, turn int, chunks binary").collect())
+    counts = dict(known.groupBy("quality").count().collect())
+    share = F.coalesce(*(F.when(F.col("quality") == q, SAMPLE_DOCUMENTS / n) for q, n in counts.items()), F.lit(0.0))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 32)) < share * 2 ** 32)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")  # the sample's size is set above
+    sample = sorted(rows.mapInArrow(sampled_chunks, "quality int, chunks binary").collect())
     quality = np.array([r.quality for r in sample])
     if len(set(quality)) < 2:
         return float(quality[0]) if len(quality) else 0.5
