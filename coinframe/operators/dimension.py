@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import TimeLike, ts_ntz
@@ -133,3 +133,19 @@ def dimension_drift(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "stored_first_seen", "staged_first_seen", "stored_last_seen", "staged_last_seen",
         reasons.alias("reasons"),
     ).filter(F.size("reasons") > 0)
+
+
+def asset_history(staged_prices: DataFrame) -> DataFrame:
+    """One row per period in which an asset kept its symbol and name, numbered from 1.
+
+    Days without a symbol or a name end no period. Labels that come back after a
+    change start a new one. An asset's periods join without gaps; the last has no end.
+    """
+    days = Window.partitionBy("asset_id").orderBy("date")
+    labels = F.struct("symbol", "name")
+    named = staged_prices.filter(F.col("symbol").isNotNull() & F.col("name").isNotNull()).select("asset_id", "symbol", "name", "date")
+    starts = named.withColumn("_before", F.lag(labels).over(days)).filter(F.col("_before").isNull() | (F.col("_before") != labels))
+    valid_to = F.date_sub(F.lead("date").over(days), 1)
+    return starts.select(
+        "asset_id", F.row_number().over(days).alias("version"), "symbol", "name",
+        F.col("date").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))

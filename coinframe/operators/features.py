@@ -105,12 +105,15 @@ def with_latest_labels(df: DataFrame) -> DataFrame:
 def market_frame(staged_prices: DataFrame, staged_sentiment: DataFrame, *,
                  rolling: bool = True, labels: bool = False) -> DataFrame:
     """Staged prices with every derived column; the shared core of fact, features and mart."""
+    return join_sentiment(price_frame(staged_prices, rolling=rolling, labels=labels), staged_sentiment)
+
+
+def price_frame(staged_prices: DataFrame, *, rolling: bool = True, labels: bool = True) -> DataFrame:
+    """Staged prices with the columns that follow from an asset's own prices."""
     df = with_daily_returns(staged_prices)
     if rolling:
         df = with_rolling_risk(df)
-    if labels:
-        df = with_latest_labels(df)
-    return join_sentiment(df, staged_sentiment)
+    return with_latest_labels(df) if labels else df
 
 
 def fact_market_daily(staged_prices: DataFrame, staged_sentiment: DataFrame,

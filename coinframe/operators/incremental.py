@@ -6,9 +6,10 @@ versions instead of rereading the raw log. Frames count rows, so a changed
 asset-day can move the returns, volatility and drawdown of the following
 rows and the asset's latest labels: every asset the batch touches is
 recomputed over its whole (bounded, one-row-per-day) history. Other assets
-keep their stored rows; only their ``fear_greed`` changes on days whose
-sentiment the batch corrected. Applying the same batch twice yields the
-same state, because picking the greatest version is idempotent.
+keep their stored rows. Sentiment is kept by day and joined when the curated
+tables are read, so a corrected day touches no asset's rows. Applying the same
+batch twice yields the same state, because picking the greatest version is
+idempotent.
 """
 
 from __future__ import annotations
@@ -30,15 +31,18 @@ SENTIMENT_STATE_COLUMNS = ["date", "value", "classification", "_ingested_at", "_
 
 @dataclass
 class CuratedState:
-    """Winning raw versions per key plus the curated rows derived from them.
+    """Winning raw versions per key plus the rows derived from each asset's prices.
 
-    The curated rows are kept once, wide (fact columns, rolling risk, latest
-    labels and the update stamp); the fact and the mart are projections.
+    The fact and the mart are these rows joined with the day's sentiment.
     """
 
     prices: DataFrame      # one normalised raw row per (asset_id, date), PRICE_STATE_COLUMNS
     sentiment: DataFrame   # one raw row per date, SENTIMENT_STATE_COLUMNS
-    curated: DataFrame     # features.curated_wide
+    derived: DataFrame     # returns, rolling risk and latest labels per (asset_id, date)
+
+    @property
+    def curated(self) -> DataFrame:
+        return features.join_sentiment(self.derived, staged_sentiment(self.sentiment))
 
     @property
     def fact(self) -> DataFrame:
@@ -48,9 +52,6 @@ class CuratedState:
     def mart(self) -> DataFrame:
         return self.curated.select(*features.MART_COLUMNS)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {"prices": self.prices, "sentiment": self.sentiment, "curated": self.curated}
-
 
 def price_versions(raw_prices: DataFrame) -> DataFrame:
     """Newest valid normalised version per (asset_id, date), every raw column kept."""
@@ -80,6 +81,12 @@ def staged_sentiment(state_sentiment: DataFrame,
     )
 
 
+def derive(state_prices: DataFrame, updated_at: TimeLike) -> DataFrame:
+    """The curated rows of whole assets, without sentiment."""
+    df = features.price_frame(staged_prices(state_prices)).withColumn("_updated_at", ts_ntz(updated_at))
+    return df.select(*[c for c in features.FACT_COLUMNS if c != "fear_greed"], *features.RISK_COLUMNS, "symbol", "name", "_updated_at")
+
+
 Saver = Callable[[str, DataFrame], DataFrame]
 
 
@@ -92,58 +99,38 @@ def full_state(raw_prices: DataFrame, raw_sentiment: DataFrame, save: Saver = _k
     """Curated state rebuilt from whole raw tables.
 
     ``save(name, df)`` may write a state table and return the written copy;
-    the curated tables are then derived from the written versions instead of
-    recomputing them from the raw log.
+    the derived rows then come from the written versions instead of the raw log.
     """
     prices = save("prices", price_versions(raw_prices))
     sentiment = save("sentiment", sentiment_versions(raw_sentiment))
-    stg_p, stg_s = staged_prices(prices), staged_sentiment(sentiment)
-    return CuratedState(
-        prices=prices,
-        sentiment=sentiment,
-        curated=save("curated", features.curated_wide(stg_p, stg_s, updated_at)),
-    )
+    return CuratedState(prices, sentiment, save("derived", derive(prices, updated_at)))
 
 
 def _merge_versions(state: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The new state: for keys the batch touches, the greater of the stored and the new version."""
-    touched = batch.select(*keys)
-    merged = staging.latest_per_key(
-        state.join(touched, keys, "left_semi").unionByName(batch), keys, order
-    ).select(*state.columns)
-    return state.join(touched, keys, "left_anti").unionByName(merged)
+    """The new state: for each key the greater of the stored and the new version."""
+    return staging.latest_per_key(state.unionByName(batch), keys, order).select(*state.columns)
 
 
-def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_batch: DataFrame,
-                updated_at: TimeLike = features.DEFAULT_UPDATED_AT, save: Saver = _keep) -> CuratedState:
-    """The state after a raw batch, equal to a full rebuild over all raw rows so far.
+def merge_prices(stored: DataFrame, raw_batch: DataFrame) -> DataFrame:
+    """Stored price versions after a raw batch."""
+    return _merge_versions(stored, price_versions(raw_batch), PRICE_KEYS, staging.PRICE_VERSION_ORDER)
 
-    ``save`` works as in :func:`full_state`: the merged versions are written
-    first and the touched assets are recomputed from the written copy.
-    """
-    new_p = price_versions(raw_prices_batch)
-    new_s = sentiment_versions(raw_sentiment_batch)
-    prices = save("prices", _merge_versions(state.prices, new_p, PRICE_KEYS, staging.PRICE_VERSION_ORDER))
-    sentiment = save("sentiment", _merge_versions(state.sentiment, new_s, ["date"],
-                                                  staging.SENTIMENT_VERSION_ORDER))
-    changed_days = sentiment.join(new_s.select("date"), "date", "left_semi")
-    stg_s = staged_sentiment(sentiment)
-
-    touched_assets = new_p.select("asset_id").distinct()
-    history = staged_prices(prices.join(touched_assets, "asset_id", "left_semi"))
-    curated_new = features.curated_wide(history, stg_s, updated_at)
-
-    patch = changed_days.select("date", F.col("value").cast("int").alias("_fg"), F.lit(True).alias("_hit"))
-
-    def patched(table: DataFrame) -> DataFrame:
-        kept = table.join(touched_assets, "asset_id", "left_anti").join(patch, "date", "left")
-        return kept.withColumn(
-            "fear_greed", F.when(F.col("_hit"), F.col("_fg")).otherwise(F.col("fear_greed"))
-        ).select(*table.columns)
-
-    columns = state.curated.columns
-    return CuratedState(
-        prices=prices,
-        sentiment=sentiment,
-        curated=save("curated", patched(state.curated).unionByName(curated_new.select(*columns))),
-    )
+
+def merge_sentiment(stored: DataFrame, raw_batch: DataFrame) -> DataFrame:
+    """Stored sentiment versions after a raw batch."""
+    return _merge_versions(stored, sentiment_versions(raw_batch), ["date"], staging.SENTIMENT_VERSION_ORDER)
+
+
+def rederive(stored: DataFrame, prices: DataFrame, raw_batch: DataFrame, updated_at: TimeLike) -> DataFrame:
+    """Derived rows after a raw batch: the batch's assets anew from ``prices``, all others as stored."""
+    touched = price_versions(raw_batch).select("asset_id").distinct()
+    new = derive(prices.join(touched, "asset_id", "left_semi"), updated_at)
+    return stored.join(touched, "asset_id", "left_anti").unionByName(new.select(*stored.columns))
+
+
+def apply_batch(state: CuratedState, raw_prices_batch: DataFrame, raw_sentiment_batch: DataFrame,
+                updated_at: TimeLike = features.DEFAULT_UPDATED_AT) -> CuratedState:
+    """The state after a raw batch, equal to a full rebuild over all raw rows so far."""
+    prices = merge_prices(state.prices, raw_prices_batch)
+    return CuratedState(prices, merge_sentiment(state.sentiment, raw_sentiment_batch),
+                        rederive(state.derived, prices, raw_prices_batch, updated_at))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinframe.functions.cleaning import normalize_key, title_parts
 from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, epoch_ms_to_date, parse_date, ts_ntz
@@ -22,6 +23,9 @@ SENTIMENT_LOOKBACK_DAYS = 30
 # A price payload covering more than this many distinct days is a backfill.
 BACKFILL_MIN_DAYS = 30
 
+# Of a price response, only its list of points, whatever they hold.
+PRICES_ONLY = T.StructType([T.StructField("prices", T.ArrayType(T.StringType()))])
+
 PRICE_LANDING_KEY = ["asset_id", "body", "fetched_at", "batch_id"]
 SENTIMENT_LANDING_KEY = ["body", "fetched_at", "batch_id"]
 
@@ -169,3 +173,22 @@ def backfill_batch(price_payloads: DataFrame, asset_payloads: DataFrame, tracked
     ).filter(F.col("date") >= F.col("backfill_from")).drop("backfill_from")
     labels = asset_labels(asset_payloads, price_payloads)
     return price_rows(points, labels, BACKFILL_SOURCE, ingested_at=run_at, batch_id=batch_id)
+
+
+def failed_price_fetches(price_payloads: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Tracked assets without usable prices in a load, with the reason: batch_id, asset_id, run_date, reason.
+
+    Each load should bring every asset tracked by then. ``not_landed``: nothing came;
+    ``no_prices``: a readable response without prices; ``unreadable``: only broken
+    or empty responses. One usable landing is enough, however many others failed.
+    """
+    landed = price_payloads.select(
+        "batch_id", normalize_key("asset_id").alias("asset_id"), "fetched_at", decode.is_json("body").alias("_json"),
+        (F.size(decode.parse_document("body", PRICES_ONLY)["prices"]) > 0).alias("_prices"))
+    runs = landed.groupBy("batch_id").agg(F.to_date(F.min("fetched_at")).alias("run_date"))
+    since = tracked.select(normalize_key("asset_id").alias("asset_id"), "tracked_from").groupBy("asset_id").agg(F.min("tracked_from").alias("_since"))
+    expected = since.filter(F.col("asset_id").isNotNull()).join(runs, F.col("_since") <= F.col("run_date"))
+    outcome = landed.groupBy("batch_id", "asset_id").agg(F.max(F.coalesce("_prices", F.lit(False))).alias("_usable"), F.max("_json").alias("_json"))
+    reason = F.when(F.col("_usable").isNull(), "not_landed").when(F.col("_json"), "no_prices").otherwise("unreadable")
+    return expected.join(outcome, ["batch_id", "asset_id"], "left").filter(~F.coalesce("_usable", F.lit(False))).select(
+        "batch_id", "asset_id", "run_date", reason.alias("reason"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinframe.functions.cleaning import strip_spaces
 from coinframe.functions.timefmt import (
     DateLike, TimeLike, date_lit, hours_before, parse_date, parse_ts,
 )
@@ -253,3 +254,21 @@ def enforce(report: DataFrame, what: str = "quality checks") -> DataFrame:
         raise RuntimeError(f"{what} failed: {[row.asDict() for row in bad]}")
     return report
 
+
+def sentiment_label_conflicts(staged_sentiment: DataFrame, bands: DataFrame) -> DataFrame:
+    """Staged days whose label is not that of the published band their value falls in.
+
+    ``bands`` come in dated editions; a day is judged by the newest edition begun by
+    then. An edition lists the lowest value of each label's band. Days without a
+    label, before the first edition or below its lowest value are not judged. Labels
+    are compared without regard to case and surrounding spaces.
+    """
+    edition = bands.groupBy("valid_from").agg(F.collect_set(F.struct("min_value", "classification")).alias("_bands"))
+    until = F.lead("valid_from").over(Window.orderBy("valid_from"))  # few rows: one for each edition
+    editions = edition.select(F.col("valid_from").alias("_from"), until.alias("_until"), "_bands")
+    judged = staged_sentiment.join(
+        editions, (F.col("date") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("date") < F.col("_until"))))
+    band = F.array_max(F.filter("_bands", lambda b: b["min_value"] <= F.col("fear_greed_value")))
+    expected = strip_spaces(band["classification"])
+    return judged.select("date", "fear_greed_value", "classification", expected.alias("expected_classification")).filter(
+        F.lower(strip_spaces("classification")) != F.lower("expected_classification"))

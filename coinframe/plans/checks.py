@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import DateLike, TimeLike, parse_ts
-from coinframe.operators import dimension, features, quality, staging
+from coinframe.operators import dimension, features, ingest, quality, staging
 from coinframe.schemas import SENTIMENT_LABELS, VOLATILITY_REGIMES
 from coinframe.session import materialize
 from coinframe.sources import sinks, tables
@@ -192,6 +192,18 @@ def check_sentiment_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sentiment_out_of_range(tables.raw_sentiment(spark, data_dir))
 
 
+def sentiment_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sentiment days whose label disagrees with the published band of their value."""
+    staged = staging.stage_sentiment(tables.raw_sentiment(spark, data_dir))
+    return quality.sentiment_label_conflicts(staged, tables.read_table(spark, data_dir, "sentiment_bands"))
+
+
+def failed_price_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked assets that a price load skipped, with the reason, to fetch again."""
+    return ingest.failed_price_fetches(
+        tables.read_table(spark, data_dir, "price_payloads"), tables.read_table(spark, data_dir, "tracked_assets"))
+
+
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with a negative measure or a close not above zero."""
     return quality.negative_measures(Models(spark, data_dir).fact)

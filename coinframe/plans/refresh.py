@@ -12,17 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.functions.timefmt import TimeLike, date_lit, parse_ts, ts_ntz
-from coinframe.operators import dimension, features, incremental, ingest, merge, staging
+from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, parse_ts, ts_ntz
+from coinframe.operators import candles, dimension, features, incremental, ingest, merge, staging
 from coinframe.plans import layers
 from coinframe.schemas import (
-    FACT_MARKET_DAILY, MARKET_FEATURES, RAW_PRICES, RAW_SENTIMENT, STG_PRICES,
+    FACT_MARKET_DAILY, MARKET_FEATURES, RAW_PRICES, RAW_SENTIMENT, STG_PRICES, STG_SENTIMENT,
 )
 from coinframe.session import materialize, work_dir
-from coinframe.sources import fs, sinks, tables
+from coinframe.sources import parts, payloads, sinks, tables
 from coinframe.sources.tables import conform
 
 DEFAULT_SPLIT = "2026-06-01 00:00:00"
@@ -72,70 +72,78 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
     return _save(spark, merged, f"{out_dir}/merged", ["asset_id", "date"])
 
 
-STATE_TABLES = ("prices", "sentiment", "curated")
-COMMITTED = "_COMMITTED"
+BUCKETS = 64  # groups of assets in a new state; a state keeps the number it began with
 
 
-def state_saver(spark: SparkSession, folder: str) -> incremental.Saver:
-    """A saver writing each state table once under ``folder``, clustered by its key, and reading it back."""
-    def save(name: str, df: DataFrame) -> DataFrame:
-        cluster = ["asset_id", "date"] if "asset_id" in df.columns else ["date"]
-        path = f"{folder}/{name}"
-        sinks.write_once(df.sortWithinPartitions(*cluster), path)
-        return spark.read.parquet(path)
+def _bucket(count: int) -> Column:
+    """An asset's bucket, such as ``5-of-64``."""
+    return F.concat(F.pmod(F.xxhash64("asset_id"), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+
 
-    return save
+def _write_state(df: DataFrame, state_dir: str, name: str, buckets: int) -> parts.Parts:
+    if name == "sentiment":
+        return parts.write_parts(df.coalesce(1), state_dir, name, F.lit("all"), ["date"])
+    return parts.write_parts(df, state_dir, name, _bucket(buckets), ["asset_id", "date"])
 
 
-def _commit(spark: SparkSession, folder: str) -> None:
-    sinks.write_once(spark.createDataFrame([(folder,)], "state string"), f"{folder}/{COMMITTED}")
+def _read_state(spark: SparkSession, state_dir: str, current: parts.Parts, only: list[str] | None = None) -> incremental.CuratedState:
+    """The state as far as ``current`` has it, limited to some buckets of assets if given."""
+    empty = incremental.full_state(spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT))
 
+    def read(name: str, only: list[str] | None = None) -> DataFrame:
+        found = parts.read_parts(spark, state_dir, current, name, only)
+        return getattr(empty, name) if found is None else found
 
-def latest_state_folder(spark: SparkSession, state_dir: str) -> str | None:
-    """The newest state version whose tables were all written (its commit marker exists)."""
-    names = [n for n in fs.list_dirs(spark, state_dir) if n.startswith(sinks.VERSION_PREFIX)]
-    for name in sorted(names, reverse=True):
-        folder = f"{state_dir.rstrip('/')}/{name}"
-        if fs.exists(spark, f"{folder}/{COMMITTED}/{sinks.SUCCESS}"):
-            return folder
-    return None
+    return incremental.CuratedState(read("prices", only), read("sentiment"), read("derived", only))
 
 
 def load_state(spark: SparkSession, state_dir: str) -> incremental.CuratedState:
     """The newest committed curated state under ``state_dir``, or the empty state."""
-    folder = latest_state_folder(spark, state_dir)
-    if folder is None:
-        return incremental.full_state(
-            spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT)
-        )
-    return incremental.CuratedState(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+    return _read_state(spark, state_dir, parts.current_parts(spark, state_dir))
 
 
 def save_full_state(spark: SparkSession, state_dir: str, raw_prices: DataFrame,
-                    raw_sentiment: DataFrame) -> incremental.CuratedState:
-    """Rebuild the curated state from whole raw tables as a new committed version."""
-    folder = sinks.new_version_dir(state_dir)
-    state = incremental.full_state(raw_prices, raw_sentiment, save=state_saver(spark, folder))
-    _commit(spark, folder)
-    return state
+                    raw_sentiment: DataFrame, buckets: int = BUCKETS) -> incremental.CuratedState:
+    """Build the curated state of a new ``state_dir`` from whole raw tables, in ``buckets`` groups of assets."""
+    written: parts.Parts = {}
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        new = _write_state(df, state_dir, name, buckets)
+        written.update(new)
+        found = parts.read_parts(spark, state_dir, new, name)
+        return df if found is None else found
+
+    incremental.full_state(raw_prices, raw_sentiment, save=save)
+    parts.commit_parts(spark, state_dir, written)
+    return load_state(spark, state_dir)
 
 
 def apply_raw_batch(spark: SparkSession, state_dir: str, raw_prices_batch: DataFrame,
-                    raw_sentiment_batch: DataFrame) -> incremental.CuratedState:
+                    raw_sentiment_batch: DataFrame, updated_at: TimeLike = features.DEFAULT_UPDATED_AT) -> incremental.CuratedState:
     """Apply newly arrived raw rows to the newest committed state under ``state_dir``.
 
-    The production form of a restatement: only the touched assets are
-    recomputed and all four state tables are written into a new version
-    folder that is committed last, so a failure half-way leaves the previous
-    state in force. Applying the same batch again yields the same rows, so a
-    replayed run is harmless.
+    Only the buckets of the batch's assets are read and written; the files of all
+    others stay in use. Everything is committed last and at once, so a failure
+    half-way leaves the previous state in force. Applying the same batch again
+    yields the same rows, so a replayed run is harmless.
     """
-    previous = load_state(spark, state_dir)
-    folder = sinks.new_version_dir(state_dir)
-    state = incremental.apply_batch(previous, raw_prices_batch, raw_sentiment_batch,
-                                    save=state_saver(spark, folder))
-    _commit(spark, folder)
-    return state
+    current = parts.current_parts(spark, state_dir)
+    buckets = next((int(part.split("-of-")[1]) for name, part in current if name == "prices"), BUCKETS)
+    batch = materialize(incremental.price_versions(raw_prices_batch))
+    touched = [r[0] for r in batch.select(_bucket(buckets)).distinct().collect()]  # at most one row for each bucket
+    written: parts.Parts = {}
+    if touched:
+        state = _read_state(spark, state_dir, current, touched)
+        written.update(_write_state(incremental.merge_prices(state.prices, batch), state_dir, "prices", buckets))
+        prices = parts.read_parts(spark, state_dir, written, "prices")
+        written.update(_write_state(incremental.rederive(state.derived, prices, batch, updated_at), state_dir, "derived", buckets))
+    days = materialize(incremental.sentiment_versions(raw_sentiment_batch))
+    if not days.isEmpty():
+        stored = _read_state(spark, state_dir, current, []).sentiment
+        written.update(_write_state(incremental.merge_sentiment(stored, days), state_dir, "sentiment", buckets))
+    if written:
+        parts.commit_parts(spark, state_dir, written)
+    return load_state(spark, state_dir)
 
 
 def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFAULT_SPLIT,
@@ -153,6 +161,60 @@ def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFA
     return applied.mart.select(*features.MART_COLUMNS)
 
 
+def refresh_recent_sentiment(spark: SparkSession, data_dir: str, loaded_since: TimeLike = "2026-06-15 00:00:00",
+                             as_of_date: DateLike = "2026-06-30", days: int = ingest.SENTIMENT_LOOKBACK_DAYS,
+                             table_dir: str | None = None) -> DataFrame:
+    """Bring the sentiment loaded since ``loaded_since`` into the staged table stored before; returns the table."""
+    table_dir = table_dir or work_dir(spark, "stg_sentiment")
+    raw = tables.raw_sentiment(spark, data_dir)
+    if not parts.current_parts(spark, table_dir):
+        update_sentiment(spark, table_dir, _before(raw, loaded_since))
+    return update_sentiment(spark, table_dir, ingest.sentiment_scope(_from(raw, loaded_since), as_of_date, days))
+
+
+BASE = "base"
+FOLD_AFTER = 120  # updated days, after which the stored sentiment is written as one part again
+
+
+def read_sentiment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored staged sentiment: the days updated since the last whole write, and all others from that."""
+    current = parts.current_parts(spark, table_dir)
+    days = [part for _, part in current if part != BASE]
+    base = parts.read_parts(spark, table_dir, current, "stg_sentiment", [BASE])
+    recent = parts.read_parts(spark, table_dir, current, "stg_sentiment", days)
+    if base is None:
+        base = spark.createDataFrame([], STG_SENTIMENT).drop("_processed_at")
+    return base if recent is None else base.filter(~F.col("date").cast("string").isin(days)).unionByName(recent)
+
+
+def update_sentiment(spark: SparkSession, table_dir: str, raw_sentiment: DataFrame) -> DataFrame:
+    """Replace the days that ``raw_sentiment`` has valid rows for in the stored staged table; returns the table.
+
+    An update writes a part for each of its days and leaves the files of all other
+    days as they are.
+    """
+    current = parts.current_parts(spark, table_dir)
+    staged = staging.market_sentiment_view(staging.stage_sentiment(raw_sentiment))
+    parts.commit_parts(spark, table_dir, parts.write_parts(
+        staged, table_dir, "stg_sentiment", F.col("date").cast("string") if current else F.lit(BASE), ["date"]))
+    if len(current) > FOLD_AFTER:
+        whole = parts.write_parts(read_sentiment(spark, table_dir), table_dir, "stg_sentiment", F.lit(BASE), ["date"])
+        parts.commit_parts(spark, table_dir, whole, replaced=parts.current_parts(spark, table_dir))
+    return read_sentiment(spark, table_dir)
+
+
+def build_daily_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write true daily candles of all landed price points as a staged table; returns the new version."""
+    points = payloads.timed_price_points(tables.read_table(spark, data_dir, "price_payloads"))
+    return _save(spark, candles.daily_candles(points), out_dir or work_dir(spark, "stg_candles"), ["asset_id", "date"])
+
+
+def build_asset_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the asset dimension with its history, one row per period of a symbol and name; returns the new version."""
+    history = dimension.asset_history(layers.staged_prices(spark, data_dir))
+    return _save(spark, history, out_dir or work_dir(spark, "dim_asset_history"), ["asset_id", "version"])
+
+
 def replay_dim_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset dimension after one upsert per ingest day, in ingest order."""
     return dimension.replay_daily_merges(staging.valid_prices(tables.raw_prices(spark, data_dir)))

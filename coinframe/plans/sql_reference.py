@@ -847,3 +847,75 @@ SELECT asset_id, date, log_return_1d, market_return, pairs,
        CASE WHEN pairs >= 2 AND vx > 0 THEN cov / vx END AS beta_30d,
        CASE WHEN pairs >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx * vy) END AS correlation_30d
 FROM rolled"""
+
+# ---------------------------------------------------------------------------
+# Candles, history, published bands, skipped loads and the recent sentiment
+# ---------------------------------------------------------------------------
+
+BUILD_DAILY_CANDLES = """
+WITH parsed AS (
+  SELECT lower(trim(asset_id, ' ')) AS asset_id, fetched_at, batch_id,
+         json_transform(body, '{"prices": [["DOUBLE"]]}').prices AS prices,
+         json_transform(body, '{"total_volumes": [["DOUBLE"]]}').total_volumes AS vols,
+         json_transform(body, '{"market_caps": [["DOUBLE"]]}').market_caps AS caps
+  FROM price_payloads WHERE body IS NOT NULL AND json_valid(body)
+),
+numbered AS (SELECT *, unnest(range(0, coalesce(len(prices), 0))) AS i FROM parsed),
+points AS (
+  SELECT asset_id, CAST(prices[i + 1][1] AS BIGINT) AS ms, prices[i + 1][2] AS price,
+         vols[i + 1][2] AS volume, caps[i + 1][2] AS market_cap, fetched_at, batch_id, i
+  FROM numbered WHERE prices[i + 1][1] IS NOT NULL AND prices[i + 1][2] > 0
+),
+moments AS (
+  SELECT *, CAST(to_timestamp(ms / 1000.0) AS DATE) AS date FROM points
+  QUALIFY row_number() OVER (PARTITION BY asset_id, ms ORDER BY fetched_at DESC, batch_id DESC, i DESC, price DESC,
+                             volume DESC NULLS LAST, market_cap DESC NULLS LAST) = 1
+),
+days AS (SELECT asset_id, date, min(ms) AS first, max(ms) AS last, max(price) AS high, min(price) AS low, count(*) AS points FROM moments GROUP BY ALL)
+SELECT d.asset_id, d.date, f.price, d.high, d.low, l.price, l.volume, l.market_cap, d.points
+FROM days d JOIN moments f ON f.asset_id = d.asset_id AND f.ms = d.first JOIN moments l ON l.asset_id = d.asset_id AND l.ms = d.last"""
+
+BUILD_ASSET_HISTORY = "WITH " + STAGED_PRICES_CTE + """,
+named AS (SELECT asset_id, symbol, name, date FROM stg_prices WHERE symbol IS NOT NULL AND name IS NOT NULL),
+changes AS (
+  SELECT *, CASE WHEN lag(symbol) OVER w = symbol AND lag(name) OVER w = name THEN 0 ELSE 1 END AS new
+  FROM named WINDOW w AS (PARTITION BY asset_id ORDER BY date)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY asset_id ORDER BY date) AS version FROM changes),
+versions AS (SELECT asset_id, version, any_value(symbol) AS symbol, any_value(name) AS name, min(date) AS valid_from FROM numbered GROUP BY ALL)
+SELECT v.asset_id, CAST(v.version AS INTEGER), v.symbol, v.name, v.valid_from, n.valid_from - 1, n.valid_from IS NULL
+FROM versions v LEFT JOIN versions n ON n.asset_id = v.asset_id AND n.version = v.version + 1"""
+
+SENTIMENT_LABEL_CONSISTENCY = "WITH " + STAGED_SENTIMENT_CTE + """,
+judged AS (
+  SELECT s.date, s.fear_greed_value, s.classification,
+         (SELECT trim(b.classification, ' ') FROM sentiment_bands b
+          WHERE b.valid_from = (SELECT max(valid_from) FROM sentiment_bands e WHERE e.valid_from <= s.date)
+            AND b.min_value <= s.fear_greed_value
+          ORDER BY b.min_value DESC, b.classification DESC LIMIT 1) AS expected
+  FROM stg_sentiment s)
+SELECT * FROM judged WHERE lower(trim(classification, ' ')) <> lower(expected)"""
+
+FAILED_PRICE_FETCHES = """
+WITH landed AS (
+  SELECT batch_id, lower(trim(asset_id, ' ')) AS asset_id, fetched_at, coalesce(json_valid(body), false) AS readable,
+         CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.prices'), 0) > 0 ELSE false END AS usable
+  FROM price_payloads),
+runs AS (SELECT batch_id, CAST(min(fetched_at) AS DATE) AS run_date FROM landed GROUP BY batch_id),
+tracked AS (SELECT lower(trim(asset_id, ' ')) AS asset_id, min(tracked_from) AS since FROM tracked_assets GROUP BY 1)
+SELECT r.batch_id, t.asset_id, r.run_date,
+       CASE WHEN count(l.batch_id) = 0 THEN 'not_landed' WHEN bool_or(l.readable) THEN 'no_prices' ELSE 'unreadable' END
+FROM runs r JOIN tracked t ON t.since <= r.run_date LEFT JOIN landed l ON l.batch_id = r.batch_id AND l.asset_id = t.asset_id
+GROUP BY ALL HAVING NOT coalesce(bool_or(l.usable), false)"""
+
+_NEWEST_SENTIMENT = """
+SELECT date, value, trim(classification, ' ') AS classification, _batch_id FROM raw_sentiment
+WHERE date IS NOT NULL AND value BETWEEN 0 AND 100 AND {when}
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY _ingested_at DESC, _seq DESC NULLS LAST, value DESC,
+                           trim(classification, ' ') DESC NULLS LAST, _source DESC, _batch_id DESC) = 1"""
+
+REFRESH_RECENT_SENTIMENT = (
+    "WITH stored AS (" + _NEWEST_SENTIMENT.format(when="_ingested_at < TIMESTAMP '2026-06-15'")
+    + "), fresh AS (" + _NEWEST_SENTIMENT.format(
+        when="_ingested_at >= TIMESTAMP '2026-06-15' AND date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'")
+    + ") SELECT * FROM fresh UNION ALL SELECT * FROM stored WHERE date NOT IN (SELECT date FROM fresh)"
+)

@@ -72,6 +72,8 @@ PRICE_PAYLOADS = _schema(("asset_id", S), ("body", S), ("fetched_at", TS), ("bat
 ASSET_PAYLOADS = _schema(("asset_id", S), ("body", S), ("fetched_at", TS), ("batch_id", S))
 SENTIMENT_PAYLOADS = _schema(("body", S), ("fetched_at", TS), ("batch_id", S))
 
+SENTIMENT_BANDS = _schema(("classification", S), ("min_value", I), ("valid_from", DT))
+
 TRACKED_ASSETS = _schema(("asset_id", S), ("tracked_from", DT), ("backfill_days", I))
 
 # JSON shapes of the landed bodies: only the fields the decoders read.
@@ -97,6 +99,7 @@ TABLES: dict[str, T.StructType] = {
     "sentiment_payloads": SENTIMENT_PAYLOADS,
     "asset_dim_current": DIM_ASSET,
     "tracked_assets": TRACKED_ASSETS,
+    "sentiment_bands": SENTIMENT_BANDS,
     "stg_prices": STG_PRICES,
     "stg_sentiment": STG_SENTIMENT,
     "dim_asset": DIM_ASSET,

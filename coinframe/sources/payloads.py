@@ -54,6 +54,17 @@ def decode_price_payload(payloads: DataFrame) -> DataFrame:
     )
 
 
+def timed_price_points(payloads: DataFrame) -> DataFrame:
+    """One row per ``prices`` element with its exact time in milliseconds; elements without a time a day can be told from are left out."""
+    parsed = payloads.select("asset_id", "fetched_at", "batch_id", parse_document("body", PRICE_BODY).alias("j"))
+    points = parsed.select("asset_id", "fetched_at", "batch_id", "j.total_volumes", "j.market_caps", F.posexplode("j.prices").alias("seq", "point"))
+    return points.select(
+        "asset_id", F.get("point", 0).try_cast("bigint").alias("time_ms"), epoch_ms_to_date(F.get("point", 0)).alias("date"),
+        F.get("point", 1).alias("price"), F.get(F.get("total_volumes", F.col("seq")), 1).alias("volume"),
+        F.get(F.get("market_caps", F.col("seq")), 1).alias("market_cap"), "fetched_at", "batch_id", "seq",
+    ).filter(F.col("date").isNotNull())
+
+
 def decode_sentiment_payload(payloads: DataFrame) -> DataFrame:
     """One row per ``data`` element: UTC day of the epoch-seconds stamp, int value, label."""
     parsed = payloads.select("fetched_at", "batch_id", parse_document("body", SENTIMENT_BODY).alias("j"))

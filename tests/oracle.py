@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "raw_prices", "raw_sentiment", "price_payloads", "asset_payloads",
-    "sentiment_payloads", "asset_dim_current", "tracked_assets",
+    "sentiment_payloads", "asset_dim_current", "tracked_assets", "sentiment_bands",
 ]
 
 

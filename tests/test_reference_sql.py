@@ -91,6 +91,11 @@ CASES = {
     "ingest_prices_daily": (ingest.ingest_prices_daily, ref.INGEST_PRICES_DAILY, 14, False),
     "ingest_sentiment_daily": (ingest.ingest_sentiment_daily, ref.INGEST_SENTIMENT_DAILY, 7, False),
     "backfill_prices": (ingest.backfill_prices, ref.BACKFILL_PRICES, 14, False),
+    "build_daily_candles": (refresh.build_daily_candles, ref.BUILD_DAILY_CANDLES, 2, False),
+    "build_asset_history": (refresh.build_asset_history, ref.BUILD_ASSET_HISTORY, 2, False),
+    "sentiment_label_consistency": (checks.sentiment_label_consistency, ref.SENTIMENT_LABEL_CONSISTENCY, 1, False),
+    "failed_price_fetches": (checks.failed_price_fetches, ref.FAILED_PRICE_FETCHES, 2, False),
+    "refresh_recent_sentiment": (refresh.refresh_recent_sentiment, ref.REFRESH_RECENT_SENTIMENT, 1, False),
 }
 
 

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from coinframe.operators import dimension, incremental, merge, staging
+from coinframe.operators import dimension, incremental, ingest, merge, staging
 from coinframe.plans import layers, refresh
-from coinframe.schemas import DIM_ASSET, FACT_MARKET_DAILY
-from coinframe.sources import sinks, tables
+from coinframe.schemas import DIM_ASSET, FACT_MARKET_DAILY, RAW_SENTIMENT
+from coinframe.sources import parts, sinks, tables
 
 UPDATED = dt.datetime(2026, 7, 1, 7, 30)
 OLD = dt.datetime(2026, 5, 31, 7, 42)
@@ -82,6 +82,47 @@ def test_restatement_equals_full_rebuild_and_rerun_changes_nothing(spark, reques
                        sort_on=2)
 
 
+def data_files(folder: str) -> dict[str, float]:
+    """Every data file below ``folder`` with the time of its last change."""
+    found = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    return {f: os.path.getmtime(f) for f in found}
+
+
+def test_a_batch_of_one_asset_writes_only_its_bucket(spark, small_dir, scratch):
+    raw_p, raw_s = tables.raw_prices(spark, small_dir), tables.raw_sentiment(spark, small_dir)
+    state = refresh.save_full_state(spark, scratch, raw_p, raw_s, buckets=4)
+    asset = state.prices.first().asset_id
+    parts_before, files = parts.current_parts(spark, scratch), data_files(scratch)
+    batch = raw_p.filter(staging.normalize_key("asset_id") == asset).withColumn("_ingested_at", F.lit("2027-01-01 06:00:00").cast("timestamp_ntz"))
+    refresh.apply_raw_batch(spark, scratch, batch, raw_s.limit(0))
+    after = parts.current_parts(spark, scratch)
+    assert len({part for table, part in after if table == "prices"}) > 1
+    changed = {key for key in after if after[key] != parts_before.get(key)}
+    assert len(changed) == 2 and {table for table, _ in changed} == {"prices", "derived"} and len({part for _, part in changed}) == 1
+    assert files.items() <= data_files(scratch).items()
+
+
+def test_recent_sentiment_leaves_older_days_and_their_files_alone(spark, scratch, monkeypatch):
+    """Day 1 is stored and corrected too late; day 20 is corrected, once with an invalid value; day 21 is new. All made up."""
+    def loaded(rows):
+        return spark.createDataFrame([(dt.date(2024, 5, d), v, c, dt.datetime(2024, 5, t), "src", f"run{t}", 0) for d, v, c, t in rows], RAW_SENTIMENT)
+
+    refresh.update_sentiment(spark, scratch, loaded([(1, 10, "Fear", 2), (20, 50, "Neutral", 21), (19, 40, "Fear", 20)]))
+    before, files = parts.current_parts(spark, scratch), data_files(scratch)
+    late = loaded([(1, 99, "Greed", 22), (20, 60, None, 22), (20, 999, "Greed", 23), (19, -1, "Greed", 23), (21, 70, "Greed", 22)])
+    for _ in range(2):
+        got = refresh.update_sentiment(spark, scratch, ingest.sentiment_scope(late, "2024-05-21", 10))
+        assert sorted(tuple(r) for r in got.collect()) == [
+            (dt.date(2024, 5, 1), 10, "Fear", "run2"), (dt.date(2024, 5, 19), 40, "Fear", "run20"),
+            (dt.date(2024, 5, 20), 60, None, "run22"), (dt.date(2024, 5, 21), 70, "Greed", "run22")]
+    after = parts.current_parts(spark, scratch)
+    assert {part for (_, part), folder in after.items() if before.get(("stg_sentiment", part)) != folder} == {"2024-05-20", "2024-05-21"}
+    assert files.items() <= data_files(scratch).items()
+    monkeypatch.setattr(refresh, "FOLD_AFTER", 1)
+    folded = refresh.update_sentiment(spark, scratch, ingest.sentiment_scope(late, "2024-05-21", 10))
+    assert set(parts.current_parts(spark, scratch)) == {("stg_sentiment", "base")} and sorted(folded.collect()) == sorted(got.collect())
+
+
 def test_replayed_daily_merges_match_a_day_by_day_loop(spark, small_dir):
     """Closed form against the literal procedure: one upsert per ingest day, in order."""
     valid = staging.valid_prices(tables.raw_prices(spark, small_dir)).withColumn(

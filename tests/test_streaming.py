@@ -69,7 +69,7 @@ def test_mart_stream_equals_full_rebuild(spark, small_dir, scratch):
                                              sentiment_source=sentiment, max_files_per_trigger=1)
     expected = layers.build_mart_volatility(spark, small_dir)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected), sort_on=4)
-    assert len([d for d in os.listdir(os.path.join(out, "state")) if d.startswith("version=")]) >= 3
+    assert len([d for d in os.listdir(os.path.join(out, "state", "_manifests")) if d.startswith("version=")]) >= 3
 
 
 def test_staged_stream_resumes_after_restart(spark, small_dir, scratch):

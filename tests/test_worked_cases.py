@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from coinframe.operators import analytics, dimension, quality, reports
+from coinframe.operators import analytics, candles, dimension, ingest, quality, reports
+from coinframe.sources.payloads import timed_price_points
 
 
 def day(n: int) -> dt.date:
@@ -111,3 +112,40 @@ def test_drift_names_every_reason(spark):
 def test_only_a_high_below_its_low_is_swapped(spark):
     df = spark.createDataFrame([("a", day(1), 1.0, 2.0), ("a", day(2), 2.0, 2.0), ("a", day(3), None, 1.0)], "asset_id string, date date, high double, low double")
     assert rows(quality.swapped_high_low(df)) == [("a", day(1), 1.0, 2.0)]
+
+
+def test_candles_follow_the_time_of_the_points(spark):
+    """Two landings: the later fetch corrects the price at 2 ms and brings the day's first point last."""
+    bodies = [('{"prices": [[2, 5.0], [9, 7.0], [null, 1.0], [4, null], [5, -1.0]], "total_volumes": [[2, 20.0], [9, 90.0]]}', 1),
+              ('{"prices": [[2, 6.0], [86400000, 8.0], [1, 6.5]]}', 2), ("broken", 3)]
+    landed = spark.createDataFrame([(" A", b, at(n), "run") for b, n in bodies * 2], "asset_id string, body string, fetched_at timestamp_ntz, batch_id string")
+    first = dt.date(1970, 1, 1)
+    assert rows(candles.daily_candles(timed_price_points(landed))) == sorted([
+        ("a", first, 6.5, 7.0, 6.0, 7.0, 90.0, None, 3), ("a", first + dt.timedelta(1), 8.0, 8.0, 8.0, 8.0, None, None, 1)], key=repr)
+
+
+def test_every_day_falls_in_one_period_of_labels(spark):
+    """The name goes to B and comes back; a day without a symbol ends nothing."""
+    named = [(1, "S", "A"), (2, None, "B"), (3, "S", "A"), (5, "S", "B"), (6, "S", "B"), (9, "S", "A")]
+    df = spark.createDataFrame([("a", s, n, day(d)) for d, s, n in named] + [("b", None, "B", day(1))], "asset_id string, symbol string, name string, date date")
+    assert rows(dimension.asset_history(df)) == [
+        ("a", 1, "S", "A", day(1), day(4), False), ("a", 2, "S", "B", day(5), day(8), False), ("a", 3, "S", "A", day(9), None, True)]
+
+
+def test_labels_are_judged_by_the_edition_of_their_day(spark):
+    bands = spark.createDataFrame([("Low", 0, day(2)), (" high", 50, day(2)), (" high", 50, day(2)), ("Low", 10, day(5)), ("High", 70, day(5))],
+                                  "classification string, min_value int, valid_from date")
+    found = [(1, 60, "Low"), (2, 50, "Low"), (3, 50, " HIGH "), (4, 49, None), (5, 60, "High"), (6, 9, "High"), (7, 70, "Low")]
+    staged = spark.createDataFrame([(day(d), v, c) for d, v, c in found], "date date, fear_greed_value int, classification string")
+    assert rows(quality.sentiment_label_conflicts(staged, bands)) == [
+        (day(2), 50, "Low", "high"), (day(5), 60, "High", "Low"), (day(7), 70, "Low", "High")]
+
+
+def test_skipped_fetches_name_their_reason(spark):
+    full, empty = '{"prices": [[1, 2.0]]}', '{"prices": []}'
+    landed = [("one", "A ", full, 2), ("one", "a", None, 2), ("one", "b", empty, 2), ("one", "b", "{", 2), ("one", "c", "{", 2), ("one", "c", None, 3), ("two", "b", full, 4)]
+    payloads = spark.createDataFrame([(a, b, at(t), run) for run, a, b, t in landed], "asset_id string, body string, fetched_at timestamp_ntz, batch_id string")
+    tracked = spark.createDataFrame([("a", day(1)), ("B ", day(9)), ("b", day(2)), ("c", day(1)), ("d", day(3))], "asset_id string, tracked_from date")
+    assert rows(ingest.failed_price_fetches(payloads, tracked)) == sorted([
+        ("one", "b", day(2), "no_prices"), ("one", "c", day(2), "unreadable"),
+        ("two", "a", day(4), "not_landed"), ("two", "c", day(4), "not_landed"), ("two", "d", day(4), "not_landed")], key=repr)
