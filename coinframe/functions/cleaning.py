@@ -27,8 +27,7 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def title_parts(c, sep: str = "-") -> Column:
-    """Title-case each ``sep``-separated part: ``matic-network`` -> ``Matic-Network``."""
-    return F.array_join(
-        F.transform(F.split(as_col(c), sep), lambda part: F.initcap(part)), sep
-    )
+def title_letters(c) -> Column:
+    """Upper-case each letter that follows no letter and lower-case all others: ``1inch-network`` -> ``1Inch-Network``."""
+    runs = F.regexp_extract_all(as_col(c), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    return F.array_join(F.transform(runs, lambda run: F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 2**31 - 1)))), "")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinframe.functions.cleaning import normalize_key, title_parts
+from coinframe.functions.cleaning import normalize_key, title_letters
 from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, epoch_ms_to_date, parse_date, ts_ntz
 from coinframe.schemas import RAW_PRICES, RAW_SENTIMENT
 from coinframe.sources import payloads as decode
+from coinframe.sources.sinks import LANDING
 
 # Source labels stamped into raw._source, as the raw tables record them: daily price
 # loads, manual price backfills, and the daily sentiment index.
@@ -36,9 +37,10 @@ def unique_landings(payloads: DataFrame, key: list[str]) -> DataFrame:
     A grouped aggregate on the landing's columns, combined map-side, so a
     landing retried many times is reduced before the shuffle. (The streaming
     load keys its deduplication state by a digest instead, to keep bodies out
-    of the state store.)
+    of the state store.) ``_landing`` is a digest of the landing, which tells its
+    points from those of other landings once they are stored.
     """
-    return payloads.dropDuplicates(key)
+    return payloads.dropDuplicates(key).withColumn(LANDING, F.sha2(F.to_json(F.struct(*key)), 256))
 
 
 def label_fallback(asset_id, style: str = "daily") -> tuple:
@@ -46,13 +48,13 @@ def label_fallback(asset_id, style: str = "daily") -> tuple:
 
     ``daily``: the upper-cased id and the id itself. ``loader`` (the manual
     loader's convention): the first five characters upper-cased and the id
-    title-cased part by part (``matic-network`` -> ``Matic-Network``).
+    in title case (``matic-network`` -> ``Matic-Network``).
     """
     asset_id = F.col(asset_id) if isinstance(asset_id, str) else asset_id
     if style == "daily":
         return F.upper(asset_id), asset_id
     if style == "loader":
-        return F.upper(F.substring(asset_id, 1, 5)), title_parts(asset_id)
+        return F.upper(F.substring(asset_id, 1, 5)), title_letters(asset_id)
     raise ValueError(f"unknown fallback style {style!r}")
 
 
@@ -78,6 +80,11 @@ def asset_labels(asset_payloads: DataFrame, price_payloads: DataFrame, fallback:
     )
 
 
+def _landing(points: DataFrame) -> list[str]:
+    """The landing's digest, where the points carry one."""
+    return [LANDING] if LANDING in points.columns else []
+
+
 def price_rows(points: DataFrame, labels: DataFrame, source: str = PRICE_SOURCE,
                ingested_at: TimeLike | None = None, batch_id: str | None = None) -> DataFrame:
     """Decoded points shaped as raw price rows, labelled and stamped with lineage.
@@ -92,7 +99,8 @@ def price_rows(points: DataFrame, labels: DataFrame, source: str = PRICE_SOURCE,
         F.lit(source).alias("_source"),
         (F.lit(batch_id) if batch_id is not None else F.col("batch_id")).alias("_batch_id"),
         F.col("seq").alias("_seq"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_PRICES.fields])
+        *_landing(labelled),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_PRICES.fields], *_landing(labelled))
 
 
 def sentiment_rows(items: DataFrame, source: str = SENTIMENT_SOURCE) -> DataFrame:
@@ -103,7 +111,8 @@ def sentiment_rows(items: DataFrame, source: str = SENTIMENT_SOURCE) -> DataFram
         F.lit(source).alias("_source"),
         F.col("batch_id").alias("_batch_id"),
         F.col("seq").alias("_seq"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_SENTIMENT.fields])
+        *_landing(items),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_SENTIMENT.fields], *_landing(items))
 
 
 def daily_price_batch(price_payloads: DataFrame, asset_payloads: DataFrame) -> DataFrame:

@@ -72,7 +72,9 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
     return _save(spark, merged, f"{out_dir}/merged", ["asset_id", "date"])
 
 
-BUCKETS = 64  # groups of assets in a new state; a state keeps the number it began with
+# Groups of assets in a new state, which keeps their number. A batch rewrites whole groups, each in a
+# file of its own at least: take more for a large state.
+BUCKETS = 16
 
 
 def _bucket(count: int) -> Column:
@@ -88,11 +90,12 @@ def _write_state(df: DataFrame, state_dir: str, name: str, buckets: int) -> part
 
 def _read_state(spark: SparkSession, state_dir: str, current: parts.Parts, only: list[str] | None = None) -> incremental.CuratedState:
     """The state as far as ``current`` has it, limited to some buckets of assets if given."""
-    empty = incremental.full_state(spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT))
-
     def read(name: str, only: list[str] | None = None) -> DataFrame:
         found = parts.read_parts(spark, state_dir, current, name, only)
-        return getattr(empty, name) if found is None else found
+        if found is None:
+            empty = incremental.full_state(spark.createDataFrame([], RAW_PRICES), spark.createDataFrame([], RAW_SENTIMENT))
+            return getattr(empty, name)
+        return found
 
     return incremental.CuratedState(read("prices", only), read("sentiment"), read("derived", only))
 
@@ -139,7 +142,7 @@ def apply_raw_batch(spark: SparkSession, state_dir: str, raw_prices_batch: DataF
         written.update(_write_state(incremental.rederive(state.derived, prices, batch, updated_at), state_dir, "derived", buckets))
     days = materialize(incremental.sentiment_versions(raw_sentiment_batch))
     if not days.isEmpty():
-        stored = _read_state(spark, state_dir, current, []).sentiment
+        stored = load_state(spark, state_dir).sentiment
         written.update(_write_state(incremental.merge_sentiment(stored, days), state_dir, "sentiment", buckets))
     if written:
         parts.commit_parts(spark, state_dir, written)
@@ -147,16 +150,16 @@ def apply_raw_batch(spark: SparkSession, state_dir: str, raw_prices_batch: DataF
 
 
 def restate_late_data(spark: SparkSession, data_dir: str, split: TimeLike = DEFAULT_SPLIT,
-                      state_dir: str | None = None) -> DataFrame:
+                      state_dir: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Apply the raw rows arriving from ``split`` on to the state built before it; returns the mart.
 
-    Only the assets the batch touches are recomputed; corrected sentiment
-    days are patched into every asset's rows. The result equals a full
-    rebuild over all raw rows, and applying the batch again changes nothing.
+    Only the assets the batch touches are recomputed, and only their buckets
+    written. The result equals a full rebuild over all raw rows, and applying
+    the batch again changes nothing.
     """
     state_dir = state_dir or work_dir(spark, "restate")
     raw_p, raw_s = tables.raw_prices(spark, data_dir), tables.raw_sentiment(spark, data_dir)
-    save_full_state(spark, state_dir, _before(raw_p, split), _before(raw_s, split))
+    save_full_state(spark, state_dir, _before(raw_p, split), _before(raw_s, split), buckets)
     applied = apply_raw_batch(spark, state_dir, _from(raw_p, split), _from(raw_s, split))
     return applied.mart.select(*features.MART_COLUMNS)
 

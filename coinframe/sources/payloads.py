@@ -33,13 +33,19 @@ def is_json(body: str) -> Column:
     return parse_document(body, T.StringType()).isNotNull()
 
 
+def _other_columns(payloads: DataFrame) -> list[str]:
+    """Columns beyond those of a landed payload, which the decoders hand on."""
+    return [c for c in payloads.columns if c not in ("asset_id", "body", "fetched_at", "batch_id")]
+
+
 def decode_price_payload(payloads: DataFrame) -> DataFrame:
     """One row per ``prices`` element: UTC day, close (open/high/low copy it), volume, cap."""
+    others = _other_columns(payloads)
     parsed = payloads.select(
-        "asset_id", "fetched_at", "batch_id", parse_document("body", PRICE_BODY).alias("j")
+        *others, "asset_id", "fetched_at", "batch_id", parse_document("body", PRICE_BODY).alias("j")
     )
     points = parsed.select(
-        "asset_id", "fetched_at", "batch_id", "j.total_volumes", "j.market_caps",
+        *others, "asset_id", "fetched_at", "batch_id", "j.total_volumes", "j.market_caps",
         F.posexplode("j.prices").alias("seq", "point"),
     )
     close = F.get("point", 1)
@@ -50,7 +56,7 @@ def decode_price_payload(payloads: DataFrame) -> DataFrame:
         F.get(F.get("total_volumes", F.col("seq")), 1).alias("volume"),
         F.get(F.get("market_caps", F.col("seq")), 1).alias("market_cap"),
         "fetched_at", "batch_id",
-        F.col("seq").cast("bigint").alias("seq"),
+        F.col("seq").cast("bigint").alias("seq"), *others,
     )
 
 
@@ -67,14 +73,15 @@ def timed_price_points(payloads: DataFrame) -> DataFrame:
 
 def decode_sentiment_payload(payloads: DataFrame) -> DataFrame:
     """One row per ``data`` element: UTC day of the epoch-seconds stamp, int value, label."""
-    parsed = payloads.select("fetched_at", "batch_id", parse_document("body", SENTIMENT_BODY).alias("j"))
-    items = parsed.select("fetched_at", "batch_id", F.posexplode("j.data").alias("seq", "item"))
+    others = _other_columns(payloads)
+    parsed = payloads.select(*others, "fetched_at", "batch_id", parse_document("body", SENTIMENT_BODY).alias("j"))
+    items = parsed.select(*others, "fetched_at", "batch_id", F.posexplode("j.data").alias("seq", "item"))
     return items.select(
         epoch_s_to_date(F.col("item.timestamp")).alias("date"),
         F.col("item.value").try_cast("int").alias("value"),
         F.col("item.value_classification").alias("classification"),
         "fetched_at", "batch_id",
-        F.col("seq").cast("bigint").alias("seq"),
+        F.col("seq").cast("bigint").alias("seq"), *others,
     )
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from coinframe.sources import fs
 from coinframe.sources.tables import conform
 
 INGEST_DATE = "_ingest_date"
+LANDING = "_landing"  # digest of the response that a raw row comes from
 # CSV timestamps keep all six fractional digits (Spark's default keeps three).
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Fields may hold line breaks, so a reader cannot split a file; this bounds a file's size.
@@ -42,16 +44,17 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
 def append_raw(df: DataFrame, table_dir: str) -> None:
     """Append a raw batch, partitioned by ingest day and batch id, each row at most once.
 
-    Rows that the table already holds, equal in every column (NULL-safe), are
-    skipped, so rerunning a load appends nothing twice, while late landings of
-    a stored batch and other values from a repeated fetch are still added; no
-    stored file is touched. Only the ingest-day partitions the batch covers are read for
-    the check. The ingest-day partition lets recency checks prune old files.
-    An empty batch writes nothing.
+    A row is known by its load, the digest of its landing and its position there; rows
+    without a digest by all their columns (NULL-safe). Rows that the table already
+    holds are skipped, so rerunning a load appends nothing twice, and what is stored
+    does not depend on which landings were loaded together. No stored file is touched.
+    Only the ingest-day partitions the batch covers are read for the check. The
+    ingest-day partition lets recency checks prune old files. An empty batch writes
+    nothing.
     """
     spark = df.sparkSession
     keyed = df.withColumn(INGEST_DATE, F.to_date("_ingested_at"))
-    identity = keyed.columns
+    identity = [INGEST_DATE, "_source", "_batch_id", LANDING, "_seq"] if LANDING in df.columns else keyed.columns
     if fs.exists(spark, table_dir):
         days = [r[0] for r in keyed.select(INGEST_DATE).distinct().collect()]  # a load spans a few days
         stored = (
@@ -60,10 +63,7 @@ def append_raw(df: DataFrame, table_dir: str) -> None:
             .select(*[F.col(c).alias(f"_s{c}") for c in identity])
             .distinct()
         )
-        same = None
-        for c in identity:
-            cond = F.col(c).eqNullSafe(F.col(f"_s{c}"))
-            same = cond if same is None else (same & cond)
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_s{c}")) for c in identity])
         keyed = keyed.join(stored, same, "left_anti")
     keyed.write.mode("append").partitionBy(INGEST_DATE, "_batch_id").parquet(table_dir)
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.operators.analytics import assets_per_ingest_day, volatility_percentiles
+from coinframe.operators.ingest import daily_price_batch, label_fallback
+from coinframe.schemas import RAW_PRICES
 from coinframe.sources import catalog
 from coinframe.sources.payloads import decode_price_payload, decode_sentiment_payload, parse_asset_metadata
-from coinframe.sources.sinks import append_raw, read_csv, write_csv
+from coinframe.sources.sinks import append_raw, read_csv, read_raw, write_csv
 
 DAY = dt.datetime(2024, 5, 1, 6)
 PRICES = '{"prices": [[1714521600000, 2.5]]}'
@@ -24,6 +28,23 @@ def test_another_response_of_a_fetch_is_appended_once(spark, scratch):
     assert sorted(r.close for r in spark.read.parquet(table).collect()) == [1.0, 2.0]
 
 
+def test_stored_points_do_not_depend_on_how_landings_are_grouped(spark, scratch):
+    """Two responses of one fetch that hold the same point, and one landing that is repeated."""
+    bodies = [PRICES, PRICES[:-1] + ', "market_caps": []}', PRICES]
+    landed = [spark.createDataFrame([("a", b, DAY, "run")], "asset_id string, body string, fetched_at timestamp_ntz, batch_id string") for b in bodies]
+    labels = spark.createDataFrame([], "asset_id string, body string, fetched_at timestamp_ntz, batch_id string")
+    for table, loads in (("together", [reduce(DataFrame.union, landed)]), ("in_turn", landed)):
+        for load in loads * 2:
+            append_raw(daily_price_batch(load, labels), f"{scratch}/{table}")
+        assert [(r.close, r._seq) for r in read_raw(spark, f"{scratch}/{table}", RAW_PRICES).collect()] == [(2.5, 0), (2.5, 0)]
+
+
+@pytest.mark.parametrize("asset_id, name", [("1inch", "1Inch"), ("ab-1cd", "Ab-1Cd"), ("matic-NETWORK", "Matic-Network"), ("über_coin 2x", "Über_Coin 2X"), ("", ""), (None, None)])
+def test_loader_names_raise_every_letter_after_none(spark, asset_id, name):
+    df = spark.createDataFrame([(asset_id,)], "asset_id string")
+    assert df.select(label_fallback("asset_id", "loader")[1]).first()[0] == name
+
+
 @pytest.mark.parametrize("body", [PRICES + " xyz", PRICES + PRICES, PRICES + "," + PRICES, PRICES[:-2], "", None])
 def test_only_one_whole_document_is_decoded(spark, body):
     rows = spark.createDataFrame([("a", PRICES, DAY, "b"), ("b", body, DAY, "b")], "asset_id string, body string, fetched_at timestamp_ntz, batch_id string")

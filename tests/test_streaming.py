@@ -13,6 +13,7 @@ import oracle
 from coinframe.operators import ingest
 from coinframe.plans import layers
 from coinframe.sources import tables
+from coinframe.sources.sinks import LANDING
 from coinframe.streaming import ingest as stream_ingest
 from coinframe.streaming import mart as stream_mart
 from coinframe.streaming import staged as stream_staged
@@ -40,14 +41,14 @@ def test_price_stream_equals_batch_load_and_survives_restart(spark, small_dir, s
     got = stream_ingest.stream_price_ingest(spark, small_dir, out, source=landing, max_files_per_trigger=1)
     again = stream_ingest.stream_price_ingest(spark, small_dir, out, source=landing, max_files_per_trigger=1)
     expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
-                                        tables.read_table(spark, small_dir, "asset_payloads"))
+                                        tables.read_table(spark, small_dir, "asset_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
     assert again.count() == got.count()
 
 
 def test_sentiment_stream_equals_batch_load(spark, small_dir, scratch):
     got = stream_ingest.stream_sentiment_ingest(spark, small_dir, os.path.join(scratch, "out"))
-    expected = ingest.daily_sentiment_batch(tables.read_table(spark, small_dir, "sentiment_payloads"))
+    expected = ingest.daily_sentiment_batch(tables.read_table(spark, small_dir, "sentiment_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
 
 
@@ -119,10 +120,10 @@ def test_streams_write_anew_what_was_cut_off(spark, small_dir, scratch):
     leave_broken_attempt(os.path.join(scratch, "staged", "changes"), raw_prices, stream_staged.STAGED_COLUMNS)
     got = stream_ingest.stream_price_ingest(spark, small_dir, os.path.join(scratch, "p"))
     expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
-                                        tables.read_table(spark, small_dir, "asset_payloads"))
+                                        tables.read_table(spark, small_dir, "asset_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
     got = stream_ingest.stream_sentiment_ingest(spark, small_dir, os.path.join(scratch, "s"))
-    expected = ingest.daily_sentiment_batch(tables.read_table(spark, small_dir, "sentiment_payloads"))
+    expected = ingest.daily_sentiment_batch(tables.read_table(spark, small_dir, "sentiment_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
     got = stream_staged.stream_staged_prices(spark, small_dir, os.path.join(scratch, "staged"))
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(layers.stg_market_prices(spark, small_dir)), sort_on=4)
@@ -134,8 +135,10 @@ def test_failed_null_gate_does_not_hold_up_later_landings(spark, small_dir, scra
     land_in_parts(source, landing, 3, "fetched_at", stop=2)
     with pytest.raises(RuntimeError, match="null gate failed"):  # every row counts as recent from this day on
         stream_ingest.stream_price_ingest(spark, small_dir, out, as_of="2000-01-01 00:00:00", source=landing, max_files_per_trigger=1)
+    with pytest.raises(RuntimeError, match="null gate failed"):  # a repeated run finds no new landing, but the same rows
+        stream_ingest.stream_price_ingest(spark, small_dir, out, as_of="2000-01-01 00:00:00", source=landing, max_files_per_trigger=1)
     land_in_parts(source, landing, 3, "fetched_at", start=2)
     got = stream_ingest.stream_price_ingest(spark, small_dir, out, as_of="2100-01-01 00:00:00", source=landing, max_files_per_trigger=1)
     expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
-                                        tables.read_table(spark, small_dir, "asset_payloads"))
+                                        tables.read_table(spark, small_dir, "asset_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
