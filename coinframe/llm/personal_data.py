@@ -10,6 +10,8 @@ identifier-like tokens after them too. DataFrame functions only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,28 +29,49 @@ KINDS = {
 }
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 IP_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}"
-SPANS = "array<struct<start:int,end:int,value:string>>"
+SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+AT_ONCE = 128  # matches whose places are added up together
 
-TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-CONTEXT = r"(\S+\s+\S+)\s+$"
-CONTEXT_CHARACTERS = 80
+# What may be an identifier of unknown form: digit groups with all that clings to them, and addresses spelled out.
+CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]\S*+(?:\x20\(?[0-9]\S*+)*+|[A-Za-z0-9._%+-]++[\[({](?i:at)[\])}]\S++)"
+TWO_WORDS = r"^\s++(\S++\s++\S++)"
 LEAST_SEEDS = 3
 GOOD_PATTERN = 0.5
 ROUNDS = 3
 
 
-def find(text: str, pattern: str) -> Column:
-    """Start, end (code points) and value of all matches: lengths of the text between them add up."""
-    between = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), between, lambda m, b: F.struct(m.alias("match"), F.char_length(b).alias("gap")))
+def in_chunks(items: str) -> Column:
+    """An array's items in arrays of ``AT_ONCE``; one at least."""
+    count = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / AT_ONCE).cast("int")
+    return F.transform(F.sequence(F.lit(0), count), lambda i: F.slice(items, i * AT_ONCE + 1, F.lit(AT_ONCE)))
+
+
+def with_matches(docs: DataFrame, name: str, pattern: str, hint: str = "") -> DataFrame:
+    """Add ``name``: start, end (code points) and value of all matches, with the text ``before`` each, back to the last match.
+
+    Lengths of the matches and of the text between them add up to their places.
+    They do so in chunks, as an array is copied for each item that it gains. So the
+    time stays in proportion to the text. Each step is a column of its own, as it is
+    used twice.
+    """
+    pairs = F.zip_with(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1), lambda m, b: F.struct(m.alias("value"), b.alias("before")))
+    some = F.when(F.col("text").contains(hint), F.filter(pairs, lambda p: p["value"].isNotNull()))
+    length = lambda p: F.char_length(p["before"]) + F.char_length(p["value"])
+
+    def place(done: Column, p: Column) -> Column:
+        start = done["at"] + F.char_length(p["before"])
+        end = start + F.char_length(p["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"), p["before"].alias("before"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.char_length(pair["match"])
-        return F.when(pair["match"].isNull(), done).otherwise(F.struct(
-            end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value")))).alias("spans")))
+    def begin(done: Column, chunk: Column) -> Column:
+        total = F.aggregate(chunk, F.lit(0), lambda n, p: n + length(p))
+        return F.struct((done["at"] + total).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda done: done["spans"])
+    docs = docs.withColumn("_pairs", F.coalesce(some, F.array().cast("array<struct<value:string,before:string>>"))).withColumn("_chunks", in_chunks("_pairs"))
+    docs = docs.withColumn("_starts", F.aggregate("_chunks", F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), begin, lambda done: done["starts"]))
+    spans = F.zip_with("_chunks", "_starts", lambda chunk, at: F.aggregate(chunk, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), place, lambda done: done["spans"]))
+    return docs.withColumn(name, F.flatten(spans)).drop("_pairs", "_chunks", "_starts")
 
 
 def _digits(value: Column) -> Column:
@@ -67,6 +90,10 @@ def is_valid(kind: str, value: Column) -> Column:
     return {"email": F.lit(True), "ip": value.rlike(IP_PARTS), "phone": length.between(8, 15), "card": length.between(16, 19) & passes_luhn(_digits(value))}[kind]
 
 
+def _valid(kind: str):
+    return lambda value: is_valid(kind, value)
+
+
 def _valid_span(kind: str):
     return lambda s: is_valid(kind, s["value"])
 
@@ -74,16 +101,22 @@ def _valid_span(kind: str):
 def with_base_spans(docs: DataFrame) -> DataFrame:
     """Add ``email``, ``ip``, ``card`` and ``phone``: the valid matches of each fixed pattern."""
     for kind, pattern in KINDS.items():
-        found = F.when(F.col("text").contains(HINTS[kind]), find("text", pattern)).otherwise(F.array().cast(SPANS))
-        docs = docs.withColumn(kind, F.filter(found, _valid_span(kind)))
+        docs = with_matches(docs, kind, pattern, HINTS[kind])
+        docs = docs.withColumn(kind, F.filter(kind, _valid_span(kind)))
     return docs
 
 
+def _holds_known(value: Column) -> Column:
+    """Whether a fixed pattern has a valid match in ``value``."""
+    found = [F.exists(F.regexp_extract_all(value, F.lit(pattern), F.lit(0)), _valid(kind)) for kind, pattern in KINDS.items()]
+    return reduce(Column.__or__, found)
+
+
 def _contexts(spans: str) -> Column:
-    """The spans with the two words before each (null where there are none)."""
+    """The spans with the two words before each (null if fewer stand between it and the last match)."""
     def before(s: Column) -> Column:
-        length = F.least(s["start"], F.lit(CONTEXT_CHARACTERS))
-        return F.nullif(F.lower(F.regexp_replace(F.regexp_extract(F.substring("text", s["start"] - length + 1, length), CONTEXT, 1), r"\s+", " ")), F.lit(""))
+        words = F.reverse(F.regexp_extract(F.reverse(s["before"]), TWO_WORDS, 1))
+        return F.nullif(F.lower(F.regexp_replace(words, r"\s+", " ")), F.lit(""))
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before(s).alias("context")))
 
 
@@ -99,7 +132,7 @@ def learn_patterns(spans: DataFrame, docs: DataFrame) -> DataFrame:
     support.where(F.col("values") >= LEAST_SEEDS).withColumn("pair", F.xxhash64("context")).write.parquet(path)
     patterns = docs.sparkSession.read.parquet(path)
     pairs = docs.select(words(F.lower("text")).alias("words")).select(F.explode(F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.xxhash64(F.concat_ws(" ", w, F.get("words", i + 1))))).alias("pair"))
-    totals = pairs.join(patterns.select("pair"), "pair").groupBy("pair").agg(F.count("*").alias("total"))
+    totals = pairs.groupBy("pair").agg(F.count("*").alias("total"))  # before the join, so that a common pair is one row there
     scored = materialize(patterns.join(totals, "pair").withColumn("score", F.least(F.lit(1.0), F.col("known") / F.col("total"))))
     unknown = materialize(spans.where("kind is null").groupBy("context", "value").agg(F.count("*").alias("n")).join(scored.select("context"), "context"))
     for _ in range(ROUNDS):
@@ -110,6 +143,11 @@ def learn_patterns(spans: DataFrame, docs: DataFrame) -> DataFrame:
     return scored.where(F.col("score") >= GOOD_PATTERN).select("context", F.col("kind").alias("learned"))
 
 
+def _trailing(value: Column) -> Column:
+    """Number of punctuation marks at the end."""
+    return F.char_length(value) - F.char_length(F.rtrim(value, F.lit(".,;:!?")))
+
+
 def _named(rank: int, kind: str):
     return lambda s: F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), *(s[c].alias(c) for c in ("start", "end", "value", "context")))
 
@@ -122,15 +160,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     the order of ``KINDS``), then start.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.crc32("text"))
-    found = with_base_spans(docs).withColumn("other", F.filter(find("text", TOKEN_WITH_DIGIT), lambda s: F.char_length(s["value"]) >= 5))
+    found = with_matches(with_base_spans(docs), "other", CANDIDATE)
     ranked = {kind: i for i, kind in enumerate(KINDS)}
     base = F.concat(*(F.transform(_contexts(kind), _named(ranked[kind], kind)) for kind in KINDS))
     path = work_dir(docs.sparkSession, "personal-spans")
-    found.select("doc_id", "tag", base.alias("base"), _contexts("other").alias("other")).write.parquet(path)
+    unknown = F.filter(_contexts("other"), lambda s: s["context"].isNotNull() & ~_holds_known(s["value"]))
+    plain = F.transform(unknown, lambda s: F.struct(s["start"].alias("start"), (s["end"] - _trailing(s["value"])).alias("end"), s["value"].alias("value"), s["context"].alias("context")))
+    found.select("doc_id", "tag", base.alias("base"), plain.alias("other")).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
 
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    loose = rows.select("doc_id", "tag", F.explode(F.filter("other", lambda s: s["context"].isNotNull() & apart(s))).alias("s")).select("doc_id", "tag", "s.*")
+    loose = rows.select("doc_id", "tag", F.explode("other").alias("s")).select("doc_id", "tag", "s.*")
     seeds = rows.select(F.explode("base").alias("s")).select("s.kind", "s.value", "s.context")
     good = learn_patterns(seeds.unionByName(loose.select(F.lit(None).cast("string").alias("kind"), "value", "context")), docs)
     rank = F.element_at(F.create_map(*(F.lit(x) for pair in ranked.items() for x in pair)), F.col("learned"))
@@ -151,17 +190,30 @@ def listed(spans: str) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in angle brackets, and ``n_chars`` to match."""
+    """``docs`` with every span in ``text`` replaced by its kind in angle brackets, and ``n_chars``, if there, to match.
+
+    A null text stays null. All other columns stay, whatever their names, unless they begin with an underscore.
+    """
     spans = personal_spans(docs).select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans")).where(F.size("_spans") > 0).dropDuplicates(["_id", "_tag"])
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.crc32(F.coalesce("text", F.lit(""))) == F.col("_tag"))
 
     def cut(done: Column, s: Column) -> Column:
-        text = F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))).otherwise(F.struct(s["end"].alias("at"), text.alias("text")))
-
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.lit(2**31 - 1))))
-    joined = docs.join(spans, same, "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
-    return joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+        text = F.concat(done["text"], F.substring(done["from"], done["at"] - done["begin"] + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))
+        inside = s["start"] < done["at"]
+        return done.withField("at", F.greatest(done["at"], s["end"])).withField("text", F.when(inside, done["text"]).otherwise(text))
+
+    def clean(chunk: Column, i: Column) -> Column:
+        """The text from the end of the last chunk's spans to the end of this one's, so that a place is never sought from the text's start."""
+        begin = F.when(i == 0, 0).otherwise(F.element_at(F.get("_chunks", i - 1), -1)["end"])
+        part = F.substring("text", begin + 1, F.element_at(chunk, -1)["end"] - begin)
+        return F.aggregate(chunk, F.struct(begin.alias("at"), begin.alias("begin"), part.alias("from"), F.lit("").alias("text")), cut, lambda done: done["text"])
+
+    rest = F.substring("text", F.element_at("_spans", -1)["end"] + 1, F.lit(2**31 - 1))
+    joined = docs.join(spans.withColumn("_chunks", in_chunks("_spans")), same, "left")
+    joined = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("_chunks", clean), ""), rest)))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return joined.select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from coinframe.llm.personal_data import KINDS, listed, personal_spans, redact
 
@@ -44,3 +45,22 @@ def test_contexts_find_unseen_identifiers(spark):
     clean = {r.doc_id: r for r in redact(docs).collect()}
     assert clean[20].text == "Please use contact number: <phone> today" and clean[20].n_chars == 40
     assert clean[0].text == "Some words, then contact number: <phone> and the end of the text" and clean[22].text == rows[-1][1]
+
+
+def test_whole_runs_are_found_after_a_learned_context(spark):
+    rows = [(i, f"Some words, then contact number: +1 (555) 010-{1000 + i} and the end of the text") for i in range(9)]
+    unseen = ["555 123 4567", "(0555) 123 456", "0555/7788-1", "jane[at]example.org", "77"]
+    rows += [(20 + i, f"Please use contact number: {u}, or come along") for i, u in enumerate(unseen)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert {clean[20 + i] for i in range(len(unseen))} == {"Please use contact number: <phone>, or come along"}
+
+
+def test_long_texts_full_of_numbers_take_linear_time(spark):
+    """Two megabytes of numbers, and as much text with many identifiers."""
+    many = "write to a.b@example.org or 10.1.2.3 now, 12 34 " * 40_000
+    docs = spark.createDataFrame([(1, "12345 x " * 250_000), (2, many)], "doc_id long, text string")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean[2] == many.replace("a.b@example.org", "<email>").replace("10.1.2.3", "<ip>") and clean[1] == "12345 x " * 250_000
+    assert time.monotonic() - began < 120
