@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinframe.functions.cleaning import strip_spaces
@@ -148,10 +149,7 @@ def sentiment_out_of_range(sentiment: DataFrame, value_col: str = "value") -> Da
 
 def negative_measures(fact: DataFrame) -> DataFrame:
     """Fact rows with a negative price, volume or market cap, or a close not above zero."""
-    bad = F.col("close") <= 0
-    for c in ["open", "high", "low", "volume", "market_cap"]:
-        bad = bad | (F.col(c) < 0)
-    return fact.filter(bad).select("asset_id", "date", *PRICE_MEASURES)
+    return fact.filter(is_negative()).select("asset_id", "date", *PRICE_MEASURES)
 
 
 def swapped_high_low(prices: DataFrame) -> DataFrame:
@@ -189,6 +187,19 @@ def not_null_failures(model: str, df: DataFrame, columns: Sequence[str]) -> Data
     )
 
 
+def count_rules(df: DataFrame, rules: Sequence[tuple[str, str, str, Column]]) -> DataFrame:
+    """Rows that break each rule (test type, model, column, what breaks it), all counted in one pass over ``df``."""
+    counts = df.agg(*[F.count_if(broken).alias(f"_{i}") for i, (*_, broken) in enumerate(rules)])
+    rows = [F.struct(F.lit(t).alias("test_type"), F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(f"_{i}").alias("failures"))
+            for i, (t, m, c, _) in enumerate(rules)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def is_negative() -> Column:
+    """A negative price, volume or market cap, or a close not above zero."""
+    return reduce(Column.__or__, [F.col(c) < 0 for c in ["open", "high", "low", "volume", "market_cap"]], F.col("close") <= 0)
+
+
 def unique_failures(model: str, df: DataFrame, column: str) -> DataFrame:
     """Number of distinct non-NULL values of ``column`` that occur more than once."""
     repeated = (

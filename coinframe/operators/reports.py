@@ -1,7 +1,8 @@
 """Dashboard queries over the volatility mart and the feature table.
 
-The dashboard's selection (symbols and an inclusive date range) is applied
-after the rolling values were computed on the full history. Default
+The dashboard's selection of dates is applied after the rolling values were
+computed on the full history; that of symbols can come first, as an asset's values
+follow from its own rows. Default
 selections are derived inside the plan (a three-row semi join), never by
 collecting choices to the driver.
 """
@@ -41,6 +42,13 @@ def first_symbols(labels: DataFrame, n: int = DEFAULT_SYMBOL_COUNT) -> DataFrame
     )
 
 
+def chosen_assets(labels: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Ids of the assets with one of ``symbols`` (exact match; default: the first three), from one row per asset."""
+    if symbols is not None:
+        return labels.filter(F.col("symbol").isin(list(symbols))).select("asset_id")
+    return labels.join(first_symbols(labels), "symbol", "left_semi").select("asset_id")
+
+
 def filter_mart(mart: DataFrame, symbols: Sequence[str] | None = None,
                 start: DateLike | None = None, end: DateLike | None = None,
                 choices: DataFrame | None = None) -> DataFrame:
@@ -56,11 +64,16 @@ def filter_mart(mart: DataFrame, symbols: Sequence[str] | None = None,
         out = mart.join(chosen, "symbol", "left_semi")
     else:
         out = mart.filter(F.col("symbol").isin(list(symbols)))
+    return in_range(out, start, end)
+
+
+def in_range(mart: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """Mart rows dated within ``[start, end]``, as far as these are given."""
     if start is not None:
-        out = out.filter(F.col("date") >= date_lit(start))
+        mart = mart.filter(F.col("date") >= date_lit(start))
     if end is not None:
-        out = out.filter(F.col("date") <= date_lit(end))
-    return out.select(*MART_COLUMNS)
+        mart = mart.filter(F.col("date") <= date_lit(end))
+    return mart.select(*MART_COLUMNS)
 
 
 def latest_snapshot(selected: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinframe.functions.timefmt import DateLike, TimeLike, parse_ts
+from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, parse_ts
 from coinframe.operators import dimension, features, ingest, quality, staging
-from coinframe.schemas import SENTIMENT_LABELS, VOLATILITY_REGIMES
+from coinframe.schemas import PRICE_MEASURES, SENTIMENT_LABELS, VOLATILITY_REGIMES
 from coinframe.session import materialize
 from coinframe.sources import sinks, tables
 
@@ -273,41 +273,43 @@ def run_daily_quality_checks(spark: SparkSession, data_dir: str, as_of: TimeLike
     return quality.enforce(report, "daily quality checks")
 
 
-def data_test_report(spark: SparkSession, data_dir: str, as_of_date: DateLike = AS_OF_DATE) -> DataFrame:
-    """All declared data tests and SQL tests as one report: test_type, model, column, failures, passed."""
-    models = Models(spark, data_dir)
+def _row_rules(as_of_date: DateLike) -> dict[str, list]:
+    """What breaks each test that looks at single rows, by the table that its model is read from."""
+    future = F.col("date") > date_lit(as_of_date)
+    priced = F.col("close") > 0  # rows of the published price view
+    value = F.col("fear_greed_value")
+    rules: dict[str, list] = {"stg_prices": [], "stg_sentiment": [], "dim_asset": [], "curated": []}
+    read_from = {"stg_market_prices": "stg_prices", "stg_market_sentiment": "stg_sentiment", "fact_market_daily": "curated", "mart_volatility": "curated"}
+    for model, columns in NOT_NULL_TESTS:
+        seen = priced if model == "stg_market_prices" else F.lit(True)
+        rules[read_from.get(model, model)] += [("not_null", model, c, seen & F.col(c).isNull()) for c in columns]
+    for model, column, values in ACCEPTED_TESTS:
+        rules[read_from[model]].append(("accepted_values", model, column, ~F.col(column).isin(values)))
+    rules["stg_sentiment"] += [("sql", "stg_market_sentiment", "fear_greed_range", (value < 0) | (value > 100)), ("sql", "fact_market_daily", "no_future_dates", future)]
+    rules["curated"] += [("sql", "fact_market_daily", "non_negative", quality.is_negative()), ("sql", "fact_market_daily", "no_future_dates", future)]
+    return rules
 
-    def typed(df: DataFrame, test_type: str) -> DataFrame:
-        return df.select(F.lit(test_type).alias("test_type"), "model", "column_name", "failures")
 
-    def counted(model: str, column: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit("sql").alias("test_type"), F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"), "failures",
-        )
+def data_test_report(spark: SparkSession, data_dir: str, as_of_date: DateLike = AS_OF_DATE) -> DataFrame:
+    """All declared data tests and SQL tests as one report: test_type, model, column, failures, passed.
 
-    def summed(model: str, column: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures"
-        )
+    All tests on single rows of a model are counted in one pass over it; only tests
+    of keys read it again.
+    """
+    models = Models(spark, data_dir)
+    columns = {"asset_id", "date", *PRICE_MEASURES, "volatility_regime"}
+    curated = materialize(models.curated.select(*columns))
+    frames = {"stg_prices": models.stg_prices, "stg_sentiment": models.stg_sentiment, "dim_asset": models.dim_asset, "curated": curated}
 
-    accepted = _union([
-        summed(model, column, quality.rejected_values(model, _model(models, model), column, values))
-        for model, column, values in ACCEPTED_TESTS
-    ])
-    orphans = summed("fact_market_daily", "asset_id", quality.orphan_keys(models.fact, models.dim_asset))
+    def counted(test_type: str, column: str, df: DataFrame, failures=F.count(F.lit(1))) -> DataFrame:
+        return df.agg(F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")).select(
+            F.lit(test_type).alias("test_type"), F.lit("fact_market_daily").alias("model"), F.lit(column).alias("column_name"), "failures")
 
     report = _union([
-        typed(_not_null(models), "not_null"),
-        typed(_unique(models), "unique"),
-        typed(accepted, "accepted_values"),
-        typed(orphans, "relationships"),
-        counted("fact_market_daily", "unique_key", quality.duplicate_keys(models.fact)),
-        counted("stg_market_sentiment", "fear_greed_range",
-                quality.sentiment_out_of_range(models.stg_sentiment, "fear_greed_value")),
-        counted("fact_market_daily", "non_negative", quality.negative_measures(models.fact)),
-        counted("fact_market_daily", "no_future_dates",
-                quality.future_dates(models.fact, models.stg_market_sentiment, as_of_date)),
+        *[quality.count_rules(frames[name], rules) for name, rules in _row_rules(as_of_date).items()],
+        _unique(models).select(F.lit("unique").alias("test_type"), "model", "column_name", "failures"),
+        counted("relationships", "asset_id", quality.orphan_keys(curated, models.dim_asset), F.sum("failures")),
+        counted("sql", "unique_key", quality.duplicate_keys(curated)),
     ])
-    return report.withColumn("passed", F.col("failures") == 0)
-
+    totals = report.groupBy("test_type", "model", "column_name").agg(F.sum("failures").alias("failures"))
+    return totals.withColumn("passed", F.col("failures") == 0)

@@ -19,22 +19,17 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_mart_volatility(spark, data_dir)
 
 
-def _mart_and_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The mart and the per-asset dimension, both over one staged price frame.
+def _selected(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
+              start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """The chosen symbols' part of the mart.
 
-    The mart shows each asset's latest labels, so its symbols are the
-    dimension's: the default choice of symbols is made on that small
-    aggregate instead of a second pass over the mart, and the shared staging
-    shuffle is computed once and reused by both branches.
+    The mart shows each asset's latest labels, so the per-asset dimension tells
+    which assets it will show under a symbol. Only their rows reach the windows.
     """
     staged = layers.staged_prices(spark, data_dir)
-    mart = features.mart_volatility(staged, layers.staged_sentiment(spark, data_dir))
-    return mart, dimension.dim_asset_latest_labels(staged)
-
-
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart, choices = _mart_and_choices(spark, data_dir)
-    return reports.filter_mart(mart, choices=choices)
+    assets = reports.chosen_assets(dimension.dim_asset_latest_labels(staged), symbols)
+    mart = features.mart_volatility(staged.join(assets, "asset_id", "left_semi"), layers.staged_sentiment(spark, data_dir))
+    return reports.in_range(mart, start, end)
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +40,7 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_mart(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
                 start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Mart rows of chosen symbols in an inclusive date range (default: first three symbols)."""
-    mart, choices = _mart_and_choices(spark, data_dir)
-    return reports.filter_mart(mart, symbols, start, end, choices=choices)
+    return _selected(spark, data_dir, symbols, start, end)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import DateLike
-from coinframe.operators import features, forecast, market, point_in_time
+from coinframe.operators import features, forecast, market, point_in_time, risk
 from coinframe.plans import layers
-from coinframe.session import materialize
-from coinframe.sources import tables
+from coinframe.session import materialize, work_dir
+from coinframe.sources import sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -55,3 +56,18 @@ def top_asset_correlations(spark: SparkSession, data_dir: str, as_of_date: DateL
 def returns_after_sentiment(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """How prices moved 1, 7 and 30 rows after days of fear or greed, per sentiment label."""
     return market.returns_after_sentiment(layers.staged_prices(spark, data_dir), layers.staged_sentiment(spark, data_dir), horizons)
+
+
+def backtest_value_at_risk(spark: SparkSession, data_dir: str, tail: float = 5, rows: int = 250, min_returns: int = 30) -> DataFrame:
+    """One-day loss limit per asset-day and the return that followed; logs the share of breached limits beside ``tail``."""
+    fact = features.with_daily_returns(layers.staged_prices(spark, data_dir))
+    limits = materialize(risk.value_at_risk(fact, tail, rows, min_returns))
+    share = limits.agg(100 * F.avg(F.col("breached").cast("int"))).first()[0]
+    log.info("breached limits: %s %%, expected %s %%", share, tail)
+    return limits
+
+
+def build_mart_liquidity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the liquidity mart: trading volume, turnover and price impact per asset and day; returns the new version."""
+    prices = features.with_latest_labels(features.with_daily_returns(layers.staged_prices(spark, data_dir)))
+    return spark.read.parquet(sinks.write_version(risk.liquidity(prices), out_dir or work_dir(spark, "mart_liquidity"), ["asset_id", "date"]))

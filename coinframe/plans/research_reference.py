@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from coinframe.plans.sql_reference import FACT_CTE, NORMALIZED_PRICES_CTE
+from coinframe.plans.sql_reference import DIM_LATEST_CTE, FACT_CTE, NORMALIZED_PRICES_CTE
 
 # Every pair of an asset-day and an earlier row of its asset, judged at the day's first load.
 POINT_IN_TIME_VOLATILITY = "WITH " + NORMALIZED_PRICES_CTE + """,
@@ -71,3 +71,26 @@ labelled AS (
 SELECT label, h, count(*), avg(r), avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END),
        (SELECT avg(r) FROM labelled o WHERE o.h = l.h)
 FROM labelled l GROUP BY label, h"""
+
+BACKTEST_VALUE_AT_RISK = "WITH " + FACT_CTE + """,
+numbered AS (SELECT asset_id, date, return_1d AS r, row_number() OVER (PARTITION BY asset_id ORDER BY date) AS n FROM fact_market_daily),
+frames AS (
+  SELECT a.asset_id, a.date, a.n, b.r, row_number() OVER (PARTITION BY a.asset_id, a.n ORDER BY b.r) AS place, count(*) OVER (PARTITION BY a.asset_id, a.n) AS returns
+  FROM numbered a JOIN numbered b ON b.asset_id = a.asset_id AND b.n BETWEEN a.n - 249 AND a.n AND b.r IS NOT NULL),
+limits AS (
+  SELECT asset_id, date, n, returns, -max(r) AS limit_, -avg(r) AS shortfall
+  FROM frames WHERE returns >= 30 AND place <= (5 * returns + 99) // 100 GROUP BY ALL)
+SELECT l.asset_id, l.date, l.returns, l.limit_, l.shortfall, f.r, f.r < -l.limit_
+FROM limits l LEFT JOIN numbered f ON f.asset_id = l.asset_id AND f.n = l.n + 1"""
+
+BUILD_MART_LIQUIDITY = "WITH " + FACT_CTE + "," + DIM_LATEST_CTE + """,
+numbered AS (
+  SELECT asset_id, date, abs(return_1d) AS r, CASE WHEN volume > 0 THEN volume END AS v, CASE WHEN market_cap > 0 THEN market_cap END AS c,
+         row_number() OVER (PARTITION BY asset_id ORDER BY date) AS n FROM fact_market_daily),
+rolled AS (
+  SELECT a.asset_id, a.date, avg(b.v) AS volume_30d,
+         sum(b.v) FILTER (WHERE b.c IS NOT NULL) / sum(b.c) FILTER (WHERE b.v IS NOT NULL) AS turnover, avg(b.r / b.v) * 1000000 AS impact
+  FROM numbered a JOIN numbered b ON b.asset_id = a.asset_id AND b.n BETWEEN a.n - 29 AND a.n GROUP BY ALL)
+SELECT r.asset_id, d.symbol, r.date, r.volume_30d, r.turnover, r.impact,
+       CASE WHEN r.volume_30d IS NOT NULL THEN 1 + (SELECT count(*) FROM rolled o WHERE o.date = r.date AND o.volume_30d > r.volume_30d) END
+FROM rolled r JOIN dim_latest d USING (asset_id)"""

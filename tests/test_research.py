@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from coinframe.operators import forecast, market, point_in_time
+from coinframe.operators import forecast, market, point_in_time, risk
 from coinframe.plans import research
 from coinframe.plans import research_reference as ref
 from coinframe.schemas import RAW_PRICES
@@ -18,6 +18,8 @@ CASES = {
     "point_in_time_volatility": (research.point_in_time_volatility, ref.POINT_IN_TIME_VOLATILITY, 2),
     "market_index_daily": (research.market_index_daily, ref.MARKET_INDEX_DAILY, 1),
     "top_asset_correlations": (research.top_asset_correlations, ref.TOP_ASSET_CORRELATIONS, 2),
+    "backtest_value_at_risk": (research.backtest_value_at_risk, ref.BACKTEST_VALUE_AT_RISK, 2),
+    "build_mart_liquidity": (research.build_mart_liquidity, ref.BUILD_MART_LIQUIDITY, 3),
     "returns_after_sentiment": (research.returns_after_sentiment, ref.RETURNS_AFTER_SENTIMENT, 2),
 }
 
@@ -107,3 +109,23 @@ def test_last_rows_have_no_return_to_come(spark):
     labels = spark.createDataFrame([(day(1), " extreme FEAR"), (day(2), "Greed"), (day(5), "Greed")], "date date, classification string")
     got = sorted(tuple(r) for r in market.returns_after_sentiment(prices, labels, [1, 2]).collect())
     assert got == [("Extreme Fear", 1, 1, 1.0, 1.0, 0.25), ("Extreme Fear", 2, 1, 0.0, 0.0, 0.0), ("Greed", 1, 1, -0.5, 0.0, 0.25)]
+
+
+def test_loss_limits_take_the_lowest_returns(spark):
+    """Returns -4, -3, ... 3 percent: of eight, a quarter are two."""
+    fact = spark.createDataFrame([("a", day(n + 1), None if n == 0 else (n - 5) / 100) for n in range(9)], "asset_id string, date date, return_1d double")
+    got = [tuple(r) for r in risk.value_at_risk(fact, tail=25, rows=9, min_returns=7).orderBy("date").collect()]
+    assert got == [("a", day(8), 7, 0.03, pytest.approx(0.035), 0.03, False), ("a", day(9), 8, 0.03, pytest.approx(0.035), None, None)]
+
+
+def test_ten_times_the_volume_is_a_tenth_of_the_impact(spark):
+    rows = [("a", day(1), None, 10.0, 100.0), ("a", day(2), -0.5, 20.0, None), ("a", day(3), 0.1, -5.0, 100.0), ("b", day(2), 0.2, 20.0, 50.0), ("b", day(3), 0.2, None, 50.0)]
+    found = []
+    for factor in (1, 10):
+        prices = spark.createDataFrame([(a, a.upper(), d, r, v and v * factor, c) for a, d, r, v, c in rows],
+                                       "asset_id string, symbol string, date date, return_1d double, volume double, market_cap double")
+        found.append([(r.asset_id, r.date.day, r.volume_30d / factor, r.turnover_30d / factor, r.price_impact_30d and r.price_impact_30d * factor, r.liquidity_rank)
+                      for r in risk.liquidity(prices).orderBy("asset_id", "date").collect()])
+    assert found[0] == [("a", 1, 10.0, 0.1, None, 1), ("a", 2, 15.0, 0.1, pytest.approx(25_000), 2), ("a", 3, 15.0, 0.1, pytest.approx(25_000), 2),
+                        ("b", 2, 20.0, 0.4, pytest.approx(10_000), 1), ("b", 3, 20.0, 0.4, pytest.approx(10_000), 1)]
+    assert found[1] == [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in found[0]]
