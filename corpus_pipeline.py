@@ -9,7 +9,9 @@ as Parquet and read again as the next one's documents:
 4. ``personal_data``: personal identifiers are replaced by their kind.
 5. ``mixing``: sources are repeated or thinned to their weights and dealt to shards.
 
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, which may have any others
+beside its own. The last adds ``shard``, ``position`` and ``copy``; if ``documents``
+has columns of these names, they are left out there.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from coinframe.llm import benchmark_leaks, language, mixing, personal_data, simi
 from coinframe.session import work_dir
 
 
-def with_row_id(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which only equal documents share."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text", "source"))
+def packed(docs: DataFrame) -> DataFrame:
+    """``text`` and ``source``, all columns in ``_doc``, and ``_row``, which only equal documents share."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return docs.select("text", "source", whole.alias("_doc"), F.xxhash64("doc_id", "text", "source").alias("_row"))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +37,18 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(language.has_letter("text"))
-    told = language.predict_language(docs.withColumn("_text", F.col("text")), model, [*(c for c in docs.columns if c != "text"), "_text"])
-    kept = told.where(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("_text", "text")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    told = language.predict_language(packed(docs), model, ["_doc"]).where(F.col("lang_pred") != language.UNKNOWN)
+    return told.select(F.col("_doc").withField("lang", F.coalesce("_doc.lang", "lang_pred")).alias("_doc")).select("_doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and every document without words in common with others."""
-    rows = with_row_id(docs)
+    rows = packed(docs)
     groups = similar_texts.group_similar(rows, id_column="_row")
     kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("_copies"))
     joined = rows.join(kept, "_row")
     single = joined.where("_copies = 1").unionByName(joined.where("_copies > 1").dropDuplicates(["_row"]))
-    return single.select(*docs.columns)
+    return single.select("_doc.*")
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +62,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training text: a row for each copy that the mix takes, with its shard and position there."""
-    rows = with_row_id(docs)
+    """The training text: a row for each copy that the mix takes, by shard and in the shuffled order of each."""
+    rows = packed(docs)
     draws = mixing.mix_sources(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "draws").dropDuplicates(["_row"])
-    return (rows.join(draws.where(F.size("draws") > 0), "_row").withColumn("draw", F.explode("draws"))
-            .select("draw.shard", "draw.position", F.col("draw.pass").alias("copy"), *docs.columns))
+    copies = rows.join(draws.where(F.size("draws") > 0), "_row").select(F.explode("draws").alias("draw"), "_doc")
+    own = [F.col(f"_doc.`{c}`") for c in docs.columns if c.lower() not in ("shard", "position", "copy")]
+    mixed = copies.select("draw.shard", "draw.position", F.col("draw.pass").alias("copy"), *own)
+    return mixed.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
 
 
 STAGES = [
