@@ -19,6 +19,8 @@ from coinframe.session import work_dir
 
 WINDOW_WORDS = 13
 NUMBER, UNIT, NAME = "{number}", "{unit}", "{name}"
+# Punctuation before or behind a word or placeholder, but no words of nothing else.
+EDGES = r"(?<!\S)[^\s\p{L}\d{}]++(?=[\p{L}\d{])|(?<=[\p{L}\d}])[^\s\p{L}\d{}]++(?!\S)"
 UNITS = ("mm|cm|m|km|inch|inches|feet|foot|yards|miles|mg|g|kg|tons|pounds|ounces|ml|l|liters|litres|gallons|seconds|minutes|hours|days|weeks|months|years|"
          "percent|dollars|cents|euros|degrees|mph|kmh|watts|volts|hz|khz|mhz|ghz|kb|mb|gb|tb")
 # Common words that often open a sentence and are no names.
@@ -35,7 +37,8 @@ def template(text: Column) -> Column:
     """
     text = F.regexp_replace(text, rf"(?<!\S)[^\s\p{{L}}\d]*+(?!(?:{NO_NAMES})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\S*+", NAME)
     text = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\d]*+\d[^\s\p{L}]*+(?!\S)", NUMBER)
-    return F.lower(F.regexp_replace(text, rf"(?<=\{{number\}}\s)(?i:{UNITS})(?=[.,;:!?]*+(?:\s|$))", UNIT))
+    text = F.regexp_replace(text, rf"(?<=\{{number\}}\s)(?i:{UNITS})(?=[.,;:!?]*+(?:\s|$))", UNIT)
+    return F.lower(F.regexp_replace(text, EDGES, ""))
 
 
 def _with_words(df: DataFrame) -> DataFrame:

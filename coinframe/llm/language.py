@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinframe.llm.gru import label_positions, train
 from coinframe.llm.text_arrays import LOWER, Texts, groups_of, pieces, range_hashes, texts_of
@@ -135,8 +136,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, columns: list[str])
     source = docs.select(*columns, F.col("text").alias("text"), letters.alias("letters"))
     if not model.languages:
         return source.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
-    return source.mapInArrow(model.predict, f"{kept}, lang_pred string, score double")
+    result = T.StructType([*docs.select(*columns).schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return source.mapInArrow(model.predict, result)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

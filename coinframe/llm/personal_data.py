@@ -213,7 +213,7 @@ def redact(docs: DataFrame) -> DataFrame:
     joined = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("_chunks", clean), ""), rest)))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    return joined.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

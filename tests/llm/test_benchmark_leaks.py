@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from coinframe.llm.benchmark_leaks import find_leaks, without_leaks
 
 QUESTION = "A train leaves the old station of Springfield at 60 kilometers and 12 minutes later Alice sees that 60 people are still waiting"
@@ -33,3 +35,28 @@ def test_names_do_not_depend_on_the_text_before_them(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.item_id): r.verbatim for r in find_leaks(docs, items).collect()}
     assert got == {(1, 1): True, (2, 2): False, (3, 3): True, (5, 4): True, (6, 4): True, (7, 1): True}
+
+
+def test_copies_may_have_other_punctuation(spark):
+    items = spark.createDataFrame([(1, OTHER + "?"), (2, QUESTION + ".")], "item_id long, text string")
+    copies = [f'He asked: "{OTHER}?" and left', f"so {OTHER} today", "Why do cats purr, so often?", f"({OTHER}?)", f"«{OTHER}?»", "Why do cats purr - so often?", "Why do dogs purr so often?",
+              QUESTION.replace("station", "station,"), QUESTION.replace("minutes", "minutes,").replace("Alice", "'Robert'")]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).where("share = 1").collect()} == {*((i, 1) for i in range(5)), (7, 2), (8, 2)}
+
+
+def test_windows_equal_a_search_through_all_texts(spark):
+    """Questions without names, numbers or units, planted in other words: found where a window of 13 words stands."""
+    rng = random.Random(3)
+    word = [a + b for a in "bcdfg" for b in ("al", "en", "or")]
+    questions = [[rng.choice(word) for _ in range(rng.choice([5, 13, 16]))] for _ in range(6)]
+    docs = []
+    for i in range(120):
+        q = rng.choice(questions)
+        a = rng.randrange(len(q))
+        planted = q if i % 2 else q[a:rng.randint(a, len(q))]
+        docs.append((i, [rng.choice(word) for _ in range(rng.randint(0, 9))] + planted + [rng.choice(word) for _ in range(4)]))
+    want = {(i, k) for i, d in docs for k, q in enumerate(questions) for n in [min(13, len(q))]
+            if {tuple(q[a:a + n]) for a in range(len(q) - n + 1)} & {tuple(d[a:a + n]) for a in range(len(d) - n + 1)}}
+    frames = (spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (list(enumerate(questions)), "item_id")))
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*frames).collect()} == want and len(want) > 60

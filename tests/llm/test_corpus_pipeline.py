@@ -29,3 +29,17 @@ def test_documents_stay_when_no_language_can_be_learned(spark):
     rows = [(1, "A clean text", None), (2, None, None), (3, "12 !?", None), (4, "Ein Satz", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(corpus_pipeline.keep_languages(spark, docs, "").collect()) == [rows[0], rows[3]]
+
+
+def test_stages_take_columns_of_any_name_and_empty_tables(spark, odd_dir):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(300)
+    names = ["score", "letters", "lang_pred", "shard", "draws", "position", "copy", "pass", "size", "component_id", "a.b", "tag", "spans", "item_id"]
+    wide = docs.select("*", *(F.lit(i).alias(n) for i, n in enumerate(names)))
+    for given in (wide, wide.limit(0)):
+        folder = corpus_pipeline.work_dir(spark, "clashing-test")
+        for name, stage in corpus_pipeline.STAGES:
+            stage(spark, given, odd_dir).write.parquet(f"{folder}/{name}")
+            given = spark.read.parquet(f"{folder}/{name}")
+            assert name == "mixing" or given.columns == wide.columns
+        assert set(given.columns) == set(wide.columns) and len(given.columns) == len(wide.columns)
+    assert [r.shard for r in spark.read.parquet(f"{folder}/mixing").collect()] == []
