@@ -19,8 +19,10 @@ from coinframe.session import work_dir
 
 WINDOW_WORDS = 13
 NUMBER, UNIT, NAME = "{number}", "{unit}", "{name}"
-# Punctuation before or behind a word or placeholder, but no words of nothing else.
-EDGES = r"(?<!\S)[^\s\p{L}\d{}]++(?=[\p{L}\d{])|(?<=[\p{L}\d}])[^\s\p{L}\d{}]++(?!\S)"
+# Punctuation before or behind a word or placeholder, but no words of nothing else. It begins with
+# what it takes, so that most characters fail at once.
+MARK = r"[^\s\p{L}\d{}]"
+EDGES = rf"{MARK}(?:(?<!\S.){MARK}*+(?=[\p{{L}}\d{{])|(?<=[\p{{L}}\d}}].){MARK}*+(?!\S))"
 UNITS = ("mm|cm|m|km|inch|inches|feet|foot|yards|miles|mg|g|kg|tons|pounds|ounces|ml|l|liters|litres|gallons|seconds|minutes|hours|days|weeks|months|years|"
          "percent|dollars|cents|euros|degrees|mph|kmh|watts|volts|hz|khz|mhz|ghz|kb|mb|gb|tb")
 # Common words that often open a sentence and are no names.
