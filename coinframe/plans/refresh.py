@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.functions.timefmt import DateLike, TimeLike, date_lit, parse_ts, ts_ntz
@@ -77,15 +77,10 @@ def merge_fact_daily(spark: SparkSession, data_dir: str, split: TimeLike = DEFAU
 BUCKETS = 16
 
 
-def _bucket(count: int) -> Column:
-    """An asset's bucket, such as ``5-of-64``."""
-    return F.concat(F.pmod(F.xxhash64("asset_id"), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
-
-
 def _write_state(df: DataFrame, state_dir: str, name: str, buckets: int) -> parts.Parts:
     if name == "sentiment":
         return parts.write_parts(df.coalesce(1), state_dir, name, F.lit("all"), ["date"])
-    return parts.write_parts(df, state_dir, name, _bucket(buckets), ["asset_id", "date"])
+    return parts.write_parts(df, state_dir, name, parts.bucket("asset_id", buckets), ["asset_id", "date"])
 
 
 def _read_state(spark: SparkSession, state_dir: str, current: parts.Parts, only: list[str] | None = None) -> incremental.CuratedState:
@@ -131,9 +126,9 @@ def apply_raw_batch(spark: SparkSession, state_dir: str, raw_prices_batch: DataF
     yields the same rows, so a replayed run is harmless.
     """
     current = parts.current_parts(spark, state_dir)
-    buckets = next((int(part.split("-of-")[1]) for name, part in current if name == "prices"), BUCKETS)
+    buckets = parts.bucket_count(current, "prices", BUCKETS)
     batch = materialize(incremental.price_versions(raw_prices_batch))
-    touched = [r[0] for r in batch.select(_bucket(buckets)).distinct().collect()]  # at most one row for each bucket
+    touched = [r[0] for r in batch.select(parts.bucket("asset_id", buckets)).distinct().collect()]  # at most one row for each bucket
     written: parts.Parts = {}
     if touched:
         state = _read_state(spark, state_dir, current, touched)

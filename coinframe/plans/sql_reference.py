@@ -852,8 +852,8 @@ FROM rolled"""
 # Candles, history, published bands, skipped loads and the recent sentiment
 # ---------------------------------------------------------------------------
 
-BUILD_DAILY_CANDLES = """
-WITH parsed AS (
+_MOMENTS_CTE = """
+parsed AS (
   SELECT lower(trim(asset_id, ' ')) AS asset_id, fetched_at, batch_id,
          json_transform(body, '{"prices": [["DOUBLE"]]}').prices AS prices,
          json_transform(body, '{"total_volumes": [["DOUBLE"]]}').total_volumes AS vols,
@@ -870,7 +870,17 @@ moments AS (
   SELECT *, CAST(to_timestamp(ms / 1000.0) AS DATE) AS date FROM points
   QUALIFY row_number() OVER (PARTITION BY asset_id, ms ORDER BY fetched_at DESC, batch_id DESC, i DESC, price DESC,
                              volume DESC NULLS LAST, market_cap DESC NULLS LAST) = 1
-),
+)"""
+
+STREAM_PRICE_BOARD = "WITH " + _MOMENTS_CTE + """,
+newest AS (SELECT asset_id, max(ms) AS last FROM moments GROUP BY asset_id),
+before AS (SELECT n.asset_id, max(m.ms) AS ms FROM newest n JOIN moments m ON m.asset_id = n.asset_id AND m.ms <= n.last - 86400000 GROUP BY ALL),
+spread AS (SELECT n.asset_id, max(price) AS high, min(price) AS low FROM newest n JOIN moments m ON m.asset_id = n.asset_id AND m.ms >= n.last - 86400000 GROUP BY ALL)
+SELECT n.asset_id, make_timestamp(n.last * 1000), p.price, make_timestamp(b.ms * 1000), o.price, p.price / o.price - 1, s.high, s.low
+FROM newest n JOIN moments p ON p.asset_id = n.asset_id AND p.ms = n.last JOIN spread s ON s.asset_id = n.asset_id
+LEFT JOIN before b ON b.asset_id = n.asset_id LEFT JOIN moments o ON o.asset_id = b.asset_id AND o.ms = b.ms"""
+
+BUILD_DAILY_CANDLES = "WITH " + _MOMENTS_CTE + """,
 days AS (SELECT asset_id, date, min(ms) AS first, max(ms) AS last, max(price) AS high, min(price) AS low, count(*) AS points FROM moments GROUP BY ALL)
 SELECT d.asset_id, d.date, f.price, d.high, d.low, l.price, l.volume, l.market_cap, d.points
 FROM days d JOIN moments f ON f.asset_id = d.asset_id AND f.ms = d.first JOIN moments l ON l.asset_id = d.asset_id AND l.ms = d.last"""

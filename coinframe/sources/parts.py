@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinframe.sources import fs, sinks
 
@@ -21,6 +22,16 @@ MANIFESTS = "_manifests"
 Parts = dict[tuple[str, str], str]  # (table, part) -> folder below the dataset's
 
 
+def bucket(key: str, count: int) -> Column:
+    """The part of a row that is dealt by a key to one of ``count`` buckets, such as ``5-of-64``."""
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+
+
+def bucket_count(parts: Parts, table: str, default: int) -> int:
+    """The number of buckets that a table began with."""
+    return next((int(part.split("-of-")[1]) for name, part in parts if name == table), default)
+
+
 def current_parts(spark: SparkSession, root: str) -> Parts:
     """Where the current version of each part lies; nothing before the first commit."""
     path = sinks.latest_version(spark, f"{root}/{MANIFESTS}")

@@ -12,8 +12,10 @@ import pytest
 import oracle
 from coinframe.operators import ingest
 from coinframe.plans import layers
+from coinframe.plans import sql_reference as ref
 from coinframe.sources import tables
 from coinframe.sources.sinks import LANDING
+from coinframe.streaming import board as stream_board
 from coinframe.streaming import ingest as stream_ingest
 from coinframe.streaming import mart as stream_mart
 from coinframe.streaming import staged as stream_staged
@@ -142,3 +144,16 @@ def test_failed_null_gate_does_not_hold_up_later_landings(spark, small_dir, scra
     expected = ingest.daily_price_batch(tables.read_table(spark, small_dir, "price_payloads"),
                                         tables.read_table(spark, small_dir, "asset_payloads")).drop(LANDING)
     oracle.assert_same(oracle.spark_rows(got), oracle.spark_rows(expected))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_price_board_does_not_depend_on_the_order_of_arrival(spark, odd_dir, scratch, backwards):
+    """Landings come in four batches, in order of their fetch time or against it, with a restart after two."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    source = os.path.join(odd_dir, "price_payloads.parquet")
+    for start, stop in [(2, 4), (0, 2)] if backwards else [(0, 2), (2, 4)]:
+        land_in_parts(source, landing, 4, "fetched_at", start=start, stop=stop)
+        got = stream_board.stream_price_board(spark, odd_dir, out, source=landing, max_files_per_trigger=1)
+    oracle.assert_same(oracle.spark_rows(got), oracle.duck(odd_dir, ref.STREAM_PRICE_BOARD), sort_on=1)
+    stream_board.update_board(spark, f"{out}/board", tables.read_table(spark, odd_dir, "price_payloads"))
+    oracle.assert_same(oracle.spark_rows(stream_board.read_board(spark, f"{out}/board")), oracle.spark_rows(got), sort_on=1)
