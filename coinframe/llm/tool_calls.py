@@ -20,33 +20,59 @@ from coinframe.session import materialize
 CALLS = "tool_calls array<struct<id string, name string, arguments string>>"
 RESULT = "tool_call_id string, content string"
 REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
-JSON_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+JSON_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces: equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def parsed(text: str | None) -> tuple[object, str | None]:
+    """A JSON text's value and None, or None and why it has none that can be written again."""
+    try:
+        value = json.loads(text or "null")
+        canonical(value)
+    except RecursionError:
+        return None, "arguments: nested too deep"
+    except ValueError:  # broken, or numbers that JSON does not have
+        return None, "arguments: not JSON"
+    return value, None
+
+
+def is_of(value: object, kind: str) -> bool:
+    """Whether a value is of a JSON type; any value is of a type that JSON does not have."""
+    return isinstance(value, JSON_TYPES.get(kind, object)) and (not isinstance(value, bool) or kind not in ("integer", "number"))
+
+
+def broken(value: object, rule: dict, path: str) -> str | None:
+    """The first way in which a value, or one inside it, breaks a JSON schema of types, required names, properties, items and enums."""
+    if isinstance(value, dict) and set(value) == {"$result"}:
+        return None
+    kinds = rule.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of(value, k) for k in kinds):
+        return f"{path}: not of type {' or '.join(kinds)}"
+    if "enum" in rule and value not in rule["enum"]:
+        return f"{path}: not allowed"
+    inside = []
+    if isinstance(value, dict):
+        missing = next((name for name in rule.get("required", []) if name not in value), None)
+        if missing is not None:
+            return f"{path}.{missing}: missing"
+        known = rule.get("properties")
+        inside = [(f"{path}.{name}", v, known.get(name)) for name, v in sorted(value.items())] if known is not None else []
+    elif isinstance(value, list) and "items" in rule:
+        inside = [(f"{path}[{i}]", v, rule["items"]) for i, v in enumerate(value)]
+    return next((found for at, v, r in inside if (found := f"{at}: unknown" if r is None else broken(v, r, at))), None)
 
 
 def problem(arguments: object, schema: dict) -> str | None:
-    """The first way in which arguments break a JSON schema of types, required names and enums."""
+    """The first way in which a call's arguments break its tool's schema."""
     if not isinstance(arguments, dict):
         return "arguments: not an object"
-    for name in schema.get("required", []):
-        if name not in arguments:
-            return f"{name}: missing"
-    for name, value in sorted(arguments.items()):
-        rule = schema.get("properties", {}).get(name)
-        if rule is None:
-            return f"{name}: unknown"
-        if isinstance(value, dict) and set(value) == {"$result"}:
-            continue
-        kind = rule.get("type")
-        if kind and (not isinstance(value, JSON_TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            return f"{name}: not of type {kind}"
-        if "enum" in rule and value not in rule["enum"]:
-            return f"{name}: not allowed"
-    return None
+    found = broken(arguments, {"properties": {}} | schema, "")
+    return found and found.removeprefix(".")
 
 
 ROWS_AT_ONCE = 250  # as Python objects; texts can be long
@@ -56,12 +82,13 @@ def _written(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Ite
     for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
         out = []
         for row in batch.to_pylist():
-            try:
-                arguments = json.loads(row["arguments"] or "null")
-            except ValueError:
-                arguments = None
+            arguments, unreadable = parsed(row["arguments"])
             if not row["has_call"]:
                 wrong = "no such call"
+            elif unreadable:
+                wrong = unreadable
+            elif row["missing"] is not None:
+                wrong = f"refers to no call: {row['missing']}"
             elif row["step"] is None:
                 wrong = "refers to itself"
             elif row["name"] not in schemas:
@@ -76,14 +103,18 @@ def _written(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Ite
 
 
 def with_steps(calls: DataFrame) -> DataFrame:
-    """Add ``step``: 0 for calls that use no other call's result, else one more than the latest they use.
+    """Add ``missing``, the first id that a call refers to without there being such a call, and ``step``.
+
+    That is 0 for calls that use no other call's result, else one more than the latest they use.
 
     Each round places all calls whose references are placed, so there are as
     many rounds as steps. Calls in a circle keep a null step.
     """
     keys = ["conv_id", "call_id"]
-    needs = materialize(calls.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
-                        .join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
+    references = materialize(calls.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
+                             .join(calls.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("known")), ["conv_id", "needed"], "left"))
+    missing = references.where("known is null").groupBy(*keys).agg(F.min("needed").alias("missing"))
+    needs = references.where("known").drop("known")
     placed = materialize(calls.select(*keys).join(needs.select(*keys).distinct(), keys, "left_anti").withColumn("step", F.lit(0)))
     waiting, step = needs, 0
     while not waiting.isEmpty():
@@ -93,7 +124,7 @@ def with_steps(calls: DataFrame) -> DataFrame:
         if new.isEmpty() and ready.join(waiting, ["conv_id", "needed"]).isEmpty():
             break
         placed, waiting, step = placed.unionByName(new), left, step + 1
-    return calls.join(placed, keys, "left")
+    return calls.join(placed, keys, "left").join(missing, keys, "left")
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -103,8 +134,9 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     results the one of the earliest turn counts, so repeated conversations do
     not multiply. Sort a conversation's calls by (step, turn, call_id).
     A result without a call is a row too, with its own turn and no step.
-    ``problem`` tells how the arguments break the tool's schema (null: they do
-    not). Rows without a conversation or call id, and texts that are not such
+    ``problem`` tells how the arguments break the tool's schema, refer to a call
+    that does not exist, or are no JSON that can be written again (null: none of
+    these). Rows without a conversation or call id, and texts that are not such
     JSON, hold no call.
     """
     said = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").where("conv_id is not null")

@@ -41,6 +41,25 @@ def test_schema_rules():
     assert canonical({"b": 1, "a": [1.5, None]}) == '{"a":[1.5,null],"b":1}'
 
 
+def test_nested_values_and_lists_of_types():
+    schema = {"properties": {"at": {"type": "object", "required": ["x"], "properties": {"x": {"type": ["number", "null"]}, "tags": {"type": "array", "items": {"type": "string"}}}}, "free": {"type": "object"}}}
+    assert problem({"at": {"x": None, "tags": ["a"]}, "free": {"any": [1]}}, schema) is None
+    assert problem({"at": {"x": "1"}}, schema) == "at.x: not of type number or null"
+    assert problem({"at": {}}, schema) == "at.x: missing" and problem({"at": {"x": 1, "y": 2}}, schema) == "at.y: unknown"
+    assert problem({"at": {"x": 1, "tags": ["a", 2]}}, schema) == "at.tags[1]: not of type string"
+
+
+def test_bad_arguments_are_a_problem_and_no_crash(spark):
+    deep = "[" * 200_000 + "]" * 200_000
+    arguments = {"ref": '{"a": {"$result": "gone"}}', "nan": '{"a": NaN}', "big": '{"a": 1e999}', "deep": f'{{"a": {deep}}}', "cut": '{"a": ', "good": '{"a": 1}'}
+    rows = [("c", i, "assistant", json.dumps({"tool_calls": [{"id": k, "name": "add", "arguments": v}]})) for i, (k, v) in enumerate(arguments.items())]
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")
+    got = {r.call_id: r for r in link_tool_calls(messages, SCHEMAS).collect()}
+    assert {k: r.problem for k, r in got.items()} == {
+        "ref": "refers to no call: gone", "nan": "arguments: not JSON", "big": "arguments: not JSON", "deep": "arguments: nested too deep", "cut": "arguments: not JSON", "good": None}
+    assert all(json.loads(r.message)["name"] == "add" for r in got.values())
+
+
 def test_no_turn_is_lost(spark):
     rows = [("c", 1, "system", "Be brief"), ("c", 2, "assistant", call(("x", "add", {"a": 1}))), ("c", 3, "tool", json.dumps({"tool_call_id": "x", "content": "1"})),
             ("c", 4, "tool", json.dumps({"tool_call_id": "gone", "content": "2"})), ("d", 1, "user", "hello"), ("d", 2, "assistant", None), ("d", 3, "tool", "{broken"), (None, 4, "user", "é")]
