@@ -38,12 +38,10 @@ def asset_window() -> Window:
 
 
 def same_day_sentiment(staged_sentiment: DataFrame) -> DataFrame:
-    """(date, fear_greed) from the staged sentiment table, broadcast when its size allows.
+    """(date, fear_greed) from the staged sentiment table.
 
-    The staged table has one row per calendar day (its key), so this side is
-    bounded by the calendar (about 366 rows a year), not by the data volume;
-    broadcasting it keeps the (much larger) price side from being shuffled by
-    date. The bound is checked before the hint is given.
+    The table has one row per calendar day, about 366 a year, so Spark broadcasts it
+    and the much larger price side is not shuffled by date.
     """
     return staged_sentiment.select("date", F.col("fear_greed_value").cast("int").alias("fear_greed"))
 

@@ -2,9 +2,9 @@
 
 Both raw logs are read as one stream (a tagged union). Each micro-batch is
 applied to the newest committed curated state with the incremental
-refresh: only assets the batch touches are recomputed over their history,
-and corrected sentiment days are patched into every asset. Each batch
-writes a new state version that is committed last. Applying a batch is
+refresh: only assets the batch touches are recomputed over their history, and
+only their buckets are written. Sentiment is joined when the mart is read. What
+a batch has written becomes current at once, in the end. Applying a batch is
 idempotent, so a micro-batch replayed after a failure produces the same
 state again. No watermark drops late rows.
 """
